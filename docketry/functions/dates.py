@@ -28,9 +28,9 @@ def date_of_millis(millis: Column, utc_offset_hours: int = 0) -> Column:
     return F.when(millis.between(1, _END_OF_YEAR_9999), F.date_from_unix_date(days.cast("int")))
 
 
-def millis_of_time(time: Column) -> Column:
-    """Epoch milliseconds of a timestamp that has no zone and means UTC."""
-    return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)
+def seconds_of_time(time: Column) -> Column:
+    """The exact epoch seconds, as a decimal, of a timestamp that has no zone and means UTC."""
+    return (time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18,6)")
 
 
 def month_text(day: Column) -> Column:

@@ -84,7 +84,7 @@ def unique(number: int, table: str, column: str) -> Check:
 
 def one_of(number: int, table: str, column: str, accepted: Sequence) -> Check:
     """Every value outside the list fails once."""
-    rule = f"is one of {', '.join(map(str, accepted))}"
+    rule = "has accepted values"
     return Check(number, table, column, rule, lambda value: ~value.isin(*accepted), Counting.VALUES)
 
 

@@ -49,7 +49,7 @@ def lookup_join(
         return facts.join(F.broadcast(lookup), list(on), how)
 
     salts = salt_count(facts.sparkSession)
-    is_hot = F.xxhash64(*on).isin(_frequent_key_hashes(facts, on))
+    is_hot = _is_hot_key(facts, on)
     fact_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
@@ -59,11 +59,17 @@ def lookup_join(
     )
 
 
-def _frequent_key_hashes(facts: DataFrame, on: Sequence[str]) -> list[int]:
-    """The keys worth salting. They come from a sample, which affects balance but never results."""
-    sample = facts.select(F.xxhash64(*on).alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
-    repeated = sample.groupBy("key").count().where(F.col("count") > 1)
-    return [row.key for row in repeated.orderBy(F.desc("count")).take(_HOT_KEYS)]
+def _is_hot_key(facts: DataFrame, on: Sequence[str]) -> Column:
+    """Whether a key is worth salting, judged by a sample. That affects balance, never results.
+
+    A stream cannot be looked at in advance, so all its keys are salted.
+    """
+    if facts.isStreaming:
+        return F.lit(True)
+    key = F.xxhash64(*on)
+    counts = facts.select(key.alias("key")).sample(_HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
+    frequent = counts.where("count > 1").orderBy(F.desc("count")).take(_HOT_KEYS)
+    return key.isin([row.key for row in frequent])
 
 
 def with_group_totals(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions import labels
-from docketry.functions.dates import date_of_millis, millis_of_time, month_text
+from docketry.functions.dates import date_of_millis, month_text, seconds_of_time
 from docketry.functions.numbers import first_digits
 from docketry.functions.rows import first_match, names_where
 from docketry.functions.text import has_text, normalise
@@ -19,13 +19,7 @@ from docketry.sources.tables import CONTENT_COLUMNS, SOURCE_COLUMNS, read_table
 
 EARLIEST_PLAUSIBLE_DATE = date(1990, 1, 1)
 
-_FATE_COLUMNS = {
-    "n_valid": None,
-    "n_bad_date": labels.BAD_DATE,
-    "n_bad_type": labels.BAD_TYPE,
-    "n_no_class": labels.NO_CLASS,
-    "n_unmapped": labels.UNMAPPED_CHAMBER,
-}
+_FATE_COUNTS = {None: "n_valid", **rules.FAULT_COUNTS, labels.UNMAPPED_CHAMBER: "n_unmapped"}
 
 
 def reconcile_files(raw: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -35,12 +29,12 @@ def reconcile_files(raw: DataFrame, crosswalk: DataFrame) -> DataFrame:
     reason = F.col("reject_reason")
     fates = kept.groupBy("_source_file").agg(
         F.count("*").alias("n_kept"),
-        *(F.count_if(reason.eqNullSafe(value)).alias(name) for name, value in _FATE_COLUMNS.items()),
+        *(F.count_if(reason.eqNullSafe(value)).alias(name) for value, name in _FATE_COUNTS.items()),
     )
     loaded = raw.groupBy("_source_file").agg(F.count("*").alias("n_raw"))
     n_duplicates = (F.col("n_raw") - F.col("n_kept")).alias("n_duplicates")
     files = loaded.join(fates, "_source_file", "left").na.fill(0)
-    return files.select("_source_file", "n_raw", n_duplicates, *_FATE_COLUMNS)
+    return files.select("_source_file", "n_raw", n_duplicates, *_FATE_COUNTS.values())
 
 
 def trace_extract(extract: DataFrame, raw: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -145,7 +139,7 @@ def audit_dates(raw: DataFrame) -> DataFrame:
     verdicts = [
         (day.isNull(), first_match(unusable, "no_number")),
         (day < EARLIEST_PLAUSIBLE_DATE, "too_early"),
-        (millis > millis_of_time(F.col("_ingested_at")), "after_load"),
+        (millis > seconds_of_time(F.col("_ingested_at")) * 1000, "after_load"),
         (day != date_of_millis(millis), "day_shift"),
     ]
     groups = rules.clean(raw).groupBy(

@@ -45,6 +45,11 @@ class Build:
         """The numbers of the model's failing checks."""
         return sorted(row.check_no for row in self.checks.get(model, []) if not row.passed)
 
+    @property
+    def succeeded(self) -> bool:
+        """Whether gold was published and no check failed."""
+        return "gold" in self.tables and not any(map(self.failed_checks, self.checks))
+
     def outcomes(self) -> list[tuple]:
         """A row of ``OUTCOME_SCHEMA`` per model: ``ok``, ``failed`` its own checks, or ``skipped``."""
 
@@ -128,6 +133,12 @@ def count_layers(warehouse: Warehouse) -> DataFrame:
     return small_table(spark, numbered, "layer string, table_name string, n_rows bigint, sort_pos int")
 
 
+def bronze_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decisions as bronze shows them: every raw row, with its defects and copies."""
+    decisions, _ = expose_bronze(open_warehouse(spark, data_dir))
+    return decisions
+
+
 def clean_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the typed crosswalk from current chambers to their area and former name."""
     warehouse = open_warehouse(spark, data_dir)

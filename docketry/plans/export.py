@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from docketry.functions.dates import millis_or_zero
 from docketry.operators.quantiles import IntegerColumn
 from docketry.operators.sampling import pick_conditions
-from docketry.runtime import scratch_folder
+from docketry.runtime import scratch_folder, small_table
 from docketry.sources.csv_text import read_csv, write_csv
-from docketry.sources.tables import SOURCE_COLUMNS, read_required, table_path
+from docketry.sources.tables import SOURCE_COLUMNS, read_required, read_table, table_path
 
 OLDEST_BATCH, FULL_BATCH = 1, 2
 OLDEST_SHARE = Fraction("0.8")
@@ -119,3 +119,15 @@ def export_with_defects(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("count").cast("int").alias("n_copies"),
         )
     )
+
+
+def batch_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact time at which the first batch ends, and how many rows the extract has."""
+    times = IntegerColumn(read_extract(spark, data_dir), millis_or_zero("dthrmov"))
+    cuts = times.quantiles([OLDEST_SHARE]) if times.n_rows else []
+    return small_table(spark, [(float(cut), times.n_rows) for cut in cuts], "time_ms double, n_rows bigint")
+
+
+def oldest_raw_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The oldest 80% of the raw table, for rebuilding a warehouse in two batches."""
+    return oldest_share(read_table(spark, data_dir, "raw_decisions"), OLDEST_SHARE)

@@ -17,7 +17,7 @@ from docketry.sources.csv_text import header_names
 from docketry.sources.file_tasks import delivery_time
 from docketry.sources.landing import CsvLanding, JsonLanding, Landing, delivery_fingerprints
 from docketry.sources.snapshots import REJECTED, UNCHANGED, WRITTEN, LogEntry, SnapshotStore
-from docketry.sources.tables import LINEAGE_COLUMNS, SCHEMAS, SOURCE_COLUMNS, conform, read_table
+from docketry.sources.tables import CHAMBER_COLUMNS, LINEAGE_COLUMNS, SCHEMAS, SOURCE_COLUMNS, conform, read_table
 from docketry.sources.warehouse import Warehouse
 
 SOURCES = ("decisions", "chambers")
@@ -126,6 +126,17 @@ def load_raw(
     return chosen
 
 
+def delivery_log(stores: Sequence[SnapshotStore]) -> DataFrame:
+    """What became of every delivery, and each source's latest version and its rows after it."""
+    return reduce(DataFrame.union, (store.log() for store in stores)).drop("n_columns")
+
+
+def version_history(stores: Sequence[SnapshotStore]) -> DataFrame:
+    """The versions of each source, oldest first."""
+    histories = reduce(DataFrame.union, (store.history() for store in stores))
+    return histories.orderBy("source_name", "version_no")
+
+
 def unpack_archives(spark: SparkSession, data_dir: str, sources: Sequence[str] = SOURCES) -> str:
     """Restore the archived deliveries in ``data_dir`` to a new landing area, and return its root."""
     root = scratch_folder(spark, "landing")
@@ -149,6 +160,19 @@ def archived_file_ids(spark: SparkSession, data_dir: str, source: str) -> DataFr
     return archive.select("delivered_at", "file_name", "file_id")
 
 
+def latest_decision_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source columns of the newest delivery exactly as written, for a look before ingesting."""
+    landing = open_landing(spark, unpack_archives(spark, data_dir, ["decisions"]), "decisions")
+    newest = landing.deliveries()[-1:]
+    return conform(landing.records(landing.manifest(newest), newest), SOURCE_COLUMNS)
+
+
+def crosswalk_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four crosswalk fields and the lineage of every record in the readable documents."""
+    landing, manifest = unpack_source(spark, data_dir, "chambers")
+    return conform(landing.records(manifest, landing.deliveries()), CHAMBER_COLUMNS + LINEAGE_COLUMNS)
+
+
 def ingest_decision_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every record of every delivered CSV file with its lineage; return the source columns."""
     landing, manifest = unpack_source(spark, data_dir, "decisions")
@@ -203,8 +227,13 @@ def preserve_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all archived deliveries and tell whether each was written, unchanged or rejected."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     landing_root = unpack_archives(spark, data_dir)
-    stores = ingest(spark, landing_root, scratch_folder(spark, "snapshots"), warehouse)
-    return reduce(DataFrame.union, (store.log() for store in stores)).drop("n_columns")
+    return delivery_log(ingest(spark, landing_root, scratch_folder(spark, "snapshots"), warehouse))
+
+
+def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all archived deliveries and list the versions that they made."""
+    landing_root = unpack_archives(spark, data_dir)
+    return version_history(ingest(spark, landing_root, scratch_folder(spark, "snapshots")))
 
 
 def resume_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,13 +248,7 @@ def resume_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     interrupted.record([entry for entry in entries if entry.version_no != entries[-1].version_no])
 
     ingest(spark, landing_root, snapshot_root)
-    return snapshot_history(ingest(spark, landing_root, snapshot_root))
-
-
-def snapshot_history(stores: Sequence[SnapshotStore]) -> DataFrame:
-    """The versions of each source, oldest first."""
-    histories = reduce(DataFrame.union, (store.history() for store in stores))
-    return histories.orderBy("source_name", "version_no")
+    return version_history(ingest(spark, landing_root, snapshot_root))
 
 
 def header_drift(files: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from docketry.functions.dates import date_of_millis, day_first_date
 from docketry.functions.numbers import first_integer, percent
 from docketry.functions.rows import names_where
 from docketry.plans import reports, rules
-from docketry.runtime import materialize, run_together
-from docketry.sources.snapshots import version_as_of
-from docketry.sources.tables import CONTENT_COLUMNS, read_table
+from docketry.runtime import materialize, run_together, small_table
+from docketry.sources.snapshots import SnapshotStore, version_as_of
+from docketry.sources.tables import CONTENT_COLUMNS, SOURCE_COLUMNS, conform, read_table
 
 STATE_COLUMNS = ("case_class", "decision_type", "decision_date", "body_original", "judge_code")
 
@@ -79,6 +79,20 @@ def profile_versions(stacked: DataFrame) -> DataFrame:
     )
 
 
+def compare_latest(store: SnapshotStore) -> DataFrame:
+    """The ``profile_versions`` of a store's last two versions, reading no other."""
+    last_two = list(store.versions())[-2:]
+    if len(last_two) < 2:
+        raise ValueError(f"The source {store.source} needs two versions to compare")
+    previous, current = (
+        conform(store.read(number), SOURCE_COLUMNS).withColumn("version_no", F.lit(number))
+        for number in last_two
+    )
+    listed = small_table(store.spark, [[number] for number in last_two], "version_no int")
+    profiles = listed.join(profile_versions(previous.union(current)), "version_no", "left")
+    return profiles.na.fill(0).orderBy("version_no")
+
+
 def changes_between(
     stacked: DataFrame, versions: Sequence[int], keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
@@ -176,10 +190,14 @@ def quarantine_fates(sources: VersionedSources) -> DataFrame:
     )
 
 
+def snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size, single-judge rows and latest date of every snapshot."""
+    return profile_versions(read_table(spark, data_dir, "decision_snapshots"))
+
+
 def compare_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles of the latest snapshot and the one before; no rows without two versions."""
-    profiles = profile_versions(read_table(spark, data_dir, "decision_snapshots"))
-    last_two = profiles.orderBy(F.desc("version_no")).limit(2)
+    last_two = snapshot_profile(spark, data_dir).orderBy(F.desc("version_no")).limit(2)
     counted = last_two.withColumn("_n", F.count("*").over(Window.partitionBy()))
     return counted.where("_n = 2").drop("_n").orderBy("version_no")
 

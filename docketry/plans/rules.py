@@ -52,6 +52,13 @@ GOLD_SCHEMA = (
 TREATED_COLUMNS = column_names(TREATED_SCHEMA)
 GOLD_COLUMNS = column_names(GOLD_SCHEMA)
 
+# The column under which reports count each fault.
+FAULT_COUNTS = {
+    labels.BAD_DATE: "n_bad_date",
+    labels.BAD_TYPE: "n_bad_type",
+    labels.NO_CLASS: "n_no_class",
+}
+
 
 def crosswalk_of(chambers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The typed crosswalk, one row per raw row, with names in the form the decisions get."""
@@ -149,6 +156,12 @@ def is_faulty() -> Column:
     return F.greatest(*record_faults().values())
 
 
+def fault_counts() -> list[Column]:
+    """Aggregates that count cleaned rows: the ``FAULT_COUNTS``, and ``n_faulty`` for any fault."""
+    each = [F.count_if(found).alias(FAULT_COUNTS[fault]) for fault, found in record_faults().items()]
+    return [*each, F.count_if(is_faulty()).alias("n_faulty")]
+
+
 def classify(resolved: DataFrame) -> DataFrame:
     """Add the class group and, for a row that cannot be trusted, the first reason why not."""
     faults = {**record_faults(), labels.UNMAPPED_CHAMBER: F.col("unmapped")}

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from docketry.plans import reports
 from docketry.plans.build import OUTCOME_SCHEMA, Build, build_layers
-from docketry.plans.ingest import MissingSourcesError, ingest, load_raw, unpack_archives
+from docketry.plans.ingest import MissingSourcesError, ingest, load_raw, unpack_archives, version_history
+from docketry.plans.rules import GOLD_SCHEMA
 from docketry.runtime import run_together, scratch_folder, small_table
 from docketry.sources.snapshots import SnapshotStore
 from docketry.sources.tables import SCHEMAS, read_table
@@ -30,6 +31,8 @@ def replay(
     stores: Sequence[SnapshotStore], warehouse: Warehouse, version: int | None, gated: bool = False
 ) -> Build:
     """Rebuild every layer as of a snapshot version. No source file is needed and none is read."""
+    if stores[0].resolve(version) is None:
+        raise FileNotFoundError(f"The source {stores[0].source} has no version to replay")
     load_raw(stores, warehouse, version)
     return build_layers(warehouse, gated)
 
@@ -66,6 +69,21 @@ def files_to_answer(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_of(spark, build)
 
 
+def stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the stacked versions of both sources as separate snapshots, and list their sizes."""
+    history = version_history(adopt_snapshots(spark, data_dir))
+    return history.select("source_name", "version_no", "n_rows", "n_columns")
+
+
+def earliest_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the oldest snapshot and return the gold table as it was first published."""
+    decisions, _ = stores = adopt_snapshots(spark, data_dir)
+    if not decisions.versions():
+        return small_table(spark, [], GOLD_SCHEMA)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    return replay(stores, warehouse, min(decisions.versions())).tables["gold"]
+
+
 def read_as_of_version(spark: SparkSession, data_dir: str, requests: Sequence[int] = (0, 9)) -> DataFrame:
     """The raw decisions as of each requested version; one that is too high gets the latest."""
     stores = adopt_snapshots(spark, data_dir, ["decisions"])

@@ -16,6 +16,7 @@ _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -56,6 +57,11 @@ def header_names(file_text: Column) -> Column:
     return F.transform(fields, unquoted)
 
 
+def is_blank_line(fields: Sequence[str]) -> Column:
+    """Whether a row is an empty CRLF line. Spark itself skips only the empty LF lines."""
+    return F.col(fields[0]).eqNullSafe("\r") & (F.concat_ws("", *fields) == "\r")
+
+
 def without_line_end(last_field: Column) -> Column:
     """Remove the carriage return that a CRLF line end leaves on a record's last field."""
     return F.rtrim(last_field, F.lit("\r"))

@@ -159,8 +159,9 @@ def _as_text(value: object) -> str | None:
 
 
 def _stored_name(file_name: str) -> str:
-    """Percent-encode whatever could leave the folder, be taken for a pattern or hide the file."""
-    return re.sub("^[._]", lambda start: f"%{ord(start[0]):02X}", quote(file_name, safe=""))
+    """Percent-encode what could leave the folder, hide the file, or pass for a pattern or codec."""
+    risky = r"^[._]|\.(?!csv$|json$)"
+    return re.sub(risky, lambda found: f"%{ord(found[0]):02X}", quote(file_name, safe=""))
 
 
 def _open(location: str) -> tuple[fs.FileSystem, str]:

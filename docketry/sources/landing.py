@@ -5,7 +5,7 @@ A delivery is one full export. Its folder is named after its arrival time in ISO
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 from typing import BinaryIO
 
@@ -16,7 +16,7 @@ from docketry.functions.dates import iso_utc_time
 from docketry.operators.joins import lookup_join
 from docketry.runtime import materialize, small_table, task_count
 from docketry.sources import file_tasks
-from docketry.sources.csv_text import read_csv_fields, without_line_end
+from docketry.sources.csv_text import is_blank_line, read_csv_fields, without_line_end
 from docketry.sources.storage import Folder
 from docketry.sources.tables import LINEAGE_COLUMNS
 
@@ -55,19 +55,23 @@ class Landing(ABC):
         spread = files.repartition(task_count(self.spark), "path")
         return materialize(file_tasks.in_tasks(spread, task, _MANIFEST), "manifest")
 
-    def records(self, manifest: DataFrame, paths: Sequence[str]) -> DataFrame:
+    def records(self, manifest: DataFrame, paths: Sequence[str], exact_time: bool = False) -> DataFrame:
         """The records of the manifest's files: a text column for every name, and the lineage.
 
         Names match in any case and come out in lower case. A column that a file lacks is null.
-        ``paths`` are the deliveries or files that the manifest covers.
+        ``paths`` are the deliveries or files that the manifest covers. The lineage time is in whole
+        seconds; ``exact_time`` adds ``_delivered_at`` for tables that mix deliveries.
         """
         listed = manifest.select(F.size("columns").alias("width"), F.posexplode(_lower_names()))
         layout = listed.groupBy("col").agg(-F.count("*"), F.avg("pos"), F.max("width")).collect()
         names = [name for name, *_ in sorted(layout, key=lambda row: (*row[1:3], row[0]))]
-        width = max((row[3] for row in layout), default=0)
+        width = max((row[3] for row in layout), default=1)
         rows, values = self._read(manifest.where(F.isnull("problem")), paths, names, width)
-        lineage = ["file_name", "fingerprint", iso_utc_time(F.col("delivered_at"))]
-        return rows.select(*values, *lineage).toDF(*_clear_of_lineage(names), *LINEAGE_COLUMNS)
+        time = F.col("delivered_at")
+        lineage = dict(zip(LINEAGE_COLUMNS, ["file_name", "fingerprint", iso_utc_time(time)]))
+        if exact_time:
+            lineage["_delivered_at"] = time
+        return rows.select(*values, *lineage.values()).toDF(*_clear_of(lineage, names), *lineage)
 
     @abstractmethod
     def _read(
@@ -91,7 +95,7 @@ class CsvLanding(Landing):
         usual_header = names[:width] if len(names) >= width else slots
         fields = read_csv_fields(self.spark, [self.folder / path for path in paths], usual_header)
         path = relative_path(fields.metadataColumn("_metadata")["file_path"])
-        scanned = fields.select(path, "*").toDF("path", *slots)
+        scanned = fields.select(path, "*").toDF("path", *slots).where(~is_blank_line(slots))
 
         wanted = F.lit(list(names)).cast("array<string>")
         positions = F.transform(wanted, lambda name: F.array_position(_lower_names(), name))
@@ -161,10 +165,10 @@ def _lower_names() -> Column:
     return F.transform("columns", lambda name: F.lower(name))
 
 
-def _clear_of_lineage(names: Sequence[str]) -> list[str]:
+def _clear_of(lineage: Collection[str], names: Sequence[str]) -> list[str]:
     """Keep a delivered column that is named like a lineage column, by adding underscores."""
 
     def cleared(name: str) -> str:
-        return cleared(f"{name}_") if name in (*names, *LINEAGE_COLUMNS) else name
+        return cleared(f"{name}_") if name in (*names, *lineage) else name
 
-    return [cleared(name) if name in LINEAGE_COLUMNS else name for name in names]
+    return [cleared(name) if name in lineage else name for name in names]
