@@ -103,11 +103,15 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     exporting = command(_export, "extract", "output")
-    exporting.add_argument("--batch", type=int, choices=(1, 2), default=1, help="1: oldest 80%%, 2: all")
+    exporting.add_argument(
+        "--batch", type=int, choices=(1, 2), default=1, help="1: oldest 80%%, 2: all"
+    )
     exporting.add_argument("--defect-seed", type=int, help="plant defects, picked with this seed")
     command(_ingest, "landing", "snapshots", "warehouse")
     building = command(_build, "warehouse")
-    building.add_argument("--raw", help="first point the raw layer at the raw tables in this folder")
+    building.add_argument(
+        "--raw", help="first point the raw layer at the raw tables in this folder"
+    )
     command(_run, "landing", "snapshots", "warehouse")
     replaying = command(_replay, "snapshots", "warehouse")
     replaying.add_argument("--version", type=int, help="by default the latest")
@@ -131,7 +135,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(args.master)
     try:
         result = args.handler(spark, args)
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, OSError, ValueError) as error:
         print(f"docketry: {error}", file=sys.stderr)
         return EXIT_BAD_INPUT
     if isinstance(result, DataFrame):

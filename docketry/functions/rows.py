@@ -31,6 +31,15 @@ def row_digest(columns: Sequence[str], seed: str = "") -> Column:
     return F.struct(*halves)
 
 
+def evaluated_here(value: Column) -> Column:
+    """``value``, evaluated exactly once and at this point of the plan.
+
+    Spark copies an expression into any filter on it, and moves that filter below aggregations. For
+    a costly expression that undoes the gain of aggregating first. No filter crosses a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the given order, joined by commas."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

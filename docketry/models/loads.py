@@ -61,7 +61,7 @@ def _earlier_days(first: int, last: int = 1, keys: tuple = ()) -> WindowSpec:
 
 
 def _surprise(seen: Column, expected: Column) -> Column:
-    """How far a count is from what was expected, on a scale where chance alone has a spread of 1."""
+    """How far a count is from the expected one, on a scale where chance has a spread of 1."""
     return 2 * (F.sqrt(seen) - F.sqrt(expected))
 
 
@@ -70,7 +70,10 @@ def _daily_loads(raw: DataFrame) -> DataFrame:
     name, day = F.col("body_original"), F.col("_ingested_at").cast("date")
     cells = (
         rules.clean(raw, spellings_from=raw)
-        .groupBy(F.unix_date(day).alias("day_no"), F.coalesce(labels.chamber_key(name), name).alias("body"))
+        .groupBy(
+            F.unix_date(day).alias("day_no"),
+            F.coalesce(labels.chamber_key(name), name).alias("body"),
+        )
         .agg(F.count("*").alias("n_rows"), *rules.fault_counts())
     )
     recent_rows = F.zeroifnull(F.sum("n_rows").over(_earlier_days(_RECENT_DAYS, keys=("body",))))
@@ -87,9 +90,11 @@ def _with_expected_size(loads: DataFrame) -> DataFrame:
     n_rows, usual = F.col("n_rows"), F.col("usual")
     weekday = _earlier_days(_RECENT_DAYS, keys=(F.dayofweek("load_date"),))
     seasonal = usual * F.percentile(n_rows / usual, 0.5).over(_earlier_days(366, 364))
-    loads = loads.withColumn("usual", F.percentile(n_rows, 0.5).over(weekday)).withColumn("seasonal", seasonal)
+    loads = loads.withColumn("usual", F.percentile(n_rows, 0.5).over(weekday))
+    loads = loads.withColumn("seasonal", seasonal)
     fits_better = F.abs(n_rows - F.col("seasonal")) < F.abs(n_rows - usual)
-    return loads.withColumn("expected_rows", F.when(fits_better, F.col("seasonal")).otherwise(usual))
+    expected = F.when(fits_better, F.col("seasonal")).otherwise(usual)
+    return loads.withColumn("expected_rows", expected)
 
 
 def _against_usual(name: str) -> Column:
@@ -97,7 +102,8 @@ def _against_usual(name: str) -> Column:
     earlier = _earlier_days(_SPREAD_DAYS)
     quartiles = F.percentile(name, [0.25, 0.5, 0.75]).over(earlier)
     spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_SIGMAS, F.lit(1.0))
-    return F.when(F.count(name).over(earlier) >= _WARM_UP_LOADS, (F.col(name) - quartiles[1]) / spread)
+    is_warm = F.count(name).over(earlier) >= _WARM_UP_LOADS
+    return F.when(is_warm, (F.col(name) - quartiles[1]) / spread)
 
 
 def flag_anomalous_loads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,11 +39,13 @@ def suggest_groups(known: DataFrame, unknown: DataFrame) -> DataFrame:
     lodged early in a case and others only after its judgment.
     """
     clues = _clues()
-    levels = known.select("class_group", *(level_name(clue).alias(name) for name, clue in clues.items()))
+    levels = known.select(
+        "class_group", *(level_name(clue).alias(name) for name, clue in clues.items())
+    )
     per_group = F.array(*(F.count_if(F.col("class_group") == group) for group in CLASS_GROUPS))
     level = "factor", "level_name"
-    counts = levels.unpivot("class_group", list(clues), *level).groupBy(*level).agg(per_group.alias("counts"))
-    model = materialize(counts, "class-counts")
+    cells = levels.unpivot("class_group", list(clues), *level)
+    model = materialize(cells.groupBy(*level).agg(per_group.alias("counts")), "class-counts")
 
     groups = range(len(CLASS_GROUPS))
     by_type = model.where(F.col("factor") == "decision_type").collect()
@@ -55,16 +57,15 @@ def suggest_groups(known: DataFrame, unknown: DataFrame) -> DataFrame:
         lifts = (F.zeroifnull(counts[group]) / prior + _PRIOR_DECISIONS for counts in seen)
         return math.prod(lifts, start=prior)
 
-    best = F.array_max("_support")
+    best, total = F.array_max("_support"), F.aggregate("_support", F.lit(0.0), lambda a, b: a + b)
+    winner = F.element_at(F.lit(list(CLASS_GROUPS)), F.array_position("_support", best).cast("int"))
     return rows.withColumn("_support", F.array(*map(support, groups))).select(
-        *unknown.columns,
-        F.element_at(F.lit(list(CLASS_GROUPS)), F.array_position("_support", best).cast("int")).alias("suggested_group"),
-        (best / F.aggregate("_support", F.lit(0.0), lambda total, part: total + part)).alias("confidence"),
+        *unknown.columns, winner.alias("suggested_group"), (best / total).alias("confidence")
     )
 
 
 def review_rows(treated: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
-    """Suggestions for the quarantined decisions, and for held-out ones to show how good they are."""
+    """Suggestions for the quarantined decisions, and for held-out ones to show their quality."""
     is_late, reason = F.col("decision_date") >= holdout_from, F.col("reject_reason")
     asked = treated.where((reason == NO_CLASS) | (reason.isNull() & is_late))
     return suggest_groups(valid_of(treated).where(~is_late), asked).select(

@@ -9,7 +9,9 @@ from docketry.plans.rules import read_gold
 from docketry.runtime import materialize
 
 
-def judge_profiles(gold: DataFrame, k: int = 4, min_decisions: int = 5, seed: int = 42) -> DataFrame:
+def judge_profiles(
+    gold: DataFrame, k: int = 4, min_decisions: int = 5, seed: int = 42
+) -> DataFrame:
     """Cluster judges by their share of each class group and their single-judge ``rate``."""
     shares = {
         f"share_{index}": F.avg((F.col("class_group") == group).cast("int"))
@@ -24,6 +26,6 @@ def judge_profiles(gold: DataFrame, k: int = 4, min_decisions: int = 5, seed: in
 
 
 def cluster_judges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the judges into four profiles, by their mix of appeals and how often they decide alone."""
+    """Four profiles of judges, by their mix of appeals and how often they decide alone."""
     profiles = judge_profiles(read_gold(spark, data_dir))
     return profiles.select("judge_code", "n_decisions", "rate", "cluster_no", "distance")

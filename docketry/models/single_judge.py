@@ -18,8 +18,11 @@ _HALF_LIFE_DAYS = 365
 _LEAST_WEIGHT = 0.05
 _MAX_LOG_ODDS = 15.0
 
+# The factor with the most levels comes last.
+_PREDICTORS = {name: name for name in ("area", "body", "class_group", "case_class", "judge_code")}
 
-def _cells(gold: DataFrame, factors: dict[str, Column], weight: Column) -> DataFrame:
+
+def _cells(gold: DataFrame, factors: dict[str, str], weight: Column) -> DataFrame:
     levels = (level_name(value).alias(name) for name, value in factors.items())
     cells = gold.groupBy(*levels).agg(
         F.sum(weight).alias("trials"), F.sum(weight * F.col("is_single_judge")).alias("successes")
@@ -33,7 +36,7 @@ def odds_ratios(gold: DataFrame) -> DataFrame:
     The penalty pulls levels with few decisions towards 1, and settles what belongs to a body and
     what to the judges who only ever sat in it.
     """
-    factors = {"body": F.col("body"), "class_group": F.col("class_group"), "judge": F.col("judge_code")}
+    factors = {"body": "body", "class_group": "class_group", "judge": "judge_code"}
     cells = _cells(attributed(gold), factors, F.lit(1))
     effects = fit_effects(cells, ["body", "class_group"], "judge", PENALTY)
     level = ["factor", "level_name"]
@@ -42,16 +45,12 @@ def odds_ratios(gold: DataFrame) -> DataFrame:
     return named.select(*level, "n_decisions", F.exp("effect").alias("odds_ratio"))
 
 
-def _predictors() -> dict[str, Column]:
-    return {name: F.col(name) for name in ("area", "body", "class_group", "case_class", "judge_code")}
-
-
 def train(gold: DataFrame, before: date, location: str) -> None:
-    """Fit the chance of a single-judge decision on the decisions before a day, and save the model."""
+    """Fit the chance of a single-judge decision on those before a day, and save the model."""
     age = F.datediff(F.lit(before), "decision_date")
     weight = F.greatest(F.pow(0.5, age / _HALF_LIFE_DAYS), F.lit(_LEAST_WEIGHT))
-    *shared, local = predictors = _predictors()
-    cells = _cells(gold.where(F.col("decision_date") < before), predictors, weight)
+    *shared, local = _PREDICTORS
+    cells = _cells(gold.where(F.col("decision_date") < before), _PREDICTORS, weight)
     write_table(fit_effects(cells, shared, local, PENALTY, tolerance=0.05), location)
 
 
@@ -59,7 +58,7 @@ def score(decisions: DataFrame, location: str) -> DataFrame:
     """Add ``p_single`` from the saved model. A level that it has not seen has no effect."""
     model = decisions.sparkSession.read.parquet(location)
     intercept = sum(row.effect for row in model.where(F.col("factor") == INTERCEPT).collect())
-    rows, effects = look_up_weights(decisions, model, _predictors())
+    rows, effects = look_up_weights(decisions, model, _PREDICTORS)
     log_odds = sum(map(F.zeroifnull, effects), F.lit(intercept))
     bounded = F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
     return rows.select(*decisions.columns, (1 / (1 + F.exp(-bounded))).alias("p_single"))
@@ -72,7 +71,7 @@ def judge_body_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_single_judge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the earlier decisions and score the held-out ones, beside what really happened."""
-    needed = "decision_id", "decision_date", "is_single_judge", *_predictors()
+    needed = "decision_id", "decision_date", "is_single_judge", *_PREDICTORS
     gold = materialize(read_gold(spark, data_dir).select(*needed), "gold")
     location = scratch_folder(spark, "single-judge-model")
     train(gold, HOLDOUT_FROM, location)

@@ -16,7 +16,7 @@ _SHARE_HALF_LIFE_MONTHS = 3
 
 
 def forecast_year(gold: DataFrame, year: int, min_decisions: int = 12) -> DataFrame:
-    """Each active body's forecast for every month of ``year``, beside the truth and the year before.
+    """Each active body's forecast for the months of ``year``, beside the truth and last year.
 
     One body's months are too noisy to show a season, but recesses and growth hit the whole court
     alike. So the court's total is forecast first, and each body gets its recent share of that.
@@ -24,7 +24,8 @@ def forecast_year(gold: DataFrame, year: int, min_decisions: int = 12) -> DataFr
     """
     offset, n_rows = F.col("offset"), F.col("count")
     dated = gold.withColumn("offset", month_number("decision_date") - year * 12)
-    monthly = materialize(dated.groupBy("body", offset).count(), "monthly-volume").where(has_text("body"))
+    counted = materialize(dated.groupBy("body", offset).count(), "monthly-volume")
+    monthly = counted.where(has_text("body"))
     is_history = offset.between(-_HISTORY_MONTHS, -1)
 
     court = np.zeros(_HISTORY_MONTHS)

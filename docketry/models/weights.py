@@ -12,18 +12,19 @@ from docketry.operators.joins import fits_broadcast, lookup_join
 HOLDOUT_FROM = date(2025, 1, 1)
 
 
-def level_name(value: Column) -> Column:
+def level_name(value: Column | str) -> Column:
     """A value as the name of a level. Missing values form a level, as they can be telling too."""
-    return F.coalesce(value.cast("string"), F.lit(""))
+    return F.concat_ws("", value)
 
 
 def look_up_weights(
-    rows: DataFrame, model: DataFrame, factors: Mapping[str, Column]
+    rows: DataFrame, model: DataFrame, factors: Mapping[str, Column | str]
 ) -> tuple[DataFrame, list[Column]]:
     """Join each row to its weight under every factor; null for a level the model has not seen."""
     small = fits_broadcast(model)
     rows = rows.withColumns({f"_{name}": level_name(value) for name, value in factors.items()})
     for name in factors:
-        weights = model.where(F.col("factor") == name).drop("factor").toDF(f"_{name}", f"_{name}_weight")
+        own = model.where(F.col("factor") == name).drop("factor")
+        weights = own.toDF(f"_{name}", f"_{name}_weight")
         rows = lookup_join(rows, weights, [f"_{name}"], small=small)
     return rows, [F.col(f"_{name}_weight") for name in factors]

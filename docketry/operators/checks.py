@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketry.functions.caching import built_once
 from docketry.functions.rows import first_match
 from docketry.operators.joins import lookup_join
 from docketry.runtime import small_table
@@ -56,7 +57,7 @@ class Counting(StrEnum):
 
 @dataclass(frozen=True)
 class Check:
-    """A rule on one column. A suspect value that occurs in ``parent`` (table, column) is cleared."""
+    """A rule on one column. A suspect value found in ``parent`` (table, column) is cleared."""
 
     number: int
     table: str
@@ -106,19 +107,14 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
         .where(~F.col("in_parent"))
     )
 
-    def counts(counting: Counting) -> Column:
-        return F.col("check_no").isin([c.number for c in checks if c.counting == counting])
-
-    n_rows = F.col("n_rows")
-    weights = [(counts(Counting.ROWS), n_rows), (counts(Counting.VALUES) | (n_rows > 1), 1)]
-    failures = values.select("check_no", first_match(weights, 0).alias("failures"))
+    failures = values.select("check_no", _failures_of_value(*checks).alias("failures"))
     listed = small_table(
         values.sparkSession,
         [(check.number, 0) for check in checks],
         "check_no int, failures bigint",
     )
     names = F.create_map(*(F.lit(part) for check in checks for part in (check.number, check.name)))
-    totals = listed.unionByName(failures).groupBy("check_no").agg(F.sum("failures").alias("failures"))
+    totals = listed.unionByName(failures).groupBy("check_no").sum("failures").toDF(*listed.columns)
     return totals.select(
         "check_no",
         F.element_at(names, F.col("check_no")).alias("check_name"),
@@ -127,6 +123,16 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     )
 
 
+@built_once
+def _failures_of_value(*checks: Check) -> Column:
+    def counts(counting: Counting) -> Column:
+        return F.col("check_no").isin([c.number for c in checks if c.counting == counting])
+
+    n_rows = F.col("n_rows")
+    fails_once = counts(Counting.VALUES) | (n_rows > 1)
+    return first_match([(counts(Counting.ROWS), n_rows), (fails_once, 1)], 0)
+
+
 def _finding(check: Check, column: str, in_parent: bool) -> Column:
     return F.struct(
         F.lit(check.number).alias("check_no"),
@@ -135,9 +141,14 @@ def _finding(check: Check, column: str, in_parent: bool) -> Column:
     )
 
 
+@built_once
+def _finding_if_suspect(check: Check) -> Column:
+    return F.when(check.suspect(F.col(check.column)), _finding(check, check.column, False))
+
+
 def _suspect_values(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    found = (F.when(c.suspect(F.col(c.column)), _finding(c, c.column, False)) for c in checks)
-    return table.select(F.inline(F.array(*found))).where(F.isnotnull("check_no"))
+    found = F.array(*map(_finding_if_suspect, checks))
+    return table.select(F.inline(found)).where(F.isnotnull("check_no"))
 
 
 def _parent_values(tables: Mapping[str, DataFrame], check: Check) -> DataFrame:

@@ -30,7 +30,8 @@ def k_means(points: DataFrame, features: Sequence[str], k: int, seed: int) -> Da
 
     for _ in range(_MAX_PASSES):
         squares = _squared_distances(features, means)
-        trial = points.withColumn("cluster_no", (F.array_position(squares, F.array_min(squares)) - 1).cast("int"))
+        nearest = F.array_position(squares, F.array_min(squares)) - 1
+        trial = points.withColumn("cluster_no", nearest.cast("int"))
         moved = np.array(sorted(trial.groupBy("cluster_no").avg(*features).collect()))[:, 1:]
         if len(moved) < len(means):
             break
@@ -38,17 +39,22 @@ def k_means(points: DataFrame, features: Sequence[str], k: int, seed: int) -> Da
         assigned, means = trial, moved
         if shift <= _SETTLED_SHIFT * np.sqrt(variance) + 1e-12:
             break
-    return assigned.withColumn("distance", F.sqrt(F.get(_squared_distances(features, means), "cluster_no")))
+    to_own_mean = F.get(_squared_distances(features, means), "cluster_no")
+    return assigned.withColumn("distance", F.sqrt(to_own_mean))
 
 
 def _squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:
     def squared(centre: list[float]) -> str:
-        return " + ".join(f"power(`{name}` - {value!r}D, 2)" for name, value in zip(features, centre))
+        return " + ".join(
+            f"power(`{name}` - {value!r}D, 2)" for name, value in zip(features, centre)
+        )
 
     return F.expr(f"array({', '.join(map(squared, centres.tolist()))})")
 
 
-def _weighted_sample(points: DataFrame, features: Sequence[str], seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _weighted_sample(
+    points: DataFrame, features: Sequence[str], seed: int
+) -> tuple[np.ndarray, np.ndarray]:
     """A priority sample of the distinct points, which always holds the heavily repeated ones."""
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *features), 12) + 1) / 2.0**52
     distinct = points.groupBy(*features).count().withColumn("priority", F.col("count") / draw)

@@ -9,17 +9,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.joins import fits_broadcast, lookup_join, salt_count
+from docketry.operators.joins import fits_broadcast, lookup_join
 from docketry.runtime import materialize
 
 _FINAL_LINKS = 100_000
 
 
 def connected_components(links: DataFrame, final_links: int = _FINAL_LINKS) -> DataFrame:
-    """``node`` and ``component`` for each linked node, from the text columns ``node`` and ``other``.
+    """``node`` and ``component`` for each linked node, from text columns ``node`` and ``other``.
 
     A component is named after an arbitrary member. Each pass merges every node into a randomly
     chosen neighbour, which shrinks any graph by a constant factor (Bögeholz, Brand and Todor,
@@ -42,23 +42,12 @@ def connected_components(links: DataFrame, final_links: int = _FINAL_LINKS) -> D
 
 
 def links_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
-    """Links that connect all nodes with the same value, about one per node and never all pairs.
-
-    A value's nodes are salted into slices. Each node links to its slice's first node, and each of
-    those to the value's first, so a very common value needs no single task.
-    """
-    salt = F.pmod(F.xxhash64(node), F.lit(salt_count(rows.sparkSession)))
-    members = rows.select(value, node).distinct()
-    sliced = members.withColumn("other", F.min(node).over(Window.partitionBy(value, salt)))
-    heads = sliced.where(F.col(node) == F.col("other"))
-    joined = heads.withColumn("other", F.min(node).over(Window.partitionBy(value)))
-    return sliced.union(joined).select(F.col(node).alias("node"), "other")
-
-
-def with_component(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
-    """Add the ``component`` of each row's unique ``column``. An unlinked row is its own."""
-    components = connected_components(links).withColumnRenamed("node", column)
-    return rows.join(components, column, "left").withColumn("component", F.coalesce("component", column))
+    """Links that connect all nodes with the same value: each to the first, never all pairs."""
+    spans = rows.groupBy(F.xxhash64(value), value).agg(
+        F.min(node).alias("other"), F.max(node).alias("last")
+    )
+    shared = materialize(spans.where("other < last").select(value, "other"), "shared-values")
+    return lookup_join(rows, shared, [value], "inner").select(F.col(node).alias("node"), "other")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -72,7 +61,8 @@ def _random_leaders(links: DataFrame, pass_no: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(pass_no), end).alias("draw"), F.col(end).alias("name"))
         for end in ("node", "other")
     ]
-    offers = links.select(F.explode(F.array("node", "other")), F.least(*drawn)).toDF("node", "offer")
+    each_end = F.explode(F.array("node", "other")).alias("node")
+    offers = links.select(each_end, F.least(*drawn).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))
 
 
@@ -109,7 +99,10 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     """
     onward = steps.select(F.col("node").alias("next"), F.lit(True).alias("under_way"))
     paths = steps.join(onward, "next", "left").select(
-        "node", "next", F.lit(1).cast("bigint").alias("n_steps"), F.isnotnull("under_way").alias("under_way")
+        "node",
+        "next",
+        F.lit(1).cast("bigint").alias("n_steps"),
+        F.isnotnull("under_way").alias("under_way"),
     )
     before = None
     while True:

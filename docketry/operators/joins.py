@@ -17,19 +17,25 @@ _HOT_KEY_SAMPLE = 0.01
 
 
 def salt_count(spark: SparkSession) -> int:
-    """Into how many slices a hot key is split: enough to reach every shuffle partition."""
+    """Into how many slices a hot key is split: enough to reach every task."""
     return max(_MIN_SALTS, task_count(spark))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether ``table`` is within ``spark.docketry.broadcastBytes``.
+def hash_salt(spark: SparkSession, columns: Sequence[str]) -> Column:
+    """A slice number below ``salt_count`` that depends only on the columns.
 
-    Reading stops as soon as the row count alone proves that it is not.
+    It is declared not null. Otherwise a join on it would gain a null filter on one side, and the
+    two sides could no longer share the work that leads up to them.
     """
-    budget = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    sizes = table.select(row_bytes).limit(max(budget, 0) // _ROW_OVERHEAD_BYTES + 1).toArrow()
-    return int(sizes.column(0).to_numpy().sum(dtype="int64")) <= budget
+    return F.zeroifnull(F.pmod(F.xxhash64(*columns), F.lit(salt_count(spark))))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether ``table`` is within ``spark.docketry.broadcastBytes``. This scans it once."""
+    budget = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+    row_bytes = f"octet_length(CAST(struct(*) AS STRING)) + {_ROW_OVERHEAD_BYTES}"
+    [[size]] = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
+    return size <= int(budget)
 
 
 def lookup_join(
@@ -42,8 +48,8 @@ def lookup_join(
     """Join ``facts`` to a ``lookup`` that has one row, or a few, for each key.
 
     A lookup that fits is broadcast, and the facts stay where they are. A larger one is joined by
-    shuffle with the frequent keys salted. Pass ``small`` if ``fits_broadcast`` has already been
-    asked about the lookup or about a table that bounds it.
+    shuffle with the frequent keys salted. Measuring evaluates the lookup, so store a costly one
+    first, or pass ``small`` if ``fits_broadcast`` was already asked about a table that bounds it.
     """
     if fits_broadcast(lookup) if small is None else small:
         return facts.join(F.broadcast(lookup), list(on), how)
@@ -84,13 +90,15 @@ def with_group_totals(
     in ``member`` tell a group's rows apart and are used to slice it. Only the slices' subtotals
     meet in one task. Null keys form a group like any other.
     """
-    salt = F.pmod(F.xxhash64(*member), F.lit(salt_count(rows.sparkSession))).alias("_salt")
-    sliced = rows.withColumn("_slice", F.struct(*keys, salt)).repartition("_slice")
-    subtotals = sliced.groupBy("_slice").agg(
+    salt = hash_salt(rows.sparkSession, member)
+    # The struct makes null keys equal in the join, and the hash ahead of it makes sorting cheap.
+    slice_of = {"_hash": F.xxhash64(*keys), "_group": F.struct(*keys), "_salt": salt}
+    sliced = rows.withColumns(slice_of).repartition(*slice_of)
+    subtotals = sliced.groupBy(*slice_of).agg(
         *(combine(column).alias(name) for name, (combine, column) in totals.items())
     )
-    group = Window.partitionBy(*(f"_slice.{key}" for key in keys))
-    merged = subtotals.select(
-        "_slice", *(combine(name).over(group).alias(name) for name, (combine, _) in totals.items())
+    group = Window.partitionBy("_hash", "_group")
+    merged = subtotals.withColumns(
+        {name: combine(name).over(group) for name, (combine, _) in totals.items()}
     )
-    return sliced.join(merged, "_slice").drop("_slice")
+    return sliced.join(merged, list(slice_of)).drop(*slice_of)

@@ -63,7 +63,8 @@ def fit_effects(
     penalised. If only one outcome occurs there is no optimum, and no rows are returned.
     """
     spark, schema = cells.sparkSession, "factor string, level_name string, effect double"
-    n_cells, trials, successes = cells.agg(F.count("*"), F.sum("trials"), F.sum("successes")).first()
+    totals = cells.agg(F.count("*"), F.sum("trials"), F.sum("successes"))
+    n_cells, trials, successes = totals.first()
     if not successes or successes >= trials:
         return small_table(spark, [], schema)
 
@@ -86,10 +87,10 @@ def fit_effects(
 
 def _number_levels(cells: DataFrame, shared: Sequence[str]) -> DataFrame:
     """Give each shared level a slot from 1, the commonest first. Slot 0 is the intercept's."""
-    sizes = cells.unpivot("trials", list(shared), "factor", "level_name").groupBy("factor", "level_name")
-    slot = F.row_number().over(Window.orderBy(F.desc("size"), "factor", "level_name"))
-    numbered = sizes.agg(F.sum("trials").alias("size")).select("factor", "level_name", slot.alias("slot"))
-    return materialize(numbered, "levels")
+    level = "factor", "level_name"
+    sizes = cells.unpivot("trials", list(shared), *level).groupBy(*level).sum("trials")
+    slot = F.row_number().over(Window.orderBy(F.desc("sum(trials)"), *level))
+    return materialize(sizes.select(*level, slot.alias("slot")), "levels")
 
 
 def _pack_blocks(
@@ -98,12 +99,14 @@ def _pack_blocks(
     """Store the cells as one row of arrays per block, so that no pass has to shuffle them."""
     small = fits_broadcast(levels)
     for factor in shared:
-        slots = levels.where(F.col("factor") == factor).drop("factor").toDF(factor, f"{factor}_slot")
-        cells = lookup_join(cells, slots, [factor], "inner", small)
+        own = levels.where(F.col("factor") == factor).drop("factor")
+        cells = lookup_join(cells, own.toDF(factor, f"{factor}_slot"), [factor], "inner", small)
     slots = F.array(F.lit(0), *(f"{factor}_slot" for factor in shared)).alias("slots")
     cell = F.struct(F.col(local).alias("level"), slots, "trials", "successes")
-    blocks = cells.groupBy(F.pmod(F.xxhash64(local), F.lit(n_blocks))).agg(F.collect_list(cell).alias("c"))
-    return materialize(blocks.select("c.level", F.flatten("c.slots").alias("slots"), "c.trials", "c.successes"), "blocks")
+    block_no = F.pmod(F.xxhash64(local), F.lit(n_blocks))
+    blocks = cells.groupBy(block_no).agg(F.collect_list(cell).alias("c"))
+    arrays = "c.level", F.flatten("c.slots").alias("slots"), "c.trials", "c.successes"
+    return materialize(blocks.select(*arrays), "blocks")
 
 
 def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, _Block]]:
@@ -135,7 +138,8 @@ def _block_terms(block: _Block, effects: np.ndarray, ridge: float, n_coupled: in
     own, log_odds = _solve_local(block, effects, ridge)
     chance = _chance(log_odds)
     weight = block.trials * chance * (1 - chance)
-    loss = block.trials @ np.logaddexp(0, log_odds) - block.successes @ log_odds + ridge / 2 * own @ own
+    misfit = block.trials @ np.logaddexp(0, log_odds) - block.successes @ log_odds
+    loss = misfit + ridge / 2 * own @ own
 
     def by_slot(values: np.ndarray) -> np.ndarray:
         return np.bincount(block.slots.ravel(), values.repeat(block.slots.shape[1]), len(effects))
@@ -158,7 +162,8 @@ def _evaluate(blocks: DataFrame, effects: np.ndarray, ridge: float, n_coupled: i
             values = _block_terms(block, effects, ridge, n_coupled)
             yield pd.DataFrame({"term": values.nonzero()[0], "value": values[values != 0]})
 
-    sums = blocks.mapInPandas(terms, "term bigint, value double").groupBy("term").sum("value").toArrow()
+    parts = blocks.mapInPandas(terms, "term bigint, value double")
+    sums = parts.groupBy("term").sum("value").toArrow()
     size = len(effects)
     total = np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), 1 + 2 * size + n_coupled**2)
     [loss], gradient, diagonal, curvature = np.split(total, [1, 1 + size, 1 + 2 * size])
@@ -172,7 +177,9 @@ def _evaluate(blocks: DataFrame, effects: np.ndarray, ridge: float, n_coupled: i
     )
 
 
-def _minimise(evaluate: Callable[[np.ndarray], _Point], start: np.ndarray, tolerance: float) -> np.ndarray:
+def _minimise(
+    evaluate: Callable[[np.ndarray], _Point], start: np.ndarray, tolerance: float
+) -> np.ndarray:
     point, history, damping = evaluate(start), [], 1.0
     is_exact = len(point.curvature) == len(start)
     for _ in range(_MAX_PASSES):
@@ -191,7 +198,7 @@ def _minimise(evaluate: Callable[[np.ndarray], _Point], start: np.ndarray, toler
 
 
 def _newton_step(point: _Point, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Solve with the known curvature. BFGS updates from ``history`` supply what rare levels lack."""
+    """Solve with the known curvature. BFGS updates from ``history`` cover the rare levels."""
     rest, weights = point.gradient.copy(), []
     for move, change in reversed(history):
         weights.append(move @ rest / (move @ change))

@@ -48,9 +48,12 @@ def pick_conditions(
     draws = rows.withColumns(tickets).unpivot([], list(shares), "draw", "_ticket")
 
     def size(n_rows: Column) -> Column:
-        return first_match((F.col("draw") == name, sample_size(n_rows, shares[name])) for name in shares)
+        return first_match(
+            (F.col("draw") == name, sample_size(n_rows, shares[name])) for name in shares
+        )
 
-    last = dict(_lowest_tickets(draws, ["draw"], size).groupBy("draw").agg(F.max("_ticket")).collect())
+    picked = _lowest_tickets(draws, ["draw"], size)
+    last = dict(picked.groupBy("draw").agg(F.max("_ticket")).collect())
     if not last:
         return {name: F.lit(False) for name in shares}
     return {name: tickets[name] <= _literal_ticket(*last[name]) for name in shares}
@@ -74,7 +77,9 @@ def sample_rows(rows: DataFrame, share: Fraction, seed: int) -> DataFrame:
 
 
 def _literal_ticket(high: int, low: int) -> Column:
-    return F.struct(F.lit(high).cast("bigint").alias("high"), F.lit(low).cast("bigint").alias("low"))
+    return F.struct(
+        F.lit(high).cast("bigint").alias("high"), F.lit(low).cast("bigint").alias("low")
+    )
 
 
 def _number_copies(rows: DataFrame) -> DataFrame:

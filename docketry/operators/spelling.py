@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketry.functions.rows import evaluated_here
 from docketry.operators.joins import lookup_join
 from docketry.runtime import task_count
 
@@ -22,16 +23,19 @@ def near_matches(texts: DataFrame, candidates: DataFrame, max_edits: int) -> Dat
     index = indexed.select("candidate", _piece_key("candidate", max_edits, F.lit(0)))
 
     length, piece, shift = F.length("text"), F.col("_piece"), F.col("_shift")
+    near_lengths = _each(F.greatest(length - max_edits, F.lit(0)), length + max_edits)
     probes = (
-        texts.withColumn("_length", _each(F.greatest(length - max_edits, F.lit(0)), length + max_edits))
+        texts.withColumn("_length", near_lengths)
         .withColumn("_piece", pieces)
         .withColumn("_shift", _each(-piece, piece))
         .where(F.abs(length - F.col("_length") - shift) <= max_edits - piece)
         .select("text", _piece_key("text", max_edits, shift))
     )
-    distance = F.levenshtein("text", "candidate", max_edits)
     pairs = lookup_join(probes, index, ["_key"], "inner").select("text", "candidate")
-    return pairs.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
+    spread = pairs.repartition(task_count(texts.sparkSession), *pairs.columns).distinct()
+    is_same = F.col("text") == F.col("candidate")
+    distance = F.when(is_same, 0).otherwise(F.levenshtein("text", "candidate", max_edits))
+    return spread.withColumn("distance", evaluated_here(distance)).where("distance >= 0")
 
 
 def typo_links(texts: DataFrame) -> DataFrame:
@@ -52,10 +56,11 @@ def _each(first: Column, last: Column) -> Column:
 
 
 def _piece_key(text: str, max_edits: int, shift: Column) -> Column:
-    """A hash of piece ``_piece`` of a text of ``_length``, as read ``shift`` places to the right."""
+    """A hash of piece ``_piece`` of a text of ``_length``, read ``shift`` places further on."""
     length, piece = F.col("_length"), F.col("_piece")
     start, end = (F.floor(length * at / (max_edits + 1)).cast("int") for at in (piece, piece + 1))
-    return F.xxhash64(length, piece, F.substring(text, start + shift + 1, end - start)).alias("_key")
+    content = F.substring(text, start + shift + 1, end - start)
+    return F.xxhash64(length, piece, content).alias("_key")
 
 
 def _pattern_links(texts: DataFrame) -> DataFrame:

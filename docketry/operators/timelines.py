@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketry.operators.joins import salt_count
+from docketry.operators.joins import hash_salt
 from docketry.runtime import materialize
 
 
@@ -35,15 +35,17 @@ def merge_spans(
 
 
 def with_next_event(rows: DataFrame, key: str, day: str, row_id: str, is_event: str) -> DataFrame:
-    """A forward as-of join: each row that is no event, with ``next_day`` and ``next_id`` of the next.
+    """A forward as-of join: each row that is no event, with a ``next_day`` and ``next_id``.
 
-    That is the key's earliest event on a strictly later day, ties to the smallest id, or null.
+    They name the key's earliest event on a strictly later day, ties to the smallest id, if any.
     Rows are salted by id, so even a single day of a hot key is spread over the cluster.
     """
-    salt = F.pmod(F.xxhash64(row_id), F.lit(salt_count(rows.sparkSession)))
+    salt = hash_salt(rows.sparkSession, [row_id])
     salted = materialize(rows, "timeline").withColumn("_salt", salt)
 
-    event = F.when(F.col(is_event), F.struct(F.col(day).alias("next_day"), F.col(row_id).alias("next_id")))
+    event = F.when(
+        F.col(is_event), F.struct(F.col(day).alias("next_day"), F.col(row_id).alias("next_id"))
+    )
     days = salted.groupBy(key, day).agg(
         F.min(event).alias("event"),
         F.collect_set(F.when(~F.col(is_event), F.col("_salt"))).alias("salts"),

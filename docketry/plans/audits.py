@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docketry.functions import labels
 from docketry.functions.dates import date_of_millis, month_text, seconds_of_time
 from docketry.functions.numbers import first_digits
-from docketry.functions.rows import first_match, names_where
+from docketry.functions.rows import evaluated_here, first_match, names_where
 from docketry.functions.text import has_text, normalise
 from docketry.operators.checks import value_counts
 from docketry.operators.joins import lookup_join, with_group_totals
@@ -44,7 +44,8 @@ def trace_extract(extract: DataFrame, raw: DataFrame, crosswalk: DataFrame) -> D
     """
     upstream = rules.identify(extract.select("_id"))
     wanted = upstream.select("decision_id")
-    loaded = lookup_join(rules.identify(rules.without_unused(raw)), wanted, ["decision_id"], "left_semi")
+    records = rules.identify(rules.without_unused(raw))
+    loaded = lookup_join(records, wanted, ["decision_id"], "left_semi")
     loads = loaded.groupBy("decision_id").agg(F.count("*").alias("n_raw_rows"))
     cleaned = rules.clean(rules.first_copies(loaded.drop("decision_id")))
     fates = rules.classify(rules.resolve(cleaned, crosswalk)).select(
@@ -81,13 +82,24 @@ def conflicting_copies(raw: DataFrame) -> DataFrame:
 
 
 def look_alike_decisions(gold: DataFrame) -> DataFrame:
-    """Decisions with different ids that agree in case, date, body, class, type and judge."""
+    """Decisions with different ids that agree in case, date, body, class, type and judge.
+
+    Such pairs are rare, so only a hash of each row is shuffled to find the suspects, and only
+    those are compared in full.
+    """
     alike = ["case_number", "decision_date", "body", "case_class", "decision_type", "judge_code"]
-    rows = gold.where(has_text("case_number")).select("decision_id", *alike)
+    hashed = gold.select("decision_id", *alike, F.xxhash64(*alike).alias("likeness"))
+    rows = materialize(hashed, "look-alikes").where(has_text("case_number"))
+    repeated = materialize(rows.groupBy("likeness").count().where("count > 1"), "likenesses")
     groups = with_group_totals(
-        rows, alike, ["decision_id"], first_id=(F.min, "decision_id"), group_size=(F.sum, F.lit(1))
+        lookup_join(rows, repeated, ["likeness"], "left_semi"),
+        alike,
+        ["decision_id"],
+        first_id=(F.min, "decision_id"),
+        group_size=(F.sum, F.lit(1)),
     )
-    return groups.where("group_size > 1").select("decision_id", "case_number", "first_id", "group_size")
+    members = groups.where("group_size > 1")
+    return members.select("decision_id", "case_number", "first_id", "group_size")
 
 
 def profile_columns(table: DataFrame, columns: list[str]) -> DataFrame:
@@ -115,11 +127,10 @@ def profile_columns(table: DataFrame, columns: list[str]) -> DataFrame:
 
 def spellings(table: DataFrame, columns: list[str]) -> DataFrame:
     """Every spelling in the columns, with its normal form and that form's most common spelling."""
-    # Exploding keeps the filter above the count, so each spelling is normalised once, not each row.
     counted = value_counts(table, columns).select(
         "column_name",
         F.col("value").alias("spelling"),
-        F.explode(F.array(normalise("value"))).alias("normalised"),
+        evaluated_here(normalise("value")).alias("normalised"),
         "n_rows",
     )
     grouped = with_group_totals(

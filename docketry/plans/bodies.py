@@ -13,6 +13,7 @@ from docketry.plans.reports import tally
 from docketry.plans.rules import read_gold
 
 _SCORE_TOLERANCE = 1e-12
+_EXACT_COUNT = "decimal(18,0)"
 
 
 def rolling_rates(gold: DataFrame, months: int = 12) -> DataFrame:
@@ -63,7 +64,7 @@ def change_points(gold: DataFrame, min_decisions: int = 10) -> DataFrame:
 
     n_before, n_after, single_before, single_after = map(F.col, sides)
     # The rates are subtracted over a common denominator, so nearly equal ones lose no precision.
-    gap = single_before.cast("decimal(18,0)") * n_after - single_after.cast("decimal(18,0)") * n_before
+    gap = single_before.cast(_EXACT_COUNT) * n_after - single_after.cast(_EXACT_COUNT) * n_before
     scored = splits.where(F.least(n_before, n_after) >= min_decisions).select(
         "body",
         F.col("month").alias("change_month"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +51,7 @@ class Build:
         return "gold" in self.tables and not any(map(self.failed_checks, self.checks))
 
     def outcomes(self) -> list[tuple]:
-        """A row of ``OUTCOME_SCHEMA`` per model: ``ok``, ``failed`` its own checks, or ``skipped``."""
+        """A row of ``OUTCOME_SCHEMA`` per model: ``ok``, ``failed`` or ``skipped``."""
 
         def outcome(model: str) -> tuple:
             if model not in self.tables:
@@ -88,32 +88,25 @@ def build_layers(warehouse: Warehouse, gated: bool = False) -> Build:
     """
     spark, build = warehouse.spark, Build()
     decisions, chambers = expose_bronze(warehouse)
+    crosswalk = rules.crosswalk_of(chambers)
 
-    def publish(model: str, rows: DataFrame) -> bool:
+    def store(model: str, rows: DataFrame) -> None:
         build.tables[model] = warehouse.replace(MODEL_TABLES[model], rows)
-        if gated and (results := check_model(model, build.tables)) is not None:
-            build.checks[model] = results.collect()
-        return not build.failed_checks(model)
-
-    def publish_then(model: str, rows: DataFrame, dependent: Callable[[DataFrame], object]) -> None:
-        if not gated:
-            run_together(spark, lambda: publish(model, rows), lambda: dependent(rows))
-        elif publish(model, rows):
-            dependent(build.tables[model])
-
-    def publish_decisions(crosswalk: DataFrame) -> None:
-        publish("treated", rules.treat(decisions, crosswalk))
-        treated = build.tables["treated"]
-        run_together(
-            spark,
-            lambda: publish("quarantine", rules.quarantine_of(treated)),
-            lambda: publish_then("valid", rules.valid_of(treated), publish_gold),
-        )
-
-    def publish_gold(valid: DataFrame) -> None:
-        publish("gold", rules.gold_of(valid))
-
-    publish_then("crosswalk", rules.crosswalk_of(chambers), publish_decisions)
+
+    def check(model: str, rows: DataFrame) -> None:
+        build.checks[model] = check_model(model, {"crosswalk": crosswalk, model: rows})
+
+    def publish(**models: DataFrame) -> None:
+        steps = (store, check) if gated else (store,)
+        run_together(spark, *(partial(step, *model) for model in models.items() for step in steps))
+
+    publish(crosswalk=crosswalk)
+    if not build.failed_checks("crosswalk"):
+        publish(treated=rules.treat(decisions, build.tables["crosswalk"]))
+        valid = rules.valid_of(build.tables["treated"])
+        publish(valid=valid, quarantine=rules.quarantine_of(build.tables["treated"]))
+        if not build.failed_checks("valid"):
+            publish(gold=rules.gold_of(valid))
     if gated:
         results = [(model, *row) for model, rows in build.checks.items() for row in rows]
         schema = "model string, check_no int, check_name string, failures bigint, passed boolean"
@@ -130,7 +123,9 @@ def count_layers(warehouse: Warehouse) -> DataFrame:
         held = [(*name.split("."), n) for name, n in counts.items() if name.startswith(f"{layer}.")]
         listing += held or [(layer, "", 0)]
     numbered = [(*row, position) for position, row in enumerate(listing, start=1)]
-    return small_table(spark, numbered, "layer string, table_name string, n_rows bigint, sort_pos int")
+    return small_table(
+        spark, numbered, "layer string, table_name string, n_rows bigint, sort_pos int"
+    )
 
 
 def bronze_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +152,9 @@ def clean_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decision's body under today's name, its area, and how the crosswalk matched it."""
-    resolved = rules.resolve(rules.read_cleaned(spark, data_dir), rules.read_crosswalk(spark, data_dir))
+    resolved = rules.resolve(
+        rules.read_cleaned(spark, data_dir), rules.read_crosswalk(spark, data_dir)
+    )
     return resolved.select(
         "decision_id", "body_original", "lookup_key", "body", "area", "from_legacy_name", "unmapped"
     )
@@ -187,7 +184,9 @@ def _store_from_treated(
     return warehouse.replace(MODEL_TABLES[model], part(treated))
 
 
-def gold_decisions(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+def gold_decisions(
+    spark: SparkSession, data_dir: str, warehouse_root: str | None = None
+) -> DataFrame:
     """Build every layer from the raw tables, quarantine included, and return the stored gold."""
     return build_layers(open_warehouse(spark, data_dir, warehouse_root)).tables["gold"]
 

@@ -13,7 +13,7 @@ from docketry.functions import case_numbers, labels
 from docketry.functions.rows import first_match
 from docketry.functions.text import trim_spaces
 from docketry.operators.dedup import keep_first
-from docketry.operators.graphs import links_by_shared_value, with_component
+from docketry.operators.graphs import connected_components, links_by_shared_value
 from docketry.operators.joins import with_group_totals
 from docketry.operators.quantiles import histogram_quantiles
 from docketry.operators.timelines import with_next_event
@@ -44,16 +44,21 @@ def validate_numbers(raw: DataFrame) -> DataFrame:
 
 def families(raw: DataFrame) -> DataFrame:
     """Each well-formed case with the family that shared former numbers connect it to."""
-    number, former = F.col("case_number"), F.col("former")
-    records = raw.select(
-        trim_spaces("numproccnj").alias("case_number"),
-        F.regexp_replace("numantigo", "[^0-9]+", "").alias("former"),
-    ).where(case_numbers.is_well_formed(number))
-    links = links_by_shared_value(records.where(former.rlike("[1-9]")), "case_number", "former")
-    cases = with_component(records.select(number).distinct(), "case_number", links)
-    return with_group_totals(
-        cases, ["component"], ["case_number"], family_id=(F.min, number), family_size=(F.sum, F.lit(1))
-    ).drop("component")
+    number = F.col("case_number")
+    records = raw.select(trim_spaces("numproccnj").alias("case_number"), "numantigo")
+    records = records.where(case_numbers.is_well_formed(number))
+    numbered = records.where(F.col("numantigo").rlike("[1-9]"))
+    former = numbered.withColumn("former", F.regexp_replace("numantigo", "[^0-9]+", ""))
+    components = connected_components(links_by_shared_value(former, "case_number", "former"))
+    linked = with_group_totals(
+        components, ["component"], ["node"], first=(F.min, "node"), size=(F.sum, F.lit(1))
+    )
+    cases = records.select(number).distinct().join(linked, number == F.col("node"), "left")
+    return cases.select(
+        number,
+        F.coalesce("first", number).alias("family_id"),
+        F.coalesce("size", F.lit(1)).alias("family_size"),
+    )
 
 
 def panel_follow_ups(gold: DataFrame) -> DataFrame:
@@ -76,7 +81,7 @@ def panel_follow_ups(gold: DataFrame) -> DataFrame:
 
 
 def ages_at_first_decision(gold: DataFrame) -> DataFrame:
-    """The exact median and 90th percentile of days from the filing year's start to a first decision."""
+    """Exact median and 90th percentile of the days from the filing year's start to a decision."""
     number, keys = F.col("case_number"), ["area", "class_group", "decision_type"]
     decisions = gold.select(number, "decision_date", "decision_id", *keys)
     first = keep_first(decisions, ["case_number"], ["decision_date", "decision_id"])
@@ -85,7 +90,8 @@ def ages_at_first_decision(gold: DataFrame) -> DataFrame:
     aged = first.withColumn("age", F.datediff("decision_date", filed)).where("age >= 0")
     shares = {"median_days": Fraction(1, 2), "p90_days": Fraction(9, 10)}
     n_cases = F.sum("count").alias("n_cases")
-    return histogram_quantiles(aged.groupBy(*keys, "age").count(), keys, "age", "count", shares, [n_cases])
+    histogram = aged.groupBy(*keys, "age").count()
+    return histogram_quantiles(histogram, keys, "age", "count", shares, also=[n_cases])
 
 
 def case_number_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions import labels
@@ -53,10 +53,10 @@ CHECKS = (
 )
 
 
-def check_model(model: str, tables: Mapping[str, DataFrame]) -> DataFrame | None:
-    """The results of the checks on one model; None if it has no checks."""
+def check_model(model: str, tables: Mapping[str, DataFrame]) -> list[Row]:
+    """Run the checks on one model and return a result for each."""
     own = [check for check in CHECKS if check.table == model]
-    return checks.run_checks(tables, own) if own else None
+    return checks.run_checks(tables, own).collect() if own else []
 
 
 def check_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,9 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ids and document codes that more than one row holds, compared exactly."""
-    repeated = checks.repeated_values(read_table(spark, data_dir, "raw_decisions"), ["_id", "coddoc"])
+    repeated = checks.repeated_values(
+        read_table(spark, data_dir, "raw_decisions"), ["_id", "coddoc"]
+    )
     return repeated.withColumnRenamed("value", "repeated_value")
 
 
@@ -89,7 +91,9 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw decision types and crosswalk areas that are not spelled as agreed."""
     decisions = read_table(spark, data_dir, "raw_decisions")
     chambers = read_table(spark, data_dir, "raw_chambers")
-    types = checks.unaccepted_values(decisions, "descrtipdoc", (labels.RAW_PANEL, labels.RAW_SINGLE_JUDGE))
+    types = checks.unaccepted_values(
+        decisions, "descrtipdoc", (labels.RAW_PANEL, labels.RAW_SINGLE_JUDGE)
+    )
     areas = checks.unaccepted_values(chambers, "area", labels.CROSSWALK_AREAS)
     return types.union(areas).withColumnRenamed("value", "bad_value")
 

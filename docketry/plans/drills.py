@@ -16,7 +16,9 @@ def score_drill(extract: DataFrame, crosswalk: DataFrame, seed: int = export.SEE
     """
     picks = export.pick_defects(extract, seed)
     loaded = extract.withColumn("_ingested_at", F.lit(0))
-    sound = rules.clean_unique(loaded).select("decision_id", F.col("case_class").alias("sound_class"))
+    sound = rules.clean_unique(loaded).select(
+        "decision_id", F.col("case_class").alias("sound_class")
+    )
     spoiled = rules.clean_unique(export.with_defects(loaded, picks))
     planted = materialize(
         rules.classify(rules.resolve(spoiled, crosswalk))

@@ -17,7 +17,11 @@ OLDEST_BATCH, FULL_BATCH = 1, 2
 OLDEST_SHARE = Fraction("0.8")
 
 # The share of rows that gets each defect in a drill, and the default seed of the picks.
-DEFECT_SHARES = {"noised": Fraction("0.01"), "blanked": Fraction("0.005"), "copied": Fraction("0.005")}
+DEFECT_SHARES = {
+    "noised": Fraction("0.01"),
+    "blanked": Fraction("0.005"),
+    "copied": Fraction("0.005"),
+}
 SEED = 42
 
 
@@ -125,7 +129,8 @@ def batch_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact time at which the first batch ends, and how many rows the extract has."""
     times = IntegerColumn(read_extract(spark, data_dir), millis_or_zero("dthrmov"))
     cuts = times.quantiles([OLDEST_SHARE]) if times.n_rows else []
-    return small_table(spark, [(float(cut), times.n_rows) for cut in cuts], "time_ms double, n_rows bigint")
+    rows = [(float(cut), times.n_rows) for cut in cuts]
+    return small_table(spark, rows, "time_ms double, n_rows bigint")
 
 
 def oldest_raw_decisions(spark: SparkSession, data_dir: str) -> DataFrame:

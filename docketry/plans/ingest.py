@@ -8,23 +8,23 @@ import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.operators.joins import lookup_join, with_group_totals
-from docketry.runtime import materialize, run_together, scratch_folder, small_table
-from docketry.sources.csv_text import header_names
+from docketry.runtime import run_together, scratch_folder, small_table
 from docketry.sources.file_tasks import delivery_time
 from docketry.sources.landing import CsvLanding, JsonLanding, Landing, delivery_fingerprints
 from docketry.sources.snapshots import REJECTED, UNCHANGED, WRITTEN, LogEntry, SnapshotStore
-from docketry.sources.tables import CHAMBER_COLUMNS, LINEAGE_COLUMNS, SCHEMAS, SOURCE_COLUMNS, conform, read_table
+from docketry.sources.tables import SCHEMAS, read_table
 from docketry.sources.warehouse import Warehouse
 
 SOURCES = ("decisions", "chambers")
 
+# The input table that archives each source's delivered files.
+ARCHIVES = {"decisions": "export_files", "chambers": "crosswalk_files"}
+
 # The key under which a crosswalk document holds its records.
 _CROSSWALK_ARRAY = "camaras"
-_ARCHIVES = {"decisions": "export_files", "chambers": "crosswalk_files"}
 _DELIVERIES_PER_COMMIT = 8
 
 _log = logging.getLogger(__name__)
@@ -61,6 +61,11 @@ def ingest(
     def preserve(landing: Landing, store: SnapshotStore) -> None:
         while entries := stage_new_deliveries(landing, store, _DELIVERIES_PER_COMMIT):
             store.record(entries)
+        logged = {entry.delivered_at for entry in store.entries}
+        if stale := [name for name in landing.deliveries() if delivery_time(name) not in logged]:
+            _log.warning(
+                "Ignored deliveries of %s that a later one preceded: %s", store.source, stale
+            )
 
     stores = open_stores(spark, snapshot_root)
     run_together(spark, *(partial(preserve, *pair) for pair in zip(landings, stores)))
@@ -77,7 +82,9 @@ def stage_new_deliveries(
     Only the latest version is compared, so a source that goes back to older content gets a new
     version, and "latest" always means "what was delivered last".
     """
-    logged = max((entry.delivered_at for entry in store.entries if entry.delivered_at), default=None)
+    logged = max(
+        (entry.delivered_at for entry in store.entries if entry.delivered_at), default=None
+    )
     new = [name for name in landing.deliveries() if not logged or delivery_time(name) > logged]
     if not new:
         return []
@@ -138,91 +145,16 @@ def version_history(stores: Sequence[SnapshotStore]) -> DataFrame:
 
 
 def unpack_archives(spark: SparkSession, data_dir: str, sources: Sequence[str] = SOURCES) -> str:
-    """Restore the archived deliveries in ``data_dir`` to a new landing area, and return its root."""
+    """Restore the archived deliveries in ``data_dir`` to a new landing area; return its root."""
     root = scratch_folder(spark, "landing")
 
     def unpack(source: str) -> None:
-        open_landing(spark, root, source).unpack(read_table(spark, data_dir, _ARCHIVES[source]))
+        open_landing(spark, root, source).unpack(read_table(spark, data_dir, ARCHIVES[source]))
 
     run_together(spark, *(partial(unpack, source) for source in sources))
     return root
 
 
-def unpack_source(spark: SparkSession, data_dir: str, source: str) -> tuple[Landing, DataFrame]:
-    """Restore one source's archived deliveries; return its landing and the manifest of all files."""
-    landing = open_landing(spark, unpack_archives(spark, data_dir, [source]), source)
-    return landing, landing.manifest(landing.deliveries())
-
-
-def archived_file_ids(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """The ``file_id`` that the archive gives each ``delivered_at`` and ``file_name``."""
-    archive = read_table(spark, data_dir, _ARCHIVES[source])
-    return archive.select("delivered_at", "file_name", "file_id")
-
-
-def latest_decision_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source columns of the newest delivery exactly as written, for a look before ingesting."""
-    landing = open_landing(spark, unpack_archives(spark, data_dir, ["decisions"]), "decisions")
-    newest = landing.deliveries()[-1:]
-    return conform(landing.records(landing.manifest(newest), newest), SOURCE_COLUMNS)
-
-
-def crosswalk_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four crosswalk fields and the lineage of every record in the readable documents."""
-    landing, manifest = unpack_source(spark, data_dir, "chambers")
-    return conform(landing.records(manifest, landing.deliveries()), CHAMBER_COLUMNS + LINEAGE_COLUMNS)
-
-
-def ingest_decision_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every record of every delivered CSV file with its lineage; return the source columns."""
-    landing, manifest = unpack_source(spark, data_dir, "decisions")
-    stored = materialize(landing.records(manifest, landing.deliveries()), "decision-records")
-    return conform(stored, SOURCE_COLUMNS + LINEAGE_COLUMNS)
-
-
-def ingest_crosswalk_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the records of the delivered crosswalks, and list them one field to a row.
-
-    The documents are edited by hand, so keys come and go. Unreadable ones are logged by name.
-    """
-    landing, manifest = unpack_source(spark, data_dir, "chambers")
-
-    def report_unreadable() -> None:
-        for file in manifest.where(F.isnotnull("problem")).select("path", "problem").toLocalIterator():
-            _log.warning("Cannot read the crosswalk %s: %s", file.path, file.problem)
-
-    fields, *_ = run_together(
-        spark,
-        lambda: materialize(landing.fields(manifest), "crosswalk-fields"),
-        lambda: materialize(landing.records(manifest, landing.deliveries()), "crosswalk-records"),
-        report_unreadable,
-    )
-    ids = archived_file_ids(spark, data_dir, "chambers")
-    return lookup_join(fields, ids, ["delivered_at", "file_name"], "inner").select(
-        "file_id",
-        "record_no",
-        F.explode("fields").alias("field_name", "field_value"),
-        F.col("fingerprint").alias("_file_hash"),
-    )
-
-
-def file_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered file's size and fingerprint, and the first file with the same content."""
-
-    def described(source: str) -> DataFrame:
-        _, manifest = unpack_source(spark, data_dir, source)
-        files = manifest.join(archived_file_ids(spark, data_dir, source), ["delivered_at", "file_name"])
-        return files.withColumn("source_name", F.lit(source))
-
-    files = reduce(DataFrame.union, run_together(spark, *(partial(described, s) for s in SOURCES)))
-    arrival = F.struct("delivered_at", "file_id")
-    return with_group_totals(
-        files, ["source_name", "fingerprint"], ["file_id"], first=(F.min, arrival)
-    ).select(
-        "source_name", "file_id", "n_bytes", "fingerprint", F.col("first.file_id").alias("first_file_id")
-    )
-
-
 def preserve_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all archived deliveries and tell whether each was written, unchanged or rejected."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
@@ -242,57 +174,11 @@ def resume_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     The stop comes when the last decisions version is stored but not yet recorded. The history must
     equal that of an unbroken run.
     """
-    landing_root, snapshot_root = unpack_archives(spark, data_dir), scratch_folder(spark, "snapshots")
+    landing_root = unpack_archives(spark, data_dir)
+    snapshot_root = scratch_folder(spark, "snapshots")
     interrupted = SnapshotStore(spark, snapshot_root, "decisions")
     entries = stage_new_deliveries(open_landing(spark, landing_root, "decisions"), interrupted)
     interrupted.record([entry for entry in entries if entry.version_no != entries[-1].version_no])
 
     ingest(spark, landing_root, snapshot_root)
     return version_history(ingest(spark, landing_root, snapshot_root))
-
-
-def header_drift(files: DataFrame) -> DataFrame:
-    """Per delivery and column: how many files have it, and whether it is new or has gone.
-
-    ``files`` has ``delivered_at`` and the header's names in ``columns``. Required columns are
-    listed even where no file has them.
-    """
-    timeline = Window.orderBy("delivered_at")
-    deliveries = (
-        files.groupBy("delivered_at")
-        .agg(F.count("*").alias("n_files"))
-        .withColumn("is_first", F.row_number().over(timeline) == 1)
-        .withColumn("next_at", F.lead("delivered_at").over(timeline))
-    )
-    names = F.explode(F.array_distinct(F.transform("columns", lambda name: F.lower(name))))
-    present = files.select("delivered_at", names.alias("column_name"))
-    present = present.groupBy(*present.columns).agg(F.count("*").alias("n_files_with"))
-    inherited = present.join(deliveries, "delivered_at").select(
-        F.col("next_at").alias("delivered_at"), "column_name", F.lit(True).alias("was_there")
-    )
-    required = deliveries.select("delivered_at", F.explode(F.lit(list(SOURCE_COLUMNS))).alias("column_name"))
-    listed = (
-        present.unionByName(inherited, allowMissingColumns=True)
-        .unionByName(required, allowMissingColumns=True)
-        .groupBy("delivered_at", "column_name")
-        .agg(
-            F.zeroifnull(F.sum("n_files_with")).alias("n_files_with"),
-            (F.count("was_there") > 0).alias("was_there"),
-        )
-    )
-    is_there = F.col("n_files_with") > 0
-    is_same = F.col("is_first") | (is_there == F.col("was_there"))
-    return listed.join(deliveries, "delivered_at").select(
-        "delivered_at",
-        "column_name",
-        F.col("column_name").isin(*SOURCE_COLUMNS).alias("is_required"),
-        "n_files_with",
-        (F.col("n_files") - F.col("n_files_with")).alias("n_files_without"),
-        F.when(is_same, "same").when(is_there, "added").otherwise("dropped").alias("drift"),
-    )
-
-
-def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``header_drift`` of the archived exports, to catch a changed layout before it is loaded."""
-    files = read_table(spark, data_dir, "export_files")
-    return header_drift(files.select("delivered_at", header_names(F.col("file_text")).alias("columns")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions import labels
 from docketry.functions.text import has_text
-from docketry.operators.graphs import follow_chains, with_component
+from docketry.operators.graphs import connected_components, follow_chains
 from docketry.operators.joins import lookup_join, with_group_totals
 from docketry.operators.spelling import near_matches, typo_links
 from docketry.plans import reports, rules
@@ -49,7 +49,7 @@ def numbers_from_notes(cleaned: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 
 def nearest_chambers(cleaned: DataFrame, crosswalk: DataFrame, max_edits: int = 3) -> DataFrame:
-    """For each body name that the crosswalk lacks, the nearest name in it, if one is near enough."""
+    """For each body name that the crosswalk lacks, the nearest one it has, if near enough."""
     resolved = rules.resolve(_count_by(cleaned, "body_original"), crosswalk)
     has_current = F.isnotnull("lookup_key") & ~F.col("unmapped")
     unmatched = materialize(
@@ -80,14 +80,18 @@ def final_successors(valid: DataFrame, crosswalk: DataFrame) -> DataFrame:
     renamings = crosswalk.where(
         has_text("legacy_name") & has_text("chamber") & (F.col("legacy_name") != F.col("chamber"))
     )
-    steps = renamings.groupBy(F.col("legacy_name").alias("node")).agg(F.min("chamber").alias("next"))
+    steps = renamings.groupBy(F.col("legacy_name").alias("node")).agg(
+        F.min("chamber").alias("next")
+    )
     name = F.col("body_original")
     counts, chains = run_together(
         valid.sparkSession,
         lambda: materialize(reports.tally(rules.gold_of(valid, keep=[name]), name), "body-counts"),
         lambda: follow_chains(steps).withColumn("renamed", F.lit(True)),
     )
-    starts = counts.where(has_text(name)).withColumn("node", F.coalesce(labels.chamber_key(name), name))
+    starts = counts.where(has_text(name)).withColumn(
+        "node", F.coalesce(labels.chamber_key(name), name)
+    )
     renamed = F.col("renamed")
     return lookup_join(starts, chains, ["node"]).select(
         name,
@@ -114,7 +118,7 @@ def replacement_impact(cleaned: DataFrame, old: DataFrame, new: DataFrame) -> Da
 
 
 def legacy_share(gold: DataFrame) -> DataFrame:
-    """Per year and area, the rate of all decisions, of those under a former name, and of the rest."""
+    """Per year and area, the rate overall, under former names and under current ones."""
     legacy, single = F.col("from_legacy_name"), F.col("is_single_judge")
     return gold.groupBy(F.year("decision_date").alias("decision_year"), "area").agg(
         F.count("*").alias("n_decisions"),
@@ -129,8 +133,9 @@ def class_clusters(cleaned: DataFrame) -> DataFrame:
     """Each class label with the most used label that a chain of small typos connects it to."""
     counts = materialize(_count_by(cleaned, "case_class"), "class-labels").dropna()
     links = typo_links(counts.select(F.col("case_class").alias("text")))
+    members = counts.join(connected_components(links), F.col("case_class") == F.col("node"), "left")
     clusters = with_group_totals(
-        with_component(counts, "case_class", links),
+        members.withColumn("component", F.coalesce("component", "case_class")),
         ["component"],
         ["case_class"],
         usual=(F.min, F.struct(-F.col("n_decisions"), "case_class")),
@@ -142,12 +147,16 @@ def class_clusters(cleaned: DataFrame) -> DataFrame:
 
 def derive_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the hand-kept former numbers against the notes in the body names."""
-    return numbers_from_notes(rules.read_cleaned(spark, data_dir), rules.read_crosswalk(spark, data_dir))
+    return numbers_from_notes(
+        rules.read_cleaned(spark, data_dir), rules.read_crosswalk(spark, data_dir)
+    )
 
 
 def suggest_chamber_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely crosswalk name for each misspelled body name, for a person to confirm."""
-    return nearest_chambers(rules.read_cleaned(spark, data_dir), rules.read_crosswalk(spark, data_dir))
+    return nearest_chambers(
+        rules.read_cleaned(spark, data_dir), rules.read_crosswalk(spark, data_dir)
+    )
 
 
 def chamber_succession(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +169,9 @@ def crosswalk_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What replacing the oldest preserved crosswalk with the newest does to the raw decisions."""
     stacked = read_table(spark, data_dir, "chamber_snapshots")
     ends = stacked.agg(F.min("version_no"), F.max("version_no")).first()
-    old, new = (rules.crosswalk_of(stacked.where(F.col("version_no") == F.lit(end))) for end in ends)
+    old, new = (
+        rules.crosswalk_of(stacked.where(F.col("version_no") == F.lit(end))) for end in ends
+    )
     return replacement_impact(rules.read_cleaned(spark, data_dir), old, new)
 
 

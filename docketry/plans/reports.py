@@ -83,8 +83,12 @@ def top_bodies(gold: DataFrame, places: int = 3, min_decisions: int = 3) -> Data
     counts = tally(gold.where(has_text("body")), *contest, "body")
     share = exact_share_order(F.col("n_single"), F.col("n_decisions"))
     order = [share.desc(), F.desc("n_decisions"), "body"]
-    ranked = top_rows(counts.where(F.col("n_decisions") >= min_decisions), contest, order, places, "place")
-    return ranked.select(*contest, "place", "body", "n_decisions", "n_single", single_share().alias("rate"))
+    ranked = top_rows(
+        counts.where(F.col("n_decisions") >= min_decisions), contest, order, places, "place"
+    )
+    return ranked.select(
+        *contest, "place", "body", "n_decisions", "n_single", single_share().alias("rate")
+    )
 
 
 def rate_by_area(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,12 +35,14 @@ def _by_version(values: Mapping[int, int | None]) -> Column:
 
 
 class VersionedSources:
-    """Stacked snapshots of both sources. A decisions version uses the crosswalk as of its number."""
+    """Stacked snapshots of both sources. Each version uses the crosswalk as of its number."""
 
     def __init__(self, decisions: DataFrame, chambers: DataFrame):
         self._decisions, self._chambers = decisions, chambers
         self.versions, chamber_versions = run_together(
-            decisions.sparkSession, lambda: version_numbers(decisions), lambda: version_numbers(chambers)
+            decisions.sparkSession,
+            lambda: version_numbers(decisions),
+            lambda: version_numbers(chambers),
         )
         self._pairs = {number: version_as_of(chamber_versions, number) for number in self.versions}
 
@@ -128,7 +130,9 @@ def record_changes(stacked: DataFrame) -> DataFrame:
     records = rules.first_copies(stacked.drop("_source_file", "_file_hash"), within=["version_no"])
     changes = changes_between(records, version_numbers(stacked), ["decision_id"], CONTENT_COLUMNS)
     before, after = F.col("before"), F.col("after")
-    differing = names_where({name: ~before[name].eqNullSafe(after[name]) for name in CONTENT_COLUMNS})
+    differing = names_where(
+        {name: ~before[name].eqNullSafe(after[name]) for name in CONTENT_COLUMNS}
+    )
     kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
     return changes.select(
         "version_no",
@@ -158,7 +162,9 @@ def restated_figures(sources: VersionedSources) -> DataFrame:
     """The monthly counts per area that each version changed, with the rates before and after."""
     gold = rules.gold_of(rules.valid_of(sources.treated()), keep=["version_no"])
     figures = reports.tally(gold, "version_no", "month", "area")
-    changes = changes_between(figures, sources.versions, ["month", "area"], ["n_decisions", "n_single"])
+    changes = changes_between(
+        figures, sources.versions, ["month", "area"], ["n_decisions", "n_single"]
+    )
     sides = "before", "after"
     return changes.select(
         "version_no",
@@ -170,7 +176,7 @@ def restated_figures(sources: VersionedSources) -> DataFrame:
 
 
 def quarantine_fates(sources: VersionedSources) -> DataFrame:
-    """For each decision that was ever rejected: when and why, when released, and where it is now."""
+    """For each decision ever rejected: when and why, when released, and where it is now."""
     version, reason = F.col("version_no"), F.col("reject_reason")
     held, is_latest = reason.isNotNull(), version.isin(sources.versions[-1:])
     first_held = F.min(F.when(held, version)).over(Window.partitionBy("decision_id"))

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions import labels
+from docketry.functions.caching import built_once
 from docketry.functions.dates import date_of_millis, month_text
 from docketry.functions.numbers import first_integer, parse_integer
-from docketry.functions.rows import first_match
+from docketry.functions.rows import first_match, nulls_last_key
 from docketry.functions.text import fold, normalise, null_if_empty, trim_spaces
 from docketry.operators.dedup import keep_first
 from docketry.operators.joins import fits_broadcast, lookup_join
@@ -62,13 +63,17 @@ FAULT_COUNTS = {
 
 def crosswalk_of(chambers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The typed crosswalk, one row per raw row, with names in the form the decisions get."""
-    return chambers.select(
-        *keep,
+    return chambers.select(*keep, *_crosswalk_fields())
+
+
+@built_once
+def _crosswalk_fields() -> list[Column]:
+    return [
         fold("camara_atual").alias("chamber"),
         F.upper(trim_spaces("area")).alias("area"),
         parse_integer(F.col("antiga_camara_civel")).alias("legacy_number"),
         fold("nome_antigo").alias("legacy_name"),
-    )
+    ]
 
 
 def identify(raw: DataFrame) -> DataFrame:
@@ -92,24 +97,37 @@ def clean(raw: DataFrame, spellings_from: DataFrame | None = None) -> DataFrame:
     """Add the typed and normalised fields. What cannot be read becomes null, never a guess.
 
     ``spellings_from`` is a stored raw table whose common names are normalised once instead of in
-    every row. It halves the cost of a large build and has no effect on the result.
+    every row. It nearly halves the cost of a large build and has no effect on the result.
     """
     names = {"case_class": "classe", "body_original": "nomeorgjulg"}
-    read = with_memoised(raw, names, normalise, spellings_from).withColumns(
-        {
-            "doc_code": parse_integer(F.col("coddoc"), "bigint"),
-            "case_number": trim_spaces("numproccnj"),
-            "decision_type": labels.decision_type(F.col("descrtipdoc")),
-            "decision_millis": first_integer("dthrmov"),
-            "judge_code": parse_integer(F.col("codmagrel")),
-        }
-    )
-    court_date = date_of_millis(F.col("decision_millis"), labels.COURT_UTC_OFFSET_HOURS)
-    return read.withColumns({"case_class": null_if_empty("case_class"), "decision_date": court_date})
+    named = with_memoised(raw, names, _normalised, spellings_from)
+    return named.withColumns(_parsed_fields()).withColumns(_usable_fields())
+
+
+_normalised = built_once(normalise)
+
+
+@built_once
+def _parsed_fields() -> dict[str, Column]:
+    return {
+        "doc_code": parse_integer(F.col("coddoc"), "bigint"),
+        "case_number": trim_spaces("numproccnj"),
+        "decision_type": labels.decision_type(F.col("descrtipdoc")),
+        "decision_millis": first_integer("dthrmov"),
+        "judge_code": parse_integer(F.col("codmagrel")),
+    }
+
+
+@built_once
+def _usable_fields() -> dict[str, Column]:
+    return {
+        "case_class": null_if_empty("case_class"),
+        "decision_date": date_of_millis(F.col("decision_millis"), labels.COURT_UTC_OFFSET_HOURS),
+    }
 
 
 def clean_unique(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One cleaned row per decision. Copies go first, so a faulty first copy is what gets cleaned."""
+    """One cleaned row per decision. Copies go first, so a sound later copy repairs nothing."""
     return clean(first_copies(without_unused(raw), within), spellings_from=raw)
 
 
@@ -122,24 +140,27 @@ def resolve(cleaned: DataFrame, crosswalk: DataFrame, within: Sequence[str] = ()
     """
     small = fits_broadcast(crosswalk)
     chambers = crosswalk.where(F.isnotnull("chamber"))
+    smallest = F.min(nulls_last_key(["chamber", "area"]))
 
     def match(rows: DataFrame, key: str, name: str, result: str) -> DataFrame:
-        best = F.min(F.struct("chamber", F.isnull("area"), "area")).alias(result)
-        lookup = chambers.groupBy(*within, F.col(name).alias(key)).agg(best)
+        lookup = chambers.groupBy(*within, name).agg(smallest).toDF(*within, key, result)
         return lookup_join(rows, lookup, [*within, key], small=small)
 
-    original = F.col("body_original")
-    keyed = cleaned.withColumn("lookup_key", labels.chamber_key(original))
+    keyed = cleaned.withColumn("lookup_key", labels.chamber_key(F.col("body_original")))
     matched = match(keyed, "lookup_key", "chamber", "_current")
     matched = match(matched, "body_original", "legacy_name", "_legacy")
-    return matched.withColumns(
-        {
-            "body": F.coalesce("_current.chamber", "_legacy.chamber", original),
-            "area": F.coalesce("_current.area", "_legacy.area", labels.area_by_keyword(original)),
-            "from_legacy_name": F.isnotnull("_legacy"),
-            "unmapped": F.isnotnull("lookup_key") & F.isnull("_current"),
-        }
-    ).drop("_current", "_legacy")
+    return matched.withColumns(_resolved_fields()).drop("_current", "_legacy")
+
+
+@built_once
+def _resolved_fields() -> dict[str, Column]:
+    original = F.col("body_original")
+    return {
+        "body": F.coalesce("_current.chamber", "_legacy.chamber", original),
+        "area": F.coalesce("_current.area", "_legacy.area", labels.area_by_keyword(original)),
+        "from_legacy_name": F.isnotnull("_legacy"),
+        "unmapped": F.isnotnull("lookup_key") & F.isnull("_current"),
+    }
 
 
 def record_faults() -> dict[str, Column]:
@@ -158,19 +179,22 @@ def is_faulty() -> Column:
 
 def fault_counts() -> list[Column]:
     """Aggregates that count cleaned rows: the ``FAULT_COUNTS``, and ``n_faulty`` for any fault."""
-    each = [F.count_if(found).alias(FAULT_COUNTS[fault]) for fault, found in record_faults().items()]
+    each = [F.count_if(found).alias(FAULT_COUNTS[name]) for name, found in record_faults().items()]
     return [*each, F.count_if(is_faulty()).alias("n_faulty")]
 
 
 def classify(resolved: DataFrame) -> DataFrame:
     """Add the class group and, for a row that cannot be trusted, the first reason why not."""
+    return resolved.withColumns(_label_fields())
+
+
+@built_once
+def _label_fields() -> dict[str, Column]:
     faults = {**record_faults(), labels.UNMAPPED_CHAMBER: F.col("unmapped")}
-    return resolved.withColumns(
-        {
-            "class_group": labels.class_group(F.col("case_class")),
-            "reject_reason": first_match((found, reason) for reason, found in faults.items()),
-        }
-    )
+    return {
+        "class_group": labels.class_group(F.col("case_class")),
+        "reject_reason": first_match((found, reason) for reason, found in faults.items()),
+    }
 
 
 def treat(raw: DataFrame, crosswalk: DataFrame) -> DataFrame:

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from docketry.plans import reports
 from docketry.plans.build import OUTCOME_SCHEMA, Build, build_layers
-from docketry.plans.ingest import MissingSourcesError, ingest, load_raw, unpack_archives, version_history
+from docketry.plans.ingest import (
+    MissingSourcesError,
+    ingest,
+    load_raw,
+    unpack_archives,
+    version_history,
+)
 from docketry.plans.rules import GOLD_SCHEMA
 from docketry.runtime import run_together, scratch_folder, small_table
 from docketry.sources.snapshots import SnapshotStore
@@ -84,11 +90,15 @@ def earliest_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(stores, warehouse, min(decisions.versions())).tables["gold"]
 
 
-def read_as_of_version(spark: SparkSession, data_dir: str, requests: Sequence[int] = (0, 9)) -> DataFrame:
+def read_as_of_version(
+    spark: SparkSession, data_dir: str, requests: Sequence[int] = (0, 9)
+) -> DataFrame:
     """The raw decisions as of each requested version; one that is too high gets the latest."""
     stores = adopt_snapshots(spark, data_dir, ["decisions"])
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    served = small_table(spark, [], f"asked_version int, version_no int, {SCHEMAS['raw_decisions']}")
+    served = small_table(
+        spark, [], f"asked_version int, version_no int, {SCHEMAS['raw_decisions']}"
+    )
     for asked in requests:
         [version_no] = load_raw(stores, warehouse, asked)
         if version_no is not None:
@@ -98,7 +108,7 @@ def read_as_of_version(spark: SparkSession, data_dir: str, requests: Sequence[in
 
 
 def replay_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay every snapshot into one warehouse, and give the rate per area as it stood each time."""
+    """Replay every snapshot into one warehouse, and give the rate per area as it stood then."""
     decisions, chambers = stores = adopt_snapshots(spark, data_dir)
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     answers = [
@@ -110,14 +120,12 @@ def replay_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a gated build of every snapshot, each in its own warehouse, and tell how each model fared."""
+    """Run a gated build of each snapshot into one warehouse, and tell how each model fared."""
     decisions, _ = stores = adopt_snapshots(spark, data_dir)
-
-    def build_version(version_no: int) -> list[tuple]:
-        warehouse = Warehouse(spark, scratch_folder(spark, f"warehouse-{version_no}"))
-        build = replay(stores, warehouse, version_no, gated=True)
-        return [(version_no, *outcome) for outcome in build.outcomes()]
-
-    builds = run_together(spark, *(partial(build_version, n) for n in decisions.versions()))
-    outcomes = [outcome for build in builds for outcome in build]
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    outcomes = [
+        (version_no, *outcome)
+        for version_no in decisions.versions()
+        for outcome in replay(stores, warehouse, version_no, gated=True).outcomes()
+    ]
     return small_table(spark, outcomes, f"version_no int, {OUTCOME_SCHEMA}")

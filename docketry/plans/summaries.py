@@ -84,7 +84,9 @@ def rates_from_sample(sample: DataFrame) -> DataFrame:
 
 def exact_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact deciles of decision time; the eighth is where the export's first batch ends."""
-    return time_quantiles(read_table(spark, data_dir, "raw_decisions"), range(10, 100, 10), exact=True)
+    return time_quantiles(
+        read_table(spark, data_dir, "raw_decisions"), range(10, 100, 10), exact=True
+    )
 
 
 def approx_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

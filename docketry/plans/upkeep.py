@@ -1,15 +1,19 @@
 """Keeping a stored gold table in step with new snapshots."""
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.rows import row_digest
+from docketry.operators.joins import lookup_join
 from docketry.plans.revisions import VersionedSources
 from docketry.plans.rules import GOLD_COLUMNS, GOLD_SCHEMA
 from docketry.runtime import materialize, run_together, scratch_folder, small_table, task_count
 from docketry.sources.increments import StepTable
-from docketry.sources.storage import Folder
 
+_MONTH_INDEX = "month string, n_rows bigint, digest string, refresh_no int"
 _MONTH_OUTCOME = "month string, outcome string, n_before bigint, n_after bigint"
 
 
@@ -34,11 +38,14 @@ class MergedGold:
         if last is not None and version_no <= last:
             return False
         row = F.struct(*GOLD_COLUMNS[1:])
-        stored = self.read().select("decision_id", row.alias("stored"), "inserted_version", "changed_version")
+        stored = self.read().select(
+            "decision_id", row.alias("stored"), "inserted_version", "changed_version"
+        )
+        unchanged_since = F.when(row == F.col("stored"), F.col("changed_version"))
         merged = gold.join(stored, "decision_id", "left").withColumns(
             {
                 "inserted_version": F.coalesce("inserted_version", F.lit(version_no)),
-                "changed_version": F.when(row == F.col("stored"), F.col("changed_version")).otherwise(version_no),
+                "changed_version": F.coalesce(unchanged_since, F.lit(version_no)),
             }
         )
         self._states.write(merged.select(*self._states.columns), version_no)
@@ -46,56 +53,67 @@ class MergedGold:
 
 
 class MonthlyGold:
-    """Gold stored with a folder per month, so that a refresh rewrites only the months that changed."""
+    """Gold with a folder per month, so that a refresh writes only the months that changed.
+
+    An index names each month's current folder and sums up its rows. A refresh writes new folders
+    and then a new index, so readers see all of it or none, and kept months are not even read.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._folder = Folder(spark, location)
+        self._rows = f"{location}/rows"
+        self._index = StepTable(spark, f"{location}/index", _MONTH_INDEX)
 
     def read(self) -> DataFrame:
-        """The stored rows; none before the first write."""
-        if not self._folder.has(""):
+        """The table as of the last finished refresh."""
+        months = self._index.latest().collect()
+        if not months:
             return small_table(self._spark, [], GOLD_SCHEMA)
-        return self._spark.read.schema(GOLD_SCHEMA).parquet(self._folder.location).select(*GOLD_COLUMNS)
-
-    def write_months(self, gold: DataFrame) -> None:
-        """Replace the months that occur in ``gold``, and touch no other.
-
-        Range partitioning gives a light month one file and spreads a heavy one over many tasks.
-        """
-        spread = gold.repartitionByRange(task_count(self._spark), "month", "decision_id")
-        writer = spread.write.option("partitionOverwriteMode", "dynamic").partitionBy("month")
-        writer.parquet(self._folder.location, mode="overwrite")
+        folders = (f"{self._rows}/refresh_no={row.refresh_no}/month={row.month}" for row in months)
+        reader = self._spark.read.schema(GOLD_SCHEMA).option("basePath", self._rows)
+        return reader.parquet(*folders).select(*GOLD_COLUMNS)
 
     def refresh(self, gold: DataFrame) -> DataFrame:
-        """Make the table equal ``gold``, and report what that meant for each month.
-
-        ``gold`` is read more than once, so store it first. A refresh that stops half-way is
-        completed by the next one, because the comparison is always with what is really stored.
-        """
-        before, after = run_together(self._spark, lambda: _month_sums(self.read()), lambda: _month_sums(gold))
-
-        def outcome(month: str) -> str:
-            if month not in before or month not in after:
-                return "added" if month in after else "dropped"
-            return "kept" if before[month] == after[month] else "rewritten"
-
-        if changed := [month for month in after if outcome(month) != "kept"]:
-            self.write_months(gold.where(F.col("month").isin(changed)))
-        for month in before.keys() - after.keys():
-            gold.drop("month").limit(0).write.parquet(self._folder / f"month={month}", "overwrite")
-        report = [
-            (month, outcome(month), *(side[month][0] if month in side else 0 for side in (before, after)))
-            for month in sorted(before | after)
-        ]
+        """Make the table equal the stored table ``gold``; report what that meant for each month."""
+        refresh_no = len(self._index.steps())
+        before = {row.month: row for row in self._index.latest().collect()}
+        after = {row.month: row for row in _month_sums(gold).collect()}
+
+        index, changed, report = [], {}, []
+        for month in sorted(before | after):
+            old, new = before.get(month), after.get(month)
+            if not new:
+                outcome = "dropped"
+            elif old and (old.n_rows, old.digest) == (new.n_rows, new.digest):
+                outcome = "kept"
+                index.append(old)
+            else:
+                outcome = "rewritten" if old else "added"
+                index.append((*new, refresh_no))
+                changed[month] = new.n_rows
+            report.append((month, outcome, old.n_rows if old else 0, new.n_rows if new else 0))
+
+        self._write_months(gold, changed, refresh_no)
+        self._index.write(small_table(self._spark, index, _MONTH_INDEX).coalesce(1), refresh_no)
         return small_table(self._spark, report, _MONTH_OUTCOME)
 
+    def _write_months(self, gold: DataFrame, sizes: dict[str, int], refresh_no: int) -> None:
+        """A light month gets one file, and a heavy one its share of all the tasks."""
+        tasks, total = task_count(self._spark), sum(sizes.values())
+        shares = [(month, math.ceil(tasks * n_rows / total)) for month, n_rows in sizes.items()]
+        files = small_table(self._spark, shares, "month string, n_files int")
+        rows = lookup_join(gold, files, ["month"], "inner")
+        spread = rows.repartition(tasks, "month", F.pmod(F.xxhash64("decision_id"), "n_files"))
+        writer = spread.drop("n_files").write.partitionBy("month")
+        writer.parquet(f"{self._rows}/refresh_no={refresh_no}", mode="overwrite")
+
 
-def _month_sums(gold: DataFrame) -> dict[str, list]:
-    """Each month's row count and sum of 128-bit row digests, which compare without a shuffle."""
-    digests = gold.select("month", row_digest(GOLD_COLUMNS).alias("digest"))
-    halves = (F.sum(F.col(f"digest.{half}").cast("decimal(28,0)")) for half in ("high", "low"))
-    return {month: sums for month, *sums in digests.groupBy("month").agg(F.count("*"), *halves).collect()}
+def _month_sums(gold: DataFrame) -> DataFrame:
+    """Each month's row count and sum of 128-bit row digests, which compare without moving rows."""
+    rows = gold.select("month", row_digest(GOLD_COLUMNS).alias("row"))
+    sums = (F.sum(F.col(half).cast("decimal(28,0)")) for half in ("row.high", "row.low"))
+    digest = F.concat_ws(":", *sums).alias("digest")
+    return rows.groupBy("month").agg(F.count("*").alias("n_rows"), digest)
 
 
 def merge_gold_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,15 +132,11 @@ def merge_gold_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the last snapshot but one by month, then refresh the table to the last."""
     sources = VersionedSources.read(spark, data_dir)
-    if not sources.versions:
-        return small_table(spark, [], _MONTH_OUTCOME)
+    builds = [
+        partial(materialize, sources.gold(number), "gold") for number in sources.versions[-2:]
+    ]
     table = MonthlyGold(spark, scratch_folder(spark, "monthly-gold"))
-
-    def store_previous() -> None:
-        for version_no in sources.versions[-2:-1]:
-            table.write_months(materialize(sources.gold(version_no), "gold"))
-
-    latest, _ = run_together(
-        spark, lambda: materialize(sources.gold(sources.versions[-1]), "gold"), store_previous
-    )
-    return table.refresh(latest)
+    outcomes = small_table(spark, [], _MONTH_OUTCOME)
+    for gold in run_together(spark, *builds):
+        outcomes = table.refresh(gold)
+    return outcomes

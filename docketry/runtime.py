@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from docketry.sources.storage import Folder
+
 _MAX_CONCURRENT_JOBS = 8
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session for the command line. The library itself works with any session."""
     builder = SparkSession.builder.appName("docketry").config("spark.ui.enabled", "false")
     if master:
@@ -31,7 +35,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="docketry-"))
         root = context.getCheckpointDir()
@@ -43,6 +47,7 @@ def write_table(rows: DataFrame, location: str) -> DataFrame:
 
     The ``_SUCCESS`` marker is always written, since readers use it to ignore unfinished tables.
     """
+    Folder(rows.sparkSession, location).require_replaceable()
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(location, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
@@ -54,8 +59,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over when its input size says little about its cost."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    """How many tasks to spread work over when its input size says little about its cost.
+
+    One machine gains nothing from more tasks than cores. A cluster may not have all its executors
+    yet, so there the shuffle setting counts too.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from docketry.sources.storage import Folder
+
 # RFC 4180 quoting in UTF-8.
 _DIALECT = {
     "header": True,
@@ -25,6 +27,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, location: str) -> None:
     """Replace the CSV files at ``location``. Null is written as an empty field."""
+    Folder(rows.sparkSession, location).require_replaceable()
     rows.write.options(**_DIALECT, emptyValue="").csv(location, mode="overwrite")
 
 
@@ -34,7 +37,9 @@ def read_csv(spark: SparkSession, location: str, columns: Sequence[str]) -> Data
     return rows.withColumn(columns[-1], without_line_end(F.col(columns[-1])))
 
 
-def read_csv_fields(spark: SparkSession, locations: Sequence[str], names: Sequence[str]) -> DataFrame:
+def read_csv_fields(
+    spark: SparkSession, locations: Sequence[str], names: Sequence[str]
+) -> DataFrame:
     """The fields of each record by position, null where empty or absent; headers are skipped.
 
     Records are split at LF alone, so files may mix LF and CRLF, and a record's last field may need

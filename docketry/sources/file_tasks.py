@@ -167,5 +167,6 @@ def _stored_name(file_name: str) -> str:
 def _open(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a qualified Hadoop location, which is not URL-encoded."""
     scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", location).groups()
-    system, base = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/")
+    root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/"
+    system, base = fs.FileSystem.from_uri(root)
     return system, base.rstrip("/") + path

@@ -12,6 +12,7 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.functions.caching import built_once
 from docketry.functions.dates import iso_utc_time
 from docketry.operators.joins import lookup_join
 from docketry.runtime import materialize, small_table, task_count
@@ -21,13 +22,17 @@ from docketry.sources.storage import Folder
 from docketry.sources.tables import LINEAGE_COLUMNS
 
 _FILE = "delivered_at timestamp_ntz, file_name string, fingerprint string"
-_MANIFEST = f"path string, delivery string, {_FILE}, n_bytes bigint, columns array<string>, problem string"
+_MANIFEST = (
+    f"path string, delivery string, {_FILE}, n_bytes bigint, columns array<string>, problem string"
+)
 
 
 class Landing(ABC):
     """One source's deliveries. Subclasses know the file format."""
 
-    def __init__(self, spark: SparkSession, location: str, read_columns: Callable[[BinaryIO], list]):
+    def __init__(
+        self, spark: SparkSession, location: str, read_columns: Callable[[BinaryIO], list]
+    ):
         self.spark = spark
         self.folder = Folder(spark, location)
         self._read_columns = read_columns
@@ -50,12 +55,14 @@ class Landing(ABC):
         return self.describe(file_tasks.in_tasks(folders, task, "path string"))
 
     def describe(self, files: DataFrame) -> DataFrame:
-        """A stored row for each ``path``: delivery, name, size, fingerprint, columns and problem."""
+        """A stored row per ``path``: delivery, name, size, fingerprint, columns and problem."""
         task = partial(file_tasks.describe_files, self.folder.location, self._read_columns)
         spread = files.repartition(task_count(self.spark), "path")
         return materialize(file_tasks.in_tasks(spread, task, _MANIFEST), "manifest")
 
-    def records(self, manifest: DataFrame, paths: Sequence[str], exact_time: bool = False) -> DataFrame:
+    def records(
+        self, manifest: DataFrame, paths: Sequence[str], exact_time: bool = False
+    ) -> DataFrame:
         """The records of the manifest's files: a text column for every name, and the lineage.
 
         Names match in any case and come out in lower case. A column that a file lacks is null.
@@ -77,7 +84,7 @@ class Landing(ABC):
     def _read(
         self, files: DataFrame, paths: Sequence[str], names: Sequence[str], width: int
     ) -> tuple[DataFrame, list[Column]]:
-        """A row per record, with its file's time, name and fingerprint, and the value of each name."""
+        """A row per record with its file's time, name and fingerprint, and each name's value."""
 
 
 class CsvLanding(Landing):
@@ -92,10 +99,11 @@ class CsvLanding(Landing):
         # Spark applies one header to all files, so they are read by position in a single scan,
         # and each file's own header then says which position holds which name.
         slots = [f"field_{index}" for index in range(width)]
-        usual_header = names[:width] if len(names) >= width else slots
+        # Names don't affect the reading, but Spark logs a warning for each header that differs.
+        usual_header = names[:width] if len(names) >= width and "_metadata" not in names else slots
         fields = read_csv_fields(self.spark, [self.folder / path for path in paths], usual_header)
-        path = relative_path(fields.metadataColumn("_metadata")["file_path"])
-        scanned = fields.select(path, "*").toDF("path", *slots).where(~is_blank_line(slots))
+        lines = fields.select(scanned_path(), "*").toDF("path", *slots)
+        scanned = lines.where(~is_blank_line(slots))
 
         wanted = F.lit(list(names)).cast("array<string>")
         positions = F.transform(wanted, lambda name: F.array_position(_lower_names(), name))
@@ -107,14 +115,8 @@ class CsvLanding(Landing):
             F.size("columns").alias("width"),
             positions.cast("array<int>").alias("positions"),
         )
-
-        def value(index: int) -> Column:
-            position = F.col("positions")[index]
-            text = F.coalesce(F.elt(position, *slots), F.lit(""))
-            is_last = position == F.col("width")
-            return F.when(position == 0, None).when(is_last, without_line_end(text)).otherwise(text)
-
-        return lookup_join(scanned, headers, ["path"], "inner"), list(map(value, range(len(names))))
+        values = [_field_at(index, *slots) for index in range(len(names))]
+        return lookup_join(scanned, headers, ["path"], "inner"), values
 
 
 class JsonLanding(Landing):
@@ -136,11 +138,23 @@ class JsonLanding(Landing):
     def _read(
         self, files: DataFrame, paths: Sequence[str], names: Sequence[str], width: int
     ) -> tuple[DataFrame, list[Column]]:
-        def value(name: str) -> Column:
-            given = F.map_filter("fields", lambda key, text: (F.lower(key) == name) & text.isNotNull())
-            return F.get(F.map_values(given), 0)
+        return self.fields(files), list(map(_field_named, names))
+
+
+@built_once
+def _field_at(index: int, *slots: str) -> Column:
+    """The CSV field at the file's ``positions[index]``, counted from 1; null where that is 0."""
+    position = F.col("positions")[index]
+    text = F.coalesce(F.elt(position, *slots), F.lit(""))
+    is_last = position == F.col("width")
+    return F.when(position == 0, None).when(is_last, without_line_end(text)).otherwise(text)
+
 
-        return self.fields(files), list(map(value, names))
+@built_once
+def _field_named(name: str) -> Column:
+    """The first value that a JSON record gives under this name, in any case."""
+    given = F.map_filter("fields", lambda key, text: (F.lower(key) == name) & text.isNotNull())
+    return F.get(F.map_values(given), 0)
 
 
 def delivery_fingerprints(manifest: DataFrame) -> DataFrame:
@@ -155,12 +169,15 @@ def delivery_fingerprints(manifest: DataFrame) -> DataFrame:
     return file_tasks.in_tasks(ordered, file_tasks.describe_deliveries, schema)
 
 
-def relative_path(file_url: Column) -> Column:
-    """``<delivery>/<file>`` from the URL that Spark reports for a scanned file."""
-    tail = F.substring_index(file_url, "/", -2)
-    return F.when(tail.contains("%"), F.url_decode(F.replace(tail, F.lit("+"), F.lit("%2B")))).otherwise(tail)
+@built_once
+def scanned_path() -> Column:
+    """``<delivery>/<file>`` of the file that a row was read from. Spark reports it as a URL."""
+    tail = F.substring_index("_metadata.file_path", "/", -2)
+    decoded = F.url_decode(F.replace(tail, F.lit("+"), F.lit("%2B")))
+    return F.when(tail.contains("%"), decoded).otherwise(tail)
 
 
+@built_once
 def _lower_names() -> Column:
     return F.transform("columns", lambda name: F.lower(name))
 

@@ -110,7 +110,7 @@ class SnapshotStore:
         known.extend(entries)
 
     def adopt(self, stacked: DataFrame) -> None:
-        """Fill an empty store from one table that holds all versions, told apart by ``version_no``."""
+        """Fill an empty store from one table that stacks all versions by ``version_no``."""
         stacked.write.parquet(self._folder / "versions", "errorifexists", partitionBy="version_no")
         stored = self.spark.read.schema(stacked.schema).parquet(self._folder / "versions")
         sizes = stored.groupBy("version_no").count().collect()

@@ -1,17 +1,20 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can read."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_TABLE_FILES = "{part-*,_*,.*.crc}"
+
 
 class Folder:
     """A folder on shared storage. Names given to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self.location: str = self._system.makeQualified(self._path(location)).toString()
 
@@ -24,9 +27,13 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.location)
-        found = self._system.globStatus(self._path(f"{literal}/{pattern}")) or []
-        return sorted(entry.getPath().toString().removeprefix(self / "") for entry in found)
+        found = (entry.getPath().toString() for entry in self._glob(pattern))
+        return sorted(path.removeprefix(self / "") for path in found)
+
+    def require_replaceable(self) -> None:
+        """Refuse to let a table be written over anything but an earlier table's own files."""
+        if len(self._glob("*")) > len(self._glob(_TABLE_FILES)):
+            raise FileExistsError(f"{self.location} holds other files, so it is not replaced")
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -50,3 +57,7 @@ class Folder:
         self._system.mkdirs(target.getParent())
         if self.has(new_name) or not self._system.rename(self._path(self / name), target):
             raise OSError(f"Cannot move {self / name} to {self / new_name}")
+
+    def _glob(self, pattern: str) -> Sequence:
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.location)
+        return self._system.globStatus(self._path(f"{literal}/{pattern}")) or []

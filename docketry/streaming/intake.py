@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.plans import rules
-from docketry.plans.ingest import archived_file_ids
+from docketry.plans.deliveries import archived_file_ids
 from docketry.runtime import run_together, scratch_folder
 from docketry.sources.increments import StepTable
-from docketry.sources.landing import CsvLanding, relative_path
+from docketry.sources.landing import CsvLanding, scanned_path
 from docketry.sources.storage import Folder
 from docketry.sources.tables import LINEAGE_COLUMNS, SOURCE_COLUMNS, read_table, text_schema
 from docketry.streaming.job import REPLAY_WAVES, StreamJob, release
@@ -22,7 +22,7 @@ class BronzeLander(StreamJob):
     Every column of a file is stored; ``result`` shows the source columns.
     """
 
-    def __init__(self, spark: SparkSession, location: str, landing: CsvLanding):
+    def __init__(self, spark: SparkSession, location: str, landing: str):
         super().__init__(spark, location)
         self._landing = landing
         schema = f"{text_schema(SOURCE_COLUMNS + LINEAGE_COLUMNS)}, _delivered_at timestamp_ntz"
@@ -31,17 +31,18 @@ class BronzeLander(StreamJob):
     def watch(self) -> DataFrame:
         """The files of the landing area as a stream."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", _FILES_PER_BATCH)
-        return reader.load(self._landing.folder / "[0-9]*", "binaryFile", _BINARY_FILE)
+        return reader.load(f"{self._landing}/[0-9]*", "binaryFile", _BINARY_FILE)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """Just the paths: a stream has one fixed schema, but each file has its own header."""
-        return arrivals.select(relative_path(F.col("_metadata.file_path")).alias("path"))
+        return arrivals.select(scanned_path().alias("path"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Read the new files as the batch ingest does."""
-        manifest = self._landing.describe(batch)
+        landing = CsvLanding(batch.sparkSession, self._landing)
+        manifest = landing.describe(batch)
         paths = [file.path for file in manifest.select("path").collect()]
-        self._bronze.write(self._landing.records(manifest, paths, exact_time=True), batch_id)
+        self._bronze.write(landing.records(manifest, paths, exact_time=True), batch_id)
 
     def result(self) -> DataFrame:
         """The bronze table."""
@@ -59,21 +60,21 @@ class QuarantineRouter(StreamJob):
         self.quarantine = StepTable(spark, self.folder / "quarantine", schema)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        """The treated columns of every record, copies included. No state is kept."""
-        resolved = rules.resolve(rules.clean(rules.identify(arrivals)), self._crosswalk)
-        return rules.classify(resolved).select(*self.accepted.columns)
+        """Every record, copies included. No state is kept."""
+        return rules.identify(rules.without_unused(arrivals))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Write both outputs from one evaluation of the rules."""
-        batch.persist()
+        resolved = rules.resolve(rules.clean(batch, spellings_from=batch), self._crosswalk)
+        treated = rules.classify(resolved).select(*self.accepted.columns).persist()
         try:
             run_together(
                 self.spark,
-                lambda: self.accepted.write(rules.valid_of(batch), batch_id),
-                lambda: self.quarantine.write(rules.quarantine_of(batch), batch_id),
+                lambda: self.accepted.write(rules.valid_of(treated), batch_id),
+                lambda: self.quarantine.write(rules.quarantine_of(treated), batch_id),
             )
         finally:
-            batch.unpersist()
+            treated.unpersist()
 
     def result(self) -> DataFrame:
         """Both tables, told apart by ``route``."""
@@ -89,7 +90,7 @@ def stream_land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = [f"held/{name}" for name in held.deliveries()]
     waves = filter(None, (deliveries[wave::REPLAY_WAVES] for wave in range(REPLAY_WAVES)))
 
-    job = BronzeLander(spark, folder.location, CsvLanding(spark, folder / "landing"))
+    job = BronzeLander(spark, folder.location, folder / "landing")
     bronze = job.replay(job.watch(), release(folder, waves, "landing"))
     file = F.col("_delivered_at").alias("delivered_at"), F.col("_source_file").alias("file_name")
     landed = bronze.groupBy(*file).agg(
@@ -98,7 +99,8 @@ def stream_land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.coalesce("dthrmov", F.lit("")) == "").alias("n_blank_dates"),
     )
     files = archived_file_ids(spark, data_dir, "decisions")
-    return files.join(landed, ["delivered_at", "file_name"], "left").drop("delivered_at", "file_name").na.fill(0)
+    counted = files.join(landed, ["delivered_at", "file_name"], "left")
+    return counted.drop("delivered_at", "file_name").na.fill(0)
 
 
 def stream_route_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,15 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from docketry.runtime import task_count
 from docketry.sources.storage import Folder
+from docketry.sources.tables import SOURCE_COLUMNS
 
 REPLAY_WAVES = 3
 
@@ -20,15 +23,23 @@ STATE_PER_DECISION = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# State with a key per day or month stays tiny, and every extra partition is one more file to commit.
+# State with a key per day or month stays tiny, and each partition is one more file to commit.
 STATE_PER_PERIOD = {"spark.sql.shuffle.partitions": "2"}
 
+_TASK_COUNT_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+_starting = Lock()
+
 
 class StreamJob(ABC):
-    """A streaming job. Its progress and tables live in one folder, from which it can be restarted."""
+    """A streaming job. Its progress and tables live in one folder, from which it restarts."""
 
     output_mode = "append"
     settings: Mapping[str, str] = {}
+    # The columns that a backfill has to carry.
+    raw_columns: Sequence[str] = (*SOURCE_COLUMNS, "_ingested_at")
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -58,9 +69,9 @@ class StreamJob(ABC):
         return self.result()
 
     def backfill(self, raw: DataFrame) -> DataFrame:
-        """Stream a stored raw table through the job, load by load in a few waves, in no order."""
-        wave = F.pmod(F.xxhash64("_ingested_at", "_source_file"), F.lit(REPLAY_WAVES))
-        raw.withColumn("wave", wave).write.parquet(self.folder / "held", partitionBy="wave")
+        """Stream a stored raw table through the job, in a few waves of loads, out of order."""
+        wave = F.pmod(F.xxhash64("_ingested_at", "_source_file"), F.lit(REPLAY_WAVES)).alias("wave")
+        raw.select(*self.raw_columns, wave).write.parquet(self.folder / "held", partitionBy="wave")
         arrivals = self.spark.readStream.schema(raw.schema).parquet(self.folder / "inbox/*")
         waves = [[name] for name in self.folder.find("held/wave=*")]
         return self.replay(arrivals, release(self.folder, waves, "inbox"))
@@ -72,8 +83,9 @@ class StreamJob(ABC):
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self.store)
         )
+        tasks = dict.fromkeys(_TASK_COUNT_SETTINGS, str(task_count(self.spark)))
         # A query copies the session's settings when it starts, so they need not stay changed.
-        with _settings(self.spark, self.settings):
+        with _starting, _settings(self.spark, {**tasks, **self.settings}):
             return writer.start()
 
 

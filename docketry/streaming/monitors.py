@@ -42,6 +42,8 @@ class _PeriodReport(StreamJob):
 class QualityAlerts(_PeriodReport):
     """Faulty records in every seven days of loads, with an alert above ``ALERT_SHARE``."""
 
+    raw_columns = ("classe", "descrtipdoc", "dthrmov", "_ingested_at")
+
     def __init__(self, spark: SparkSession, location: str):
         schema = (
             "window_start date, n_rows bigint, n_bad_date bigint, n_bad_type bigint, "
@@ -53,7 +55,8 @@ class QualityAlerts(_PeriodReport):
         """Fault counts over windows that start at each UTC midnight."""
         weeks = rules.clean(arrivals).groupBy(F.window("_ingested_at", "7 days", "1 day"))
         counts = weeks.agg(F.count("*").alias("n_rows"), *rules.fault_counts())
-        alert = F.col("n_faulty") * ALERT_SHARE.denominator > F.col("n_rows") * ALERT_SHARE.numerator
+        faulty, rows = ALERT_SHARE.as_integer_ratio()
+        alert = F.col("n_faulty") * rows > F.col("n_rows") * faulty
         start = F.col("window.start").cast("date")
         return counts.select(start.alias("window_start"), *counts.columns[1:], alert.alias("alert"))
 
@@ -61,6 +64,8 @@ class QualityAlerts(_PeriodReport):
 class LateArrivals(_PeriodReport):
     """How late each month's records are loaded, which tells when its figure can be trusted."""
 
+    raw_columns = ("dthrmov", "_ingested_at")
+
     def __init__(self, spark: SparkSession, location: str):
         schema = (
             "month string, n_rows bigint, n_late bigint, n_very_late bigint, max_delay_days int, "
@@ -72,7 +77,9 @@ class LateArrivals(_PeriodReport):
         """Delays from decision to load, by month of decision."""
         day = F.col("decision_date")
         delay = F.datediff(F.col("_ingested_at").cast("date"), day)
-        months = rules.clean(arrivals).where(day.isNotNull()).groupBy(month_text(day).alias("month"))
+        months = rules.clean(arrivals).where(day.isNotNull()).groupBy(
+            month_text(day).alias("month")
+        )
         return months.agg(
             F.count("*").alias("n_rows"),
             F.count_if(delay > LATE_DAYS).alias("n_late"),
@@ -89,9 +96,13 @@ class CaseSessions(StreamJob):
     batch merges with the stored sessions of its own cases, and rewrites only those.
     """
 
+    raw_columns = ("numproccnj", "descrtipdoc", "dthrmov")
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        schema = "case_number string, first_date date, last_date date, n_rows bigint, n_single bigint"
+        schema = (
+            "case_number string, first_date date, last_date date, n_rows bigint, n_single bigint"
+        )
         self._sessions = KeyedTable(spark, self.folder / "sessions", schema, "case_number")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ from tests.support import CHAMBERS, PRIVATE_CHAMBER, PUBLIC_CHAMBER, chamber, de
 _LONG_CLASS = "EMBARGOS DE DECLARAÇÃO NOS " * 30
 
 _ODD_VALUES = {
-    "coddoc": [None, "", " 12 ", "+7", "-0", "1.0", "1e3", "NA", "9" * 20, "\t5\n", "\u00a05", "\x015"],
+    "coddoc": [
+        None, "", " 12 ", "+7", "-0", "1.0", "1e3", "NA", "9" * 20, "\t5\n", "\u00a05", "\x015"
+    ],
     "numproccnj": [
         None,
         "",
@@ -48,7 +50,9 @@ _ODD_VALUES = {
         _LONG_CLASS,
         _LONG_CLASS.replace("NOS", "NO", 1) + "X",
     ],
-    "descrtipdoc": [None, "", " acórdão ", "Acórdão\t", "Decisão  monocrática", "DECISAO MONOCRATICA"],
+    "descrtipdoc": [
+        None, "", " acórdão ", "Acórdão\t", "Decisão  monocrática", "DECISAO MONOCRATICA"
+    ],
     "codorgjulg": [None, "", "1"],
     "nomeorgjulg": [
         None,
@@ -108,25 +112,36 @@ _ODD_CHAMBERS = [
 def _record(draw: random.Random, _id: str, oddness: float) -> dict:
     day = datetime(2022, 1, 1) + timedelta(days=draw.randrange(1400), hours=draw.randrange(24))
     # Two in the morning does not exist on this day in the zone that the test session uses.
-    loaded = draw.choice([datetime(2024, 10, 6, 2, 30), day + timedelta(days=draw.choice([0, 8, 91]))])
+    loaded = draw.choice(
+        [datetime(2024, 10, 6, 2, 30), day + timedelta(days=draw.choice([0, 8, 91]))]
+    )
     record = decision(
         _id,
         numproccnj=f"{draw.choice([1, 1, draw.randrange(60)]):07}-45.2020.8.99.0001",
         numantigo=draw.choice(["", "", "", str(draw.randrange(300))]),
-        classe=draw.choice(["APELAÇÃO", "AGRAVO DE INSTRUMENTO", "AGRAVO INTERNO", "HABEAS CORPUS"]),
+        classe=draw.choice(
+            ["APELAÇÃO", "AGRAVO DE INSTRUMENTO", "AGRAVO INTERNO", "HABEAS CORPUS"]
+        ),
         descrtipdoc=draw.choice(["Acórdão", "Decisão monocrática"]),
-        nomeorgjulg=draw.choice([PUBLIC_CHAMBER, PRIVATE_CHAMBER, "4ª CÂMARA CÍVEL", "1ª CÂMARA CRIMINAL"]),
+        nomeorgjulg=draw.choice(
+            [PUBLIC_CHAMBER, PRIVATE_CHAMBER, "4ª CÂMARA CÍVEL", "1ª CÂMARA CRIMINAL"]
+        ),
         codmagrel=str(draw.randrange(7, 19)),
         dthrmov=wrapped(draw.choice(["2024-03-15T12:00", day.isoformat(), day.isoformat()])),
         _source_file=f"{loaded:%Y-%m}.csv",
         _ingested_at=loaded,
     )
-    return record | {n: draw.choice(odd) for n, odd in _ODD_VALUES.items() if draw.random() < oddness}
+    return record | {
+        n: draw.choice(odd) for n, odd in _ODD_VALUES.items() if draw.random() < oddness
+    }
 
 
 def _records(draw: random.Random, count: int) -> list[dict]:
     ids = [f"{number:04x}" for number in range(count)]
-    ids += [draw.choice([f" {_id}\u00a0", _id, _id, _id.upper(), f"\t{_id}", "", "  "]) for _id in ids[::4]]
+    ids += [
+        draw.choice([f" {_id}\u00a0", _id, _id, _id.upper(), f"\t{_id}", "", "  "])
+        for _id in ids[::4]
+    ]
     records = [_record(draw, _id, draw.choice([0.03, 0.4])) for _id in ids]
     return records + records[::15]
 
@@ -174,9 +189,15 @@ def _export_files(draw: random.Random) -> list[dict]:
 
 def _crosswalk_files() -> list[dict]:
     sound = json.dumps({"fonte": "x", "camaras": CHAMBERS}, indent=2, ensure_ascii=False)
-    odd = json.dumps({"camaras": [{"area": " a ", "Notas": ["é", {"z": 1, "a": None}]}, {}, {"n": 12}]})
-    texts = ["", sound[:50], odd, '{"camaras": []}', '{"camaras": [1]}', sound, sound + "}", "[]", sound]
-    return _archive([(datetime(2025, 1, day), "chambers.json", t) for day, t in enumerate(texts, 1)])
+    odd = json.dumps(
+        {"camaras": [{"area": " a ", "Notas": ["é", {"z": 1, "a": None}]}, {}, {"n": 12}]}
+    )
+    texts = [
+        "", sound[:50], odd, '{"camaras": []}', '{"camaras": [1]}', sound, sound + "}", "[]", sound
+    ]
+    return _archive(
+        [(datetime(2025, 1, day), "chambers.json", t) for day, t in enumerate(texts, 1)]
+    )
 
 
 def _archive(files: list[tuple]) -> list[dict]:
@@ -194,7 +215,9 @@ def odd_tables(seed: int = 5) -> dict[str, list[dict]]:
         "raw_chambers": _ODD_CHAMBERS,
         "decision_snapshots": _snapshots(draw),
         "chamber_snapshots": [
-            row | {"version_no": number} for number, rows in chamber_versions.items() for row in rows
+            row | {"version_no": number}
+            for number, rows in chamber_versions.items()
+            for row in rows
         ],
         "court_extract": list(extract.values()),
         "export_files": _export_files(draw),

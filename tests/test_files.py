@@ -1,4 +1,4 @@
-"""Exports and ingestion keep text exactly. The awkward values and files are made up for the tests."""
+"""Exports and ingestion keep text exactly. The awkward values are made up for the tests."""
 
 import csv
 import hashlib
@@ -12,14 +12,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from docketry.plans import drills, export, ingest
+from docketry.plans import deliveries, drills, export
 from docketry.runtime import small_table
 from docketry.sources.csv_text import header_names, read_csv, write_csv
 from docketry.sources.landing import CsvLanding, JsonLanding
 from docketry.sources.tables import SOURCE_COLUMNS, MissingColumnsError
 from tests.support import applied, bag_of, deliver, rows_of
 
-_PIECES = ['"', '""', ",", "\n", "\\", '\\"', " ", "\t", "#", "NA", "null", "\\N", "é", "😀", "\0", "x"]
+_PIECES = [
+    '"', '""', ",", "\n", "\\", '\\"', " ", "\t", "#", "NA", "null", "\\N", "é", "😀", "\0", "x"
+]
 
 
 def awkward_rows(seed: int, count: int, width: int = 3) -> list[tuple]:
@@ -36,7 +38,13 @@ def csv_text(rows, line_ends=("\n",)) -> str:
 
 
 def written_records(folder) -> list[list[list[str]]]:
-    return [list(csv.reader(io.StringIO(path.read_bytes().decode()))) for path in folder.glob("*.csv")]
+    return [
+        list(csv.reader(io.StringIO(path.read_bytes().decode()))) for path in folder.glob("*.csv")
+    ]
+
+
+def fingerprint(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
 def landed(landing):
@@ -55,20 +63,30 @@ def test_written_csv_reads_back_exactly_here_and_elsewhere(spark, tmp_path):
 def test_delivered_csv_is_read_exactly(spark, tmp_path, line_ends):
     rows = [("A", "b", "C"), *awkward_rows(2, 3000)]
     deliver(tmp_path, "in", "2025-01-31", {"f.csv": csv_text([rows[0], *rows], line_ends)})
-    assert bag_of(landed(CsvLanding(spark, str(tmp_path / "in"))).select("a", "b", "c")) == Counter(rows)
+    records = landed(CsvLanding(spark, str(tmp_path / "in")))
+    assert bag_of(records.select("a", "b", "c")) == Counter(rows)
 
 
 def test_each_file_is_mapped_by_its_own_header_and_stamped(spark, tmp_path):
-    files = {"one.csv": "A,b\n1,\n", "two 100%.csv": "c,B,_file_hash\r\n3,2,x\r\n\r\n", "_skip.csv": "A\n9\n"}
+    files = {
+        "one.csv": "A,b\n1,\n",
+        "two 100%.csv": "c,B,_file_hash\r\n3,2,x\r\n\r\n",
+        "_skip.csv": "A\n9\n",
+    }
     deliver(tmp_path / "with space", "in", "20250131T060500.9-0300", files)
     records = landed(CsvLanding(spark, str(tmp_path / "with space" / "in")))
-    found = records.select("a", "b", "c", "_file_hash_", "_source_file", "_file_hash", "_ingested_at")
+    found = records.select(
+        "a", "b", "c", "_file_hash_", "_source_file", "_file_hash", "_ingested_at"
+    )
 
     def lineage(name):
-        return name, hashlib.sha256(files[name].encode()).hexdigest()[:16], "2025-01-31T09:05:00+00:00"
+        return name, fingerprint(files[name]), "2025-01-31T09:05:00+00:00"
 
     assert bag_of(found) == Counter(
-        [("1", "", None, None, *lineage("one.csv")), (None, "2", "3", "x", *lineage("two 100%.csv"))]
+        [
+            ("1", "", None, None, *lineage("one.csv")),
+            (None, "2", "3", "x", *lineage("two 100%.csv")),
+        ]
     )
 
 
@@ -79,10 +97,14 @@ def test_header_names_follow_csv_quoting(spark):
 
 
 def test_json_values_become_text_and_keys_match_in_any_case(spark, tmp_path):
-    records = [{"Area": " a ", "n": 12, "more": ["é", {"z": 1, "a": None}]}, {"area": "", "n": None}, {}]
+    records = [
+        {"Area": " a ", "n": 12, "more": ["é", {"z": 1, "a": None}]}, {"area": "", "n": None}, {}
+    ]
     deliver(tmp_path, "in", "2025-01-31", {"c.json": json.dumps({"rows": records, "other": [1]})})
     found = landed(JsonLanding(spark, str(tmp_path / "in"), "rows")).select("area", "n", "more")
-    assert rows_of(found) == [(" a ", "12", '["é", {"z": 1, "a": null}]'), ("", None, None), (None,) * 3]
+    assert rows_of(found) == [
+        (" a ", "12", '["é", {"z": 1, "a": null}]'), ("", None, None), (None,) * 3
+    ]
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
@@ -100,17 +122,21 @@ def test_crosswalk_fields_equal_a_plain_reading_of_the_documents(spark, request,
                 value = record.get(key)
                 if not isinstance(value, str | None):
                     value = json.dumps(value, ensure_ascii=False)
-                expected.append((file_id, record_no, key, value, hashlib.sha256(text.encode()).hexdigest()[:16]))
-    assert bag_of(ingest.ingest_crosswalk_files(spark, data_dir)) == Counter(expected)
+                expected.append((file_id, record_no, key, value, fingerprint(text)))
+    assert bag_of(deliveries.ingest_crosswalk_files(spark, data_dir)) == Counter(expected)
     assert caplog.text.count("chambers.json") == n_unreadable
 
 
 def test_an_archived_name_cannot_escape_its_delivery(spark, tmp_path):
     files = [(datetime(2025, 1, 31), "../../out.csv", "é\r\n")]
-    archive = small_table(spark, files, "delivered_at timestamp_ntz, file_name string, file_text string")
+    archive = small_table(
+        spark, files, "delivered_at timestamp_ntz, file_name string, file_text string"
+    )
     CsvLanding(spark, str(tmp_path / "in")).unpack(archive)
     [stored] = [path for path in tmp_path.rglob("*") if path.is_file()]
-    assert (stored.parent, stored.read_bytes()) == (tmp_path / "in/20250131T000000", "é\r\n".encode())
+    assert (stored.parent, stored.read_bytes()) == (
+        tmp_path / "in/20250131T000000", "é\r\n".encode()
+    )
 
 
 def test_an_export_replaces_the_last_one_and_holds_no_personal_data(spark, odd_dir, tmp_path):
@@ -125,6 +151,13 @@ def test_an_export_replaces_the_last_one_and_holds_no_personal_data(spark, odd_d
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_an_export_does_not_replace_a_folder_of_other_files(spark, odd_dir, tmp_path):
+    deliver(tmp_path, "decisions", "2025-01-31", {"export.csv": "_id\n"})
+    with pytest.raises(FileExistsError):
+        export.export_batch(spark, f"{odd_dir}/court_extract.parquet", str(tmp_path), 2)
+    assert (tmp_path / "decisions/2025-01-31/export.csv").exists()
+
+
 def test_an_export_names_every_missing_column_before_writing(spark, tmp_path):
     extract = tmp_path / "extract.parquet"
     pq.write_table(pa.table({name.upper(): ["x"] for name in SOURCE_COLUMNS[:-2]}), extract)
@@ -136,10 +169,14 @@ def test_an_export_names_every_missing_column_before_writing(spark, tmp_path):
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
 def test_planted_defects_have_exact_counts_and_touch_nothing_else(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    sound = {row["_id"]: row for row in pq.read_table(f"{data_dir}/court_extract.parquet").to_pylist()}
+    sound = {
+        row["_id"]: row for row in pq.read_table(f"{data_dir}/court_extract.parquet").to_pylist()
+    }
     planted = export.export_with_defects(spark, data_dir).toArrow().to_pylist()
     assert sorted(row["_id"] for row in planted) == sorted(sound)
-    for flag, picked, one_in in [("noised", True, 100), ("blanked", True, 200), ("n_copies", 2, 200)]:
+    for flag, picked, one_in in [
+        ("noised", True, 100), ("blanked", True, 200), ("n_copies", 2, 200)
+    ]:
         assert sum(row[flag] == picked for row in planted) == max(bool(sound), len(sound) // one_in)
     for row in planted:
         expected = sound[row["_id"]]
@@ -164,4 +201,6 @@ def test_each_defect_can_be_planted_alone(spark, medium_dir):
 def test_the_build_handles_every_planted_defect(spark, medium_dir):
     n = pq.read_table(f"{medium_dir}/court_extract.parquet").num_rows
     counts = {"noised": n // 100, "blanked": n // 200, "copied": n // 200}
-    assert bag_of(drills.defect_drill(spark, medium_dir)) == Counter((d, k, k) for d, k in counts.items())
+    assert bag_of(drills.defect_drill(spark, medium_dir)) == Counter(
+        (d, k, k) for d, k in counts.items()
+    )

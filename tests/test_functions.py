@@ -50,12 +50,16 @@ def test_fold_agrees_with_unicode_for_every_latin_letter(spark, padding):
 
 def test_integer_text_is_only_a_sign_and_digits(spark):
     accepted = {"12": 12, " +007\t": 7, "-2147483648": -(2**31), "0" * 30 + "1": 1}
-    refused = dict.fromkeys(["2147483648", "1.0", "1e3", "1 2", "\xa01", "\x011", "١", "-", "", None])
+    refused = dict.fromkeys(
+        ["2147483648", "1.0", "1e3", "1 2", "\xa01", "\x011", "١", "-", "", None]
+    )
     assert_maps(spark, numbers.parse_integer, accepted | refused)
 
 
 def test_first_integer_needs_no_wrapper(spark):
-    cases = {"/Date(5-0300)/": 5, "a--3": -3, "- 3": 3, "2025-01-21": 2025, "9" * 19: None, "x": None}
+    cases = {
+        "/Date(5-0300)/": 5, "a--3": -3, "- 3": 3, "2025-01-21": 2025, "9" * 19: None, "x": None
+    }
     assert_maps(spark, numbers.first_integer, cases)
     assert_maps(spark, dates.millis_or_zero, {"9" * 19: 0, None: 0, "(-4)": -4})
 
@@ -72,7 +76,10 @@ def test_share_order_separates_what_doubles_cannot(spark):
     big = 10**12
     pairs = [(big - 1, big), (big - 2, big - 1), (1, 3), (big, 3 * big), (5, 5)]
     key = numbers.exact_share_order(F.col("part"), F.col("whole"))
-    keys = [tuple(row[0]) for row in small_table(spark, pairs, "part long, whole long").select(key).collect()]
+    keys = [
+        tuple(row[0])
+        for row in small_table(spark, pairs, "part long, whole long").select(key).collect()
+    ]
     assert keys[2] == keys[3] < keys[1] < keys[0] < keys[4]
 
 

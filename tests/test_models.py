@@ -15,7 +15,16 @@ from docketry.operators.logistic import fit_effects
 from docketry.plans import rules, summaries
 from docketry.runtime import materialize, small_table
 from docketry.sources.tables import SOURCE_COLUMNS
-from tests.support import assert_same_table, bag_of, decision, frame, rows_of, run_sql, wrapped, write_tables
+from tests.support import (
+    assert_same_table,
+    bag_of,
+    decision,
+    frame,
+    rows_of,
+    run_sql,
+    wrapped,
+    write_tables,
+)
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -36,7 +45,9 @@ def dense_effects(cells: pd.DataFrame, factors: list[str], penalty: float) -> di
     for _ in range(30):
         chance = 1 / (1 + np.exp(-design @ effects))
         curvature = design.T * (trials * chance * (1 - chance)) @ design + np.diag(ridge)
-        effects -= np.linalg.solve(curvature, design.T @ (trials * chance - successes) + ridge * effects)
+        effects -= np.linalg.solve(
+            curvature, design.T @ (trials * chance - successes) + ridge * effects
+        )
     return {tuple(name.split("=", 1)): effect for name, effect in zip(dummies.columns, effects[1:])}
 
 
@@ -56,10 +67,16 @@ def test_the_fit_copes_with_huge_nested_and_one_sided_levels(spark, coupled_leve
     for judge in range(90):
         for body in {judge % 8, draw.randrange(30)}:
             trials = draw.choice([3, 10**7]) if body < 8 else draw.randrange(1, 30)
-            rows.append((f"b{body}", f"j{judge}", trials, 0 if body == 3 else draw.randrange(trials)))
+            rows.append(
+                (f"b{body}", f"j{judge}", trials, 0 if body == 3 else draw.randrange(trials))
+            )
     cells = small_table(spark, rows, "body string, judge string, trials bigint, successes bigint")
     fitted = fit_effects(cells, ["body"], "judge", 2, coupled_levels=coupled_levels)
-    found = {(factor, level): effect for factor, level, effect in rows_of(fitted) if factor != "intercept"}
+    found = {
+        (factor, level): effect
+        for factor, level, effect in rows_of(fitted)
+        if factor != "intercept"
+    }
     assert found == pytest.approx(dense_effects(cells.toPandas(), ["body", "judge"], 2), abs=2e-3)
 
 
@@ -72,7 +89,9 @@ def test_predictions_beat_the_rate_of_area_and_class(spark, medium_dir):
     seen = gold[gold.decision_date < HOLDOUT_FROM].groupby(keys).is_single_judge
     baseline = ((seen.sum() + 1) / (seen.size() + 2)).rename("baseline")
     predicted = single_judge.predict_single_judge(spark, medium_dir).toPandas()
-    scored = gold[gold.decision_date >= HOLDOUT_FROM].join(baseline, on=keys).merge(predicted, how="outer")
+    scored = gold[gold.decision_date >= HOLDOUT_FROM].join(baseline, on=keys).merge(
+        predicted, how="outer"
+    )
     assert len(scored) == len(predicted)
     truth = scored.is_single_judge
     assert log_loss(scored.p_single, truth) < 0.92 * log_loss(scored.baseline, truth)
@@ -81,7 +100,9 @@ def test_predictions_beat_the_rate_of_area_and_class(spark, medium_dir):
 def test_predictions_do_not_see_the_held_out_types(spark, odd_dir, tmp_path):
     gold = materialize(rules.read_gold(spark, odd_dir), "gold")
     is_late = gold.decision_date >= HOLDOUT_FROM
-    flipped = gold.withColumn("is_single_judge", gold.is_single_judge.bitwiseXOR(is_late.cast("int")))
+    flipped = gold.withColumn(
+        "is_single_judge", gold.is_single_judge.bitwiseXOR(is_late.cast("int"))
+    )
     scores = []
     for rows in (gold, flipped.repartition(3)):
         single_judge.train(rows, HOLDOUT_FROM, str(tmp_path / "model"))
@@ -103,7 +124,9 @@ def test_suggestions_cover_the_right_rows(spark, data_dir):
     treated = table(data_dir, "treated_decisions").dropna(subset="decision_date")
     found = missing_class.suggest_missing_class(spark, data_dir).toPandas()
     kinds = found.groupby("row_kind").decision_id.apply(sorted)
-    assert kinds["quarantine"] == sorted(treated.decision_id[treated.reject_reason == "CLASSE_VAZIA"])
+    assert kinds["quarantine"] == sorted(
+        treated.decision_id[treated.reject_reason == "CLASSE_VAZIA"]
+    )
     is_held_out = treated.reject_reason.isna() & (treated.decision_date >= HOLDOUT_FROM)
     assert kinds["holdout"] == sorted(treated.decision_id[is_held_out])
     assert found.suggested_group.isin(CLASS_GROUPS).all() and found.confidence.between(0.2, 1).all()
@@ -123,17 +146,22 @@ def test_suggestions_beat_the_commonest_group_and_know_how_sure_they_are(spark,
 
 def test_judges_sit_nearest_to_their_own_clusters_mean(spark, data_dir):
     gold = table(data_dir)
-    judges = pd.get_dummies(gold.class_group).assign(rate=gold.is_single_judge).groupby(gold.judge_code)
+    flags = pd.get_dummies(gold.class_group).assign(rate=gold.is_single_judge)
+    judges = flags.groupby(gold.judge_code)
     expected = judges.mean()[judges.size() >= 5]
     found = profiles.cluster_judges(spark, data_dir).toPandas().sort_values("judge_code")
     assert list(found.judge_code) == list(expected.index) and set(found.cluster_no) == {0, 1, 2, 3}
     points, clusters = expected.to_numpy(), found.cluster_no.to_numpy()
 
     def distances(assigned):
-        means = np.array([points[assigned == number].mean(axis=0) for number in np.unique(assigned)])
+        means = np.array(
+            [points[assigned == number].mean(axis=0) for number in np.unique(assigned)]
+        )
         return np.linalg.norm(points[:, None] - means, axis=2)
 
-    assert found.distance.to_numpy() == pytest.approx(distances(clusters)[range(len(points)), clusters])
+    assert found.distance.to_numpy() == pytest.approx(
+        distances(clusters)[range(len(points)), clusters]
+    )
     assert (distances(clusters).argmin(axis=1) == clusters).mean() >= 0.99
     for seed in range(100):
         rival = np.random.default_rng(seed).integers(4, size=len(points))
@@ -144,9 +172,14 @@ def test_judges_sit_nearest_to_their_own_clusters_mean(spark, data_dir):
 
 def test_forecast_rows_carry_the_true_counts(spark, data_dir):
     counts = table(data_dir, "body_months").set_index(["body", "month"]).n
-    last_year = counts[counts.index.get_level_values("month").str.startswith("2024")].groupby("body").sum()
+    in_last_year = counts.index.get_level_values("month").str.startswith("2024")
+    last_year = counts[in_last_year].groupby("body").sum()
     expected = [
-        (body, f"2025-{month:02}", *(counts.get((body, f"{year}-{month:02}"), 0) for year in (2025, 2024)))
+        (
+            body,
+            f"2025-{month:02}",
+            *(counts.get((body, f"{year}-{month:02}"), 0) for year in (2025, 2024)),
+        )
         for body in last_year.index[last_year >= 12]
         for month in range(1, 13)
     ]
@@ -162,7 +195,8 @@ def test_the_forecast_beats_last_year_without_seeing_the_future(spark, medium_di
         for rows in (gold, gold.where(gold.decision_date < HOLDOUT_FROM))
     )
     assert list(full.forecast) == pytest.approx(list(blind.forecast))
-    assert abs(full.forecast - full.n_actual).sum() < 0.85 * abs(full.n_year_before - full.n_actual).sum()
+    errors = full[["forecast", "n_year_before"]].sub(full.n_actual, axis=0).abs().sum()
+    assert errors.forecast < 0.85 * errors.n_year_before
 
 
 def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
@@ -182,14 +216,19 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
 def test_few_ordinary_loads_are_flagged_and_later_loads_change_no_verdict(spark, medium_dir):
     scored = loads.flag_anomalous_loads(spark, medium_dir)
     assert scored.toPandas().is_anomalous.mean() < 0.02
-    earlier = spark.read.parquet(f"{medium_dir}/raw_decisions.parquet").where("year(_ingested_at) < 2023")
-    assert_same_table(loads.score_loads(earlier).toArrow(), scored.where("year(load_date) < 2023").toArrow())
+    earlier = spark.read.parquet(f"{medium_dir}/raw_decisions.parquet").where(
+        "year(_ingested_at) < 2023"
+    )
+    assert_same_table(
+        loads.score_loads(earlier).toArrow(), scored.where("year(load_date) < 2023").toArrow()
+    )
 
 
 def test_distinct_case_estimates_are_close_at_every_level(spark, data_dir):
     exact = run_sql(
         data_dir,
-        f"""SELECT coalesce(area, 'ALL'), coalesce(month, 'ALL'), count(*), count(DISTINCT case_number)
+        f"""SELECT coalesce(area, 'ALL'), coalesce(month, 'ALL'),
+            count(*), count(DISTINCT case_number)
         FROM ({sql("gold_decisions")}) WHERE case_number <> '' GROUP BY ROLLUP (area, month)""",
     )
     found = {row[:3]: row[3] for row in rows_of(summaries.approx_distinct_cases(spark, data_dir))}
@@ -197,7 +236,8 @@ def test_distinct_case_estimates_are_close_at_every_level(spark, data_dir):
 
 
 def test_estimated_time_percentiles_are_close_in_rank(spark, data_dir):
-    times = table(data_dir, "loaded_cleaned").millis.map(lambda millis: millis or 0).to_numpy("int64")
+    read = table(data_dir, "loaded_cleaned").millis
+    times = read.map(lambda millis: millis or 0).to_numpy("int64")
     found = rows_of(summaries.approx_time_quantiles(spark, data_dir))
     assert [point for point, _, _ in found] == list(range(1, 100))
     for point, time, n_rows in found:
@@ -207,7 +247,9 @@ def test_estimated_time_percentiles_are_close_in_rank(spark, data_dir):
 
 def test_mass_cases_are_all_found_and_counted_exactly(spark, data_dir):
     counts = table(data_dir, "loaded_cleaned").case_number.value_counts().drop("")
-    expected = [(number, n, counts.sum()) for number, n in counts[500 * counts >= counts.sum()].items()]
+    expected = [
+        (number, n, counts.sum()) for number, n in counts[500 * counts >= counts.sum()].items()
+    ]
     assert sorted(rows_of(summaries.approx_frequent_cases(spark, data_dir))) == sorted(expected)
 
 
@@ -249,4 +291,5 @@ def test_empty_tables_give_no_rows(spark, empty_dir, job):
 
 def test_no_effects_are_reported_when_all_decisions_are_of_one_type(spark, tmp_path):
     records = [decision(_id, nomeorgjulg="TURMA") for _id in "ab"]
-    assert single_judge.judge_body_effects(spark, write_tables(tmp_path, raw_decisions=records)).isEmpty()
+    data_dir = write_tables(tmp_path, raw_decisions=records)
+    assert single_judge.judge_body_effects(spark, data_dir).isEmpty()

@@ -30,7 +30,7 @@ def hot_facts(spark, without_broadcasts):
 
 def test_a_lookup_is_broadcast_only_within_the_budget(spark):
     assert joins.fits_broadcast(spark.range(1000))
-    assert not joins.fits_broadcast(spark.range(10**12))
+    assert not joins.fits_broadcast(spark.range(10**6))
     assert not joins.fits_broadcast(spark.range(40).select(F.repeat(F.lit("x"), 2**20)))
 
 
@@ -63,8 +63,12 @@ def _awkward_columns():
         "one value": [7],
         "two values": [-(2**63), 2**63 - 1],
         "spread": [draw.randrange(-(10**14), 10**14) for _ in range(30_001)],
-        "a third tied": [draw.choice([5, draw.randrange(10**6), -draw.randrange(9)]) for _ in range(30_000)],
-        "beyond doubles": [draw.choice([-huge, huge]) + draw.randrange(3000) for _ in range(20_000)],
+        "a third tied": [
+            draw.choice([5, draw.randrange(10**6), -draw.randrange(9)]) for _ in range(30_000)
+        ],
+        "beyond doubles": [
+            draw.choice([-huge, huge]) + draw.randrange(3000) for _ in range(20_000)
+        ],
     }
 
 
@@ -98,7 +102,9 @@ def test_histogram_quantiles_interpolate_like_numpy(spark):
     cells = [(key, *cell) for key, values in groups.items() for cell in Counter(values).items()]
     histogram = small_table(spark, cells, "key int, value int, n bigint")
     shares = {"median": Fraction(1, 2), "p90": Fraction(9, 10)}
-    for key, *found in rows_of(quantiles.histogram_quantiles(histogram, ["key"], "value", "n", shares)):
+    for key, *found in rows_of(
+        quantiles.histogram_quantiles(histogram, ["key"], "value", "n", shares)
+    ):
         assert found == pytest.approx(np.quantile(groups[key], [0.5, 0.9]))
 
 
@@ -116,7 +122,8 @@ def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark):
     def drawn(table, seed):
         return bag_of(sampling.sample_rows(table, Fraction(1, 10), seed))
 
-    assert drawn(rows, 1) == drawn(rows.repartition(5).sortWithinPartitions("value"), 1) != drawn(rows, 2)
+    shuffled = rows.repartition(5).sortWithinPartitions("value")
+    assert drawn(rows, 1) == drawn(shuffled, 1) != drawn(rows, 2)
 
 
 @pytest.mark.parametrize(("n_rows", "size"), [(0, 0), (1, 1), (199, 1), (200, 2)])
@@ -132,7 +139,7 @@ def test_picks_are_exact_and_independent(spark):
 
 
 def test_every_stratum_gets_its_exact_share(spark):
-    rows = spark.range(300_000).selectExpr("id", "length(CAST(id AS STRING)) AS digits").where("id > 4")
+    rows = spark.range(5, 300_000).selectExpr("id", "length(CAST(id AS STRING)) AS digits")
     sample = sampling.stratified_sample(rows, ["id"], ["digits"], Fraction(1, 10), 42)
     sizes = dict(rows_of(sample.groupBy("n_rows").count()))
     assert sizes == {5: 1, 90: 9, 900: 90, 9000: 900, 90_000: 9000, 200_000: 20_000}
@@ -143,7 +150,9 @@ def _day(number: int) -> date:
 
 
 def test_spans_merge_up_to_exactly_the_gap_and_when_nested(spark):
-    spans = [("a", _day(first), _day(last), 1) for first, last in [(0, 50), (5, 5), (60, 60), (71, 71)]]
+    spans = [
+        ("a", _day(first), _day(last), 1) for first, last in [(0, 50), (5, 5), (60, 60), (71, 71)]
+    ]
     table = small_table(spark, spans, "key string, first_date date, last_date date, n bigint")
     merged = sorted(rows_of(timelines.merge_spans(table, ["key"], 10, ["n"])))
     assert merged == [("a", _day(0), _day(60), 3), ("a", _day(71), _day(71), 1)]
@@ -152,13 +161,23 @@ def test_spans_merge_up_to_exactly_the_gap_and_when_nested(spark):
 def test_the_next_event_is_on_a_strictly_later_day(spark):
     draw = random.Random(3)
     rows = [
-        (draw.choice(["hot", str(draw.randrange(40))]), _day(draw.randrange(9)), str(i), draw.random() < 0.4)
+        (
+            draw.choice(["hot", str(draw.randrange(40))]),
+            _day(draw.randrange(9)),
+            str(i),
+            draw.random() < 0.4,
+        )
         for i in range(600)
     ]
     table = small_table(spark, rows, "key string, day date, id string, is_event boolean")
     found = timelines.with_next_event(table, "key", "day", "id", "is_event")
     expected = [
-        (_id, *min(((d, i) for k, d, i, e in rows if e and k == key and d > day), default=(None, None)))
+        (
+            _id,
+            *min(
+                ((d, i) for k, d, i, e in rows if e and k == key and d > day), default=(None, None)
+            ),
+        )
         for key, day, _id, is_event in rows
         if not is_event
     ]
@@ -173,7 +192,9 @@ def groups_of(links) -> set[frozenset]:
     return {members for members in group.values() if len(members) > 1}
 
 
-@pytest.mark.parametrize("final_links", [10_000, 30, 0], ids=["one task", "both", "contraction alone"])
+@pytest.mark.parametrize(
+    "final_links", [10_000, 30, 0], ids=["one task", "both", "contraction alone"]
+)
 def test_components_of_a_long_chain_a_star_and_scraps(spark, final_links):
     draw = random.Random(4)
     chain = draw.sample(range(400), 400)
@@ -215,7 +236,9 @@ def mistyped():
                 at = draw.choice([0, len(text), draw.randrange(len(text) + 1)])
                 text[at : at + draw.randrange(2)] = draw.choices(alphabet, k=draw.randrange(2))
             texts.add("".join(text))
-    pairs = (pair for pair in itertools.product(texts, texts) if abs(len(pair[0]) - len(pair[1])) < 4)
+    pairs = (
+        pair for pair in itertools.product(texts, texts) if abs(len(pair[0]) - len(pair[1])) < 4
+    )
     return texts, {pair: edits(*pair) for pair in pairs}
 
 
@@ -236,10 +259,16 @@ def test_typo_links_connect_exactly_what_two_edits_connect(spark, mistyped):
 
 def test_k_means_finds_a_heavy_point_and_three_blobs_in_any_layout(spark):
     noise = np.random.default_rng(0).normal(0, 0.05, (3000, 2))
-    points = [*(noise + np.tile([[0, 1], [1, 0], [1, 1]], (1000, 1))).tolist(), *[[0.0, 0.0]] * 1500]
+    points = [
+        *(noise + np.tile([[0, 1], [1, 0], [1, 1]], (1000, 1))).tolist(), *[[0.0, 0.0]] * 1500
+    ]
     table = small_table(spark, points, "x double, y double")
     first, second = (
-        bag_of(k_means(layout, ["x", "y"], 4, 42).selectExpr("int(x + 0.5)", "int(y + 0.5)", "cluster_no"))
+        bag_of(
+            k_means(layout, ["x", "y"], 4, 42).selectExpr(
+                "int(x + 0.5)", "int(y + 0.5)", "cluster_no"
+            )
+        )
         for layout in (table, table.repartition(3))
     )
     assert first == second

@@ -41,14 +41,18 @@ PLAIN_RULES = {
     previews.squeezed_bodies: lambda text: [squeezed(text)],
     previews.unaccented_bodies: lambda text: [unaccented(text)],
     previews.recased_classes: lambda text: [text.upper(), text.lower()],
-    previews.nullable_classes: lambda text: [unaccented(squeezed(text.strip(" \xa0 "))).upper() or None],
+    previews.nullable_classes: lambda text: [
+        unaccented(squeezed(text.strip(" \xa0 "))).upper() or None
+    ],
     previews.parsed_judge_codes: lambda text: [judge_code(text)],
     previews.extracted_times: lambda text: [millis(text)],
     previews.sortable_times: lambda text: [millis(text) or 0],
     previews.court_dates: lambda text: [millis(text), day(text, -3)],
     previews.utc_dates: lambda text: [millis(text), day(text, 0)],
     previews.month_labels: lambda when: [f"{when:%Y-%m}"],
-    previews.printed_load_times: lambda t: [f"{t:%d/%m/%Y}", f"{t:%d/%m/%Y %T}", f"{t:%FT%T}+00:00"],
+    previews.printed_load_times: lambda t: [
+        f"{t:%d/%m/%Y}", f"{t:%d/%m/%Y %T}", f"{t:%FT%T}+00:00"
+    ],
     previews.name_styles: lambda name: ["CAMARA DE DIREITO" in name, name.endswith("CAMARA CIVEL")],
 }
 
@@ -58,8 +62,10 @@ SQL_RULES = {
     previews.grouped_classes: "SELECT case_class, count(*), class_group FROM copies",
     previews.chamber_keys: "SELECT body_original, count(*), lookup_key FROM copies",
     previews.current_name_matches: """
-        SELECT body_original, count(*), if(lookup_key IS NULL OR unmapped, NULL, body) FROM copies""",
-    previews.former_name_matches: "SELECT body_original, count(*), from_legacy_name, body FROM copies",
+        SELECT body_original, count(*), if(lookup_key IS NULL OR unmapped, NULL, body)
+        FROM copies""",
+    previews.former_name_matches: """
+        SELECT body_original, count(*), from_legacy_name, body FROM copies""",
     previews.reject_reasons: "SELECT reject_reason, count(*) FROM copies WHERE copy_no = 1",
     previews.rounded_rates: """
         SELECT judge_code, count(*), sum(is_single_judge),

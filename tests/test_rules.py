@@ -12,7 +12,10 @@ VALID = {"reject_reason": None}
 
 EDGE_CASES = [
     ({"coddoc": "n/a", "codmagrel": "NA"}, {"doc_code": None, "judge_code": None, **VALID}),
-    ({"classe": "  apelação   cível "}, {"case_class": "APELACAO CIVEL", "class_group": "APELACAO"}),
+    (
+        {"classe": "  apelação   cível "},
+        {"case_class": "APELACAO CIVEL", "class_group": "APELACAO"},
+    ),
     ({"classe": "APELACAO / REMESSA NECESSARIA"}, {"class_group": "APELACAO"}),
     ({"classe": "Agravo de Instrumento"}, {"class_group": "AGRAVO DE INSTRUMENTO"}),
     ({"classe": "AGRAVO DE INSTRUMENTO - CÍVEL"}, {"class_group": "OUTROS AGRAVOS"}),
@@ -24,8 +27,14 @@ EDGE_CASES = [
     ({"dthrmov": "2025-01-21"}, {"decision_date": date(1969, 12, 31), **VALID}),
     ({"dthrmov": "/Date(0)/"}, {"decision_date": None, "reject_reason": "DATA_MOVIMENTO_INVALIDA"}),
     ({"dthrmov": "", "classe": ""}, {"reject_reason": "DATA_MOVIMENTO_INVALIDA"}),
-    ({"nomeorgjulg": f"{PUBLIC_CHAMBER} (ANTIGA 6ª CÂMA"}, {"body": PUBLIC, "from_legacy_name": False}),
-    ({"nomeorgjulg": "4ª CÂMARA CÍVEL"}, {"body": PUBLIC, "area": "PUBLICO", "from_legacy_name": True}),
+    (
+        {"nomeorgjulg": f"{PUBLIC_CHAMBER} (ANTIGA 6ª CÂMA"},
+        {"body": PUBLIC, "from_legacy_name": False},
+    ),
+    (
+        {"nomeorgjulg": "4ª CÂMARA CÍVEL"},
+        {"body": PUBLIC, "area": "PUBLICO", "from_legacy_name": True},
+    ),
     (
         {"nomeorgjulg": "99ª CÂMARA DE DIREITO PRIVADO"},
         {"area": "PRIVADO", "reject_reason": "CAMARA_FORA_DO_DEPARA"},
@@ -64,14 +73,18 @@ def test_a_later_correction_does_not_replace_a_faulty_first_copy(spark):
 
 
 def test_copies_of_one_load_are_ordered_by_text_with_nulls_last(spark):
-    copies = [decision("a", coddoc=code, codmagrel=str(i)) for i, code in enumerate([None, "2", "10"])]
+    copies = [
+        decision("a", coddoc=code, codmagrel=str(i)) for i, code in enumerate([None, "2", "10"])
+    ]
     kept = treated_by_id(spark, copies)["a"]
     assert (kept["doc_code"], kept["judge_code"]) == (10, 2)
 
 
 def test_repeated_crosswalk_names_do_not_multiply_decisions(spark):
     rival = chamber("0ª CÂMARA DE DIREITO PRIVADO", "PRIVADO", "9", "4ª câmara cível")
-    treated = treated_by_id(spark, [decision("a", nomeorgjulg="4ª CÂMARA CÍVEL")], [*CHAMBERS * 2, rival])
+    treated = treated_by_id(
+        spark, [decision("a", nomeorgjulg="4ª CÂMARA CÍVEL")], [*CHAMBERS * 2, rival]
+    )
     assert treated["a"]["body"] == "0ª CAMARA DE DIREITO PRIVADO"
 
 
@@ -87,11 +100,15 @@ def test_the_main_report_shuffles_decisions_once_and_stays_in_the_jvm(spark, sma
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert sum("decision_id" in line for line in shuffles) == 1
     assert "row_number(), 1, Partial" in plan
-    for unwanted in ("Python", "SortMergeJoin", "NestedLoop", "Cartesian", "dthrpubl", "_file_hash"):
+    for unwanted in (
+        "Python", "SortMergeJoin", "NestedLoop", "Cartesian", "dthrpubl", "_file_hash"
+    ):
         assert unwanted not in plan
 
 
-@pytest.mark.parametrize("report", [reports.by_area, reports.by_body, reports.by_class, reports.by_month])
+@pytest.mark.parametrize(
+    "report", [reports.by_area, reports.by_body, reports.by_class, reports.by_month]
+)
 def test_reports_come_out_in_their_stated_order(spark, odd_dir, report):
     positions = [row.sort_pos for row in report(rules.read_gold(spark, odd_dir)).collect()]
     assert positions == list(range(1, len(positions) + 1))

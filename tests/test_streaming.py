@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from docketry.plans import rules
-from docketry.sources.landing import CsvLanding
 from docketry.sources.tables import SCHEMAS
 from docketry.streaming.decisions import LiveGold, LiveMonthlyRates
 from docketry.streaming.intake import BronzeLander, QuarantineRouter
@@ -37,10 +36,14 @@ def run_through_a_crash(new_job, arrivals):
 def feed(spark, tmp_path):
     def after(job_type, *records):
         frame(spark, "raw_decisions", records).write.parquet(str(tmp_path / "inbox"), "append")
-        arrivals = spark.readStream.schema(SCHEMAS["raw_decisions"]).parquet(str(tmp_path / "inbox"))
+        arrivals = spark.readStream.schema(SCHEMAS["raw_decisions"]).parquet(
+            str(tmp_path / "inbox")
+        )
         needs_crosswalk = job_type in (LiveGold, LiveMonthlyRates, QuarantineRouter)
         extras = [rules.crosswalk_of(frame(spark, "raw_chambers", CHAMBERS))] * needs_crosswalk
-        return run_through_a_crash(lambda: job_type(spark, str(tmp_path / "job"), *extras), arrivals)
+        return run_through_a_crash(
+            lambda: job_type(spark, str(tmp_path / "job"), *extras), arrivals
+        )
 
     return after
 
@@ -49,7 +52,9 @@ def test_the_latest_copy_decides_what_gold_holds(feed):
     def judges(*records):
         return dict(rows_of(feed(LiveGold, *records).select("decision_id", "judge_code")))
 
-    assert judges(decision("fixed", classe=""), decision("spoiled"), decision("kept")) == {"spoiled": 7, "kept": 7}
+    assert judges(decision("fixed", classe=""), decision("spoiled"), decision("kept")) == {
+        "spoiled": 7, "kept": 7
+    }
     corrections = decision("fixed", codmagrel="8", **LATE), decision("spoiled", dthrmov="", **LATE)
     assert judges(*corrections) == {"fixed": 8, "kept": 7}
     stale = decision("spoiled", **EARLY), decision(" kept", codmagrel="1", **EARLY)
@@ -59,8 +64,12 @@ def test_the_latest_copy_decides_what_gold_holds(feed):
 def test_an_earlier_copy_that_arrives_late_takes_back_what_was_counted(feed):
     first = feed(LiveMonthlyRates, decision("a"), decision("a"), decision("b"))
     assert rows_of(first) == [("2024-03", "PUBLICO", 2, 0, 0.0)]
-    moved = decision("a", dthrmov=wrapped("2020-12-01T12:00"), descrtipdoc="Decisão monocrática", **EARLY)
-    second = feed(LiveMonthlyRates, moved, decision("b", classe=None, **EARLY), decision("b", **LATE))
+    moved = decision(
+        "a", dthrmov=wrapped("2020-12-01T12:00"), descrtipdoc="Decisão monocrática", **EARLY
+    )
+    second = feed(
+        LiveMonthlyRates, moved, decision("b", classe=None, **EARLY), decision("b", **LATE)
+    )
     assert rows_of(second) == [("2020-12", "PUBLICO", 1, 1, 100.0)]
 
 
@@ -73,7 +82,9 @@ def test_each_record_is_routed_once(feed):
 def test_a_late_record_bridges_two_sessions(feed):
     def sessions(*days):
         records = [decision(day, dthrmov=wrapped(f"{day}T12:00")) for day in days]
-        return sorted(rows_of(feed(CaseSessions, *records).select("first_date", "last_date", "n_rows")))
+        return sorted(
+            rows_of(feed(CaseSessions, *records).select("first_date", "last_date", "n_rows"))
+        )
 
     assert len(sessions("2024-01-01", "2024-06-29", "2024-09-28")) == 3
     last = date(2024, 9, 28)
@@ -89,14 +100,18 @@ def test_an_alert_needs_strictly_more_than_three_percent(feed):
 
 def test_no_record_is_too_late_to_count(feed):
     feed(LateArrivals, decision("a", **LATE))
-    assert rows_of(feed(LateArrivals, decision("b", **EARLY))) == [("2024-03", 2, 1, 1, 657, datetime(2026, 1, 1))]
+    assert rows_of(feed(LateArrivals, decision("b", **EARLY))) == [
+        ("2024-03", 2, 1, 1, 657, datetime(2026, 1, 1))
+    ]
 
 
 def test_a_repeated_file_lands_again_but_a_repeated_batch_does_not(spark, tmp_path):
     def new_job():
-        return BronzeLander(spark, str(tmp_path / "job"), CsvLanding(spark, str(tmp_path / "in")))
+        return BronzeLander(spark, str(tmp_path / "job"), str(tmp_path / "in"))
 
-    for day, text in enumerate(["_id,Classe\na,x\n", "classe,_ID\ny,b\n", "_id,Classe\na,x\n"], start=1):
+    for day, text in enumerate(
+        ["_id,Classe\na,x\n", "classe,_ID\ny,b\n", "_id,Classe\na,x\n"], start=1
+    ):
         deliver(tmp_path, "in", f"2025-01-0{day}", {"export.csv": text})
         bronze = run_through_a_crash(new_job, new_job().watch())
     assert sorted(rows_of(bronze.select("_id", "classe"))) == [("a", "x"), ("a", "x"), ("b", "y")]

@@ -42,7 +42,9 @@ class Site:
         if decisions is not None:
             deliver(landing, "decisions", delivery, {"export.csv": decisions})
         if chambers is not None:
-            deliver(landing, "chambers", delivery, {"chambers.json": json.dumps({"camaras": chambers})})
+            deliver(
+                landing, "chambers", delivery, {"chambers.json": json.dumps({"camaras": chambers})}
+            )
 
     def ingest(self):
         return ingest.ingest(self.spark, *self.folders[:2], self.warehouse)
@@ -81,7 +83,9 @@ def test_a_version_is_invisible_until_it_is_recorded(spark, site):
     site.deliver(export_text(decision("a")), CHAMBERS)
     site.ingest()
     site.deliver(export_text(decision("a"), decision("b")))
-    ingest.stage_new_deliveries(ingest.open_landing(spark, site.folders[0], "decisions"), site.store())
+    ingest.stage_new_deliveries(
+        ingest.open_landing(spark, site.folders[0], "decisions"), site.store()
+    )
     assert files_in(site.root / "snapshots/decisions/versions/version_no=1")
     assert site.store().read().count() == 1
     site.ingest()
@@ -101,17 +105,22 @@ def test_a_failing_check_keeps_the_last_good_tables_and_a_replay_restores_them(s
     gold = files_in(site.root / "warehouse/gold")
 
     site.deliver(export_text(decision("a"), decision("b", nomeorgjulg="99ª CÂMARA CÍVEL")))
-    assert [status for _, status, *_ in site.run().outcomes()] == ["ok", "ok", "failed", "ok", "skipped"]
+    assert [status for _, status, *_ in site.run().outcomes()] == [
+        "ok", "ok", "failed", "ok", "skipped"
+    ]
     failures = site.warehouse.read(build.CHECK_RESULTS).where("NOT passed")
     assert rows_of(failures.select("model", "check_no")) == [("valid", 18)]
     treated = files_in(site.root / "warehouse/silver/treated")
 
     site.deliver(chambers=CHAMBERS * 2)
-    assert site.run().outcomes()[:2] == [("crosswalk", "failed", 4, "2,4"), ("treated", "skipped", None, None)]
+    assert site.run().outcomes()[:2] == [
+        ("crosswalk", "failed", 4, "2,4"), ("treated", "skipped", None, None)
+    ]
     assert files_in(site.root / "warehouse/gold") == gold
     assert files_in(site.root / "warehouse/silver/treated") == treated
 
-    assert runs.replay(ingest.open_stores(spark, site.folders[1]), site.warehouse, 0, gated=True).succeeded
+    stores = ingest.open_stores(spark, site.folders[1])
+    assert runs.replay(stores, site.warehouse, 0, gated=True).succeeded
     assert site.warehouse.read("silver.valid").count() == 1
     assert list(site.store().versions()) == [0, 1]
 
@@ -120,13 +129,24 @@ def test_every_check_can_fail(spark):
     def table(schema, *rows):
         return small_table(spark, rows, schema)
 
-    valid = "decision_id string, decision_date date, decision_type string, area string, class_group string, body string"
+    valid = (
+        "decision_id string, decision_date date, decision_type string, area string, "
+        "class_group string, body string"
+    )
     wrong = ("a", None, "?", "?", "?")
     tables = {
-        "crosswalk": table("chamber string, area string, legacy_number int", (None, "?", 1), *[("C", "?", 1)] * 3),
-        "valid": table(valid, (None,) * 5 + ("9 CAMARA CIVEL",), *[(*wrong, "CAMARA DE DIREITO X")] * 3),
+        "crosswalk": table(
+            "chamber string, area string, legacy_number int", (None, "?", 1), *[("C", "?", 1)] * 3
+        ),
+        "valid": table(
+            valid, (None,) * 5 + ("9 CAMARA CIVEL",), *[(*wrong, "CAMARA DE DIREITO X")] * 3
+        ),
         "quarantine": table("reject_reason string", [None]),
-        "gold": table("decision_id string, area string, month string, is_single_judge int", (None,) * 4, *[("a", "", "", 2)] * 2),
+        "gold": table(
+            "decision_id string, area string, month string, is_single_judge int",
+            (None,) * 4,
+            *[("a", "", "", 2)] * 2,
+        ),
     }
     failures = dict(rows_of(run_checks(tables, CHECKS).select("check_no", "failures")))
     assert failures == dict.fromkeys(range(1, 19), 1) | {7: 4, 11: 3}
@@ -164,21 +184,26 @@ def test_statements_that_do_more_than_read_are_refused(spark, built, statement):
 
 def test_a_statement_file_may_hold_comments_accents_and_scary_words(spark, built, tmp_path):
     warehouse, file = Warehouse(spark, str(built / "warehouse")), tmp_path / "question.sql"
-    file.write_text("-- drop\nSELECT 'insert; {é}' FROM bronze_decisions; -- fim\n", encoding="utf-8")
+    file.write_text(
+        "-- drop\nSELECT 'insert; {é}' FROM bronze_decisions; -- fim\n", encoding="utf-8"
+    )
     assert rows_of(adhoc.run_statement_file(warehouse, file)) == [("insert; {é}",)]
     assert rows_of(adhoc.run_statement_file(warehouse)) == [("PUBLICO", 1, 0, 0.0, 1)]
 
 
 def gold_table(spark, **months):
     rest = (None, "OUTROS", False, "X", "OUTRAS CLASSES", "ACORDAO", 0, None)
-    rows = [(_id, None, date(2024, month, 1), f"2024-{month:02}", *rest) for _id, month in months.items()]
+    rows = [
+        (_id, None, date(2024, month, 1), f"2024-{month:02}", *rest)
+        for _id, month in months.items()
+    ]
     return small_table(spark, rows, rules.GOLD_SCHEMA)
 
 
 def test_a_refresh_touches_only_the_months_that_changed(spark, tmp_path):
     table = MonthlyGold(spark, str(tmp_path / "gold"))
     table.refresh(gold_table(spark, a=1, b=2, c=3))
-    kept = files_in(tmp_path / "gold/month=2024-01")
+    first = files_in(tmp_path / "gold/rows")
     newer = gold_table(spark, a=1, x=2, c=4)
     assert rows_of(table.refresh(newer)) == [
         ("2024-01", "kept", 1, 1),
@@ -186,7 +211,9 @@ def test_a_refresh_touches_only_the_months_that_changed(spark, tmp_path):
         ("2024-03", "dropped", 1, 0),
         ("2024-04", "added", 0, 1),
     ]
-    assert kept and files_in(tmp_path / "gold/month=2024-01") == kept
+    now = files_in(tmp_path / "gold/rows")
+    assert first.items() <= now.items()
+    assert {path.parent.name for path in now.keys() - first} == {"month=2024-02", "month=2024-04"}
     assert bag_of(table.read()) == bag_of(newer)
     assert [row.outcome for row in table.refresh(newer).collect()] == ["kept"] * 3
 
@@ -223,7 +250,8 @@ def test_steps_are_ordered_by_number(spark, tmp_path):
     table = StepTable(spark, str(tmp_path), "id bigint")
     for step in (10, 9):
         table.write(spark.range(step), step)
-    assert [t.count() for t in (table.latest(), table.latest(before=10), table.all())] == [10, 9, 19]
+    views = table.latest(), table.latest(before=10), table.all()
+    assert [view.count() for view in views] == [10, 9, 19]
 
 
 def test_scratch_space_lies_in_the_sessions_shared_folder(spark):
