@@ -33,7 +33,7 @@ def forecast_year(gold: DataFrame, year: int, min_decisions: int = 12) -> DataFr
         court[month] = total
     decay = 0.5 ** (1 / _SHARE_HALF_LIFE_MONTHS)
     court_recent = court @ decay ** np.arange(_HISTORY_MONTHS, 0, -1)
-    per_recent_decision = F.lit((_court_forecast(court) / (court_recent or 1)).tolist())
+    per_recent_decision = F.lit((_court_forecast(court, year) / (court_recent or 1)).tolist())
 
     in_report = F.when(offset.between(-12, 11), F.struct(offset, n_rows))
     bodies = monthly.groupBy("body").agg(
@@ -55,11 +55,13 @@ def forecast_year(gold: DataFrame, year: int, min_decisions: int = 12) -> DataFr
     )
 
 
-def _court_forecast(history: np.ndarray) -> np.ndarray:
-    """The next twelve monthly totals: last year plus damped growth, in the usual seasonal shape."""
+def _court_forecast(history: np.ndarray, year: int) -> np.ndarray:
+    """The totals of ``year``: last year plus damped growth, spread by season and weekdays."""
     years = history.reshape(-1, 12)
-    complete = years[years.all(axis=1)]
-    season = complete.sum(axis=0) if len(complete) else years[-1] + 1
+    starts = np.datetime64(f"{year}-01") + np.arange(-len(history), 13)
+    weekdays = np.busday_count(starts[:-1], starts[1:]).reshape(-1, 12)
+    complete = (years / weekdays[:-1])[years.all(axis=1)]
+    season = complete.sum(axis=0) * weekdays[-1] if len(complete) else years[-1] + 1
     growth = years[-1].sum() - years[-2].sum() if years[-2].all() else 0
     return season / season.sum() * max(years[-1].sum() + _GROWTH_KEPT * growth, 0)
 

@@ -1,60 +1,51 @@
-"""Finding texts within a few edits of each other, exactly and without comparing all pairs."""
+"""Finding texts within a few edits of each other, exactly and without comparing all pairs.
+
+A text is cut into one piece more than there may be edits, so that one piece must stay intact and
+near its old place. Only texts that have such a piece there are measured (Li, Deng, Wang and Feng,
+"Pass-Join", 2011).
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.rows import evaluated_here
-from docketry.operators.joins import lookup_join
-from docketry.runtime import task_count
+from docketry.operators.joins import fits_broadcast, lookup_join
+from docketry.runtime import materialize, task_count
 
 _TYPO_EDITS = 2
-_SHORT_TEXT = 32
 
 
 def near_matches(texts: DataFrame, candidates: DataFrame, max_edits: int) -> DataFrame:
-    """Each ``text``, ``candidate`` and ``distance`` of at most ``max_edits``, over whole texts.
+    """Each ``text``, ``candidate`` and ``distance`` of at most ``max_edits``, over whole texts."""
+    return _measured(_probes(texts, max_edits), _pieces(candidates, max_edits), max_edits)
 
-    A candidate is cut into ``max_edits + 1`` pieces, of which the edits must leave one intact and
-    near its old place. Only texts that have such a piece there are measured (Li, Deng, Wang and
-    Feng, "Pass-Join", 2011).
-    """
-    pieces = _each(F.lit(0), F.lit(max_edits))
-    indexed = candidates.withColumns({"_length": F.length("candidate"), "_piece": pieces})
-    index = indexed.select("candidate", _piece_key("candidate", max_edits, F.lit(0)))
 
-    length, piece, shift = F.length("text"), F.col("_piece"), F.col("_shift")
-    near_lengths = _each(F.greatest(length - max_edits, F.lit(0)), length + max_edits)
-    probes = (
-        texts.withColumn("_length", near_lengths)
-        .withColumn("_piece", pieces)
-        .withColumn("_shift", _each(-piece, piece))
-        .where(F.abs(length - F.col("_length") - shift) <= max_edits - piece)
-        .select("text", _piece_key("text", max_edits, shift))
-    )
-    pairs = lookup_join(probes, index, ["_key"], "inner").select("text", "candidate")
-    spread = pairs.repartition(task_count(texts.sparkSession), *pairs.columns).distinct()
-    is_same = F.col("text") == F.col("candidate")
-    distance = F.when(is_same, 0).otherwise(F.levenshtein("text", "candidate", max_edits))
-    return spread.withColumn("distance", evaluated_here(distance)).where("distance >= 0")
-
-
-def typo_links(texts: DataFrame) -> DataFrame:
+def typo_links(texts: DataFrame, crowding: float = 0.25) -> DataFrame:
     """Links, as ``node`` and ``other``, that connect every two texts at most two edits apart.
 
-    Typos crowd around short labels, so those are linked through shared patterns, one link per
-    member, and no pairs are formed. Long texts have too many patterns, but selective pieces.
+    Typos crowd around a few labels, and a crowd's pairs would grow with its square. Where more
+    texts share a piece than ``crowding`` times their squared length, they are linked through
+    patterns instead, whose cost for a text depends on its length alone. Both ways are exact.
     """
-    length = F.length("text")
-    long_texts = texts.where(length > _SHORT_TEXT - _TYPO_EDITS)
-    far = near_matches(long_texts, long_texts.toDF("candidate"), _TYPO_EDITS)
-    near = _pattern_links(texts.where(length <= _SHORT_TEXT))
-    return near.union(far.select("text", "candidate")).toDF("node", "other")
+    probes, pieces = _probes(texts, _TYPO_EDITS), _pieces(texts.toDF("candidate"), _TYPO_EDITS)
+    sizes = pieces.groupBy("_key", F.length("candidate").alias("length")).count()
+    crowds = materialize(sizes.where(F.col("count") > crowding * F.pow("length", 2)), "crowds")
+    small = fits_broadcast(crowds)
+    crowded = lookup_join(probes, crowds, ["_key"], "left_semi", small).select("text")
+    sparse = lookup_join(pieces, crowds, ["_key"], "left_anti", small)
+    pairs = _measured(probes, sparse, _TYPO_EDITS).drop("distance")
+    return _pattern_links(crowded).union(pairs).toDF("node", "other")
 
 
 def _each(first: Column, last: Column) -> Column:
     return F.explode(F.sequence(first, last))
 
 
+def _spread_distinct(rows: DataFrame) -> DataFrame:
+    """The distinct rows in many tasks, since each is small but about to cause much work."""
+    return rows.repartition(task_count(rows.sparkSession), *rows.columns).distinct()
+
+
 def _piece_key(text: str, max_edits: int, shift: Column) -> Column:
     """A hash of piece ``_piece`` of a text of ``_length``, read ``shift`` places further on."""
     length, piece = F.col("_length"), F.col("_piece")
@@ -63,6 +54,33 @@ def _piece_key(text: str, max_edits: int, shift: Column) -> Column:
     return F.xxhash64(length, piece, content).alias("_key")
 
 
+def _pieces(candidates: DataFrame, max_edits: int) -> DataFrame:
+    """Each ``candidate`` with the key of each of its pieces."""
+    cuts = {"_length": F.length("candidate"), "_piece": _each(F.lit(0), F.lit(max_edits))}
+    key = _piece_key("candidate", max_edits, F.lit(0))
+    return candidates.withColumns(cuts).select("candidate", key)
+
+
+def _probes(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Each ``text`` with the key of every piece that a near candidate could have left in it."""
+    length, piece, shift = F.length("text"), F.col("_piece"), F.col("_shift")
+    near_lengths = _each(F.greatest(length - max_edits, F.lit(0)), length + max_edits)
+    return (
+        texts.withColumn("_length", near_lengths)
+        .withColumn("_piece", _each(F.lit(0), F.lit(max_edits)))
+        .withColumn("_shift", _each(-piece, piece))
+        .where(F.abs(length - F.col("_length") - shift) <= max_edits - piece)
+        .select("text", _piece_key("text", max_edits, shift))
+    )
+
+
+def _measured(probes: DataFrame, pieces: DataFrame, max_edits: int) -> DataFrame:
+    pairs = _spread_distinct(lookup_join(probes, pieces, ["_key"], "inner").drop("_key"))
+    is_same = F.col("text") == F.col("candidate")
+    distance = F.when(is_same, 0).otherwise(F.levenshtein("text", "candidate", max_edits))
+    return pairs.withColumn("distance", evaluated_here(distance)).where("distance >= 0")
+
+
 def _pattern_links(texts: DataFrame) -> DataFrame:
     """Link each text to the first one that fits the same pattern.
 
@@ -78,7 +96,7 @@ def _pattern_links(texts: DataFrame) -> DataFrame:
 
     parts = [between(F.lit(0), first), between(first, second), between(second, last)]
     patterns = (
-        texts.repartition(task_count(texts.sparkSession), "text")
+        _spread_distinct(texts)
         .withColumn("_first", _each(F.lit(0), last))
         .withColumn("_second", _each(first + first % 2, last))
         .select("text", F.xxhash64(*parts), *parts)

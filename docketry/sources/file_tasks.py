@@ -50,17 +50,46 @@ def in_tasks(rows: DataFrame, task: Callable[[Rows], Rows], schema: str) -> Data
     return rows.mapInArrow(run, fields)
 
 
+def write_in_tasks(rows: DataFrame, task: Callable[[Rows], Rows]) -> None:
+    """Run a task that writes files, and wait for it."""
+    in_tasks(rows, task, "path string").write.save(format="noop", mode="append")
+
+
 def write_files(root: str, files: Rows) -> Rows:
-    """Store each ``file_text`` in its ``delivery`` folder. A file appears whole or not at all."""
+    """Store each ``file_text`` under its ``file_name`` in its ``delivery`` folder."""
     system, base = _open(root)
     for file in files:
-        folder = f"{base}/{file['delivery']}"
-        draft = f"{folder}/.{uuid.uuid4().hex}"
-        system.create_dir(folder)
-        with system.open_output_stream(draft, compression=None) as stream:
-            stream.write(file["file_text"].encode())
-        system.move(draft, f"{folder}/{_stored_name(file['file_name'])}")
-        yield file
+        path = f"{base}/{file['delivery']}/{_stored_name(file['file_name'])}"
+        yield _put(system, path, file["file_text"].encode())
+
+
+def split_csv_files(root: str, target: str, piece_bytes: int, files: Rows) -> Rows:
+    """Copy each CSV file to ``<target>/<n>/<path>`` in pieces, each with the header."""
+    (system, base), (target_system, target_base) = _open(root), _open(target)
+    for file in files:
+        header = io.StringIO()
+        csv.writer(header, lineterminator="\n").writerow(file["columns"])
+        with system.open_input_file(f"{base}/{file['path']}") as stream:
+            for number, piece in enumerate(_whole_records(stream, piece_bytes)):
+                content = header.getvalue().encode() + piece if number else piece
+                yield _put(target_system, f"{target_base}/{number}/{file['path']}", content)
+
+
+def _whole_records(stream: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
+    """Cut CSV at line feeds that have an even number of quotes before them, so are not quoted."""
+    rest = b""
+    while chunk := stream.read(piece_bytes):
+        rest += chunk
+        end = rest.rfind(b"\n") + 1
+        quotes = rest.count(b'"', 0, end)
+        while quotes % 2:
+            line_start = rest.rfind(b"\n", 0, end - 1) + 1
+            quotes, end = quotes - rest.count(b'"', line_start, end), line_start
+        if end:
+            yield rest[:end]
+        rest = rest[end:]
+    if rest:
+        yield rest
 
 
 def list_files(root: str, deliveries: Rows) -> Rows:
@@ -164,6 +193,17 @@ def _stored_name(file_name: str) -> str:
     return re.sub(risky, lambda found: f"%{ord(found[0]):02X}", quote(file_name, safe=""))
 
 
+def _put(system: fs.FileSystem, path: str, content: bytes) -> dict:
+    """Write a file so that it appears whole or not at all, however often the task is retried."""
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    system.create_dir(folder)
+    with system.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    system.move(draft, path)
+    return {"path": path}
+
+
 def _open(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a qualified Hadoop location, which is not URL-encoded."""
     scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", location).groups()

@@ -7,7 +7,7 @@ A delivery is one full export. Its folder is named after its arrival time in ISO
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +15,28 @@ from pyspark.sql import functions as F
 from docketry.functions.caching import built_once
 from docketry.functions.dates import iso_utc_time
 from docketry.operators.joins import lookup_join
-from docketry.runtime import materialize, small_table, task_count
+from docketry.runtime import materialize, scratch_folder, small_table, task_count
 from docketry.sources import file_tasks
 from docketry.sources.csv_text import is_blank_line, read_csv_fields, without_line_end
 from docketry.sources.storage import Folder
 from docketry.sources.tables import LINEAGE_COLUMNS
 
+_PIECE_BYTES = 32 * 1024 * 1024
+
 _FILE = "delivered_at timestamp_ntz, file_name string, fingerprint string"
 _MANIFEST = (
     f"path string, delivery string, {_FILE}, n_bytes bigint, columns array<string>, problem string"
 )
 
 
+class _Layout(NamedTuple):
+    """The lower-case names in some files, commonest first; the most columns and bytes in one."""
+
+    names: list[str]
+    width: int
+    n_bytes: int
+
+
 class Landing(ABC):
     """One source's deliveries. Subclasses know the file format."""
 
@@ -41,8 +51,7 @@ class Landing(ABC):
         """Restore files, byte for byte, from ``delivered_at``, ``file_name`` and ``file_text``."""
         delivery = F.translate(F.col("delivered_at").cast("string"), " -:", "T")
         files = archive.select(delivery.alias("delivery"), "file_name", "file_text")
-        task = partial(file_tasks.write_files, self.folder.location)
-        file_tasks.in_tasks(files, task, "delivery string").write.save(format="noop", mode="append")
+        file_tasks.write_in_tasks(files, partial(file_tasks.write_files, self.folder.location))
 
     def deliveries(self) -> list[str]:
         """The delivery folders, oldest first."""
@@ -69,20 +78,19 @@ class Landing(ABC):
         ``paths`` are the deliveries or files that the manifest covers. The lineage time is in whole
         seconds; ``exact_time`` adds ``_delivered_at`` for tables that mix deliveries.
         """
-        listed = manifest.select(F.size("columns").alias("width"), F.posexplode(_lower_names()))
-        layout = listed.groupBy("col").agg(-F.count("*"), F.avg("pos"), F.max("width")).collect()
-        names = [name for name, *_ in sorted(layout, key=lambda row: (*row[1:3], row[0]))]
-        width = max((row[3] for row in layout), default=1)
-        rows, values = self._read(manifest.where(F.isnull("problem")), paths, names, width)
+        files = manifest.where(F.isnull("problem"))
+        layout = _layout_of(files)
+        rows, values = self._read(files, paths, layout)
         time = F.col("delivered_at")
         lineage = dict(zip(LINEAGE_COLUMNS, ["file_name", "fingerprint", iso_utc_time(time)]))
         if exact_time:
             lineage["_delivered_at"] = time
-        return rows.select(*values, *lineage.values()).toDF(*_clear_of(lineage, names), *lineage)
+        names = _clear_of(lineage, layout.names)
+        return rows.select(*values, *lineage.values()).toDF(*names, *lineage)
 
     @abstractmethod
     def _read(
-        self, files: DataFrame, paths: Sequence[str], names: Sequence[str], width: int
+        self, files: DataFrame, paths: Sequence[str], layout: _Layout
     ) -> tuple[DataFrame, list[Column]]:
         """A row per record with its file's time, name and fingerprint, and each name's value."""
 
@@ -90,22 +98,18 @@ class Landing(ABC):
 class CsvLanding(Landing):
     """CSV files with a header each. An empty field is ``''``, and nothing is trimmed or typed."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, piece_bytes: int = _PIECE_BYTES):
         super().__init__(spark, location, file_tasks.csv_header)
+        self._piece_bytes = piece_bytes
 
     def _read(
-        self, files: DataFrame, paths: Sequence[str], names: Sequence[str], width: int
+        self, files: DataFrame, paths: Sequence[str], layout: _Layout
     ) -> tuple[DataFrame, list[Column]]:
-        # Spark applies one header to all files, so they are read by position in a single scan,
-        # and each file's own header then says which position holds which name.
-        slots = [f"field_{index}" for index in range(width)]
-        # Names don't affect the reading, but Spark logs a warning for each header that differs.
-        usual_header = names[:width] if len(names) >= width and "_metadata" not in names else slots
-        fields = read_csv_fields(self.spark, [self.folder / path for path in paths], usual_header)
-        lines = fields.select(scanned_path(), "*").toDF("path", *slots)
-        scanned = lines.where(~is_blank_line(slots))
-
-        wanted = F.lit(list(names)).cast("array<string>")
+        # Spark applies one header to all files, so they are read by position, and each file's own
+        # header then says which position holds which name.
+        slots = [f"field_{index}" for index in range(layout.width)]
+        lines = self._scan(files, paths, layout).toDF("path", *slots).where(~is_blank_line(slots))
+        wanted = F.lit(layout.names).cast("array<string>")
         positions = F.transform(wanted, lambda name: F.array_position(_lower_names(), name))
         headers = files.select(
             "path",
@@ -115,8 +119,31 @@ class CsvLanding(Landing):
             F.size("columns").alias("width"),
             positions.cast("array<int>").alias("positions"),
         )
-        values = [_field_at(index, *slots) for index in range(len(names))]
-        return lookup_join(scanned, headers, ["path"], "inner"), values
+        values = [_field_at(index, *slots) for index in range(len(layout.names))]
+        return lookup_join(lines, headers, ["path"], "inner"), values
+
+    def _scan(self, files: DataFrame, paths: Sequence[str], layout: _Layout) -> DataFrame:
+        """The path and the fields of every record.
+
+        Spark gives a file that may have quoted line feeds to a single task. Large files are
+        therefore first cut into pieces, which is many times faster than parsing them.
+        """
+        # Names don't affect the reading, but Spark logs a warning for each header that differs.
+        header = layout.names[: layout.width]
+        if len(header) < layout.width or "_metadata" in header:
+            header = list(map(str, range(layout.width)))
+        whole = read_csv_fields(self.spark, [self.folder / path for path in paths], header)
+        if layout.n_bytes <= self._piece_bytes:
+            return whole.select(scanned_path(), "*")
+
+        target = Folder(self.spark, scratch_folder(self.spark, "csv-pieces"))
+        where_and_size = self.folder.location, target.location, self._piece_bytes
+        large = files.where(F.col("n_bytes") > self._piece_bytes)
+        spread = large.repartition(task_count(self.spark), "path")
+        file_tasks.write_in_tasks(spread, partial(file_tasks.split_csv_files, *where_and_size))
+        pieces = read_csv_fields(self.spark, [target / "*/*"], header)
+        small = whole.where(F.col("_metadata.file_size") <= self._piece_bytes)
+        return small.select(scanned_path(), "*").union(pieces.select(scanned_path(), "*"))
 
 
 class JsonLanding(Landing):
@@ -136,9 +163,9 @@ class JsonLanding(Landing):
         return file_tasks.in_tasks(manifest.where(F.isnull("problem")), task, schema)
 
     def _read(
-        self, files: DataFrame, paths: Sequence[str], names: Sequence[str], width: int
+        self, files: DataFrame, paths: Sequence[str], layout: _Layout
     ) -> tuple[DataFrame, list[Column]]:
-        return self.fields(files), list(map(_field_named, names))
+        return self.fields(files), list(map(_field_named, layout.names))
 
 
 @built_once
@@ -182,6 +209,18 @@ def _lower_names() -> Column:
     return F.transform("columns", lambda name: F.lower(name))
 
 
+def _layout_of(files: DataFrame) -> _Layout:
+    listed = files.select(F.posexplode(_lower_names()), F.size("columns").alias("width"), "n_bytes")
+    measures = F.count("*"), F.avg("pos"), F.max("width"), F.max("n_bytes")
+    names = listed.groupBy("col").agg(*measures)
+    found = names.toDF("name", "uses", "place", "width", "n_bytes").collect()
+    return _Layout(
+        [row.name for row in sorted(found, key=lambda row: (-row.uses, row.place, row.name))],
+        max((row.width for row in found), default=1),
+        max((row.n_bytes for row in found), default=0),
+    )
+
+
 def _clear_of(lineage: Collection[str], names: Sequence[str]) -> list[str]:
     """Keep a delivered column that is named like a lineage column, by adding underscores."""
 

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from docketry.plans import deliveries, drills, export
-from docketry.runtime import small_table
+from docketry.runtime import small_table, task_count
 from docketry.sources.csv_text import header_names, read_csv, write_csv
 from docketry.sources.landing import CsvLanding, JsonLanding
 from docketry.sources.tables import SOURCE_COLUMNS, MissingColumnsError
@@ -67,6 +67,18 @@ def test_delivered_csv_is_read_exactly(spark, tmp_path, line_ends):
     assert bag_of(records.select("a", "b", "c")) == Counter(rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_parsed_by_many_tasks(spark, tmp_path, line_end):
+    rows = awkward_rows(4, 6000)
+    large = csv_text([('A\n"', "b", "c"), *rows], [line_end]).removesuffix(line_end)
+    deliver(tmp_path, "in", "2025-01-31", {"large.csv": large, "small.csv": "b\nonly\n"})
+    records = landed(CsvLanding(spark, str(tmp_path / "in"), piece_bytes=3000))
+    expected = [(*row, fingerprint(large)) for row in rows]
+    expected.append((None, "only", None, fingerprint("b\nonly\n")))
+    assert bag_of(records.select('A\n"', "b", "c", "_file_hash")) == Counter(expected)
+    assert len(bag_of(records.selectExpr("spark_partition_id()"))) >= task_count(spark) // 2
+
+
 def test_each_file_is_mapped_by_its_own_header_and_stamped(spark, tmp_path):
     files = {
         "one.csv": "A,b\n1,\n",

@@ -250,9 +250,11 @@ def test_near_matches_miss_no_pair(spark, mistyped, max_edits):
     assert bag_of(found) == Counter((*pair, d) for pair, d in distances.items() if d <= max_edits)
 
 
-def test_typo_links_connect_exactly_what_two_edits_connect(spark, mistyped):
+@pytest.mark.parametrize("crowding", [0, 0.003, 1000], ids=["patterns", "both", "pairs"])
+def test_typo_links_connect_exactly_what_two_edits_connect(spark, mistyped, crowding):
     texts, distances = mistyped
-    links = set(rows_of(spelling.typo_links(small_table(spark, zip(texts), "text string"))))
+    table = small_table(spark, zip(texts), "text string")
+    links = set(rows_of(spelling.typo_links(table, crowding)))
     assert all(distances[link] <= 2 for link in links)
     assert groups_of(links) == groups_of(pair for pair, d in distances.items() if d <= 2)
 
