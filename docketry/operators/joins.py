@@ -30,12 +30,12 @@ def hash_salt(spark: SparkSession, columns: Sequence[str]) -> Column:
     return F.zeroifnull(F.pmod(F.xxhash64(*columns), F.lit(salt_count(spark))))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether ``table`` is within ``spark.docketry.broadcastBytes``. This scans it once."""
+def fits_broadcast(table: DataFrame, allowance: int = 1) -> bool:
+    """Scan ``table`` to see if it is within ``allowance`` times the session's broadcast budget."""
     budget = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
     row_bytes = f"octet_length(CAST(struct(*) AS STRING)) + {_ROW_OVERHEAD_BYTES}"
     [[size]] = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return size <= int(budget)
+    return size <= allowance * int(budget)
 
 
 def lookup_join(

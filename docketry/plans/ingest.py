@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.runtime import run_together, scratch_folder, small_table
@@ -63,9 +63,7 @@ def ingest(
             store.record(entries)
         logged = {entry.delivered_at for entry in store.entries}
         if stale := [name for name in landing.deliveries() if delivery_time(name) not in logged]:
-            _log.warning(
-                "Ignored deliveries of %s that a later one preceded: %s", store.source, stale
-            )
+            _log.warning("Ignored deliveries of %s that came out of order: %s", store.source, stale)
 
     stores = open_stores(spark, snapshot_root)
     run_together(spark, *(partial(preserve, *pair) for pair in zip(landings, stores)))
@@ -82,37 +80,53 @@ def stage_new_deliveries(
     Only the latest version is compared, so a source that goes back to older content gets a new
     version, and "latest" always means "what was delivered last".
     """
-    logged = max(
-        (entry.delivered_at for entry in store.entries if entry.delivered_at), default=None
-    )
-    new = [name for name in landing.deliveries() if not logged or delivery_time(name) > logged]
+    new = _new_deliveries(landing, store)[:at_most]
     if not new:
         return []
-    manifest = landing.manifest(new[:at_most])
+    manifest = landing.manifest(new)
     described = {row.delivery: row for row in delivery_fingerprints(manifest).collect()}
-    if empty := [landing.folder / name for name in new[:at_most] if name not in described]:
+    if empty := [landing.folder / name for name in new if name not in described]:
         raise MissingSourcesError(f"No file was found in: {', '.join(empty)}")
 
-    versions, latest = store.versions(), store.resolve()
-    current = None if latest is None else versions[latest].fingerprint
-    outcomes, changed = [], {}
-    for name in new[:at_most]:
-        _, fingerprint, problem = described[name]
-        outcome = REJECTED if problem else UNCHANGED if fingerprint == current else WRITTEN
-        if outcome == REJECTED:
-            _log.warning("Rejected delivery %s of %s. %s", name, store.source, problem)
-        elif outcome == WRITTEN:
-            latest, current = 0 if latest is None else latest + 1, fingerprint
-            changed[latest] = name
-        outcomes.append((delivery_time(name), fingerprint, outcome, latest))
+    entries = _decide_outcomes([described[name] for name in new], store)
+    changed = {e.version_no: name for name, e in zip(new, entries) if e.outcome == WRITTEN}
 
     def stage(version_no: int) -> tuple[int, int]:
         files = manifest.where(F.col("delivery") == changed[version_no])
         return store.stage(landing.records(files, [changed[version_no]]), version_no)
 
-    sizes = {number: (entry.n_rows, entry.n_columns) for number, entry in versions.items()}
+    sizes = {number: (e.n_rows, e.n_columns) for number, e in store.versions().items()}
     sizes.update(zip(changed, run_together(store.spark, *(partial(stage, n) for n in changed))))
-    return [LogEntry(*outcome, *sizes.get(outcome[-1], (None, None))) for outcome in outcomes]
+
+    def sized(entry: LogEntry) -> LogEntry:
+        n_rows, n_columns = sizes.get(entry.version_no, (None, None))
+        return entry._replace(n_rows=n_rows, n_columns=n_columns)
+
+    return list(map(sized, entries))
+
+
+def _new_deliveries(landing: Landing, store: SnapshotStore) -> list[str]:
+    """The deliveries after the last one in the log, oldest first."""
+    last = max((entry.delivered_at for entry in store.entries if entry.delivered_at), default=None)
+    return [name for name in landing.deliveries() if last is None or delivery_time(name) > last]
+
+
+def _decide_outcomes(deliveries: Sequence[Row], store: SnapshotStore) -> list[LogEntry]:
+    """A log entry, as yet without sizes, for each ``delivery_fingerprints`` row in turn."""
+    version_no = store.resolve()
+    stored_fingerprint = None if version_no is None else store.versions()[version_no].fingerprint
+    entries = []
+    for name, fingerprint, problem in deliveries:
+        if problem:
+            outcome = REJECTED
+            _log.warning("Rejected delivery %s of %s. %s", name, store.source, problem)
+        elif fingerprint == stored_fingerprint:
+            outcome = UNCHANGED
+        else:
+            outcome, stored_fingerprint = WRITTEN, fingerprint
+            version_no = 0 if version_no is None else version_no + 1
+        entries.append(LogEntry(delivery_time(name), fingerprint, outcome, version_no))
+    return entries
 
 
 def load_raw(

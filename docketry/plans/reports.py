@@ -36,6 +36,7 @@ def with_percent(tallies: DataFrame) -> DataFrame:
 
 
 def _report(gold: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    # A report has a row per body or month, not per decision, so one task can number it.
     position = F.row_number().over(Window.orderBy(*order))
     return with_percent(tally(gold, *keys)).withColumn("sort_pos", position).orderBy("sort_pos")
 

@@ -45,10 +45,9 @@ def read_csv_fields(
     Records are split at LF alone, so files may mix LF and CRLF, and a record's last field may need
     ``without_line_end``.
     """
-    # With a spare column to prune, Spark pads short records instead of treating each as an error.
-    spare = "_".join(["spare", *names])
-    schema = StructType([StructField(name, StringType()) for name in (*names, spare)])
-    return spark.read.options(**_DIALECT, multiLine=True).csv(list(locations), schema).drop(spare)
+    schema = StructType([StructField(name, StringType()) for name in names])
+    reader = spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True)
+    return reader.csv(list(locations), schema)
 
 
 def header_names(file_text: Column) -> Column:
@@ -69,4 +68,5 @@ def is_blank_line(fields: Sequence[str]) -> Column:
 
 def without_line_end(last_field: Column) -> Column:
     """Remove the carriage return that a CRLF line end leaves on a record's last field."""
-    return F.rtrim(last_field, F.lit("\r"))
+    shortened = F.left(last_field, F.length(last_field) - 1)
+    return F.when(last_field.endswith("\r"), shortened).otherwise(last_field)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.caching import built_once
 from docketry.functions.dates import iso_utc_time
-from docketry.operators.joins import lookup_join
+from docketry.operators.joins import fits_broadcast, lookup_join
 from docketry.runtime import materialize, scratch_folder, small_table, task_count
 from docketry.sources import file_tasks
 from docketry.sources.csv_text import is_blank_line, read_csv_fields, without_line_end
@@ -23,6 +23,10 @@ from docketry.sources.tables import LINEAGE_COLUMNS
 
 _PIECE_BYTES = 32 * 1024 * 1024
 
+# Broadcasting a row per file spares shuffling every record, so it may exceed the usual budget.
+# By default this reaches to some two million files in one read.
+_MANIFEST_ALLOWANCE = 12
+
 _FILE = "delivered_at timestamp_ntz, file_name string, fingerprint string"
 _MANIFEST = (
     f"path string, delivery string, {_FILE}, n_bytes bigint, columns array<string>, problem string"
@@ -120,7 +124,8 @@ class CsvLanding(Landing):
             positions.cast("array<int>").alias("positions"),
         )
         values = [_field_at(index, *slots) for index in range(len(layout.names))]
-        return lookup_join(lines, headers, ["path"], "inner"), values
+        small = fits_broadcast(headers, allowance=_MANIFEST_ALLOWANCE)
+        return lookup_join(lines, headers, ["path"], "inner", small), values
 
     def _scan(self, files: DataFrame, paths: Sequence[str], layout: _Layout) -> DataFrame:
         """The path and the fields of every record.
@@ -141,7 +146,7 @@ class CsvLanding(Landing):
         large = files.where(F.col("n_bytes") > self._piece_bytes)
         spread = large.repartition(task_count(self.spark), "path")
         file_tasks.write_in_tasks(spread, partial(file_tasks.split_csv_files, *where_and_size))
-        pieces = read_csv_fields(self.spark, [target / "*/*"], header)
+        pieces = read_csv_fields(self.spark, [target.location], header)
         small = whole.where(F.col("_metadata.file_size") <= self._piece_bytes)
         return small.select(scanned_path(), "*").union(pieces.select(scanned_path(), "*"))
 

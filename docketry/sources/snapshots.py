@@ -32,8 +32,8 @@ class LogEntry(NamedTuple):
     fingerprint: str | None
     outcome: str
     version_no: int | None
-    n_rows: int | None
-    n_columns: int | None
+    n_rows: int | None = None
+    n_columns: int | None = None
 
 
 def version_as_of(versions: Sequence[int], asked: int | None) -> int | None:
@@ -79,10 +79,14 @@ class SnapshotStore:
         ).orderBy("version_no")
 
     def resolve(self, asked: int | None = None) -> int | None:
-        """The version that serves a request, by ``version_as_of``; None if there is none."""
-        if asked is not None and asked < 0:
+        """The version that serves a request, by ``version_as_of``; None if there is none.
+
+        A negative request is refused, unless an adopted table brought that very number.
+        """
+        versions = list(self.versions())
+        if asked is not None and asked < 0 and asked not in versions:
             raise ValueError(f"Versions are numbered from 0, so there is no version {asked}")
-        return version_as_of(list(self.versions()), asked)
+        return version_as_of(versions, asked)
 
     def location(self, version_no: int) -> str:
         """Where a version's files lie."""

@@ -10,7 +10,7 @@ from docketry.sources.increments import StepTable
 from docketry.sources.landing import CsvLanding, scanned_path
 from docketry.sources.storage import Folder
 from docketry.sources.tables import LINEAGE_COLUMNS, SOURCE_COLUMNS, read_table, text_schema
-from docketry.streaming.job import REPLAY_WAVES, StreamJob, release
+from docketry.streaming.job import REPLAY_WAVES, RecordJob, StreamJob, release
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _FILES_PER_BATCH = 10_000
@@ -49,7 +49,7 @@ class BronzeLander(StreamJob):
         return self._bronze.all()
 
 
-class QuarantineRouter(StreamJob):
+class QuarantineRouter(RecordJob):
     """Judges each record by itself and appends it to the accepted or to the quarantine table."""
 
     def __init__(self, spark: SparkSession, location: str, crosswalk: DataFrame):

@@ -38,8 +38,6 @@ class StreamJob(ABC):
 
     output_mode = "append"
     settings: Mapping[str, str] = {}
-    # The columns that a backfill has to carry.
-    raw_columns: Sequence[str] = (*SOURCE_COLUMNS, "_ingested_at")
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -68,14 +66,6 @@ class StreamJob(ABC):
             self._start(plan, {}).awaitTermination()
         return self.result()
 
-    def backfill(self, raw: DataFrame) -> DataFrame:
-        """Stream a stored raw table through the job, in a few waves of loads, out of order."""
-        wave = F.pmod(F.xxhash64("_ingested_at", "_source_file"), F.lit(REPLAY_WAVES)).alias("wave")
-        raw.select(*self.raw_columns, wave).write.parquet(self.folder / "held", partitionBy="wave")
-        arrivals = self.spark.readStream.schema(raw.schema).parquet(self.folder / "inbox/*")
-        waves = [[name] for name in self.folder.find("held/wave=*")]
-        return self.replay(arrivals, release(self.folder, waves, "inbox"))
-
     def _start(self, plan: DataFrame, trigger: Mapping[str, bool | str]) -> StreamingQuery:
         writer = (
             plan.writeStream.outputMode(self.output_mode)
@@ -89,6 +79,21 @@ class StreamJob(ABC):
             return writer.start()
 
 
+class RecordJob(StreamJob):
+    """A job whose arrivals are raw decision records."""
+
+    # The columns that a backfill has to carry.
+    raw_columns: Sequence[str] = (*SOURCE_COLUMNS, "_ingested_at")
+
+    def backfill(self, raw: DataFrame) -> DataFrame:
+        """Stream a stored raw table through the job, in a few waves of loads, out of order."""
+        wave = F.pmod(F.xxhash64("_ingested_at", "_source_file"), F.lit(REPLAY_WAVES)).alias("wave")
+        raw.select(*self.raw_columns, wave).write.parquet(self.folder / "held", partitionBy="wave")
+        arrivals = self.spark.readStream.schema(raw.schema).parquet(self.folder / "inbox/*")
+        waves = [[name] for name in self.folder.find("held/wave=*")]
+        return self.replay(arrivals, release(self.folder, waves, "inbox"))
+
+
 def release(folder: Folder, waves: Iterable[Sequence[str]], inbox: str) -> Iterator[None]:
     """Move one wave of held folders into the inbox at each step, so that files appear complete."""
     for names in waves:

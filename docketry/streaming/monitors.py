@@ -13,14 +13,14 @@ from docketry.plans import rules
 from docketry.runtime import scratch_folder
 from docketry.sources.increments import KeyedTable, StepTable
 from docketry.sources.tables import read_table
-from docketry.streaming.job import STATE_PER_PERIOD, StreamJob
+from docketry.streaming.job import STATE_PER_PERIOD, RecordJob
 
 ALERT_SHARE = Fraction("0.03")
 LATE_DAYS, VERY_LATE_DAYS = 7, 90
 SESSION_GAP_DAYS = 90
 
 
-class _PeriodReport(StreamJob):
+class _PeriodReport(RecordJob):
     """An aggregate with a row per calendar period, small enough to store whole after each batch."""
 
     output_mode = "complete"
@@ -89,7 +89,7 @@ class LateArrivals(_PeriodReport):
         )
 
 
-class CaseSessions(StreamJob):
+class CaseSessions(RecordJob):
     """Each case's bursts of decisions, joined whenever a late record bridges two of them.
 
     Without a watermark, Spark's session windows would emit every session on every batch. Here a

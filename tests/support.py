@@ -140,5 +140,5 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def plan_of(table: DataFrame) -> str:
-    """The physical plan before it runs."""
+    """The physical plan; after a ``collect``, also the one that really ran."""
     return table._jdf.queryExecution().executedPlan().toString()

@@ -139,12 +139,13 @@ def test_crosswalk_fields_equal_a_plain_reading_of_the_documents(spark, request,
     assert caplog.text.count("chambers.json") == n_unreadable
 
 
-def test_an_archived_name_cannot_escape_its_delivery(spark, tmp_path):
+def test_unpacking_can_be_retried_and_no_name_escapes_its_delivery(spark, tmp_path):
     files = [(datetime(2025, 1, 31), "../../out.csv", "é\r\n")]
     archive = small_table(
         spark, files, "delivered_at timestamp_ntz, file_name string, file_text string"
     )
-    CsvLanding(spark, str(tmp_path / "in")).unpack(archive)
+    for _attempt in range(2):
+        CsvLanding(spark, str(tmp_path / "in")).unpack(archive)
     [stored] = [path for path in tmp_path.rglob("*") if path.is_file()]
     assert (stored.parent, stored.read_bytes()) == (
         tmp_path / "in/20250131T000000", "é\r\n".encode()

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from docketry.plans import reports, rules
+from docketry.plans import bodies, judges, reports, rules
 from tests.support import CHAMBERS, PUBLIC_CHAMBER, bag_of, chamber, decision, frame, plan_of
 
 PUBLIC = "1ª CAMARA DE DIREITO PUBLICO"
@@ -112,3 +112,11 @@ def test_the_main_report_shuffles_decisions_once_and_stays_in_the_jvm(spark, sma
 def test_reports_come_out_in_their_stated_order(spark, odd_dir, report):
     positions = [row.sort_pos for row in report(rules.read_gold(spark, odd_dir)).collect()]
     assert positions == list(range(1, len(positions) + 1))
+
+
+@pytest.mark.parametrize("job", [bodies.class_adjusted_body_rate, judges.judge_rate_outliers])
+def test_reports_with_group_totals_build_gold_only_once(spark, small_dir, job):
+    report = job(spark, small_dir)
+    report.collect()
+    executed = plan_of(report).partition("== Initial Plan ==")[0]
+    assert executed.count("row_number(), 1, Final") == 1

@@ -254,16 +254,20 @@ def test_steps_are_ordered_by_number(spark, tmp_path):
     assert [view.count() for view in views] == [10, 9, 19]
 
 
-def test_scratch_space_lies_in_the_sessions_shared_folder(spark):
-    assert runtime.scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+def test_scratch_space_lies_in_the_sessions_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: "hdfs:///shared/")
+    assert runtime.scratch_folder(spark, "job").startswith("hdfs:///shared/job-")
 
 
-def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+def test_only_a_local_session_may_do_without_a_shared_folder(spark, monkeypatch):
+    chosen = [None]
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.scratch_folder(spark, "x")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[-1])
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    with monkeypatch.context() as cluster, pytest.raises(RuntimeError, match="checkpoint.dir"):
+        cluster.setattr(spark.sparkContext, "master", "yarn")
+        runtime.scratch_folder(spark, "job")
+    assert Path(runtime.scratch_folder(spark, "job")).parent.is_dir()
 
 
 def test_the_commands_from_delivery_to_replay(site, capsys):
