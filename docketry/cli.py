@@ -1,14 +1,16 @@
 """The command line: ``python -m docketry <command> ...``."""
 
 import argparse
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.plans import adhoc, build, export, ingest, reports, revisions, runs
-from docketry.runtime import build_session, small_table
+from docketry.runtime import build_session, small_table, write_table
 from docketry.sources.snapshots import SnapshotStore
 from docketry.sources.warehouse import Warehouse
 
@@ -20,12 +22,14 @@ _REPORTS = {
     "class": reports.by_class,
     "month": reports.by_month,
 }
-_LOCATIONS = {
+_POSITIONALS = {
     "extract": "the court's Parquet extract",
     "output": "the folder that receives the export",
     "landing": "the folder in which deliveries arrive",
     "snapshots": "the folder of preserved versions",
     "warehouse": "the folder of the layers",
+    "name": "the job's module and function, such as plans.cases.case_families",
+    "tables": "the folder of input tables",
 }
 
 Arguments = argparse.Namespace
@@ -53,7 +57,7 @@ def _build(spark: SparkSession, args: Arguments) -> build.Build:
 def _run(spark: SparkSession, args: Arguments) -> build.Build:
     """Ingest, build, check and give the rate per area."""
     result = runs.run_from_files(args.landing, args.snapshots, Warehouse(spark, args.warehouse))
-    _show(runs.answer_of(spark, result), args)
+    _show(runs.answer_of(result), args)
     return result
 
 
@@ -88,18 +92,28 @@ def _compare(spark: SparkSession, args: Arguments) -> DataFrame:
     return revisions.compare_latest(SnapshotStore(spark, args.snapshots, "decisions"))
 
 
+def _job(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run any report, audit, model or stream backfill on a folder of input tables."""
+    try:
+        job = pkgutil.resolve_name(f"docketry.{args.name}")
+    except (AttributeError, ImportError) as error:
+        raise ValueError(f"There is no job {args.name}") from error
+    result = job(spark, args.tables)
+    return write_table(result, args.into) if args.into else result
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="docketry")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--rows", type=int, default=100, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(handler: Callable, *locations: str) -> argparse.ArgumentParser:
+    def command(handler: Callable, *positionals: str) -> argparse.ArgumentParser:
         name, summary = handler.__name__.lstrip("_"), handler.__doc__
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(handler=handler)
-        for location in locations:
-            added.add_argument(location, help=_LOCATIONS[location])
+        for positional in positionals:
+            added.add_argument(positional, help=_POSITIONALS[positional])
         return added
 
     exporting = command(_export, "extract", "output")
@@ -122,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_layers, "warehouse")
     command(_history, "snapshots")
     command(_compare, "snapshots")
+    command(_job, "name", "tables").add_argument("--into", help="also store the result here")
     return parser
 
 
@@ -142,4 +157,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         _show(result, args)
         return 0
     _show(small_table(spark, result.outcomes(), build.OUTCOME_SCHEMA), args)
+    for check in chain.from_iterable(result.checks.values()):
+        if not check.passed:
+            print(f"Check {check.check_no} has {check.failures} failures: {check.check_name}")
     return 0 if result.succeeded else EXIT_CHECKS_FAILED

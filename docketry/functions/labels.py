@@ -15,10 +15,18 @@ RAW_SINGLE_JUDGE = "Decisão monocrática"
 PANEL = "ACORDAO"
 SINGLE_JUDGE = "MONOCRATICA"
 DECISION_TYPES = (PANEL, SINGLE_JUDGE)
+_TYPE_BY_FOLDED_TEXT = {"ACORDAO": PANEL, "DECISAO MONOCRATICA": SINGLE_JUDGE}
 
 # Areas of law. The crosswalk covers the civil chambers, so it knows only the first two.
 CROSSWALK_AREAS = ("PUBLICO", "PRIVADO")
-AREAS = (*CROSSWALK_AREAS, "CRIMINAL", "OUTROS")
+AREAS = ("PUBLICO", "PRIVADO", "CRIMINAL", "OUTROS")
+
+# Words in a body's name that give away its area; the first that occurs counts.
+_AREA_BY_KEYWORD = {
+    "CRIMINAL": "CRIMINAL",
+    "DIREITO PUBLICO": "PUBLICO",
+    "DIREITO PRIVADO": "PRIVADO",
+}
 
 # Groups of appeal classes.
 CLASS_GROUPS = (
@@ -40,11 +48,14 @@ UNMAPPED_CHAMBER = "CAMARA_FORA_DO_DEPARA"
 CURRENT_CHAMBER_WORDS = "CAMARA DE DIREITO"
 FORMER_CHAMBER_ENDING = "CAMARA CIVEL"
 
+# The kinds of chamber that the crosswalk must list.
+_LISTED_KINDS = ("CAMARA DE DIREITO PUBLICO", "CAMARA DE DIREITO PRIVADO")
+
 
 def decision_type(raw_type: Column) -> Column:
     """Panel or single judge, in any case or accents; null for every other kind of document."""
-    types = {"ACORDAO": PANEL, "DECISAO MONOCRATICA": SINGLE_JUDGE}
-    by_spelling = F.create_map(*(F.lit(word) for pair in types.items() for word in pair))
+    by_spelling = F.create_map(*(F.lit(t) for pair in _TYPE_BY_FOLDED_TEXT.items() for t in pair))
+    # Nearly every row has one of the court's own two spellings, which need no folding.
     usual = [(raw_type == RAW_PANEL, PANEL), (raw_type == RAW_SINGLE_JUDGE, SINGLE_JUDGE)]
     return first_match(usual, F.try_element_at(by_spelling, fold(raw_type)))
 
@@ -62,8 +73,8 @@ def class_group(case_class: Column) -> Column:
 
 def area_by_keyword(body: Column) -> Column:
     """The area that a normalised body name suggests, for bodies outside the crosswalk."""
-    keywords = {"CRIMINAL": "CRIMINAL", "DIREITO PUBLICO": "PUBLICO", "DIREITO PRIVADO": "PRIVADO"}
-    return first_match([(body.contains(word), area) for word, area in keywords.items()], "OUTROS")
+    rules = [(body.contains(word), area) for word, area in _AREA_BY_KEYWORD.items()]
+    return first_match(rules, "OUTROS")
 
 
 def chamber_key(body: Column) -> Column:
@@ -71,7 +82,7 @@ def chamber_key(body: Column) -> Column:
 
     Null for a name that is not that of a public-law or private-law chamber.
     """
-    public, private = (body.contains(f"{CURRENT_CHAMBER_WORDS} {area}") for area in CROSSWALK_AREAS)
+    public, private = map(body.contains, _LISTED_KINDS)
     return F.when(public | private, trim_spaces(F.substring_index(body, "(", 1)))
 
 

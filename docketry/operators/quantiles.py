@@ -9,6 +9,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from docketry.runtime import for_sketching
+
 _GRID_STEPS = 1000
 _SKETCH_ACCURACY = 2 * _GRID_STEPS
 _COUNTED_VALUES = 5000
@@ -28,7 +30,7 @@ class IntegerColumn:
     """
 
     def __init__(self, table: DataFrame, value: Column, counted_values: int = _COUNTED_VALUES):
-        self._values = table.select(value.cast("bigint").alias("value"))
+        self._values = for_sketching(table.select(value.cast("bigint").alias("value")))
         self._counted_values = counted_values
         self._whole = self._values.agg(*_extent(), _grid(F.col("value"))).first()
         self.n_rows: int = self._whole.n_rows

@@ -8,6 +8,7 @@ are counted by their leading bits; only the one bucket in which the sample ends
 import math
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from docketry.functions.rows import first_match, row_digest
 from docketry.operators.joins import fits_broadcast, lookup_join
 from docketry.runtime import materialize, task_count
 
-_BUCKET_BITS = 16
 _COPIES_PER_BLOCK = 100_000
 
 
@@ -31,10 +31,11 @@ def stratified_sample(
 ) -> DataFrame:
     """Draw ``sample_size`` rows from each stratum, and add the stratum's row count as ``n_rows``.
 
-    ``key`` must be unique and ``strata`` not null. ``rows`` is read three times, so store it first.
+    ``key`` must be unique and ``strata`` not null. ``rows`` is read repeatedly, so store it first.
     """
     ticketed = rows.withColumn("_ticket", row_digest(key, str(seed)))
-    return _lowest_tickets(ticketed, strata, lambda n: sample_size(n, share)).drop("_ticket")
+    size = partial(sample_size, share=share)
+    return _lowest_tickets(ticketed, strata, size, rows.count()).drop("_ticket")
 
 
 def pick_conditions(
@@ -44,18 +45,17 @@ def pick_conditions(
 
     Conditions let a job mark or alter the picked rows as it scans them, with no join.
     """
+    n_rows = rows.count()
+    if n_rows == 0:
+        return {name: F.lit(False) for name in shares}
     tickets = {name: row_digest(key, f"{seed}:{name}") for name in shares}
     draws = rows.withColumns(tickets).unpivot([], list(shares), "draw", "_ticket")
 
-    def size(n_rows: Column) -> Column:
-        return first_match(
-            (F.col("draw") == name, sample_size(n_rows, shares[name])) for name in shares
-        )
+    def size(n: Column) -> Column:
+        return first_match((F.col("draw") == name, sample_size(n, shares[name])) for name in shares)
 
-    picked = _lowest_tickets(draws, ["draw"], size)
+    picked = _lowest_tickets(draws, ["draw"], size, n_rows)
     last = dict(picked.groupBy("draw").agg(F.max("_ticket")).collect())
-    if not last:
-        return {name: F.lit(False) for name in shares}
     return {name: tickets[name] <= _literal_ticket(*last[name]) for name in shares}
 
 
@@ -73,7 +73,7 @@ def sample_rows(rows: DataFrame, share: Fraction, seed: int) -> DataFrame:
     reach = (wanted + 6 * math.sqrt(wanted) + 30) / n_rows
     while (contenders := materialize(ticketed.where(position <= reach), "sample")).count() < wanted:
         reach *= 2
-    return _lowest_tickets(contenders, [], lambda _: F.lit(wanted)).select(*rows.columns)
+    return _lowest_tickets(contenders, [], lambda _: F.lit(wanted), n_rows).select(*rows.columns)
 
 
 def _literal_ticket(high: int, low: int) -> Column:
@@ -97,11 +97,14 @@ def _number_copies(rows: DataFrame) -> DataFrame:
 
 
 def _lowest_tickets(
-    ticketed: DataFrame, strata: Sequence[str], size: Callable[[Column], Column]
+    ticketed: DataFrame, strata: Sequence[str], size: Callable[[Column], Column], n_issued: int
 ) -> DataFrame:
-    """The ``size(n_rows)`` rows of each stratum with the lowest ``_ticket``."""
-    cell = [*strata, "_bucket"]
-    bucketed = ticketed.withColumn("_bucket", F.shiftright("_ticket.high", 64 - _BUCKET_BITS))
+    """The ``size(n_rows)`` rows of each stratum with the lowest ``_ticket``.
+
+    Both the number of buckets and the rows in one are about the square root of ``n_issued``.
+    """
+    cell, bucket_bits = [*strata, "_bucket"], n_issued.bit_length() // 2 + 1
+    bucketed = ticketed.withColumn("_bucket", F.shiftright("_ticket.high", 64 - bucket_bits))
     stratum = Window.partitionBy(*strata)
     held, room = F.col("_held"), F.col("_room")
     earlier = F.sum(held).over(stratum.orderBy("_bucket")) - held

@@ -38,6 +38,7 @@ _RAW_COLUMNS = {"decisions": SOURCE_COLUMNS + LINEAGE_COLUMNS, "chambers": CHAMB
 class Build:
     """What a build stored, by model, and the results of the checks it ran."""
 
+    spark: SparkSession
     tables: dict[str, DataFrame] = field(default_factory=dict)
     checks: dict[str, list[Row]] = field(default_factory=dict)
 
@@ -59,7 +60,7 @@ class Build:
             failed = ",".join(map(str, self.failed_checks(model)))
             return model, "failed" if failed else "ok", self.tables[model].count(), failed
 
-        return list(map(outcome, MODEL_TABLES))
+        return run_together(self.spark, *(partial(outcome, model) for model in MODEL_TABLES))
 
 
 def open_warehouse(spark: SparkSession, raw_dir: str, root: str | None = None) -> Warehouse:
@@ -86,7 +87,7 @@ def build_layers(warehouse: Warehouse, gated: bool = False) -> Build:
     A gated build checks each table before it builds on it. Whatever depends on a failing table is
     skipped, so readers keep the last good copy, and the results go to ``CHECK_RESULTS``.
     """
-    spark, build = warehouse.spark, Build()
+    spark, build = warehouse.spark, Build(warehouse.spark)
     decisions, chambers = expose_bronze(warehouse)
     crosswalk = rules.crosswalk_of(chambers)
 
@@ -104,9 +105,13 @@ def build_layers(warehouse: Warehouse, gated: bool = False) -> Build:
     if not build.failed_checks("crosswalk"):
         publish(treated=rules.treat(decisions, build.tables["crosswalk"]))
         valid = rules.valid_of(build.tables["treated"])
-        publish(valid=valid, quarantine=rules.quarantine_of(build.tables["treated"]))
-        if not build.failed_checks("valid"):
-            publish(gold=rules.gold_of(valid))
+        quarantine, gold = rules.quarantine_of(build.tables["treated"]), rules.gold_of(valid)
+        if gated:
+            publish(valid=valid, quarantine=quarantine)
+            if not build.failed_checks("valid"):
+                publish(gold=gold)
+        else:
+            publish(valid=valid, quarantine=quarantine, gold=gold)
     if gated:
         results = [(model, *row) for model, rows in build.checks.items() for row in rows]
         schema = "model string, check_no int, check_name string, failures bigint, passed boolean"

@@ -49,21 +49,19 @@ def header_drift(files: DataFrame) -> DataFrame:
     )
     names = F.explode(F.array_distinct(F.transform("columns", lambda name: F.lower(name))))
     present = files.select("delivered_at", names.alias("column_name"))
-    present = present.groupBy(*present.columns).agg(F.count("*").alias("n_files_with"))
-    inherited = present.join(deliveries, "delivered_at").select(
-        F.col("next_at").alias("delivered_at"), "column_name", F.lit(True).alias("was_there")
-    )
-    required = deliveries.select(
-        "delivered_at", F.explode(F.lit(list(SOURCE_COLUMNS))).alias("column_name")
+    # A column is listed for its own delivery and for the next, where it may turn out to be gone.
+    sightings = (
+        present.groupBy(*present.columns)
+        .count()
+        .join(deliveries, "delivered_at")
+        .selectExpr("column_name", "stack(2, delivered_at, count, false, next_at, 0L, true)")
+        .toDF("column_name", "delivered_at", "n_files_with", "was_there")
     )
+    required = F.explode(F.lit(list(SOURCE_COLUMNS)))
     listed = (
-        present.unionByName(inherited, allowMissingColumns=True)
-        .unionByName(required, allowMissingColumns=True)
+        sightings.union(deliveries.select(required, "delivered_at", F.lit(0), F.lit(False)))
         .groupBy("delivered_at", "column_name")
-        .agg(
-            F.zeroifnull(F.sum("n_files_with")).alias("n_files_with"),
-            (F.count("was_there") > 0).alias("was_there"),
-        )
+        .agg(F.sum("n_files_with").alias("n_files_with"), F.bool_or("was_there").alias("was_there"))
     )
     is_there = F.col("n_files_with") > 0
     is_same = F.col("is_first") | (is_there == F.col("was_there"))

@@ -29,7 +29,7 @@ def run_from_files(landing_root: str, snapshot_root: str, warehouse: Warehouse)
     """Ingest what is new and run a gated build. Nothing is built while a source has no version."""
     stores = ingest(warehouse.spark, landing_root, snapshot_root, warehouse)
     if not all(store.versions() for store in stores):
-        return Build()
+        return Build(warehouse.spark)
     return build_layers(warehouse, gated=True)
 
 
@@ -43,10 +43,10 @@ def replay(
     return build_layers(warehouse, gated)
 
 
-def answer_of(spark: SparkSession, build: Build) -> DataFrame:
+def answer_of(build: Build) -> DataFrame:
     """The rate per area from the gold that a build stored; no rows if it withheld gold."""
     if "gold" not in build.tables:
-        return small_table(spark, [], _ANSWER)
+        return small_table(build.spark, [], _ANSWER)
     return reports.by_area(build.tables["gold"]).drop("sort_pos")
 
 
@@ -71,8 +71,8 @@ def files_to_answer(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         build = run_from_files(landing_root, scratch_folder(spark, "snapshots"), warehouse)
     except MissingSourcesError:
-        build = Build()
-    return answer_of(spark, build)
+        build = Build(spark)
+    return answer_of(build)
 
 
 def stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def replay_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = [
         (version_no, chambers.resolve(version_no), *area)
         for version_no in decisions.versions()
-        for area in answer_of(spark, replay(stores, warehouse, version_no)).collect()
+        for area in answer_of(replay(stores, warehouse, version_no)).collect()
     ]
     return small_table(spark, answers, f"version_no int, chamber_version int, {_ANSWER}")
 

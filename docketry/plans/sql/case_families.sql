@@ -14,6 +14,9 @@ reached (case_number, origin) AS (
     UNION
     SELECT linked, origin FROM reached JOIN links USING (case_number) WHERE origin < linked
 )
-SELECT case_number, min(origin) AS family_id, count(*) OVER (PARTITION BY min(origin)) AS family_size
+SELECT
+    case_number,
+    min(origin) AS family_id,
+    count(*) OVER (PARTITION BY min(origin)) AS family_size
 FROM reached
 GROUP BY case_number

@@ -4,10 +4,11 @@ WITH deliveries AS (
     SELECT
         'decisions' AS source_name,
         delivered_at,
-        if(len(hashes) = 1, hashes[1], left(sha256(array_to_string(hashes, '')), 16)) AS fingerprint,
+        if(len(hashes) = 1, hashes[1], left(sha256(array_to_string(hashes, '')), 16))
+            AS fingerprint,
         n_records,
-        (SELECT count(DISTINCT column_name) FROM csv_headers h WHERE h.delivered_at = d.delivered_at)
-            AS n_names
+        (SELECT count(DISTINCT column_name) FROM csv_headers h
+            WHERE h.delivered_at = d.delivered_at) AS n_names
     FROM (
         SELECT
             delivered_at,

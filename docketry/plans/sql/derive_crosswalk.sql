@@ -1,6 +1,7 @@
 -- uses: resolve_bodies, clean_crosswalk
 WITH votes AS (
-    SELECT lookup_key, regexp_extract(body_original, '\(ANTIGA (\d{1,9})ª', 1) AS vote, count(*) AS n
+    SELECT
+        lookup_key, regexp_extract(body_original, '\(ANTIGA (\d{1,9})ª', 1) AS vote, count(*) AS n
     FROM resolve_bodies
     WHERE lookup_key IS NOT NULL AND vote <> ''
     GROUP BY ALL

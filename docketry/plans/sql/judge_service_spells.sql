@@ -2,8 +2,8 @@
 WITH gaps AS (
     SELECT
         *,
-        decision_date - lag(decision_date) OVER (PARTITION BY judge_code, body ORDER BY decision_date)
-            AS gap
+        decision_date
+            - lag(decision_date) OVER (PARTITION BY judge_code, body ORDER BY decision_date) AS gap
     FROM attributed_decisions
 )
 SELECT

@@ -12,7 +12,7 @@ from docketry.operators.quantiles import IntegerColumn
 from docketry.operators.sampling import sample_rows, stratified_sample
 from docketry.plans.export import SEED
 from docketry.plans.rules import read_gold
-from docketry.runtime import materialize, small_table
+from docketry.runtime import for_sketching, materialize, small_table
 from docketry.sources.tables import SOURCE_COLUMNS, read_table
 
 # 2^14 registers: at most 16 KiB a sketch, and a standard error of 0.8%.
@@ -61,7 +61,7 @@ def mass_cases(raw: DataFrame, min_share: Fraction = Fraction("0.002")) -> DataF
     """
     number, n_rows = F.col("case_number"), F.col("est_rows")
     numbers = raw.select(trim_spaces("numproccnj").alias("case_number")).where(has_text(number))
-    [candidates] = numbers.freqItems(["case_number"], float(min_share / 2)).first()
+    [candidates] = for_sketching(numbers).freqItems(["case_number"], float(min_share / 2)).first()
     counts = numbers.groupBy(F.when(number.isin(candidates), number).alias("case_number")).agg(
         F.count("*").alias("est_rows")
     )

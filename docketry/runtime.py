@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from docketry.sources.storage import Folder
 
 _MAX_CONCURRENT_JOBS = 8
+_MAX_SKETCHES = 8000
 
 
 def build_session(
@@ -70,6 +71,15 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """``rows`` in a bounded number of tasks, without a shuffle.
+
+    One task has to merge the sketches of all the others, and a sketch for each of a million file
+    splits would swamp it.
+    """
+    return rows.coalesce(_MAX_SKETCHES)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

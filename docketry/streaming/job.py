@@ -86,8 +86,8 @@ class RecordJob(StreamJob):
     raw_columns: Sequence[str] = (*SOURCE_COLUMNS, "_ingested_at")
 
     def backfill(self, raw: DataFrame) -> DataFrame:
-        """Stream a stored raw table through the job, in a few waves of loads, out of order."""
-        wave = F.pmod(F.xxhash64("_ingested_at", "_source_file"), F.lit(REPLAY_WAVES)).alias("wave")
+        """Stream a stored raw table through the job, in a few even waves that ignore time order."""
+        wave = F.pmod(F.xxhash64(*self.raw_columns), F.lit(REPLAY_WAVES)).alias("wave")
         raw.select(*self.raw_columns, wave).write.parquet(self.folder / "held", partitionBy="wave")
         arrivals = self.spark.readStream.schema(raw.schema).parquet(self.folder / "inbox/*")
         waves = [[name] for name in self.folder.find("held/wave=*")]

@@ -225,12 +225,7 @@ def test_few_ordinary_loads_are_flagged_and_later_loads_change_no_verdict(spark,
 
 
 def test_distinct_case_estimates_are_close_at_every_level(spark, data_dir):
-    exact = run_sql(
-        data_dir,
-        f"""SELECT coalesce(area, 'ALL'), coalesce(month, 'ALL'),
-            count(*), count(DISTINCT case_number)
-        FROM ({sql("gold_decisions")}) WHERE case_number <> '' GROUP BY ROLLUP (area, month)""",
-    )
+    exact = run_sql(data_dir, sql("exact_distinct_cases"))
     found = {row[:3]: row[3] for row in rows_of(summaries.approx_distinct_cases(spark, data_dir))}
     assert found == pytest.approx({row[:3]: row[3] for row in rows_of(exact)}, rel=0.03)
 
@@ -254,7 +249,7 @@ def test_mass_cases_are_all_found_and_counted_exactly(spark, data_dir):
 
 
 def test_the_sample_is_a_hundredth_of_the_raw_records(spark, data_dir):
-    raw = bag_of(run_sql(data_dir, f"SELECT {', '.join(SOURCE_COLUMNS)} FROM raw_decisions"))
+    raw = bag_of(run_sql(data_dir, sql("bronze_decisions")).select(SOURCE_COLUMNS))
     sample = bag_of(summaries.seeded_sample(spark, data_dir))
     assert sample <= raw and sample.total() == raw.total() // 100
 

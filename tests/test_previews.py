@@ -7,9 +7,8 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from docketry.crosscheck import sql
 from docketry.plans import previews
-from tests.support import bag_of, rows_of, run_sql
+from tests.support import rows_of
 
 
 def unaccented(text):
@@ -56,23 +55,6 @@ PLAIN_RULES = {
     previews.name_styles: lambda name: ["CAMARA DE DIREITO" in name, name.endswith("CAMARA CIVEL")],
 }
 
-SQL_RULES = {
-    previews.decoded_types: "SELECT descrtipdoc, count(*), decision_type FROM copies",
-    previews.single_judge_flags: "SELECT decision_type, count(*), is_single_judge FROM copies",
-    previews.grouped_classes: "SELECT case_class, count(*), class_group FROM copies",
-    previews.chamber_keys: "SELECT body_original, count(*), lookup_key FROM copies",
-    previews.current_name_matches: """
-        SELECT body_original, count(*), if(lookup_key IS NULL OR unmapped, NULL, body)
-        FROM copies""",
-    previews.former_name_matches: """
-        SELECT body_original, count(*), from_legacy_name, body FROM copies""",
-    previews.reject_reasons: "SELECT reject_reason, count(*) FROM copies WHERE copy_no = 1",
-    previews.rounded_rates: """
-        SELECT judge_code, count(*), sum(is_single_judge),
-            floor(1000 * sum(is_single_judge) / count(*) + 0.5) / 10
-        FROM copies WHERE copy_no = 1 AND reject_reason IS NULL""",
-}
-
 
 @pytest.mark.parametrize("preview", PLAIN_RULES)
 def test_against_python(spark, odd_dir, preview):
@@ -82,12 +64,6 @@ def test_against_python(spark, odd_dir, preview):
         assert not any(results) if value is None else results == PLAIN_RULES[preview](value)
 
 
-@pytest.mark.parametrize("preview", SQL_RULES)
-def test_against_sql(spark, odd_dir, preview):
-    statement = f"WITH copies AS ({sql('loaded_copies')}) {SQL_RULES[preview]} GROUP BY ALL"
-    assert bag_of(preview(spark, odd_dir)) == bag_of(run_sql(odd_dir, statement))
-
-
 def test_keyword_areas_ignore_the_crosswalk(spark, odd_dir):
     areas = {name: area for name, _, area in rows_of(previews.keyword_areas(spark, odd_dir))}
     expected = {

@@ -289,6 +289,20 @@ def test_the_commands_from_delivery_to_replay(site, capsys):
     assert "|gold|ok|1|" in command("replay", snapshots, warehouse, "--version", "0")
     assert "|2024-03|PUBLICO|1|0.0|" in command("report", warehouse, "--by", "month")
     site.deliver(chambers=CHAMBERS * 2)
-    assert "|gold|skipped|" in command("run", *site.folders, status=cli.EXIT_CHECKS_FAILED)
+    withheld = command("run", *site.folders, status=cli.EXIT_CHECKS_FAILED)
+    assert "|gold|skipped|" in withheld and "crosswalk.chamberisunique" in withheld
     assert "|PUBLICO|1|0|0.0|" in command("sql", warehouse)
     assert "|gold|ok|2|" in command("build", warehouse, "--no-checks")
+
+
+def test_the_commands_that_start_from_tables(spark, small_dir, tmp_path):
+    out = str(tmp_path)
+    assert cli.main(
+        ["export", f"{small_dir}/court_extract.parquet", out, "--defect-seed", "1"]
+    ) == 0
+    assert list((tmp_path / "decisions").glob("*.csv"))
+    assert cli.main(["build", f"{out}/warehouse", "--raw", small_dir, "--no-checks"]) == 0
+    assert cli.main(["job", "plans.reports.rate_by_area", small_dir, "--into", f"{out}/rates"]) == 0
+    stored = adhoc.run_statement_file(Warehouse(spark, f"{out}/warehouse"))
+    assert bag_of(spark.read.parquet(f"{out}/rates")) == bag_of(stored)
+    assert cli.main(["job", "plans.nothing", small_dir]) == cli.EXIT_BAD_INPUT
