@@ -20,7 +20,7 @@ def spark():
         "spark.log.level": "ERROR",
         # The tables are tiny, so planning and compiling are nearly all of the cost.
         "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g -Xmn600m -XX:MetaspaceSize=1g"
         ),
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "5000",
