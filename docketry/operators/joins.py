@@ -9,6 +9,7 @@ from docketry.runtime import task_count
 
 BROADCAST_BYTES_SETTING = "spark.docketry.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+_CAUTIOUS_BROADCAST_BYTES = 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
 
 _MIN_SALTS = 64
@@ -32,10 +33,16 @@ def hash_salt(spark: SparkSession, columns: Sequence[str]) -> Column:
 
 def fits_broadcast(table: DataFrame, allowance: int = 1) -> bool:
     """Scan ``table`` to see if it is within ``allowance`` times the session's broadcast budget."""
-    budget = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
     row_bytes = f"octet_length(CAST(struct(*) AS STRING)) + {_ROW_OVERHEAD_BYTES}"
     [[size]] = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return size <= allowance * int(budget)
+    return size <= allowance * _broadcast_budget(table.sparkSession)
+
+
+def _broadcast_budget(spark: SparkSession) -> int:
+    """The configured bytes. The default is small where automatic broadcasts are turned off."""
+    is_cautious = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    default = _CAUTIOUS_BROADCAST_BYTES if is_cautious else _DEFAULT_BROADCAST_BYTES
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(default)))
 
 
 def lookup_join(
@@ -51,11 +58,14 @@ def lookup_join(
     shuffle with the frequent keys salted. Measuring evaluates the lookup, so store a costly one
     first, or pass ``small`` if ``fits_broadcast`` was already asked about a table that bounds it.
     """
-    if fits_broadcast(lookup) if small is None else small:
+    if small is None:
+        small = fits_broadcast(lookup)
+    if small:
         return facts.join(F.broadcast(lookup), list(on), how)
 
     salts = salt_count(facts.sparkSession)
     is_hot = _is_hot_key(facts, on)
+    # The source partition is the salt: it is the same on a retry, and it parts even exact copies.
     fact_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from docketry.crosscheck import sql
 from docketry.functions.labels import CLASS_GROUPS
@@ -62,7 +63,8 @@ def test_odds_ratios_are_the_penalised_optimum(spark, data_dir):
 
 
 @pytest.mark.parametrize("coupled_levels", [400, 12], ids=["all coupled", "rare levels apart"])
-def test_the_fit_copes_with_huge_nested_and_one_sided_levels(spark, coupled_levels):
+def test_the_fit_copes_with_huge_nested_and_one_sided_levels(spark, monkeypatch, coupled_levels):
+    monkeypatch.setattr("docketry.operators.logistic._CELLS_PER_BLOCK", 30)
     draw, rows = random.Random(7), []
     for judge in range(90):
         for body in {judge % 8, draw.randrange(30)}:
@@ -144,6 +146,16 @@ def test_suggestions_beat_the_commonest_group_and_know_how_sure_they_are(spark,
     assert held_out.confidence.mean() == pytest.approx(accuracy, abs=0.05)
 
 
+def test_suggestions_do_not_see_the_held_out_classes(spark, odd_dir):
+    treated = materialize(rules.read_treated(spark, odd_dir), "treated")
+    hidden = F.when(treated.decision_date < HOLDOUT_FROM, treated.class_group).otherwise("APELACAO")
+    seen, blind = (
+        missing_class.review_rows(rows).drop("true_group").toArrow()
+        for rows in (treated, treated.withColumns({"class_group": hidden, "case_class": hidden}))
+    )
+    assert_same_table(seen, blind)
+
+
 def test_judges_sit_nearest_to_their_own_clusters_mean(spark, data_dir):
     gold = table(data_dir)
     flags = pd.get_dummies(gold.class_group).assign(rate=gold.is_single_judge)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from docketry.operators import graphs, joins, quantiles, sampling, spelling, timelines
 from docketry.operators.clustering import k_means
+from docketry.operators.dedup import keep_first
 from docketry.runtime import small_table
 from tests.support import bag_of, plan_of, rows_of
 
@@ -34,6 +35,12 @@ def test_a_lookup_is_broadcast_only_within_the_budget(spark):
     assert not joins.fits_broadcast(spark.range(40).select(F.repeat(F.lit("x"), 2**20)))
 
 
+def test_a_session_without_automatic_broadcasts_gets_a_small_budget(spark, without_broadcasts):
+    spark.conf.unset(joins.BROADCAST_BYTES_SETTING)
+    assert joins.fits_broadcast(spark.range(1000))
+    assert not joins.fits_broadcast(spark.range(20_000))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, hot_facts, how):
     lookup = spark.range(0, 6000, 2).selectExpr("id AS key", "-id AS found")
@@ -56,6 +63,12 @@ def test_group_totals_are_right_and_spread(hot_facts):
     assert largest_partition_share(totals) < 0.2
 
 
+def test_a_hot_keys_copies_are_dropped_before_the_shuffle(hot_facts):
+    first = keep_first(hot_facts, ["key"], [F.desc("id")])
+    assert "row_number(), 1, Partial" in plan_of(first).partition("Exchange")[2]
+    assert bag_of(first.select("key", "id")) == bag_of(hot_facts.groupBy("key").max("id"))
+
+
 def _awkward_columns():
     draw = random.Random(1)
     huge = 2**62

@@ -92,6 +92,15 @@ def test_a_version_is_invisible_until_it_is_recorded(spark, site):
     assert [entry.n_rows for entry in site.store().versions().values()] == [1, 2]
 
 
+def test_a_delivery_that_turns_up_out_of_order_does_not_become_the_latest(site, caplog):
+    site.deliver(export_text(decision("new")), CHAMBERS)
+    site.ingest()
+    deliver(site.root / "landing", "decisions", "2024-12-31", {"a.csv": export_text()})
+    site.ingest()
+    assert rows_of(site.store().read().select("_id")) == [("new",)]
+    assert "2024-12-31" in caplog.text
+
+
 def test_ingest_names_the_missing_source_and_stores_nothing(site):
     site.deliver(export_text(decision("a")))
     with pytest.raises(ingest.MissingSourcesError, match="landing/chambers$"):
