@@ -240,7 +240,7 @@ def test_a_merge_resumes_after_a_stop_and_ignores_repeats(spark, tmp_path):
     assert sorted(rows_of(found)) == [("a", 0, 0), ("b", 0, 1), ("c", 4, 4)]
 
 
-@pytest.mark.parametrize("compact_after", [2, 50])
+@pytest.mark.parametrize("compact_after", [1, 2, 50])
 def test_a_keyed_table_inserts_updates_and_deletes(spark, tmp_path, compact_after):
     table = KeyedTable(spark, str(tmp_path), "key string, value int", "key", compact_after)
     steps = [
@@ -253,6 +253,9 @@ def test_a_keyed_table_inserts_updates_and_deletes(spark, tmp_path, compact_afte
             table.apply(small_table(spark, changes, "key string, value int, deleted boolean"), step)
             assert sorted(rows_of(table.read())) == expected
     assert sorted(rows_of(table.read(before=1))) == steps[0][1]
+    for key, value in steps[-1][1]:
+        wanted = small_table(spark, [[key], [key], ["c"]], "key string")
+        assert rows_of(table.read(keys_of=wanted)) == [(key, value)]
 
 
 def test_steps_are_ordered_by_number(spark, tmp_path):
