@@ -26,10 +26,7 @@ STATE_PER_DECISION = {
 # State with a key per day or month stays tiny, and each partition is one more file to commit.
 STATE_PER_PERIOD = {"spark.sql.shuffle.partitions": "2"}
 
-_TASK_COUNT_SETTINGS = (
-    "spark.sql.shuffle.partitions",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
-)
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _starting = Lock()
 
 
@@ -62,8 +59,10 @@ class StreamJob(ABC):
     def replay(self, arrivals: DataFrame, waves: Iterable[object]) -> DataFrame:
         """Resume and stop once for each step of ``waves``, which makes more data arrive."""
         plan = self.transform(arrivals)
-        for _ in waves:
-            self._start(plan, {}).awaitTermination()
+        # By default a file source spends a task on looking up each file of a batch.
+        with _settings(self.spark, {_LISTING_TASKS: str(task_count(self.spark))}):
+            for _ in waves:
+                self._start(plan, {}).awaitTermination()
         return self.result()
 
     def _start(self, plan: DataFrame, trigger: Mapping[str, bool | str]) -> StreamingQuery:
@@ -73,7 +72,7 @@ class StreamJob(ABC):
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self.store)
         )
-        tasks = dict.fromkeys(_TASK_COUNT_SETTINGS, str(task_count(self.spark)))
+        tasks = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
         # A query copies the session's settings when it starts, so they need not stay changed.
         with _starting, _settings(self.spark, {**tasks, **self.settings}):
             return writer.start()
