@@ -5,39 +5,38 @@ each pass in shared scratch space.
 """
 
 import itertools
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.joins import fits_broadcast, lookup_join
 from docketry.runtime import materialize
 
-_FINAL_LINKS = 100_000
 
-
-def connected_components(links: DataFrame, final_links: int = _FINAL_LINKS) -> DataFrame:
-    """``node`` and ``component`` for each linked node, from text columns ``node`` and ``other``.
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for each linked node, from the columns ``node`` and ``other``.
 
     A component is named after an arbitrary member. Each pass merges every node into a randomly
-    chosen neighbour, which shrinks any graph by a constant factor (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020). Once at most ``final_links`` links remain,
-    one task finishes them.
+    chosen one nearby, which shrinks any graph by a constant factor, until no link is left (after
+    Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
     for pass_no in itertools.count():
         links = materialize(_distinct_links(links), "links")
-        if links.count() <= final_links:
+        if links.isEmpty():
             break
-        leaders = materialize(_random_leaders(links, pass_no), "leaders")
-        merges.append(leaders)
-        links = _renamed(links, ["node", "other"], leaders)
-
-    components = materialize(_finish_in_one_task(links), "components")
-    for leaders in reversed(merges):
-        components = materialize(_renamed(leaders, ["component"], components), "components")
+        # There are at most two nodes for each link, so the links bound every table of the pass.
+        small = fits_broadcast(links, allowance=0.5)
+        leaders = materialize(_random_leaders(links, pass_no, small), "leaders")
+        merges.append((leaders, small))
+        links = renamed(links, ["node", "other"], leaders, small)
+
+    if not merges:
+        return links.toDF("node", "component")
+    components, later_is_small = merges.pop()
+    for leaders, small in reversed(merges):
+        merged = renamed(leaders, ["component"], components, later_is_small)
+        components, later_is_small = materialize(merged, "components"), small
     return components
 
 
@@ -55,42 +54,34 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return links.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
-def _random_leaders(links: DataFrame, pass_no: int) -> DataFrame:
-    """For each node, the member of its neighbourhood, itself included, with the lowest hash."""
-    drawn = [
-        F.struct(F.xxhash64(F.lit(pass_no), end).alias("draw"), F.col(end).alias("name"))
-        for end in ("node", "other")
-    ]
-    each_end = F.explode(F.array("node", "other")).alias("node")
-    offers = links.select(each_end, F.least(*drawn).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))
+def _random_leaders(links: DataFrame, pass_no: int, small: bool) -> DataFrame:
+    """Each node picks its neighbour of lowest hash, and follows that one's pick if it is lower.
+
+    The second step lets a pair, a star or a clique collapse in a single pass.
+    """
+
+    def drawn(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(pass_no), name).alias("draw"), F.col(name).alias("name"))
+
+    both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    picks = both_ways.groupBy("node").agg(F.min(drawn("other"))["name"].alias("pick"))
+    steps = lookup_join(picks, picks.toDF("pick", "onward"), ["pick"], small=small)
+    return steps.select("node", F.least(drawn("pick"), drawn("onward"))["name"].alias("component"))
 
 
-def _renamed(rows: DataFrame, columns: list[str], names: DataFrame) -> DataFrame:
+def renamed(
+    rows: DataFrame, columns: list[str], names: DataFrame, small: bool | None = None
+) -> DataFrame:
     """Replace the values of ``columns`` through the two-column table ``names``, where listed."""
-    small, order = fits_broadcast(names), rows.columns
+    if small is None:
+        small = fits_broadcast(names)
+    order = rows.columns
     for column in columns:
         found = lookup_join(rows, names.toDF(column, "_name"), [column], small=small)
         rows = found.withColumn(column, F.coalesce("_name", column)).select(*order)
     return rows
 
 
-def _finish_in_one_task(links: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = [batch.to_numpy() for batch in batches]
-        if not pairs:
-            return
-        codes, names = pd.factorize(np.concatenate(pairs).ravel())
-        ends, root = codes.reshape(-1, 2), np.arange(len(names))
-        while np.ptp(root[ends], axis=1).any():
-            np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pd.DataFrame({"node": names, "component": names[root]})
-
-    return links.coalesce(1).mapInPandas(label, "node string, component string")
-
-
 def follow_chains(steps: DataFrame) -> DataFrame:
     """``node``, ``final`` and ``n_steps`` from one ``node``-to-``next`` step per node.
 

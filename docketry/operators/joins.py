@@ -31,7 +31,7 @@ def hash_salt(spark: SparkSession, columns: Sequence[str]) -> Column:
     return F.zeroifnull(F.pmod(F.xxhash64(*columns), F.lit(salt_count(spark))))
 
 
-def fits_broadcast(table: DataFrame, allowance: int = 1) -> bool:
+def fits_broadcast(table: DataFrame, allowance: float = 1) -> bool:
     """Scan ``table`` to see if it is within ``allowance`` times the session's broadcast budget."""
     row_bytes = f"octet_length(CAST(struct(*) AS STRING)) + {_ROW_OVERHEAD_BYTES}"
     [[size]] = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()

@@ -1,10 +1,14 @@
 """What jobs need from the Spark session: shared scratch space, parallelism and small tables."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,6 +21,8 @@ from docketry.sources.storage import Folder
 _MAX_CONCURRENT_JOBS = 8
 _MAX_SKETCHES = 8000
 
+_contexts_with_package = WeakSet()
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -43,6 +49,26 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package, whether or not it is installed on them.
+
+    A package that was itself loaded from an archive has come with the job, and is there already.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context in _contexts_with_package or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            name = module.relative_to(package.parent).as_posix()
+            archive.writestr(name, module.read_bytes())
+    folder = Folder(spark, scratch_folder(spark, "code"))
+    name = f"{package.name}-{uuid.uuid4().hex}.zip"
+    folder.write_bytes(name, content.getvalue())
+    context.addPyFile(folder / name)
+    _contexts_with_package.add(context)
+
+
 def write_table(rows: DataFrame, location: str) -> DataFrame:
     """Create or replace a Parquet table and return the stored rows.
 

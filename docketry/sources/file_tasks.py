@@ -57,7 +57,7 @@ def write_in_tasks(rows: DataFrame, task: Callable[[Rows], Rows]) -> None:
 
 def write_files(root: str, files: Rows) -> Rows:
     """Store each ``file_text`` under its ``file_name`` in its ``delivery`` folder."""
-    system, base = _open(root)
+    system, base = open_location(root)
     for file in files:
         path = f"{base}/{file['delivery']}/{_stored_name(file['file_name'])}"
         yield _put(system, path, file["file_text"].encode())
@@ -65,7 +65,7 @@ def write_files(root: str, files: Rows) -> Rows:
 
 def split_csv_files(root: str, target: str, piece_bytes: int, files: Rows) -> Rows:
     """Copy each CSV file to ``<target>/<n>/<path>`` in pieces, each with the header."""
-    (system, base), (target_system, target_base) = _open(root), _open(target)
+    (system, base), (target_system, target_base) = open_location(root), open_location(target)
     for file in files:
         header = io.StringIO()
         csv.writer(header, lineterminator="\n").writerow(file["columns"])
@@ -94,7 +94,7 @@ def _whole_records(stream: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
 
 def list_files(root: str, deliveries: Rows) -> Rows:
     """The ``path``, below the root, of each visible file of each ``delivery``."""
-    system, base = _open(root)
+    system, base = open_location(root)
     for row in deliveries:
         for entry in system.get_file_info(fs.FileSelector(f"{base}/{row['delivery']}")):
             if entry.is_file and not entry.base_name.startswith(("_", ".")):
@@ -103,7 +103,7 @@ def list_files(root: str, deliveries: Rows) -> Rows:
 
 def describe_files(root: str, read_columns: Callable[[BinaryIO], list[str]], files: Rows) -> Rows:
     """Each file's name, size and fingerprint, and its columns or why they cannot be read."""
-    system, base = _open(root)
+    system, base = open_location(root)
     for file in files:
         delivery, stored_name = file["path"].split("/")
         digest, n_bytes, columns, problem = hashlib.sha256(), 0, None, None
@@ -159,7 +159,7 @@ def json_keys(array_key: str, stream: BinaryIO) -> list[str]:
 
 def read_json_files(root: str, array_key: str, files: Rows) -> Rows:
     """One row per record: its file's row, ``record_no`` and ``fields`` for all the file's keys."""
-    system, base = _open(root)
+    system, base = open_location(root)
     for file in files:
         with system.open_input_file(f"{base}/{file['path']}") as stream:
             records = _json_records(array_key, stream)
@@ -204,7 +204,7 @@ def _put(system: fs.FileSystem, path: str, content: bytes) -> dict:
     return {"path": path}
 
 
-def _open(location: str) -> tuple[fs.FileSystem, str]:
+def open_location(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a qualified Hadoop location, which is not URL-encoded."""
     scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", location).groups()
     root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/"

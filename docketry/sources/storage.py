@@ -45,9 +45,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create or replace a small UTF-8 file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create or replace a small file."""
         stream = self._system.create(self._path(self / name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
