@@ -8,9 +8,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The linear program is left once it is proven to be within this share of its optimum.
+# The linear program is left once it is proven to be within this share of its optimum, or after
+# this many pricings. Every basis packs all items, so leaving early can only cost some padding.
 _GAP = 1e-4
-_EPSILON = 1e-9
+_MAX_PRICINGS = 60
+
+_STEADYING = 100
+_EPSILON = 1e-7
 
 
 class Patterns(NamedTuple):
@@ -46,17 +50,19 @@ def plan_patterns(histogram: np.ndarray) -> Patterns:
 
 
 def solve_relaxation(histogram: np.ndarray) -> Patterns:
-    """The fewest sequences if patterns may be used fractionally, by the revised simplex method.
+    """The fewest sequences if patterns may be used fractionally, by the simplex method.
 
-    The basis starts with one pattern for each length. The dual prices then say what an item of
-    each length is worth, and a pattern that is worth more than one sequence enters the basis.
+    The basis starts with greedy patterns, one for each length. Its dual prices say what an item of
+    each length is worth, and patterns that are worth more than one sequence enter the basis.
     """
     capacity, lengths = len(histogram) - 1, np.flatnonzero(histogram)
+    counts = np.zeros((len(lengths), capacity + 1), np.int64)
+    if not len(lengths):
+        return Patterns(counts, np.zeros(0))
     # Uneven crumbs of demand keep the method from cycling among tied bases.
     demand = histogram[lengths] + np.random.default_rng(0).uniform(0, 1e-6, len(lengths))
-    basis = np.diag(capacity // lengths).astype(np.float64)
-    repeats, lower_bound = demand, demand @ lengths / capacity
-    while len(lengths):
+    basis, lower_bound = _greedy_basis(lengths, demand, capacity), demand @ lengths / capacity
+    for _ in range(_MAX_PRICINGS):
         inverse = np.linalg.inv(basis)
         repeats, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
         offers = best_patterns(lengths, prices, capacity)
@@ -64,15 +70,11 @@ def solve_relaxation(histogram: np.ndarray) -> Patterns:
         lower_bound = max(lower_bound, repeats.sum() / (offers @ prices).max())
         if repeats.sum() <= lower_bound * (1 + _GAP):
             break
-        for _ in offers:
-            worth = offers @ inverse.sum(axis=0)
-            if worth.max() <= 1 + _GAP / 2:
-                break
-            _pivot(basis, inverse, repeats, offers[worth.argmax()])
-
-    counts = np.zeros((len(lengths), capacity + 1), np.int64)
+        # Prices swing widely between bases. Drawing them towards the lengths finds fuller patterns.
+        steadied = best_patterns(lengths, prices + _STEADYING * lengths / capacity, capacity)
+        _exchange(basis, inverse, repeats, np.vstack([offers, steadied]))
     counts[:, lengths] = basis.T
-    return Patterns(counts, repeats)
+    return Patterns(counts, np.maximum(np.linalg.solve(basis, demand), 0))
 
 
 def best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -91,15 +93,38 @@ def best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.
     return filling[capacity - lengths] + np.eye(len(lengths))
 
 
-def _pivot(basis: np.ndarray, inverse: np.ndarray, repeats: np.ndarray, new: np.ndarray) -> None:
-    """Use the ``new`` pattern until one of the basis runs out, and put it in that one's place."""
-    direction = inverse @ new
-    shrinking = np.flatnonzero(direction > _EPSILON)
-    leaving = shrinking[(repeats[shrinking] / direction[shrinking]).argmin()]
-    step, row = repeats[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-    repeats -= step * direction
-    inverse -= np.outer(direction, row)
-    basis[:, leaving], inverse[leaving], repeats[leaving] = new, row, step
+def _exchange(
+    basis: np.ndarray, inverse: np.ndarray, repeats: np.ndarray, offers: np.ndarray
+) -> None:
+    """Pivot offered patterns into the basis, by the steepest edge, for as long as one pays."""
+    directions = offers @ inverse.T
+    for _ in offers:
+        gains = directions.sum(axis=1) - 1
+        if gains.max() <= _GAP / 2:
+            return
+        entering = (gains / np.sqrt(1 + np.einsum("ij,ij->i", directions, directions))).argmax()
+        direction = directions[entering].copy()
+        shrinking = np.flatnonzero(direction > _EPSILON)
+        leaving = shrinking[(repeats[shrinking] / direction[shrinking]).argmin()]
+        step = repeats[leaving] / direction[leaving]
+        shares = directions[:, leaving] / direction[leaving]
+        repeats -= step * direction
+        directions -= np.outer(shares, direction)
+        basis[:, leaving], directions[:, leaving], repeats[leaving] = offers[entering], shares, step
+
+
+def _greedy_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """Longest-first patterns as columns. Each is used until one of its lengths runs out."""
+    remaining, patterns = np.zeros(capacity + 1), []
+    remaining[lengths] = demand
+    for _ in lengths:
+        pattern = _longest_first(np.ceil(remaining).astype(np.int64))
+        held = np.flatnonzero(pattern)
+        times = remaining[held] / pattern[held]
+        remaining[held] = np.maximum(remaining[held] - times.min() * pattern[held], _EPSILON)
+        remaining[held[times.argmin()]] = 0
+        patterns.append(pattern[lengths])
+    return np.array(patterns, np.float64).T
 
 
 def _longest_first(remaining: np.ndarray) -> np.ndarray:
