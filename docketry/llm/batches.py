@@ -1,20 +1,25 @@
 """Running NumPy code on the Arrow batches of a Spark task, in bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from docketry.runtime import ship_package
+from docketry.runtime import for_sketching, ship_package
 
 # Text is worked on in runs of about this size, so that temporary arrays stay in the CPU's cache.
 RUN_BYTES = 1 << 19
 
+_BLOCK_VALUES = 1 << 14
+
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, Any]
 
@@ -85,6 +90,40 @@ def map_batches(
     return rows.mapInArrow(run, fields)
 
 
+def sum_over_tasks(rows: DataFrame, task: Callable[[Batches], np.ndarray], size: int) -> np.ndarray:
+    """The sum of the vectors, of a fixed ``size``, that ``task`` makes of the non-empty partitions.
+
+    The vectors are cut into blocks and added up by the executors. Only their sum is collected.
+    """
+
+    def cut(batches: Batches) -> Iterator[Columns]:
+        for first in batches:
+            vector = task(chain([first], batches))
+            for start in range(0, size, _BLOCK_VALUES):
+                if (block := vector[start : start + _BLOCK_VALUES]).any():
+                    yield {"start": [start], "block": [block.astype(np.float64).tobytes()]}
+
+    def add(batches: Batches) -> Iterator[Columns]:
+        blocks = (row for run in in_runs(batches, "block") for row in run.to_pylist())
+        for start, same in groupby(blocks, itemgetter("start")):
+            total = sum(np.frombuffer(row["block"]) for row in same)
+            yield {"start": [start], "block": [total.tobytes()]}
+
+    schema = "start bigint, block binary"
+    # Adding in the order of the partitions makes the rounding the same in every run.
+    gathered = (
+        map_batches(for_sketching(rows), cut, schema)
+        .withColumn("origin", F.spark_partition_id())
+        .repartition("start")
+        .coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+        .sortWithinPartitions("start", "origin")
+    )
+    vector = np.zeros(size)
+    for start, block in map_batches(gathered, add, schema).collect():
+        vector[start : start + _BLOCK_VALUES] = np.frombuffer(block)
+    return vector
+
+
 def columns_of(rows: list[dict]) -> Columns:
     """Rows, of which there is at least one, as columns."""
     return {name: [row[name] for row in rows] for name in rows[0]}

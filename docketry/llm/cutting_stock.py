@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from docketry.llm.algebra import invert
+
 # The linear program is left once it is proven to be within this share of its optimum, or after
 # this many pricings. Every basis packs all items, so leaving early can only cost some padding.
 _GAP = 1e-4
@@ -63,7 +65,7 @@ def solve_relaxation(histogram: np.ndarray) -> Patterns:
     demand = histogram[lengths] + np.random.default_rng(0).uniform(0, 1e-6, len(lengths))
     basis, lower_bound = _greedy_basis(lengths, demand, capacity), demand @ lengths / capacity
     for _ in range(_MAX_PRICINGS):
-        inverse = np.linalg.inv(basis)
+        inverse = invert(basis)
         repeats, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
         offers = best_patterns(lengths, prices, capacity)
         # No pattern is worth more than the best, which bounds the optimum (Farley, 1990).
@@ -74,7 +76,7 @@ def solve_relaxation(histogram: np.ndarray) -> Patterns:
         steadied = best_patterns(lengths, prices + _STEADYING * lengths / capacity, capacity)
         _exchange(basis, inverse, repeats, np.vstack([offers, steadied]))
     counts[:, lengths] = basis.T
-    return Patterns(counts, np.maximum(np.linalg.solve(basis, demand), 0))
+    return Patterns(counts, np.maximum(invert(basis) @ demand, 0))
 
 
 def best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:

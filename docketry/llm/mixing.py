@@ -102,15 +102,15 @@ def draw(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def in_training_order(docs: DataFrame, draws: DataFrame) -> DataFrame:
-    """The rows of ``docs``, once for each draw, range-sorted by a new column ``position``."""
+    """The rows of ``docs``, unchanged, once for each draw and range-sorted by position."""
     key = F.struct("doc_id", "source").alias("key")
-    rows = docs.drop("position").select(key, F.struct("*").alias("row"))
+    rows = docs.select(key, F.struct("*").alias("row"))
     taken = materialize(draws.where("taken > 0").select(key, "positions"), "draws")
     return (
         lookup_join(rows, taken, ["key"], "inner")
         .select("key", "row", F.explode("positions").alias("position"))
         .orderBy("position", "key")
-        .select("row.*", "position")
+        .select("row.*")
     )
 
 

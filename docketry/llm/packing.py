@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from docketry.llm.batches import Batches, Columns, Ragged, counting, in_runs, map_batches
 from docketry.llm.cutting_stock import plan_patterns
 from docketry.llm.encoding import ENCODING_RUN_BYTES, Encoder
+from docketry.operators.joins import lookup_join
 from docketry.operators.running import with_totals_before
 from docketry.runtime import materialize
 
@@ -98,7 +99,7 @@ def place_pieces(
     places = ranked.join(slots.hint("merge"), ["_class", "_rank"]).select(
         "_piece", "sequence_id", offset.alias("offset")
     )
-    return stored.join(places, "_piece").drop("_piece")
+    return lookup_join(stored, materialize(places, "places"), ["_piece"], "inner").drop("_piece")
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad: bytes) -> DataFrame:

@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.llm import mixing, packing, vector_search
-from docketry.llm.corpus import read_corpus
+from docketry.llm.corpus import binary_labels, in_fold, read_corpus
 from docketry.llm.encoding import Encoder, tokenizer_file
+from docketry.llm.language_model import EncodedCorpus
+from docketry.llm.minhash import Banding
+from docketry.llm.near_duplicates import near_duplicate_groups
+from docketry.llm.quality import fit_quality
 from docketry.llm.records import TokenRecords
+from docketry.llm.toxicity import fit_toxicity
+from docketry.llm.unigrams import unigram_scores
 from docketry.llm.warc import WarcArchive
 from docketry.runtime import scratch_folder
 
@@ -19,6 +25,48 @@ SEQUENCE_TOKENS = 2048
 CURRICULUM = ((7, 5, 3), (2, 2, 2), (0.5, 1, 1.5))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good. The labels of a fifth of them are held out."""
+    docs, held_out = read_corpus(spark, data_dir, "documents"), in_fold(0, 5)
+    labels = binary_labels(read_corpus(spark, data_dir, "labels").where(~held_out), "quality")
+    scores = fit_quality(docs, labels).scores(spark)
+    return docs.select("doc_id", held_out.alias("held_out"), scores.alias("by")).selectExpr(
+        "doc_id",
+        "held_out",
+        "by.pooled AS score",
+        "int(by.pooled >= 0.5) AS predicted",
+        "by.content AS content_score",
+        "by.metadata AS metadata_score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic. The labels of a fifth of them are held out."""
+    docs, held_out = read_corpus(spark, data_dir, "documents"), in_fold(0, 5)
+    labels = binary_labels(read_corpus(spark, data_dir, "labels").where(~held_out), "toxic")
+    score = fit_toxicity(docs, labels).score(spark)
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.selectExpr("*", "int(score >= 0.5) AS predicted")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, linking those that share 85% of their three-word shingles."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, Banding(shingle_words=3, percent=85))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by word counts and by attention. A seventh is held out."""
+    docs, held_out = read_corpus(spark, data_dir, "documents"), in_fold(2, 7)
+    encoder = Encoder(spark, tokenizer_file("word_bpe_49k.json"), end_id=49_407)
+    corpus = EncodedCorpus(docs, encoder, held_out)
+    scores = unigram_scores(docs, held_out).join(corpus.score(corpus.fit()), "doc_id")
+    counts = "n_tokens", "n_known", "train_tokens"
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), *counts, "base_score", "score", "n_subwords"
+    )
+
+
 def curriculum_draws(docs: DataFrame) -> DataFrame:
     """The draws of a mix as large as the corpus, in which no document comes more than 3 times."""
     sizes = mixing.measure(docs)
