@@ -1,4 +1,4 @@
-"""A one-block causal self-attention network in NumPy, with its gradients written out.
+"""A one-layer causal self-attention network in NumPy, with its gradients written out.
 
 The output layer is a tree of small softmaxes in which frequent tokens lie near the root (Morin
 and Bengio, 2005). A token then costs some sixty logits instead of one for every vocabulary entry.
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from docketry.llm.batches import Ragged, counting
 
@@ -21,10 +22,9 @@ _MAX_AFFINITY = 30
 
 @dataclass(frozen=True)
 class Shape:
-    """The sizes of the network, and how many tokens it sees at once."""
+    """The width of the network's vectors, and how many tokens it sees at once."""
 
     width: int = 16
-    hidden: int = 32
     context: int = 16
 
 
@@ -51,7 +51,7 @@ def windows(
     starts = docs.offsets[owners] + numbers * stride
     first, end = np.where(numbers > 0, overlap, 0), docs.offsets[owners + 1] - starts
     shifted = np.concatenate([docs.values[-1:], docs.values, np.zeros(context, docs.values.dtype)])
-    spans, places = np.lib.stride_tricks.sliding_window_view(shifted, context + 1), np.arange(context)
+    spans, places = sliding_window_view(shifted, context + 1), np.arange(context)
     sequence = order.permutation(len(starts)) if order else np.arange(len(starts))
     for batch in np.split(sequence, range(batch_size, len(starts), batch_size)):
         tokens = spans[starts[batch]]
@@ -90,15 +90,14 @@ class TokenTree:
         self.ranks: np.ndarray = ranks.astype(np.min_scalar_type(len(counts)))
 
 
-class _Weights(NamedTuple):
+class Weights(NamedTuple):
+    """The network's tables. A branch's last coordinate is its bias."""
+
     embeddings: np.ndarray
     branches: np.ndarray
-    branch_bias: np.ndarray
     query: np.ndarray
-    position_bias: np.ndarray
     value: np.ndarray
-    expand: np.ndarray
-    reduce: np.ndarray
+    position_bias: np.ndarray
 
 
 class _Activations(NamedTuple):
@@ -106,19 +105,20 @@ class _Activations(NamedTuple):
     queries: np.ndarray
     attention: np.ndarray
     gathered: np.ndarray
-    mixed: np.ndarray
-    expanded: np.ndarray
     output: np.ndarray
 
 
 class _Choices(NamedTuple):
-    """One level of the tree: the targets that get there, by node, and the chance of each branch."""
+    """The targets in tree order, and a column of branch ``chances`` for each step of their paths.
 
-    rows: np.ndarray
+    ``visits`` has each node with the slices of its ``states`` and of its columns.
+    """
+
+    order: np.ndarray
     states: np.ndarray
-    nodes: np.ndarray
-    bounds: list[int]
+    visits: list[tuple[int, slice, slice]]
     chances: np.ndarray
+    owners: np.ndarray
     taken: np.ndarray
 
 
@@ -126,83 +126,73 @@ class Network:
     """The network over one flat vector of ``parameters``, which are random if none are given."""
 
     def __init__(self, shape: Shape, tree: TokenTree, parameters: np.ndarray | None = None):
-        width, n_nodes = shape.width, len(tree.log_shares)
-        self._sizes = _Weights(
-            embeddings=(len(tree.ranks), width),
-            branches=(n_nodes, _BRANCHES, width),
-            branch_bias=(n_nodes, _BRANCHES),
-            query=(width, width),
+        self._sizes = Weights(
+            embeddings=(len(tree.ranks), shape.width),
+            branches=(*tree.log_shares.shape, shape.width),
+            query=(shape.width, shape.width),
+            value=(shape.width, shape.width),
             position_bias=(shape.context,),
-            value=(width, width),
-            expand=(width, shape.hidden),
-            reduce=(shape.hidden, width),
         )
         self.shape, self.tree = shape, tree
         self.parameters = self._initial() if parameters is None else parameters.astype(np.float32)
-        self._weights = self._views(self.parameters)
-        self._squares: _Weights | None = None
+        self.weights = self._views(self.parameters)
+        self._squares: Weights | None = None
         lags = np.subtract.outer(np.arange(shape.context), np.arange(shape.context))
         self._lags, self._causal = np.maximum(lags, 0), (lags >= 0).astype(np.float32)
 
     def log_chances(self, batch: Windows) -> np.ndarray:
         """The natural logarithm of the probability of each of the batch's targets."""
-        total = np.zeros(len(batch.targets))
-        for level in self._descend(self._forward(batch.inputs).output, batch):
-            total[level.rows] += np.log(np.maximum(level.chances.ravel()[level.taken], 1e-30))
-        return total
+        choices = self._descend(self._forward(batch.inputs).output, batch)
+        by_step = np.log(np.maximum(choices.chances.take(choices.taken), 1e-30))
+        return np.bincount(choices.order[choices.owners], by_step)
 
     def learn(self, batch: Windows, rate: float) -> None:
         """One step of Adagrad on the batch's log loss. Only the rows that it used are updated."""
         if self._squares is None:
             self._squares = self._views(np.ones_like(self.parameters))
-        for name, rows, gradient in self.gradients(batch):
-            weights, squares = getattr(self._weights, name), getattr(self._squares, name)
+        tables = zip(self.weights, self._squares, self.gradients(batch), strict=True)
+        for weights, squares, (rows, gradient) in tables:
             squares[rows] = seen = squares[rows] + gradient * gradient
             weights[rows] -= rate * gradient / np.sqrt(seen)
 
-    def gradients(self, batch: Windows) -> list[tuple[str, np.ndarray | slice, np.ndarray]]:
-        """The gradient of the batch's log loss: each table's name, its rows and their part."""
-        weights, (n_windows, context) = self._weights, batch.inputs.shape
-        passed = self._forward(batch.inputs)
-        d_output, found = np.zeros_like(passed.output), []
-        for rows, states, nodes, bounds, errors, taken in self._descend(passed.output, batch):
-            errors.ravel()[taken] -= 1
-            d_states = np.empty_like(states)
-            d_branches = np.empty((len(nodes), *weights.branches.shape[1:]), np.float32)
-            for node, start, end, out in zip(nodes.tolist(), bounds, bounds[1:], d_branches):
-                part = errors[:, start:end]
-                np.matmul(part, states[start:end], out=out)
-                np.matmul(part.T, weights.branches[node], out=d_states[start:end])
-            d_output[batch.scored[rows]] += d_states
-            d_bias = np.add.reduceat(errors, bounds[:-1], axis=1).T
-            found += [("branches", nodes, d_branches), ("branch_bias", nodes, d_bias)]
+    def gradients(self, batch: Windows) -> Weights:
+        """For each table, the rows that the batch used and the gradient of its log loss there."""
+        weights, passed = self.weights, self._forward(batch.inputs)
+        order, states, visits, errors, _, taken = self._descend(passed.output, batch)
+        errors.ravel()[taken] -= 1
+        # The spare last row stays zero, and serves the places that have no target.
+        d_states = np.zeros((len(states) + 1, self.shape.width), np.float32)
+        d_branches = np.empty((len(visits), *weights.branches.shape[1:]), np.float32)
+        for (node, rows, columns), d_branch in zip(visits, d_branches):
+            np.matmul(errors[:, columns], states[rows], out=d_branch)
+            d_states[rows] += errors[:, columns].T @ weights.branches[node]
+        d_states[:, -1] = 0
+        sources = np.full(batch.inputs.size, len(states))
+        sources[batch.scored[order]] = np.arange(len(states))
+        d_output = d_states.take(sources, axis=0)
 
         def by_window(flat: np.ndarray) -> np.ndarray:
-            return flat.reshape(n_windows, context, -1)
+            return flat.reshape(*batch.inputs.shape, -1)
 
-        d_expanded = (d_output @ weights.reduce.T) * (passed.expanded > 0)
-        d_mixed = d_output + d_expanded @ weights.expand.T
-        d_gathered, embedded = by_window(d_mixed @ weights.value.T), by_window(passed.embedded)
+        d_gathered, embedded = by_window(d_output @ weights.value.T), by_window(passed.embedded)
         d_affinity = d_gathered @ _swapped(embedded) * passed.attention
         d_affinity -= passed.attention * _row_sums(d_affinity)
-        d_queries = (d_affinity @ embedded).reshape(d_mixed.shape)
+        d_queries = (d_affinity @ embedded).reshape(d_output.shape)
         d_seen = _swapped(passed.attention) @ d_gathered
         d_seen += _swapped(d_affinity) @ by_window(passed.queries)
-        d_embedded = d_mixed + d_queries @ weights.query.T + d_seen.reshape(d_mixed.shape)
+        d_embedded = d_queries @ weights.query.T + d_output + d_seen.reshape(d_output.shape)
         d_positions = np.bincount(self._lags.ravel(), d_affinity.sum(axis=0).ravel())
-        return [
-            *found,
-            ("embeddings", *_sums_by_token(batch.inputs.ravel(), d_embedded)),
-            ("query", slice(None), passed.embedded.T @ d_queries),
-            ("position_bias", slice(None), d_positions),
-            ("value", slice(None), passed.gathered.T @ d_mixed),
-            ("expand", slice(None), passed.mixed.T @ d_expanded),
-            ("reduce", slice(None), passed.expanded.T @ d_output),
-        ]
+        return Weights(
+            embeddings=_sums_by_token(batch.inputs.ravel(), d_embedded),
+            branches=(np.array([node for node, _, _ in visits]), d_branches),
+            query=(slice(None), passed.embedded.T @ d_queries),
+            value=(slice(None), passed.gathered.T @ d_output),
+            position_bias=(slice(None), d_positions),
+        )
 
     def _forward(self, inputs: np.ndarray) -> _Activations:
-        """Masked attention, then a feed-forward layer. With one head, keys need no matrix."""
-        weights = self._weights
+        """Each token plus what it gathers from those up to it. One head needs no key matrix."""
+        weights = self.weights
         seen = weights.embeddings.take(inputs, axis=0)
         embedded = seen.reshape(-1, self.shape.width)
         queries = embedded @ weights.query
@@ -211,44 +201,51 @@ class Network:
         attention *= np.exp(weights.position_bias)[self._lags] * self._causal
         attention /= _row_sums(attention)
         gathered = (attention @ seen).reshape(embedded.shape)
-        mixed = embedded + gathered @ weights.value
-        expanded = np.maximum(mixed @ weights.expand, 0)
-        output = mixed + expanded @ weights.reduce
-        return _Activations(embedded, queries, attention, gathered, mixed, expanded, output)
+        output = gathered @ weights.value + embedded
+        return _Activations(embedded, queries, attention, gathered, output)
+
+    def _descend(self, output: np.ndarray, batch: Windows) -> _Choices:
+        order = np.argsort(self.tree.ranks.take(batch.targets), kind="stable")
+        targets, states = batch.targets.take(order), output.take(batch.scored[order], axis=0)
+        states[:, -1] = 1
 
-    def _descend(self, output: np.ndarray, batch: Windows) -> Iterator[_Choices]:
-        rows = np.argsort(self.tree.ranks[batch.targets], kind="stable")
+        levels, going = [], np.arange(len(targets))
         for level in self.tree.steps:
-            steps = level[batch.targets[rows]]
-            rows, steps = rows[steps >= 0], steps[steps >= 0]
-            if not len(rows):
-                return
-            states = output.take(batch.scored[rows], axis=0)
-            firsts = np.flatnonzero(np.diff(steps // _BRANCHES, prepend=-1))
-            nodes, bounds = steps[firsts] // _BRANCHES, [*firsts.tolist(), len(rows)]
-            logits = np.empty((_BRANCHES, len(rows)), np.float32)
-            for node, start, end in zip(nodes.tolist(), bounds, bounds[1:]):
-                np.matmul(self._weights.branches[node], states[start:end].T, out=logits[:, start:end])
-            logits += np.repeat(self._weights.branch_bias[nodes].T, np.diff(bounds), axis=1)
-            logits -= logits.max(axis=0)
-            chances = np.exp(logits, out=logits)
-            chances /= chances.sum(axis=0)
-            taken = steps % _BRANCHES * len(rows) + np.arange(len(rows))
-            yield _Choices(rows, states, nodes, bounds, chances, taken)
-
-    def _views(self, flat: np.ndarray) -> _Weights:
+            steps = level.take(targets[going])
+            going = going[steps >= 0]
+            levels.append((going, steps[steps >= 0]))
+        owners, steps = map(np.concatenate, zip(*levels))
+        nodes = steps // _BRANCHES
+        firsts = np.flatnonzero(np.diff(nodes, prepend=-1))
+        bounds = [*firsts.tolist(), len(steps)]
+        starts = zip(nodes[firsts].tolist(), owners[firsts].tolist(), bounds, bounds[1:])
+        visits = [
+            (node, slice(row, row + end - start), slice(start, end))
+            for node, row, start, end in starts
+        ]
+
+        logits = np.empty((_BRANCHES, len(steps)), np.float32)
+        for node, rows, columns in visits:
+            np.matmul(self.weights.branches[node], states[rows].T, out=logits[:, columns])
+        logits -= logits.max(axis=0)
+        chances = np.exp(logits, out=logits)
+        chances *= 1 / chances.sum(axis=0)
+        taken = (steps - nodes * _BRANCHES) * len(steps) + np.arange(len(steps))
+        return _Choices(order, states, visits, chances, owners, taken)
+
+    def _views(self, flat: np.ndarray) -> Weights:
         parts = np.split(flat, np.cumsum([math.prod(size) for size in self._sizes])[:-1])
-        return _Weights(*map(np.reshape, parts, self._sizes))
+        return Weights(*map(np.reshape, parts, self._sizes))
 
     def _initial(self) -> np.ndarray:
         """The network starts out as the token counts, attending mostly to what came just before."""
         flat = np.zeros(sum(map(math.prod, self._sizes)), np.float32)
         weights, random = self._views(flat), np.random.default_rng(0)
         weights.embeddings[:] = random.normal(0, 0.2, weights.embeddings.shape)
-        for matrix in weights.query, weights.value, weights.expand, weights.reduce:
+        for matrix in weights.query, weights.value:
             matrix[:] = random.normal(0, 0.5 / math.sqrt(len(matrix)), matrix.shape)
-        weights.branch_bias[:] = self.tree.log_shares
-        weights.position_bias[:] = -np.abs(np.arange(self.shape.context) - 1) ** 0.5
+        weights.branches[:, :, -1] = self.tree.log_shares
+        weights.position_bias[:] = -np.sqrt(np.abs(np.arange(self.shape.context) - 1))
         return flat
 
 

@@ -44,7 +44,7 @@ class EncodedCorpus:
         encoded.write.parquet(location, partitionBy="portion", compression="zstd")
         self._rows = self._spark.read.schema(schema).parquet(location)
 
-    def fit(self, shape: Shape = Shape(), rate: float = 0.2) -> Network:
+    def fit(self, shape: Shape = Shape(), rate: float = 0.15) -> Network:
         """Train for one epoch. With nothing to learn from, all tokens are equally likely."""
         training = self._rows.where(F.col("portion") != _HELD_OUT).select("ids")
         counts = sum_over_tasks(training, partial(_count, self._dtype, self._n_ids), self._n_ids)
