@@ -4,7 +4,7 @@ Pairing up all members of a bucket would cost the square of a group of copies. T
 that, and together still examine every candidate that could join two groups:
 
 1. Documents with equal sets are represented by the first of them.
-2. Each set is compared with two anchors of each of its half keys. This joins most groups.
+2. Each set is compared with a few anchors of its half keys. This joins most groups.
 3. Table keys are formed only from the half keys that still span several groups, and only members
    of different groups are paired.
 
@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 
 from docketry.llm.batches import map_batches
 from docketry.llm.minhash import PARITY_WORDS, SIGNATURE, Banding
+from docketry.operators.dedup import top_rows
 from docketry.operators.graphs import connected_components, renamed
 from docketry.operators.joins import fits_broadcast, lookup_join
 from docketry.runtime import materialize, task_count
 
+# More anchors would mostly confirm the same group again. The tables find whatever these miss.
+_ANCHORS_TRIED = 3
+
 
 def near_duplicate_groups(docs: DataFrame, banding: Banding, tile_size: int = 1024) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each document.
@@ -82,13 +86,15 @@ def _shared_halves(sets: DataFrame) -> DataFrame:
 
 
 def _anchor_pairs(entries: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
-    """Each set with the anchors with which it shares two halves, and so a table's key."""
+    """Each set with the anchors that share most halves with it, and so at least a table's key."""
     met = entries.select(F.col("doc_id").alias("node"), F.explode("anchors").alias("other"))
     pairs = met.where("node != other").groupBy("node", "other").count().where("count > 1")
     summaries = _summaries(sets)
     with_node = pairs.join(summaries.toDF("node", "a"), "node")
     with_both = lookup_join(with_node, summaries.toDF("other", "b"), ["other"], "inner", False)
-    return with_both.where(_may_link(banding)).select("node", "other")
+    likely = with_both.where(_may_link(banding)).select("node", "other", "count")
+    best = top_rows(likely, ["node"], [F.desc("count"), "other"], _ANCHORS_TRIED, "place")
+    return best.select("node", "other")
 
 
 def _pairs_across(
