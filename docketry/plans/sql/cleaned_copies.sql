@@ -3,26 +3,29 @@
 WITH parts AS (
     SELECT
         *,
-        [regexp_replace(t, '^\p{Zs}+|\p{Zs}+$', '', 'g')
-            FOR t IN [classe, nomeorgjulg, descrtipdoc, numproccnj]] AS trimmed,
-        [upper(strip_accents(regexp_replace(t, '[ \t\n\f\r]+', ' ', 'g')))
-            FOR t IN trimmed[1:2]] AS names,
-        [regexp_extract(t, '^[\t-\r ]*([+-]?[0-9]+)[\t-\r ]*$', 1)
-            FOR t IN [coddoc, codmagrel]] AS codes,
+        regexp_replace(numproccnj, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS case_number,
+        regexp_replace(classe, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS trimmed_class,
+        regexp_replace(nomeorgjulg, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS trimmed_body,
+        regexp_replace(descrtipdoc, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS trimmed_type,
+        regexp_extract(coddoc, '^[\t-\r ]*([+-]?[0-9]+)[\t-\r ]*$', 1) AS doc_digits,
+        regexp_extract(codmagrel, '^[\t-\r ]*([+-]?[0-9]+)[\t-\r ]*$', 1) AS judge_digits,
         regexp_extract(dthrmov, '-?[0-9]+') AS digits,
         TRY_CAST(digits AS BIGINT) AS millis
     FROM numbered_copies
 )
 SELECT
-    * EXCLUDE (trimmed, names, codes),
-    TRY_CAST(codes[1] AS BIGINT) AS doc_code,
-    TRY_CAST(codes[2] AS INTEGER) AS judge_code,
-    nullif(names[1], '') AS case_class,
-    names[2] AS body_original,
-    MAP {'ACORDAO': 'ACORDAO', 'DECISAO MONOCRATICA': 'MONOCRATICA'}[
-        upper(strip_accents(trimmed[3]))
-    ] AS decision_type,
-    trimmed[4] AS case_number,
-    if(millis BETWEEN 1 AND 253402300799999, make_timestamp((millis - 10800000) * 1000)::DATE, NULL)
-        AS decision_date
+    * EXCLUDE (trimmed_class, trimmed_body, trimmed_type, doc_digits, judge_digits),
+    TRY_CAST(doc_digits AS BIGINT) AS doc_code,
+    TRY_CAST(judge_digits AS INTEGER) AS judge_code,
+    nullif(upper(strip_accents(regexp_replace(trimmed_class, '[ \t\n\f\r]+', ' ', 'g'))), '')
+        AS case_class,
+    upper(strip_accents(regexp_replace(trimmed_body, '[ \t\n\f\r]+', ' ', 'g'))) AS body_original,
+    CASE upper(strip_accents(trimmed_type))
+        WHEN 'ACORDAO' THEN 'ACORDAO'
+        WHEN 'DECISAO MONOCRATICA' THEN 'MONOCRATICA'
+    END AS decision_type,
+    CASE
+        WHEN millis BETWEEN 1 AND 253402300799999
+        THEN make_timestamp((millis - 10800000) * 1000)::DATE
+    END AS decision_date
 FROM parts

@@ -1,16 +1,17 @@
 -- The cleaned crosswalk of each version.
-SELECT
-    version_no,
-    upper(strip_accents(trimmed[1])) AS chamber,
-    upper(trimmed[2]) AS area,
-    TRY_CAST(regexp_extract(number, '^[\t-\r ]*([+-]?[0-9]+)[\t-\r ]*$', 1) AS INTEGER)
-        AS legacy_number,
-    upper(strip_accents(trimmed[3])) AS legacy_name
-FROM (
+WITH trimmed AS (
     SELECT
         version_no,
-        antiga_camara_civel AS number,
-        [regexp_replace(t, '^\p{Zs}+|\p{Zs}+$', '', 'g')
-            FOR t IN [camara_atual, area, nome_antigo]] AS trimmed
+        regexp_replace(camara_atual, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS current_name,
+        regexp_replace(area, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS area,
+        regexp_extract(antiga_camara_civel, '^[\t-\r ]*([+-]?[0-9]+)[\t-\r ]*$', 1) AS digits,
+        regexp_replace(nome_antigo, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS former_name
     FROM chambers
 )
+SELECT
+    version_no,
+    upper(strip_accents(current_name)) AS chamber,
+    upper(area) AS area,
+    TRY_CAST(digits AS INTEGER) AS legacy_number,
+    upper(strip_accents(former_name)) AS legacy_name
+FROM trimmed
