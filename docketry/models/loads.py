@@ -4,52 +4,59 @@ A load is judged only against earlier loads, so the verdict is ready on the day
 Rows are counted per day and body first; every later step has at most one row per calendar day.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docketry.functions import labels
 from docketry.functions.rows import names_where
 from docketry.plans import rules
+from docketry.runtime import materialize
 from docketry.sources.tables import read_table
 
 _RECENT_DAYS = 56
 _SPREAD_DAYS = 91
+_SHIFT_DAYS = 5
 _WARM_UP_LOADS = 21
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 _ASPECTS = ("size", "defect", "mix")
 
 
-def score_loads(raw: DataFrame, threshold: float = 4.0) -> DataFrame:
+def score_loads(raw: DataFrame, threshold: float = 4.0, today: date | None = None) -> DataFrame:
     """Each day's load with a score for its size, its defects and its mix of bodies.
 
-    A score is a distance from the usual in robust standard deviations, and null until enough loads
-    have been seen. ``reasons`` names those beyond ``threshold``: a size in either direction, more
-    defects, or a stranger mix.
+    A score is a distance from the usual in robust standard deviations. Until enough loads have
+    been seen it is null, and so is the verdict. ``reasons`` names the scores beyond ``threshold``:
+    a size in either direction, more defects, or a stranger mix. A day on which nothing came, up to
+    ``today`` or the last load, is a load of no rows, and ``missing`` if that is too few.
     """
-    loads = _with_expected_size(_daily_loads(raw))
+    loads = _with_expected_size(_with_empty_days(materialize(_daily_loads(raw), "loads"), today))
     n_rows, recent = F.col("n_rows"), _earlier_days(_RECENT_DAYS)
-    recent_rows = F.sum(n_rows).over(recent)
+    has_come, recent_rows = n_rows > 0, F.nullifzero(F.sum(n_rows).over(recent))
     excess_faults = [
         _surprise(F.col(name), n_rows * (F.sum(name).over(recent) / recent_rows))
         for name in rules.FAULT_COUNTS.values()
     ]
     # Eight times the rows times one minus the overlap is the Freeman-Tukey statistic of the mix.
-    overlap = F.col("affinity") / F.sqrt(n_rows) / F.sqrt(recent_rows)
+    overlap = F.try_divide("affinity", F.sqrt(n_rows) * F.sqrt(recent_rows))
     surprises = loads.withColumns(
         {
             "size": _surprise(n_rows, F.col("expected_rows")),
-            "defect": F.greatest(*excess_faults),
+            "defect": F.when(has_come, F.greatest(*excess_faults)),
             "mix": F.sqrt(16 * n_rows * F.abs(1 - overlap)),
         }
     )
     scored = surprises.withColumns({f"{name}_score": _against_usual(name) for name in _ASPECTS})
     beyond = {name: F.col(f"{name}_score") > threshold for name in _ASPECTS}
-    reasons = names_where({**beyond, "size": F.abs("size_score") > threshold})
+    odd_size = F.abs("size_score") > threshold
+    reasons = names_where({**beyond, "size": odd_size & has_come, "missing": odd_size & ~has_come})
+    reasons = F.when(F.isnotnull("size_score"), reasons)
     return scored.select(
         "load_date",
         "n_rows",
         "expected_rows",
-        (F.col("n_faulty") / n_rows).alias("faulty_share"),
+        F.try_divide("n_faulty", n_rows).alias("faulty_share"),
         *(f"{name}_score" for name in _ASPECTS),
         (reasons != "").alias("is_anomalous"),
         reasons.alias("reasons"),
@@ -78,23 +85,36 @@ def _daily_loads(raw: DataFrame) -> DataFrame:
     )
     recent_rows = F.zeroifnull(F.sum("n_rows").over(_earlier_days(_RECENT_DAYS, keys=("body",))))
     cells = cells.withColumn("affinity", F.sqrt("n_rows") * F.sqrt(recent_rows))
-    loads = cells.groupBy("day_no").agg(*(F.sum(name).alias(name) for name in cells.columns[2:]))
-    return loads.withColumn("load_date", F.date_from_unix_date("day_no"))
+    return cells.groupBy("day_no").agg(*(F.sum(name).alias(name) for name in cells.columns[2:]))
+
+
+def _with_empty_days(loads: DataFrame, today: date | None) -> DataFrame:
+    """Add a row of zeros for each day without a load, and every day's ``load_date``."""
+    last_day = F.greatest(F.max("day_no"), F.unix_date(F.lit(today).cast("date")))
+    calendar = loads.agg(F.sequence(F.min("day_no"), last_day).alias("days"))
+    days = calendar.select(F.explode("days").alias("day_no")).join(loads, "day_no", "left")
+    return days.na.fill(0).withColumn("load_date", F.date_from_unix_date("day_no"))
 
 
 def _with_expected_size(loads: DataFrame) -> DataFrame:
-    """The weekday's recent median, or that scaled by last year's dip or peak if this fits better.
+    """The weekday's recent median, or that as scaled a year ago or just now, whichever fits best.
 
-    The second reading lets the court's yearly recess pass once it has been seen.
+    The second reading lets the court's yearly recess pass once it has been seen. The third lets
+    any lasting change pass after its first days, unless the change is that nothing comes.
     """
     n_rows, usual = F.col("n_rows"), F.col("usual")
     weekday = _earlier_days(_RECENT_DAYS, keys=(F.dayofweek("load_date"),))
-    seasonal = usual * F.percentile(n_rows / usual, 0.5).over(_earlier_days(366, 364))
-    loads = loads.withColumn("usual", F.percentile(n_rows, 0.5).over(weekday))
-    loads = loads.withColumn("seasonal", seasonal)
-    fits_better = F.abs(n_rows - F.col("seasonal")) < F.abs(n_rows - usual)
-    expected = F.when(fits_better, F.col("seasonal")).otherwise(usual)
-    return loads.withColumn("expected_rows", expected)
+    level = F.percentile(F.try_divide(F.nullifzero(n_rows), usual), 0.5)
+    readings = {
+        "seasonal": usual * level.over(_earlier_days(366, 364)),
+        "shifted": usual * level.over(_earlier_days(_SHIFT_DAYS)),
+    }
+    loads = loads.withColumn("usual", F.percentile(n_rows, 0.5).over(weekday)).withColumns(readings)
+    fits = (
+        F.when(F.isnotnull(name), F.struct(F.abs(n_rows - F.col(name)), F.col(name).alias("rows")))
+        for name in ("usual", *readings)
+    )
+    return loads.withColumn("expected_rows", F.least(*fits)["rows"])
 
 
 def _against_usual(name: str) -> Column:
@@ -109,3 +129,8 @@ def _against_usual(name: str) -> Column:
 def flag_anomalous_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the daily loads that someone should look at before they are published."""
     return score_loads(read_table(spark, data_dir, "raw_decisions"))
+
+
+def flag_staged_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same verdicts for the second feed, whose loads are still waiting to be published."""
+    return score_loads(read_table(spark, data_dir, "staged_decisions"))

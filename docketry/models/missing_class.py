@@ -25,10 +25,11 @@ _OLDEST_CASE_YEARS = 8
 
 def _clues() -> dict[str, Column]:
     age = F.year("decision_date") - case_numbers.filing_year(F.col("case_number"))
+    bounded_age = F.least(F.greatest(age, F.lit(-1)), F.lit(_OLDEST_CASE_YEARS))
     return {
         "body": F.col("body"),
         "decision_type": F.col("decision_type"),
-        "case_age": F.least(F.greatest(age, F.lit(-1)), F.lit(_OLDEST_CASE_YEARS)),
+        "case_age": F.when(age.isNotNull(), bounded_age),
     }
 
 

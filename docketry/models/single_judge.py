@@ -1,5 +1,6 @@
 """What makes a single-judge decision likely: the body, the judge or the type of appeal."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +19,21 @@ _HALF_LIFE_DAYS = 365
 _LEAST_WEIGHT = 0.05
 _MAX_LOG_ODDS = 15.0
 
-# The factor with the most levels comes last.
-_PREDICTORS = {name: name for name in ("area", "body", "class_group", "case_class", "judge_code")}
+# Spellings never stop coming, so the model knows them by a hash of bounded range.
+_BODY_CELLS = 4096
+_CLASS_CELLS = 256
+_PREDICTORS = ("area", "body", "class_group", "case_class", "judge_code")
 
 
-def _cells(gold: DataFrame, factors: dict[str, str], weight: Column) -> DataFrame:
+def _predictors() -> dict[str, Column]:
+    """The factors of the prediction. The one with the most levels comes last."""
+    factors = {name: F.col(name) for name in _PREDICTORS}
+    for name, n_cells in ("body", _BODY_CELLS), ("case_class", _CLASS_CELLS):
+        factors[name] = F.pmod(F.xxhash64(name), F.lit(n_cells))
+    return factors
+
+
+def _cells(gold: DataFrame, factors: Mapping[str, Column | str], weight: Column) -> DataFrame:
     levels = (level_name(value).alias(name) for name, value in factors.items())
     cells = gold.groupBy(*levels).agg(
         F.sum(weight).alias("trials"), F.sum(weight * F.col("is_single_judge")).alias("successes")
@@ -50,7 +61,7 @@ def train(gold: DataFrame, before: date, location: str) -> None:
     age = F.datediff(F.lit(before), "decision_date")
     weight = F.greatest(F.pow(0.5, age / _HALF_LIFE_DAYS), F.lit(_LEAST_WEIGHT))
     *shared, local = _PREDICTORS
-    cells = _cells(gold.where(F.col("decision_date") < before), _PREDICTORS, weight)
+    cells = _cells(gold.where(F.col("decision_date") < before), _predictors(), weight)
     write_table(fit_effects(cells, shared, local, PENALTY, tolerance=0.05), location)
 
 
@@ -58,7 +69,7 @@ def score(decisions: DataFrame, location: str) -> DataFrame:
     """Add ``p_single`` from the saved model. A level that it has not seen has no effect."""
     model = decisions.sparkSession.read.parquet(location)
     intercept = sum(row.effect for row in model.where(F.col("factor") == INTERCEPT).collect())
-    rows, effects = look_up_weights(decisions, model, _PREDICTORS)
+    rows, effects = look_up_weights(decisions, model, _predictors())
     log_odds = sum(map(F.zeroifnull, effects), F.lit(intercept))
     bounded = F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
     return rows.select(*decisions.columns, (1 / (1 + F.exp(-bounded))).alias("p_single"))

@@ -10,9 +10,9 @@ from docketry.models.weights import HOLDOUT_FROM
 from docketry.plans.rules import read_gold
 from docketry.runtime import materialize
 
-_HISTORY_MONTHS = 36
 _GROWTH_KEPT = 0.8
 _SHARE_HALF_LIFE_MONTHS = 3
+_SEASON_HALF_LIFE_YEARS = 4
 
 
 def forecast_year(gold: DataFrame, year: int, min_decisions: int = 12) -> DataFrame:
@@ -20,19 +20,19 @@ def forecast_year(gold: DataFrame, year: int, min_decisions: int = 12) -> DataFr
 
     One body's months are too noisy to show a season, but recesses and growth hit the whole court
     alike. So the court's total is forecast first, and each body gets its recent share of that.
-    Decisions of ``year`` or later are used only for ``n_actual``.
+    All history counts, the older the less. Decisions of ``year`` or later only give ``n_actual``.
     """
     offset, n_rows = F.col("offset"), F.col("count")
     dated = gold.withColumn("offset", month_number("decision_date") - year * 12)
     counted = materialize(dated.groupBy("body", offset).count(), "monthly-volume")
     monthly = counted.where(has_text("body"))
-    is_history = offset.between(-_HISTORY_MONTHS, -1)
+    is_history = offset < 0
 
-    court = np.zeros(_HISTORY_MONTHS)
-    for month, total in monthly.where(is_history).groupBy(offset).agg(F.sum(n_rows)).collect():
-        court[month] = total
+    totals = dict(monthly.where(is_history).groupBy(offset).agg(F.sum(n_rows)).collect())
+    months = np.arange(min([-24, *totals]) // 12 * 12, 0)
+    court = np.array([totals.get(month, 0) for month in months.tolist()], float)
     decay = 0.5 ** (1 / _SHARE_HALF_LIFE_MONTHS)
-    court_recent = court @ decay ** np.arange(_HISTORY_MONTHS, 0, -1)
+    court_recent = court @ decay**-months
     per_recent_decision = F.lit((_court_forecast(court, year) / (court_recent or 1)).tolist())
 
     in_report = F.when(offset.between(-12, 11), F.struct(offset, n_rows))
@@ -60,8 +60,8 @@ def _court_forecast(history: np.ndarray, year: int) -> np.ndarray:
     years = history.reshape(-1, 12)
     starts = np.datetime64(f"{year}-01") + np.arange(-len(history), 13)
     weekdays = np.busday_count(starts[:-1], starts[1:]).reshape(-1, 12)
-    complete = (years / weekdays[:-1])[years.all(axis=1)]
-    season = complete.sum(axis=0) * weekdays[-1] if len(complete) else years[-1] + 1
+    weights = years.all(axis=1) * 0.5 ** (np.arange(len(years))[::-1] / _SEASON_HALF_LIFE_YEARS)
+    season = weights @ (years / weekdays[:-1]) * weekdays[-1] if weights.any() else years[-1] + 1
     growth = years[-1].sum() - years[-2].sum() if years[-2].all() else 0
     return season / season.sum() * max(years[-1].sum() + _GROWTH_KEPT * growth, 0)
 

@@ -1,91 +1,132 @@
 """K-means whose result depends only on the points.
 
 MLlib's seeding depends on how the rows are partitioned, and tries one start per fit. Here many
-starts compete on a small hash-drawn sample, and Spark then refines the best on all the points.
+starts are seeded and refined on all the points, together, in one aggregation for each pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-_SEEDING_POINTS = 1000
+from docketry.runtime import materialize, small_table
+
 _STARTS = 30
-_MAX_PASSES = 50
-_SETTLED_SHIFT = 1e-3
+_MAX_PASSES = 300
+# A start has settled when at most this share of the points is nearer to another cluster's mean.
+_SETTLED_SHARE = 0.01
+
+Centres = list[list[float]]
+
+
+class _Split(NamedTuple):
+    """The centres that assign the points to clusters, and the means of those clusters."""
+
+    centres: Centres
+    means: Centres
 
 
 def k_means(points: DataFrame, features: Sequence[str], k: int, seed: int) -> DataFrame:
     """Add ``cluster_no`` and the ``distance`` to the cluster's mean to a stored table of points.
 
-    No cluster is empty; with fewer than ``k`` distinct points there is one cluster for each.
+    No cluster is empty; with fewer than ``k`` distinct points there is one cluster for each. At
+    least 99% of the points are no nearer to another mean, or else an error is raised.
     """
-    sample, weights = _weighted_sample(points, features, seed)
-    if not len(sample):
+    point = F.array(*features).cast("array<double>")
+    distinct = materialize(points.groupBy(point.alias("point")).count(), "points")
+    if not (k := min(k, distinct.count())):
         return points.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
-    random = np.random.default_rng(seed)
-    starts = (_local_optimum(sample, weights, min(k, len(sample)), random) for _ in range(_STARTS))
-    variance, means = min(starts, key=lambda start: start[0])
+    space = _Space(distinct, len(features))
 
+    moving = {start: _Split(centres, centres) for start, centres in space.seeds(k, seed).items()}
+    settled, has_means = [], set()
     for _ in range(_MAX_PASSES):
-        squares = _squared_distances(features, means)
-        nearest = F.array_position(squares, F.array_min(squares)) - 1
-        trial = points.withColumn("cluster_no", nearest.cast("int"))
-        moved = np.array(sorted(trial.groupBy("cluster_no").avg(*features).collect()))[:, 1:]
-        if len(moved) < len(means):
-            break
-        shift = np.linalg.norm(moved - means, axis=1).max()
-        assigned, means = trial, moved
-        if shift <= _SETTLED_SHIFT * np.sqrt(variance) + 1e-12:
+        for start, clusters in groupby(space.reassign(moving, k), lambda row: row.start):
+            clusters, split = list(clusters), moving.pop(start)
+            size, strays, cost = (sum(row[name] for row in clusters) for name in ("n", "strays", "cost"))
+            if start in has_means and strays <= _SETTLED_SHARE * size:
+                # Rounding keeps the order of summation from choosing among equally good starts.
+                settled.append((float(f"{cost:.9g}"), start, split))
+            elif len(clusters) == k:
+                moving[start] = _Split(split.means, [row.mean for row in clusters])
+                has_means.add(start)
+            else:
+                moving[start] = _reseeded(clusters, k)
+                has_means.discard(start)
+        if not moving:
             break
-    to_own_mean = F.get(_squared_distances(features, means), "cluster_no")
-    return assigned.withColumn("distance", F.sqrt(to_own_mean))
-
-
-def _squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:
-    def squared(centre: list[float]) -> str:
-        return " + ".join(
-            f"power(`{name}` - {value!r}D, 2)" for name, value in zip(features, centre)
-        )
-
-    return F.expr(f"array({', '.join(map(squared, centres.tolist()))})")
+    else:
+        raise ArithmeticError(f"The clusters did not settle in {_MAX_PASSES} passes")
 
+    *_, best = min(settled)
+    placed = space.beside(points.select(F.struct("*").alias("row"), point.alias("point")), {0: best})
+    own = space.nearest("centres", k)
+    distance = F.sqrt(space.squares("means", k)[own])
+    return placed.select("row.*", own.alias("cluster_no"), distance.alias("distance"))
 
-def _weighted_sample(
-    points: DataFrame, features: Sequence[str], seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample of the distinct points, which always holds the heavily repeated ones."""
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *features), 12) + 1) / 2.0**52
-    distinct = points.groupBy(*features).count().withColumn("priority", F.col("count") / draw)
-    rows = distinct.orderBy(F.desc("priority"), *features).take(_SEEDING_POINTS + 1)
-    floor = rows.pop().priority if len(rows) > _SEEDING_POINTS else 0
-    table = np.array(rows, dtype=float).reshape(-1, len(features) + 2)
-    return table[:, :-2], np.maximum(table[:, -2], floor)
 
+def _reseeded(clusters: list[Row], k: int) -> _Split:
+    """Restart an emptied cluster at the point that is furthest from its mean."""
+    _, furthest = max(row.furthest for row in clusters)
+    centres = [row.mean for row in clusters] + [furthest] * (k - len(clusters))
+    return _Split(centres, centres)
 
-def _local_optimum(
-    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The mean squared distance and the centres that one k-means++ start settles on."""
 
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+class _Space:
+    """The distinct points with their counts, and the passes over them."""
 
-    chosen, odds = [], weights
-    for _ in range(k):
-        chosen.append(random.choice(len(sample), p=odds / odds.sum()))
-        odds = weights * squares(sample[chosen]).min(axis=1)
+    def __init__(self, distinct: DataFrame, width: int):
+        self._distinct, self._axes = distinct, range(width)
 
-    centres = sample[chosen]
-    nearest = squares(centres).argmin(axis=1)
-    for _ in range(_MAX_PASSES):
-        members = (nearest == np.arange(k)[:, None]) * weights
-        means = members @ sample / members.sum(axis=1, keepdims=True)
-        before, nearest = nearest, squares(means).argmin(axis=1)
-        if len(np.unique(nearest)) < k:
-            break
-        centres = means
-        if (nearest == before).all():
-            break
-    return np.average(squares(centres).min(axis=1), weights=weights), centres
+    def squares(self, centres: str, k: int) -> Column:
+        """The squared distances from ``point`` to the first ``k`` in a column of centres."""
+        terms = (
+            (f"power(point[{axis}] - {centres}[{number}][{axis}], 2)" for axis in self._axes)
+            for number in range(k)
+        )
+        return F.expr(f"array({', '.join(map(' + '.join, terms))})")
+
+    def nearest(self, centres: str, k: int) -> Column:
+        """The number of the nearest centre, the first of equals."""
+        squares = self.squares(centres, k)
+        return (F.array_position(squares, F.array_min(squares)) - 1).cast("int")
+
+    @staticmethod
+    def beside(points: DataFrame, splits: Mapping[int, _Split]) -> DataFrame:
+        """Each point once for each start, with that start's centres and means."""
+        schema = "start int, centres array<array<double>>, means array<array<double>>"
+        rows = ((start, *split) for start, split in splits.items())
+        listed = F.broadcast(small_table(points.sparkSession, rows, schema))
+        starts = F.explode(F.sequence(F.lit(0), F.lit(_STARTS - 1)))
+        return points.withColumn("start", starts).join(listed, "start")
+
+    def seeds(self, k: int, seed: int) -> dict[int, Centres]:
+        """K-means++: each next centre wins a race in which far and repeated points run faster."""
+        chosen = {start: [] for start in range(_STARTS)}
+        for number in range(k):
+            bits = F.xxhash64(F.lit(seed), F.lit(number), "start", "point")
+            delay = -F.log((F.shiftrightunsigned(bits, 12) + 0.5) / 2.0**52)
+            gap = F.array_min(self.squares("centres", number)) if number else F.lit(1)
+            splits = {start: _Split(centres, centres) for start, centres in chosen.items()}
+            races = self.beside(self._distinct, splits).groupBy("start")
+            for start, winner in races.agg(F.max_by("point", F.col("count") * gap / delay)).collect():
+                chosen[start].append(winner)
+        return chosen
+
+    def reassign(self, splits: Mapping[int, _Split], k: int) -> list[Row]:
+        """The clusters around each start's means, and how well its present split fits them."""
+        measured = self.beside(self._distinct, splits).withColumns(
+            {"squares": self.squares("means", k), "own": self.nearest("centres", k)}
+        )
+        mean = ", ".join(f"sum(count * point[{axis}]) / sum(count)" for axis in self._axes)
+        totals = (
+            f"array({mean}) AS mean",
+            "sum(count) AS n",
+            "sum(if(squares[own] > array_min(squares), count, 0)) AS strays",
+            "sum(count * squares[own]) AS cost",
+            "max(struct(array_min(squares), point)) AS furthest",
+        )
+        cluster = F.expr("array_position(squares, array_min(squares))")
+        return sorted(measured.groupBy("start", cluster).agg(*map(F.expr, totals)).collect())

@@ -1,210 +1,228 @@
 """Penalised logistic regression on categories, one of which may have very many levels.
 
 Nested categories, such as judges within bodies, make the problem so ill-conditioned that MLlib's
-L-BFGS needs hundreds of passes. Newton's method needs about seven. Rows are grouped by the large
-factor, so each task solves those levels exactly and reports only the gradient and curvature that
-remain for the other factors. The large factor's effects never leave the executors.
+L-BFGS needs hundreds of passes. Newton's method needs about seven, at any size. The cells are
+partitioned by the large factor, so each task solves those levels exactly and reports only the
+gradient and the sparse curvature that remain for the other factors. The large factor's effects
+never leave the executors.
 """
 
-import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.joins import fits_broadcast, lookup_join
-from docketry.runtime import materialize, small_table
-
-# The task functions travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from docketry.operators.running import with_totals_before
+from docketry.runtime import materialize, ship_package, small_table, task_count
 
 INTERCEPT = "intercept"
 
-_CELLS_PER_BLOCK = 20_000
-_COUPLED_LEVELS = 400
+_EFFECTS = "factor string, level_name string, effect double"
+_CELLS_PER_TASK = 100_000
 _MAX_PASSES = 500
 
+# In a table of curvature entries, these stand in for the column of the other two results.
+_GRADIENT, _LOSS = -1, -2
+
 
 class _Block(NamedTuple):
-    """Cells that hold all the data of their local levels. ``slots`` index the shared effects."""
+    """A task's cells, which are all those of their local levels. ``slots`` index shared effects."""
 
+    names: np.ndarray
     level: np.ndarray
     slots: np.ndarray
     trials: np.ndarray
     successes: np.ndarray
 
 
+class _Entries(NamedTuple):
+    """A sparse matrix. Entries in the same place add up."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def summed(self) -> "_Entries":
+        """One entry for each place, ordered by row."""
+        rows, columns, values = (part.ravel() for part in np.broadcast_arrays(*self))
+        places, place = np.unique(rows.astype(np.int64) << 32 | columns, return_inverse=True)
+        return _Entries(places >> 32, places & 0xFFFFFFFF, np.bincount(place, values))
+
+
 class _Point(NamedTuple):
-    """The objective at some shared effects. Only the commonest levels get full curvature."""
+    """The objective at some shared effects."""
 
     effects: np.ndarray
     loss: float
     gradient: np.ndarray
-    diagonal: np.ndarray
-    curvature: np.ndarray
+    curvature: _Entries
 
 
 def fit_effects(
-    cells: DataFrame,
-    shared: Sequence[str],
-    local: str,
-    penalty: float,
-    tolerance: float = 1e-4,
-    coupled_levels: int = _COUPLED_LEVELS,
+    cells: DataFrame, shared: Sequence[str], local: str, penalty: float, tolerance: float = 1e-4
 ) -> DataFrame:
     """``factor``, ``level_name`` and ``effect`` in log-odds, with one row for the ``INTERCEPT``.
 
     ``cells`` is a stored table of non-null text factors, ``trials`` and ``successes``. The effects
     minimise the negative log-likelihood plus ``penalty`` times their squares; the intercept is not
-    penalised. If only one outcome occurs there is no optimum, and no rows are returned.
+    penalised. An empty local level means unknown and has no effect, so its cells can go to any
+    task. If only one outcome occurs there is no optimum, and no rows are returned.
     """
-    spark, schema = cells.sparkSession, "factor string, level_name string, effect double"
+    spark, ridge = cells.sparkSession, 2 * penalty
     totals = cells.agg(F.count("*"), F.sum("trials"), F.sum("successes"))
     n_cells, trials, successes = totals.first()
     if not successes or successes >= trials:
-        return small_table(spark, [], schema)
+        return small_table(spark, [], _EFFECTS)
 
+    ship_package(spark)
     levels = _number_levels(cells, shared)
-    blocks = _pack_blocks(cells, levels, shared, local, n_cells // _CELLS_PER_BLOCK + 1)
     start = np.zeros(levels.count() + 1)
     start[0] = np.log(successes / (trials - successes))
-    n_coupled, ridge = min(coupled_levels, len(start)), 2 * penalty
-    effects = _minimise(lambda at: _evaluate(blocks, at, ridge, n_coupled), start, tolerance)
-
-    def local_effects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for names, block in _unpack(batches):
-            own, _ = _solve_local(block, effects, ridge)
-            yield pd.DataFrame({"factor": local, "level_name": names, "effect": own})
-
-    by_slot = small_table(spark, enumerate(effects.tolist()), "slot int, effect double")
+    n_tasks = max(task_count(spark), n_cells // _CELLS_PER_TASK)
+    blocks = _partition(cells, levels, shared, local, n_tasks).persist()
+    try:
+        effects = _minimise(partial(_evaluate, blocks, ridge), start, tolerance)
+        own = blocks.mapInArrow(partial(_local_effects, local, effects, ridge), _EFFECTS)
+        own = materialize(own, "effects")
+    finally:
+        blocks.unpersist()
+    by_slot = small_table(spark, enumerate(effects.tolist()), "slot bigint, effect double")
     named = by_slot.join(levels, "slot", "left").select("factor", "level_name", "effect")
-    return named.na.fill(INTERCEPT).union(blocks.mapInPandas(local_effects, schema))
+    return named.na.fill(INTERCEPT).union(own.where("level_name != ''"))
 
 
 def _number_levels(cells: DataFrame, shared: Sequence[str]) -> DataFrame:
-    """Give each shared level a slot from 1, the commonest first. Slot 0 is the intercept's."""
+    """Give each shared level a slot from 1. Slot 0 is the intercept's."""
     level = "factor", "level_name"
-    sizes = cells.unpivot("trials", list(shared), *level).groupBy(*level).sum("trials")
-    slot = F.row_number().over(Window.orderBy(F.desc("sum(trials)"), *level))
-    return materialize(sizes.select(*level, slot.alias("slot")), "levels")
+    levels = cells.unpivot([], list(shared), *level).distinct()
+    ranked = with_totals_before(levels, [], level, rank=F.lit(1))
+    return materialize(ranked.selectExpr(*level, "rank + 1 AS slot"), "levels")
 
 
-def _pack_blocks(
-    cells: DataFrame, levels: DataFrame, shared: Sequence[str], local: str, n_blocks: int
+def _partition(
+    cells: DataFrame, levels: DataFrame, shared: Sequence[str], local: str, n_tasks: int
 ) -> DataFrame:
-    """Store the cells as one row of arrays per block, so that no pass has to shuffle them."""
-    small = fits_broadcast(levels)
-    for factor in shared:
+    small, slots = fits_broadcast(levels), [f"{factor}_slot" for factor in shared]
+    for factor, slot in zip(shared, slots):
         own = levels.where(F.col("factor") == factor).drop("factor")
-        cells = lookup_join(cells, own.toDF(factor, f"{factor}_slot"), [factor], "inner", small)
-    slots = F.array(F.lit(0), *(f"{factor}_slot" for factor in shared)).alias("slots")
-    cell = F.struct(F.col(local).alias("level"), slots, "trials", "successes")
-    block_no = F.pmod(F.xxhash64(local), F.lit(n_blocks))
-    blocks = cells.groupBy(block_no).agg(F.collect_list(cell).alias("c"))
-    arrays = "c.level", F.flatten("c.slots").alias("slots"), "c.trials", "c.successes"
-    return materialize(blocks.select(*arrays), "blocks")
+        cells = lookup_join(cells, own.toDF(factor, slot), [factor], "inner", small)
+    home = F.when(F.col(local) == "", F.xxhash64(*slots)).otherwise(F.xxhash64(local))
+    return cells.select(local, "trials", "successes", *slots).repartition(n_tasks, home)
 
 
-def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, _Block]]:
-    for batch in batches:
-        for row in batch.itertuples():
-            level, names = pd.factorize(row.level)
-            yield names, _Block(level, row.slots.reshape(len(level), -1), row.trials, row.successes)
+def _block_of(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
+    """The task's block, unless it has no cells."""
+    if batches := [batch for batch in batches if batch.num_rows]:
+        local, trials, successes, *slots = map(np.asarray, pa.Table.from_batches(batches).columns)
+        slots = np.column_stack([np.zeros_like(slots[0]), *slots])
+        yield _Block(*np.unique(local, return_inverse=True), slots, trials, successes)
 
 
 def _chance(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def _give(block: _Block, weight: np.ndarray, ridge: float) -> np.ndarray:
+    """The inverse curvature of each local effect. The unknown level's does not move."""
+    return (block.names != "") / (np.bincount(block.level, weight) + ridge)
+
+
 def _solve_local(block: _Block, effects: np.ndarray, ridge: float) -> tuple[np.ndarray, np.ndarray]:
     """The best local effects given the shared ones, and the log-odds of each cell under both."""
-    offset, own = effects[block.slots].sum(axis=1), np.zeros(block.level.max() + 1)
+    offset, own = effects[block.slots].sum(axis=1), np.zeros(len(block.names))
     for _ in range(_MAX_PASSES):
         chance = _chance(offset + own[block.level])
         slope = np.bincount(block.level, block.trials * chance - block.successes) + ridge * own
-        step = slope / (np.bincount(block.level, block.trials * chance * (1 - chance)) + ridge)
+        step = slope * _give(block, block.trials * chance * (1 - chance), ridge)
         own -= step.clip(-1, 1)
         if np.abs(step).max() < 1e-9:
             break
     return own, offset + own[block.level]
 
 
-def _block_terms(block: _Block, effects: np.ndarray, ridge: float, n_coupled: int) -> np.ndarray:
-    """A block's part of the loss, gradient, diagonal and curvature, laid end to end."""
-    own, log_odds = _solve_local(block, effects, ridge)
-    chance = _chance(log_odds)
-    weight = block.trials * chance * (1 - chance)
-    misfit = block.trials @ np.logaddexp(0, log_odds) - block.successes @ log_odds
-    loss = misfit + ridge / 2 * own @ own
-
-    def by_slot(values: np.ndarray) -> np.ndarray:
-        return np.bincount(block.slots.ravel(), values.repeat(block.slots.shape[1]), len(effects))
-
-    # Slots beyond the coupled ones fall into one spare row and column, which are cut off.
-    slots = block.slots.clip(max=n_coupled)
-    curvature, with_local = np.zeros((n_coupled + 1,) * 2), np.zeros((len(own), n_coupled + 1))
-    np.add.at(curvature, (slots[:, :, None], slots[:, None, :]), weight[:, None, None])
-    np.add.at(with_local, (block.level[:, None], slots), weight[:, None])
-    curvature -= with_local.T / (np.bincount(block.level, weight) + ridge) @ with_local
-    gradient = by_slot(block.trials * chance - block.successes)
-    return np.concatenate([[loss], gradient, by_slot(weight), curvature[:-1, :-1].ravel()])
-
-
-def _evaluate(blocks: DataFrame, effects: np.ndarray, ridge: float, n_coupled: int) -> _Point:
-    """One pass over the blocks."""
-
-    def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, block in _unpack(batches):
-            values = _block_terms(block, effects, ridge, n_coupled)
-            yield pd.DataFrame({"term": values.nonzero()[0], "value": values[values != 0]})
-
-    parts = blocks.mapInPandas(terms, "term bigint, value double")
-    sums = parts.groupBy("term").sum("value").toArrow()
-    size = len(effects)
-    total = np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), 1 + 2 * size + n_coupled**2)
-    [loss], gradient, diagonal, curvature = np.split(total, [1, 1 + size, 1 + 2 * size])
-    stiffness = np.r_[0, np.full(size - 1, ridge)]
+def _local_effects(
+    factor: str, effects: np.ndarray, ridge: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in _block_of(batches):
+        own, _ = _solve_local(block, effects, ridge)
+        columns = {"factor": [factor] * len(own), "level_name": block.names, "effect": own}
+        yield pa.record_batch(columns)
+
+
+def _block_terms(
+    effects: np.ndarray, ridge: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A task's part of the loss, gradient and curvature, as entries to be added up."""
+    for block in _block_of(batches):
+        own, log_odds = _solve_local(block, effects, ridge)
+        chance, slots = _chance(log_odds), block.slots
+        weight = block.trials * chance * (1 - chance)
+        misfit = block.trials @ np.logaddexp(0, log_odds) - block.successes @ log_odds
+        loss = _Entries(np.array([0]), np.array([_LOSS]), np.array([misfit + ridge / 2 * own @ own]))
+        gradient = _Entries(slots, 0, (block.trials * chance - block.successes)[:, None]).summed()
+        direct = _Entries(slots[:, :, None], slots[:, None, :], weight[:, None, None]).summed()
+
+        # A local effect gives way when a shared one moves, which softens each two of its slots.
+        level, slot, tie = _Entries(block.level[:, None], slots, weight[:, None]).summed()
+        first, n_ties = np.searchsorted(level, level), np.bincount(level)[level]
+        one = np.repeat(np.arange(len(level)), n_ties)
+        other = first[one] + np.arange(len(one)) - (np.cumsum(n_ties) - n_ties)[one]
+        relief = -tie[one] * tie[other] * _give(block, weight, ridge)[level[one]]
+        softening = _Entries(slot[one], slot[other], relief).summed()
+
+        for part in loss, gradient._replace(columns=gradient.columns + _GRADIENT), direct, softening:
+            yield pa.record_batch(part._asdict())
+
+
+def _evaluate(blocks: DataFrame, ridge: float, effects: np.ndarray) -> _Point:
+    """One pass over the cells."""
+    schema = "rows bigint, columns bigint, values double"
+    parts = blocks.mapInArrow(partial(_block_terms, effects, ridge), schema)
+    sums = parts.groupBy("rows", "columns").sum("values").toArrow()
+    rows, columns, values = (column.to_numpy() for column in sums.columns)
+    slots, is_entry = np.arange(len(effects)), columns >= 0
+    stiffness = np.where(slots > 0, ridge, 0)
+    entries = zip((rows, columns, values), (slots, slots, stiffness))
     return _Point(
         effects,
-        loss + stiffness @ effects**2 / 2,
-        gradient + stiffness * effects,
-        diagonal + stiffness,
-        curvature.reshape(n_coupled, n_coupled) + np.diag(stiffness[:n_coupled]),
+        values[columns == _LOSS].sum() + stiffness @ effects**2 / 2,
+        np.bincount(rows, values * (columns == _GRADIENT)) + stiffness * effects,
+        _Entries(*(np.append(found[is_entry], penalty) for found, penalty in entries)),
     )
 
 
 def _minimise(
     evaluate: Callable[[np.ndarray], _Point], start: np.ndarray, tolerance: float
 ) -> np.ndarray:
-    point, history, damping = evaluate(start), [], 1.0
-    is_exact = len(point.curvature) == len(start)
+    point, damping = evaluate(start), 1.0
     for _ in range(_MAX_PASSES):
-        step = _newton_step(point, history)
+        step = _solve(point.curvature, point.gradient)
         length = np.abs(step).max()
         if length < tolerance:
             return point.effects - step
         trial = evaluate(point.effects - step * damping / max(1, length / 2))
         if trial.loss > point.loss * (1 + 1e-12):
             damping /= 2
-            continue
-        if not is_exact:
-            history.append((trial.effects - point.effects, trial.gradient - point.gradient))
-        point, damping = trial, 1.0
+        else:
+            point, damping = trial, 1.0
     raise ArithmeticError(f"The effects did not converge in {_MAX_PASSES} passes")
 
 
-def _newton_step(point: _Point, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Solve with the known curvature. BFGS updates from ``history`` cover the rare levels."""
-    rest, weights = point.gradient.copy(), []
-    for move, change in reversed(history):
-        weights.append(move @ rest / (move @ change))
-        rest -= weights[-1] * change
-    step, n_coupled = rest / point.diagonal, len(point.curvature)
-    step[:n_coupled] = np.linalg.solve(point.curvature, rest[:n_coupled])
-    for move, change in history:
-        step += move * (weights.pop() - change @ step / (move @ change))
-    return step
+def _solve(matrix: _Entries, right: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system by conjugate gradients, scaled by its diagonal."""
+    rows, columns, values = matrix
+    diagonal = np.bincount(rows, values * (rows == columns))
+    solution, rest, direction = np.zeros_like(right), right.copy(), right / diagonal
+    size = first_size = rest @ direction
+    while size > 1e-30 * first_size:
+        pushed = np.bincount(rows, values * direction[columns])
+        stride = size / (direction @ pushed)
+        solution, rest = solution + stride * direction, rest - stride * pushed
+        size, size_before = rest @ (rest / diagonal), size
+        direction = rest / diagonal + size / size_before * direction
+    return solution

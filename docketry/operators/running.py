@@ -1,6 +1,11 @@
-"""Running totals and ranks over groups of any size."""
+"""Running totals, ranks and previous rows over groups of any size.
 
-from collections.abc import Sequence
+A window would take a whole group through one task. Here the rows are cut into even ranges of key
+and order, each range is scanned by itself, and a group that runs over into the next range carries
+its result along. Null keys form a group. The rows are read twice, so store a costly table first.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,19 +18,35 @@ def with_totals_before(
 ) -> DataFrame:
     """Add the sum of each of ``values`` over the earlier rows of the group; summing 1 ranks from 0.
 
-    A window would take a whole group through one task. Here the rows are cut into even ranges of
-    ``keys`` and ``order``, each range is summed by itself, and a group that runs over into the next
-    range carries its total along. Null keys form a group; tied rows come in an arbitrary order.
-    ``rows`` is read twice, so store a costly table first.
+    Tied rows come in an arbitrary order.
     """
+    return _scan(rows, keys, order, values, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Add ``previous``, a struct of the ``order`` and ``columns`` of the group's row before."""
+    ranked = [*order, *columns]
+    return _scan(rows, keys, ranked, {"previous": F.struct(*ranked)}, F.max, F.greatest)
+
+
+def _scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    values: Mapping[str, Column | str],
+    aggregate: Callable[[Column | str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     stored = materialize(ranged, "ranges").withColumn("_group", F.struct(F.lit(0), *keys))
 
     subtotals = stored.groupBy("_group", "_range").agg(
-        *(F.sum(value).alias(name) for name, value in values.items())
+        *(aggregate(value).alias(name) for name, value in values.items())
     )
     earlier_ranges = _earlier(Window.partitionBy("_group").orderBy("_range"))
-    carried = F.struct(*(F.sum(name).over(earlier_ranges).alias(name) for name in values))
+    carried = F.struct(*(aggregate(name).over(earlier_ranges).alias(name) for name in values))
     # Only the first group of a range can have begun earlier, so this is at most a row per range.
     carries = (
         subtotals.withColumns({"_carried": carried, "_n": F.count("*").over(earlier_ranges)})
@@ -34,12 +55,12 @@ def with_totals_before(
     )
 
     earlier_rows = _earlier(Window.partitionBy("_range", "_group").orderBy(*order))
-    totals = {
-        name: F.zeroifnull(F.col("_carried")[name]) + F.zeroifnull(F.sum(value).over(earlier_rows))
+    results = {
+        name: combine(F.col("_carried")[name], aggregate(value).over(earlier_rows))
         for name, value in values.items()
     }
     joined = stored.join(F.broadcast(carries), ["_group", "_range"], "left")
-    return joined.withColumns(totals).drop("_group", "_range", "_carried")
+    return joined.withColumns(results).drop("_group", "_range", "_carried")
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

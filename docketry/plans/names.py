@@ -10,7 +10,8 @@ from docketry.functions import labels
 from docketry.functions.text import has_text
 from docketry.operators.graphs import connected_components, follow_chains
 from docketry.operators.joins import lookup_join, with_group_totals
-from docketry.operators.spelling import near_matches, typo_links
+from docketry.operators.spelling import near_matches
+from docketry.operators.typos import typo_links
 from docketry.plans import reports, rules
 from docketry.runtime import materialize, run_together
 from docketry.sources.tables import read_table

@@ -45,6 +45,7 @@ _FILES = "file_id bigint, delivered_at timestamp_ntz, file_name string, file_tex
 
 SCHEMAS = {
     "raw_decisions": _DECISIONS,
+    "staged_decisions": _DECISIONS,
     "raw_chambers": text_schema(CHAMBER_COLUMNS),
     "decision_snapshots": f"{_DECISIONS}, version_no int",
     "chamber_snapshots": f"{text_schema(CHAMBER_COLUMNS)}, version_no int",

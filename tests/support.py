@@ -139,6 +139,18 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
 
 
+def groups_of(links) -> set[frozenset]:
+    """The sets of two or more nodes that chains of links join."""
+    group = {}
+    for pair in links:
+        smaller, larger = sorted((group.setdefault(node, {node}) for node in pair), key=len)
+        if smaller is not larger:
+            larger |= smaller
+            group.update(dict.fromkeys(smaller, larger))
+    distinct = {id(members): members for members in group.values()}
+    return {frozenset(members) for members in distinct.values() if len(members) > 1}
+
+
 def plan_of(table: DataFrame) -> str:
     """The physical plan; after a ``collect``, also the one that really ran."""
     return table._jdf.queryExecution().executedPlan().toString()

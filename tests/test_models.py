@@ -62,18 +62,17 @@ def test_odds_ratios_are_the_penalised_optimum(spark, data_dir):
     assert sum(n_decisions for _, _, n_decisions, _ in found) == 3 * len(rows)
 
 
-@pytest.mark.parametrize("coupled_levels", [400, 12], ids=["all coupled", "rare levels apart"])
-def test_the_fit_copes_with_huge_nested_and_one_sided_levels(spark, monkeypatch, coupled_levels):
-    monkeypatch.setattr("docketry.operators.logistic._CELLS_PER_BLOCK", 30)
+@pytest.mark.parametrize(("n_judges", "n_bodies"), [(90, 30), (520, 3000)])
+def test_the_fit_copes_with_huge_nested_and_one_sided_levels(spark, n_judges, n_bodies):
     draw, rows = random.Random(7), []
-    for judge in range(90):
-        for body in {judge % 8, draw.randrange(30)}:
+    for judge in range(n_judges):
+        for body in {judge % 8, draw.randrange(n_bodies)}:
             trials = draw.choice([3, 10**7]) if body < 8 else draw.randrange(1, 30)
             rows.append(
                 (f"b{body}", f"j{judge}", trials, 0 if body == 3 else draw.randrange(trials))
             )
     cells = small_table(spark, rows, "body string, judge string, trials bigint, successes bigint")
-    fitted = fit_effects(cells, ["body"], "judge", 2, coupled_levels=coupled_levels)
+    fitted = fit_effects(cells, ["body"], "judge", 2)
     found = {
         (factor, level): effect
         for factor, level, effect in rows_of(fitted)
@@ -211,10 +210,30 @@ def test_the_forecast_beats_last_year_without_seeing_the_future(spark, medium_di
     assert errors.forecast < 0.85 * errors.n_year_before
 
 
+def test_the_forecast_learns_its_season_from_all_years(spark):
+    def june(peak_in_2015: int) -> float:
+        days = [date(year, month, 1) for year in range(2015, 2025) for month in range(1, 13)]
+        days += [date(2015, 6, 1)] * peak_in_2015
+        gold = small_table(spark, [("A", day) for day in days], "body string, decision_date date")
+        return volume.forecast_year(gold, 2025).where("month = '2025-06'").first().forecast
+
+    assert june(50) > 1.1 * june(0)
+
+
+def test_an_unknown_filing_year_is_a_clue_of_its_own(spark):
+    numbers = {"SIGILO": "OUTRAS CLASSES", "0000001-45.2030.8.99.0001": "APELACAO"}
+    schema = "case_number string, class_group string, body string, decision_type string"
+    known = small_table(spark, [(*pair, "A", "ACORDAO") for pair in numbers.items()] * 50, schema)
+    known = known.withColumn("decision_date", F.lit(date(2024, 1, 1)))
+    found = missing_class.suggest_groups(known, known.distinct())
+    assert dict(rows_of(found.select("case_number", "suggested_group"))) == numbers
+
+
 def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
     draw, start, records = random.Random(8), date(2024, 1, 1), []
     planted = {70: "size", 80: "size", 92: "defect", 101: "mix"}
-    for day in range(110):
+    planted |= dict.fromkeys(range(112, 117), "missing")
+    for day in (day for day in range(122) if planted.get(day) != "missing"):
         size = {70: 8, 80: 400}.get(day, draw.randrange(110, 130) if day % 7 < 5 else 30)
         loaded = datetime(2024, 1, 1, 6) + timedelta(days=day)
         for _ in range(size):
@@ -225,15 +244,21 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
     assert {(row.load_date - start).days: row.reasons for row in flagged.collect()} == planted
 
 
-def test_few_ordinary_loads_are_flagged_and_later_loads_change_no_verdict(spark, medium_dir):
+@pytest.mark.parametrize("tables", ["medium_dir", "large_dir"])
+def test_few_ordinary_loads_are_flagged_and_the_first_get_no_verdict(spark, request, tables):
+    scored = loads.flag_anomalous_loads(spark, request.getfixturevalue(tables)).toPandas()
+    verdicts = scored.sort_values("load_date").is_anomalous
+    assert verdicts[:28].isna().all() and verdicts[28:].notna().all()
+    assert verdicts[28:].mean() < 0.02
+
+
+def test_later_loads_change_no_verdict(spark, medium_dir):
     scored = loads.flag_anomalous_loads(spark, medium_dir)
-    assert scored.toPandas().is_anomalous.mean() < 0.02
     earlier = spark.read.parquet(f"{medium_dir}/raw_decisions.parquet").where(
         "year(_ingested_at) < 2023"
     )
-    assert_same_table(
-        loads.score_loads(earlier).toArrow(), scored.where("year(load_date) < 2023").toArrow()
-    )
+    back_then = loads.score_loads(earlier, today=date(2022, 12, 31))
+    assert_same_table(back_then.toArrow(), scored.where("year(load_date) < 2023").toArrow())
 
 
 def test_distinct_case_estimates_are_close_at_every_level(spark, data_dir):

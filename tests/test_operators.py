@@ -10,11 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from docketry.operators import graphs, joins, quantiles, sampling, spelling, timelines
+from docketry.operators import graphs, joins, quantiles, running, sampling, spelling, timelines
 from docketry.operators.clustering import k_means
 from docketry.operators.dedup import keep_first
+from docketry.operators.typos import typo_links
 from docketry.runtime import small_table
-from tests.support import bag_of, plan_of, rows_of
+from tests.support import bag_of, groups_of, plan_of, rows_of
 
 
 def largest_partition_share(table) -> float:
@@ -69,6 +70,16 @@ def test_a_hot_keys_copies_are_dropped_before_the_shuffle(hot_facts):
     assert bag_of(first.select("key", "id")) == bag_of(hot_facts.groupBy("key").max("id"))
 
 
+def test_running_totals_and_previous_rows_equal_windows_and_are_spread(hot_facts):
+    rows = hot_facts.withColumn("key", F.nullif("key", F.lit(0)))
+    over = "OVER (PARTITION BY key ORDER BY id)"
+    totals = running.with_totals_before(rows, ["key"], ["id"], before="id")
+    assert bag_of(totals) == bag_of(rows.selectExpr("*", f"sum(id) {over} - id"))
+    assert largest_partition_share(totals.where("key IS NULL")) < 0.8
+    previous = running.with_previous(rows, ["key"], ["id"], []).selectExpr("id", "previous.id AS lag")
+    assert bag_of(previous) == bag_of(rows.selectExpr("id", f"lag(id) {over}"))
+
+
 def _awkward_columns():
     draw = random.Random(1)
     huge = 2**62
@@ -197,18 +208,7 @@ def test_the_next_event_is_on_a_strictly_later_day(spark):
     assert bag_of(found.select("id", "next_day", "next_id")) == Counter(expected)
 
 
-def groups_of(links) -> set[frozenset]:
-    group = {}
-    for left, right in links:
-        joined = group.get(left, frozenset([left])) | group.get(right, frozenset([right]))
-        group.update(dict.fromkeys(joined, joined))
-    return {members for members in group.values() if len(members) > 1}
-
-
-@pytest.mark.parametrize(
-    "final_links", [10_000, 30, 0], ids=["one task", "both", "contraction alone"]
-)
-def test_components_of_a_long_chain_a_star_and_scraps(spark, final_links):
+def test_components_of_a_long_chain_a_star_and_scraps(spark):
     draw = random.Random(4)
     chain = draw.sample(range(400), 400)
     pairs = [*itertools.pairwise(chain), *((1000, 1000 + i) for i in range(300))]
@@ -216,12 +216,19 @@ def test_components_of_a_long_chain_a_star_and_scraps(spark, final_links):
     links = [(str(left), str(right)) for left, right in pairs * 2]
     found = defaultdict(set)
     table = small_table(spark, links, "node string, other string")
-    for node, component in rows_of(graphs.connected_components(table, final_links)):
+    for node, component in rows_of(graphs.connected_components(table)):
         found[component].add(node)
     assert set(map(frozenset, found.values())) == groups_of(links)
     assert all(name in members for name, members in found.items())
 
 
+def test_a_large_graph_with_a_hub_is_contracted_without_python(spark):
+    links = spark.range(1, 120_000).selectExpr("id AS node", "if(id < 40000, 0, id - id % 4) AS other")
+    components = graphs.connected_components(links)
+    sizes = bag_of(components.groupBy("component").count().select("count"))
+    assert sizes == {(40_000,): 1, (4,): 20_000}
+
+
 def test_chains_end_at_their_last_name_or_in_a_cycle(spark):
     steps = [(str(i), str(i + 1)) for i in range(70)] + [("a", "b"), ("b", "c"), ("c", "b")]
     found = rows_of(graphs.follow_chains(small_table(spark, steps, "node string, next string")))
@@ -263,15 +270,56 @@ def test_near_matches_miss_no_pair(spark, mistyped, max_edits):
     assert bag_of(found) == Counter((*pair, d) for pair, d in distances.items() if d <= max_edits)
 
 
-@pytest.mark.parametrize("crowding", [0, 0.003, 1000], ids=["patterns", "both", "pairs"])
-def test_typo_links_connect_exactly_what_two_edits_connect(spark, mistyped, crowding):
+def test_typo_links_connect_exactly_what_two_edits_connect(spark, mistyped):
     texts, distances = mistyped
-    table = small_table(spark, zip(texts), "text string")
-    links = set(rows_of(spelling.typo_links(table, crowding)))
+    links = set(rows_of(typo_links(small_table(spark, zip(texts), "text string"))))
     assert all(distances[link] <= 2 for link in links)
     assert groups_of(links) == groups_of(pair for pair, d in distances.items() if d <= 2)
 
 
+def test_typo_links_find_edits_within_runs_and_repeats(spark):
+    """Each family of three has letters of its own, so that no detour can hide a missed link."""
+    draw, texts, near = random.Random(9), set(), []
+    for family in range(500):
+        letters = chr(0x4E00 + 2 * family), chr(0x4E01 + 2 * family)
+        base, members = draw.choices(letters, k=draw.choice([1, 2, 7])) * 7, set()
+        for _ in range(3):
+            text = base[:7]
+            for _ in range(draw.randrange(3)):
+                at = draw.randrange(len(text) + 1)
+                text[at : at + draw.randrange(3)] = draw.choices(letters, k=draw.randrange(3))
+            members.add("".join(text))
+        texts |= members
+        near += [pair for pair in itertools.permutations(members, 2) if edits(*pair) <= 2]
+    links = set(rows_of(typo_links(small_table(spark, zip(texts), "text string"))))
+    assert links <= set(near) and groups_of(links) == groups_of(near)
+
+
+def test_a_crowd_of_typos_gets_a_few_links_each_whatever_its_size(spark):
+    draw, crowd_of = random.Random(10), {}
+    for length, n_typos in itertools.product([20, 400], [500, 1000, 2000]):
+        label = "".join(draw.choices("ABCDEFGH ", k=length))
+        for number in draw.sample(range(length * 200), n_typos):
+            at, letter = divmod(number, 200)
+            crowd_of[label[:at] + chr(0x100 + letter) + label[at + 1 :]] = length, n_typos
+    links = rows_of(typo_links(small_table(spark, zip(crowd_of), "text string")))
+    each = {crowd: n / crowd[1] for crowd, n in Counter(crowd_of[node] for node, _ in links).items()}
+    # Linking all pairs would give each text hundreds, and four times as many in the largest crowd.
+    assert all(n_links <= min(10, 2 * each[length, 500]) for (length, _), n_links in each.items())
+    assert sorted(map(len, groups_of(links))) == [500, 500, 1000, 1000, 2000, 2000]
+
+
+def test_k_means_settles_on_thousands_of_shapeless_points(spark):
+    points = np.random.default_rng(1).uniform(size=(5000, 2)) * [1, 0.8]
+    found = k_means(small_table(spark, points.tolist(), "x double, y double"), ["x", "y"], 4, 42)
+    table = found.toPandas()
+    means = table.groupby("cluster_no")[["x", "y"]].mean().to_numpy()
+    distances = np.linalg.norm(table[["x", "y"]].to_numpy()[:, None] - means, axis=2)
+    assert table.distance.to_numpy() == pytest.approx(distances[range(5000), table.cluster_no])
+    assert (distances.argmin(axis=1) == table.cluster_no).mean() >= 0.99
+    assert (table.distance**2).mean() <= 1.03 * (0.5**2 + 0.4**2) / 12
+
+
 def test_k_means_finds_a_heavy_point_and_three_blobs_in_any_layout(spark):
     noise = np.random.default_rng(0).normal(0, 0.05, (3000, 2))
     points = [
