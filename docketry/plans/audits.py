@@ -11,7 +11,7 @@ from docketry.functions.numbers import first_digits
 from docketry.functions.rows import evaluated_here, first_match, names_where
 from docketry.functions.text import has_text, normalise
 from docketry.operators.checks import value_counts
-from docketry.operators.joins import lookup_join, with_group_totals
+from docketry.operators.joins import fits_broadcast, lookup_join, with_group_totals
 from docketry.plans import rules
 from docketry.plans.export import read_extract
 from docketry.runtime import materialize, small_table
@@ -40,21 +40,22 @@ def reconcile_files(raw: DataFrame, crosswalk: DataFrame) -> DataFrame:
 def trace_extract(extract: DataFrame, raw: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Whether each upstream decision was published, quarantined or never loaded.
 
-    Only the raw rows of the extract's ids are cleaned, so a small pull is cheap to trace.
+    The raw table is scanned once. If the extract's ids can be broadcast, only their rows go on.
     """
     upstream = rules.identify(extract.select("_id"))
     wanted = upstream.select("decision_id")
     records = rules.identify(rules.without_unused(raw))
-    loaded = lookup_join(records, wanted, ["decision_id"], "left_semi")
-    loads = loaded.groupBy("decision_id").agg(F.count("*").alias("n_raw_rows"))
-    cleaned = rules.clean(rules.first_copies(loaded.drop("decision_id")))
-    fates = rules.classify(rules.resolve(cleaned, crosswalk)).select(
+    if fits_broadcast(wanted):
+        records = records.join(F.broadcast(wanted), "decision_id", "left_semi")
+    firsts = rules.winning_copies(records, F.col("_ingested_at"), n_raw_rows=F.count("*"))
+    fates = rules.classify(rules.resolve(rules.clean(firsts), crosswalk)).select(
         "decision_id",
         F.when(F.isnull("reject_reason"), "published").otherwise("quarantined").alias("status"),
         "reject_reason",
+        "n_raw_rows",
         F.col("_ingested_at").alias("first_loaded_at"),
     )
-    traced = upstream.join(fates, "decision_id", "left").join(loads, "decision_id", "left")
+    traced = upstream.join(fates, "decision_id", "left")
     return traced.na.fill({"status": "missing", "n_raw_rows": 0}).select(
         "_id", "status", "reject_reason", "n_raw_rows", "first_loaded_at"
     )

@@ -62,14 +62,11 @@ def check_model(model: str, tables: Mapping[str, DataFrame]) -> list[Row]:
 def check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all the checks on the tables built from the raw ones, whatever fails along the way."""
     crosswalk = rules.read_crosswalk(spark, data_dir)
-    treated = materialize(rules.read_treated(spark, data_dir), "treated")
-    valid = rules.valid_of(treated)
-    tables = {
-        "crosswalk": crosswalk,
-        "valid": valid,
-        "quarantine": rules.quarantine_of(treated),
-        "gold": rules.gold_of(valid),
-    }
+    needed = dict.fromkeys(check.column for check in CHECKS if check.table != "crosswalk")
+    wide = rules.gold_of(rules.read_treated(spark, data_dir), keep=["reject_reason"])
+    treated = materialize(wide.select(*needed), "checked-columns")
+    valid, quarantine = rules.valid_of(treated), rules.quarantine_of(treated)
+    tables = {"crosswalk": crosswalk, "valid": valid, "quarantine": quarantine, "gold": valid}
     return checks.run_checks(tables, CHECKS).orderBy("check_no")
 
 

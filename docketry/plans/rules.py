@@ -93,6 +93,25 @@ def first_copies(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return keep_first(identify(raw), ["decision_id", *within], ["_ingested_at", *ties])
 
 
+def winning_copies(
+    records: DataFrame, precedence: Column, carry: Sequence[str] = (), **totals: Column
+) -> DataFrame:
+    """Of each identified decision, the copy of lowest ``precedence``, and ``totals`` over all.
+
+    This is ``first_copies`` as an aggregation, which a stream can keep as its state. The columns
+    in ``carry`` stay with their copy, and break any ties that are left.
+    """
+    ties = [name for name in TIE_BREAK_COLUMNS if name in records.columns]
+    fields = [*ties, "_ingested_at", *carry]
+    copy = F.min(nulls_last_key(["precedence", *fields])).alias("copy")
+    return (
+        records.withColumn("precedence", precedence)
+        .groupBy(F.xxhash64("decision_id").alias("id_hash"), "decision_id")
+        .agg(copy, *(total.alias(name) for name, total in totals.items()))
+        .select("decision_id", *(f"copy.{name}" for name in fields), *totals)
+    )
+
+
 def clean(raw: DataFrame, spellings_from: DataFrame | None = None) -> DataFrame:
     """Add the typed and normalised fields. What cannot be read becomes null, never a guess.
 

@@ -11,7 +11,7 @@ from docketry.functions.text import has_text
 from docketry.operators.timelines import merge_spans
 from docketry.plans import rules
 from docketry.runtime import scratch_folder
-from docketry.sources.increments import KeyedTable, StepTable
+from docketry.sources.increments import StepTable
 from docketry.sources.tables import read_table
 from docketry.streaming.job import STATE_PER_PERIOD, RecordJob
 
@@ -93,7 +93,8 @@ class CaseSessions(RecordJob):
     """Each case's bursts of decisions, joined whenever a late record bridges two of them.
 
     Without a watermark, Spark's session windows would emit every session on every batch. Here a
-    batch merges with the stored sessions of its own cases, and rewrites only those.
+    batch appends the sessions of its own records and reads nothing else. Sessions merge in any
+    order, so a reader joins those of all batches, and a filter on the case reaches the files.
     """
 
     raw_columns = ("numproccnj", "descrtipdoc", "dthrmov")
@@ -103,7 +104,7 @@ class CaseSessions(RecordJob):
         schema = (
             "case_number string, first_date date, last_date date, n_rows bigint, n_single bigint"
         )
-        self._sessions = KeyedTable(spark, self.folder / "sessions", schema, "case_number")
+        self._sessions = StepTable(spark, self.folder / "sessions", schema)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """Each record as a session of one day."""
@@ -116,18 +117,17 @@ class CaseSessions(RecordJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace the sessions of the cases that the batch touched."""
-        new = batch.persist().where(has_text("case_number") & F.isnotnull("first_date"))
-        try:
-            spans = self._sessions.read(before=batch_id, keys_of=new).unionByName(new)
-            merged = merge_spans(spans, ["case_number"], SESSION_GAP_DAYS, ["n_rows", "n_single"])
-            self._sessions.apply(merged.withColumn("deleted", F.lit(False)), batch_id)
-        finally:
-            batch.unpersist()
+        """Store the sessions that the batch forms by itself."""
+        days = batch.where(has_text("case_number") & F.isnotnull("first_date"))
+        self._sessions.write(self._merged(days), batch_id)
 
     def result(self) -> DataFrame:
         """All sessions, each case's open one included."""
-        return self._sessions.read()
+        return self._merged(self._sessions.all())
+
+    @staticmethod
+    def _merged(spans: DataFrame) -> DataFrame:
+        return merge_spans(spans, ["case_number"], SESSION_GAP_DAYS, ["n_rows", "n_single"])
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,22 @@ def test_a_late_record_bridges_two_sessions(feed):
     assert sessions("2024-03-31") == [(date(2024, 1, 1), date(2024, 6, 29), 3), (last, last, 1)]
 
 
+@pytest.mark.parametrize(
+    ("job_type", "history"), [(LiveMonthlyRates, "ledger"), (CaseSessions, "sessions")]
+)
+def test_a_batch_does_not_read_what_other_batches_stored(feed, tmp_path, job_type, history):
+    feed(job_type, decision("old"))
+    stored = {path: path.read_bytes() for path in (tmp_path / "job" / history).rglob("*.parquet")}
+    for path in stored:
+        # Deliberately corrupted for the test: any batch that read this file would fail.
+        path.write_bytes(b"unreadable")
+    feed(job_type, decision("new"), decision("old", **LATE))
+    feed(job_type, decision("new", descrtipdoc="Decisão monocrática", **EARLY))
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert stored and rows_of(feed(job_type, decision("last")).select("n_single")) == [(1,)]
+
+
 def test_an_alert_needs_strictly_more_than_three_percent(feed):
     faulty = decision("x", classe="", dthrmov="")
     at_the_limit = feed(QualityAlerts, *[decision("a")] * 97, *[faulty] * 3)
