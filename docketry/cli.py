@@ -4,6 +4,7 @@ import argparse
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from itertools import chain
 
 from pyspark.errors import AnalysisException
@@ -41,6 +42,13 @@ def _export(spark: SparkSession, args: Arguments) -> DataFrame:
     return written.groupBy().count().toDF("n_rows_written")
 
 
+def _deliver(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Export a batch of the extract into the landing area, ready for the next ingest."""
+    rows = export.batch_rows(spark, args.extract, args.batch, args.defect_seed)
+    location = export.deliver(rows, args.landing, datetime.now(UTC))
+    return small_table(spark, [[location]], "delivery string")
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Preserve new deliveries as snapshots and load the raw layer."""
     stores = ingest.ingest(spark, args.landing, args.snapshots, Warehouse(spark, args.warehouse))
@@ -116,11 +124,11 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(positional, help=_POSITIONALS[positional])
         return added
 
-    exporting = command(_export, "extract", "output")
-    exporting.add_argument(
-        "--batch", type=int, choices=(1, 2), default=1, help="1: oldest 80%%, 2: all"
-    )
-    exporting.add_argument("--defect-seed", type=int, help="plant defects, picked with this seed")
+    for each in command(_export, "extract", "output"), command(_deliver, "extract", "landing"):
+        each.add_argument(
+            "--batch", type=int, choices=(1, 2), default=1, help="1: oldest 80%%, 2: all"
+        )
+        each.add_argument("--defect-seed", type=int, help="plant defects, picked with this seed")
     command(_ingest, "landing", "snapshots", "warehouse")
     building = command(_build, "warehouse")
     building.add_argument(

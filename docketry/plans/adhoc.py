@@ -1,34 +1,70 @@
 """An analyst's own Spark SQL over the warehouse."""
 
+import re
+from functools import partial
 from pathlib import Path
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.plans import reports
 from docketry.plans.build import MODEL_TABLES, build_layers, open_warehouse
+from docketry.runtime import run_together, scratch_folder
 from docketry.sources.warehouse import Warehouse
 
-YEARLY_ACTIVITY = Path(__file__).parent / "sql" / "yearly_activity.sql"
+YEARLY_ACTIVITY = Path(__file__).parent / "questions" / "yearly_activity.sql"
+QUARANTINE_WORKLIST = Path(__file__).parent / "questions" / "quarantine_worklist.sql"
+
+# White space, and comments that are not nested.
+_GAP = r"(?:\s|--(?:\\\n|[^\r\n])*+|/\*(?:(?!/\*|\*/).)*+\*/)*+"
+_INSPECTION = re.compile(rf"(?is){_GAP}(?:DESC|DESCRIBE|SHOW)\b")
+_EXPLAIN = re.compile(rf"(?is)\A{_GAP}EXPLAIN\b(?:{_GAP}(?:EXTENDED|CODEGEN|COST|FORMATTED)\b)?")
+
+# The catalog is shared, so one warehouse at a time has its names in it.
+_catalog = Lock()
+_registered: set[str] = set()
 
 
 class RefusedStatementError(ValueError):
-    """A statement is not a valid query that only reads."""
+    """A statement is not a valid one that only reads."""
 
 
 def run_statement(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Run one reading statement. Tables go by ``<layer>_<table>``, such as ``gold_decisions``.
+    """Run a query, its ``EXPLAIN``, a ``DESCRIBE`` or a ``SHOW``.
 
-    Spark is first asked to describe the statement as a query, which runs nothing and fails for
-    anything that writes, drops or sets. This guards against mistakes; it is not a sandbox.
+    Tables go by ``gold.decisions`` or ``gold_decisions``; both are views in the session's catalog.
+    Spark is first asked to describe a query, which runs nothing and fails for anything that
+    writes, drops or sets. This guards against mistakes; it is not a sandbox.
     """
-    for name, table in warehouse.read_all().items():
-        table.createOrReplaceTempView(name.replace(".", "_"))
-    try:
-        warehouse.spark.sql(f"DESCRIBE QUERY {statement}")
-    except AnalysisException as error:
-        raise RefusedStatementError(f"Only a valid query that reads can be run: {error}") from error
-    return warehouse.spark.sql(statement)
+    with _catalog:
+        _register_views(warehouse)
+        try:
+            if not _INSPECTION.match(statement):
+                warehouse.spark.sql(f"DESCRIBE QUERY {_EXPLAIN.sub('', statement)}")
+            return warehouse.spark.sql(statement)
+        except AnalysisException as error:
+            message = f"Only a valid statement that reads can be run: {error}"
+            raise RefusedStatementError(message) from error
+
+
+def _register_views(warehouse: Warehouse) -> None:
+    """Point both names of each table at its latest build, and forget another warehouse's."""
+    spark, names = warehouse.spark, warehouse.tables(["*"])
+    for layer in {name.partition(".")[0] for name in names}:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {scratch_folder(spark, layer)!r}")
+    for stale in _registered.difference(names):
+        spark.sql(f"DROP VIEW IF EXISTS {stale}")
+        spark.catalog.dropTempView(stale.replace(".", "_"))
+    _registered.clear()
+    _registered.update(names)
+
+    def register(name: str) -> None:
+        files = warehouse.location(name).replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{files}`")
+        warehouse.read(name).createOrReplaceTempView(name.replace(".", "_"))
+
+    run_together(spark, *(partial(register, name) for name in names))
 
 
 def run_statement_file(warehouse: Warehouse, path: str | Path | None = None) -> DataFrame:
@@ -43,3 +79,10 @@ def sql_over_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = open_warehouse(spark, data_dir)
     build_layers(warehouse)
     return run_statement_file(warehouse, YEARLY_ACTIVITY)
+
+
+def quarantine_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse and ask it, in SQL, what is wrong with each rejected decision and where."""
+    warehouse = open_warehouse(spark, data_dir)
+    build_layers(warehouse)
+    return run_statement_file(warehouse, QUARANTINE_WORKLIST)

@@ -4,23 +4,28 @@ A few mass cases hold a large share of all decisions, so nothing here gives a ca
 before its rows have been reduced.
 """
 
+from collections.abc import Sequence
+from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docketry.functions import case_numbers, labels
 from docketry.functions.rows import first_match
-from docketry.functions.text import trim_spaces
+from docketry.functions.text import has_text, trim_spaces
 from docketry.operators.dedup import keep_first
 from docketry.operators.graphs import connected_components, links_by_shared_value
 from docketry.operators.joins import with_group_totals
 from docketry.operators.quantiles import histogram_quantiles
+from docketry.operators.running import with_previous
 from docketry.operators.timelines import with_next_event
 from docketry.plans.rules import read_gold
+from docketry.runtime import materialize
 from docketry.sources.tables import read_table
 
 EARLIEST_FILING_YEAR = 1900
+OBSERVED_UNTIL = date(2025, 12, 31)
 
 
 def validate_numbers(raw: DataFrame) -> DataFrame:
@@ -61,13 +66,14 @@ def families(raw: DataFrame) -> DataFrame:
     )
 
 
-def panel_follow_ups(gold: DataFrame) -> DataFrame:
+def panel_follow_ups(gold: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each single-judge decision with the first panel decision of its case on a later day."""
     decisions = gold.where(case_numbers.is_well_formed(F.col("case_number"))).select(
         "decision_id",
         "case_number",
         "decision_date",
         (F.col("decision_type") == labels.PANEL).alias("by_panel"),
+        *keep,
     )
     followed = with_next_event(decisions, "case_number", "decision_date", "decision_id", "by_panel")
     return followed.select(
@@ -77,9 +83,63 @@ def panel_follow_ups(gold: DataFrame) -> DataFrame:
         F.col("next_id").alias("panel_id"),
         F.col("next_day").alias("panel_date"),
         F.datediff("next_day", "decision_date").alias("days_to_panel"),
+        *keep,
     )
 
 
+def review_curves(gold: DataFrame, observed_until: date) -> DataFrame:
+    """Per area and class group, the share of single-judge decisions before a panel by each day.
+
+    This is the Kaplan-Meier estimate: a decision that no panel has followed by ``observed_until``
+    counts for as long as it was watched, so recent ones don't pass for unchallenged.
+    """
+    group, end = ["area", "class_group"], F.lit(observed_until)
+    followed = panel_follow_ups(gold.where(F.col("decision_date") <= end), keep=group)
+    n_days = F.coalesce("days_to_panel", F.datediff(end, "decision_date")).alias("n_days")
+    days = followed.groupBy(*group, n_days).agg(
+        F.count("*").alias("n_ending"), F.count("days_to_panel").alias("n_reviewed")
+    )
+    curve = Window.partitionBy(*group)
+    n_at_risk = F.sum("n_ending").over(curve.orderBy(F.desc("n_days"))).alias("n_at_risk")
+    unreviewed = F.product(1 - F.col("n_reviewed") / F.col("n_at_risk"))
+    reviews = days.select(*group, "n_days", n_at_risk, "n_reviewed").where("n_reviewed > 0")
+    return reviews.withColumn("share_reviewed", 1 - unreviewed.over(curve.orderBy("n_days")))
+
+
+def transfers(gold: DataFrame) -> DataFrame:
+    """For each two bodies, how often and how soon a case's next decision went from one to the other.
+
+    Staying in a body counts too. ``share`` is of all steps from ``from_body``.
+    """
+    order, route = ["decision_date", "decision_id"], ["from_body", "to_body"]
+    usable = gold.where(has_text("body") & case_numbers.is_well_formed(F.col("case_number")))
+    decisions = materialize(usable.select("case_number", *order, "body"), "case-decisions")
+    steps = (
+        with_previous(decisions, ["case_number"], order, ["body"])
+        .where("previous IS NOT NULL")
+        .selectExpr(
+            "previous.body AS from_body",
+            "body AS to_body",
+            "case_number",
+            "datediff(decision_date, previous.decision_date) AS n_days",
+        )
+    )
+    # A case is counted at its quickest step, which lets one histogram carry both figures.
+    quickest = F.min("n_days").over(Window.partitionBy(*route, "case_number"))
+    histogram = (
+        steps.groupBy(*steps.columns)
+        .count()
+        .withColumn("counts_case", F.col("n_days") == quickest)
+        .groupBy(*route, "n_days")
+        .agg(F.sum("count").alias("n_steps"), F.count_if("counts_case").alias("n_cases"))
+    )
+    totals = [F.sum(name).alias(name) for name in ("n_steps", "n_cases")]
+    median = {"median_days": Fraction(1, 2)}
+    routes = histogram_quantiles(histogram, route, "n_days", "n_steps", median, also=totals)
+    share = F.col("n_steps") / F.sum("n_steps").over(Window.partitionBy("from_body"))
+    return routes.select(*route, "n_steps", "n_cases", share.alias("share"), "median_days")
+
+
 def ages_at_first_decision(gold: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of the days from the filing year's start to a decision."""
     number, keys = F.col("case_number"), ["area", "class_group", "decision_type"]
@@ -109,6 +169,16 @@ def panel_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_follow_ups(read_gold(spark, data_dir))
 
 
+def panel_review_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many single-judge decisions come before a panel as time passes."""
+    return review_curves(read_gold(spark, data_dir), OBSERVED_UNTIL)
+
+
+def case_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each body's cases go for their next decision."""
+    return transfers(read_gold(spark, data_dir))
+
+
 def case_age_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether single-judge decisions come sooner, by area and type of appeal."""
     return ages_at_first_decision(read_gold(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docketry.operators.joins import lookup_join, with_group_totals
 from docketry.plans.ingest import ARCHIVES, SOURCES, open_landing, unpack_archives
-from docketry.runtime import materialize, run_together
+from docketry.runtime import materialize, run_together, scratch_folder
 from docketry.sources.csv_text import header_names
 from docketry.sources.landing import Landing
 from docketry.sources.tables import (
@@ -77,8 +77,11 @@ def header_drift(files: DataFrame) -> DataFrame:
 
 def latest_decision_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source columns of the newest delivery exactly as written, for a look before ingesting."""
-    landing = open_landing(spark, unpack_archives(spark, data_dir, ["decisions"]), "decisions")
-    newest = landing.deliveries()[-1:]
+    archive = read_table(spark, data_dir, ARCHIVES["decisions"])
+    landing = open_landing(spark, scratch_folder(spark, "landing"), "decisions")
+    last_arrival = archive.agg(F.max("delivered_at")).scalar()
+    landing.unpack(archive.where(F.col("delivered_at") == last_arrival))
+    newest = landing.deliveries()
     return conform(landing.records(landing.manifest(newest), newest), SOURCE_COLUMNS)
 
 

@@ -1,36 +1,58 @@
-"""Drills: plant known defects in real data and see whether the build catches every one."""
+"""Drills: cause known trouble with real data, and see whether the warehouse withstands it."""
 
+from collections.abc import Callable
+from datetime import UTC, datetime
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.labels import BAD_DATE
-from docketry.plans import export, rules
-from docketry.runtime import materialize
+from docketry.plans import export, reports, rules
+from docketry.plans.build import MODEL_TABLES
+from docketry.plans.ingest import ingest
+from docketry.plans.revisions import VersionedSources
+from docketry.runtime import materialize, scratch_folder, small_table
+from docketry.sources.warehouse import Warehouse
+
+_PLANNED_FAILURE = "This write fails on purpose, as a drill"
+_PUBLISHED = (
+    "version_no int, attempt_no int, month string, area string, n_decisions bigint, n_single bigint"
+)
 
 
-def score_drill(extract: DataFrame, crosswalk: DataFrame, seed: int = export.SEED) -> DataFrame:
-    """Per ``defect``: how many decisions got it, and in how many the build dealt with it.
+def score_drill(
+    extract: DataFrame,
+    crosswalk: DataFrame,
+    seed: int = export.SEED,
+    treat: Callable[[DataFrame, DataFrame], DataFrame] = rules.treat,
+) -> DataFrame:
+    """Per ``defect``: how many decisions got it, and in how many ``treat`` dealt with it.
 
-    The extract is treated with and without defects. Noise must leave the class as it was, a
-    blanked date must be quarantined, and a copy must not add a row.
+    The spoiled extract is delivered as CSV, ingested and treated. Every planted decision must come
+    out exactly once; noise must leave its class as it was, and a blanked date must be quarantined.
     """
-    picks = export.pick_defects(extract, seed)
-    loaded = extract.withColumn("_ingested_at", F.lit(0))
-    sound = rules.clean_unique(loaded).select(
-        "decision_id", F.col("case_class").alias("sound_class")
-    )
-    spoiled = rules.clean_unique(export.with_defects(loaded, picks))
-    planted = materialize(
-        rules.classify(rules.resolve(spoiled, crosswalk))
-        .withColumns(picks)
-        .where(F.greatest(*picks))
-        .select("decision_id", "case_class", "reject_reason", *picks),
-        "planted",
+    spark, picks = extract.sparkSession, export.pick_defects(extract, seed)
+    # Ids that differ only in padding are one decision, and would hide one another's defects.
+    unique = materialize(rules.first_copies(extract.withColumn("_ingested_at", F.lit(0))), "unique")
+    landing_root, snapshots = scratch_folder(spark, "landing"), scratch_folder(spark, "snapshots")
+    spoiled = export.with_defects(unique.select(*extract.columns), picks)
+    export.deliver(spoiled, landing_root, datetime.now(UTC))
+    [store] = ingest(spark, landing_root, snapshots, sources=["decisions"])
+
+    outcomes = treat(store.read(), crosswalk).groupBy("decision_id").agg(
+        F.count("*").alias("n_rows"),
+        F.max("case_class").alias("treated_class"),
+        F.max("reject_reason").alias("reject_reason"),
     )
+    planted = rules.clean(unique.withColumns(picks).where(F.greatest(*picks)))
+    is_once = F.col("n_rows") == 1
     handled = {
-        "noised": F.col("case_class").eqNullSafe(F.col("sound_class")),
-        "blanked": F.col("reject_reason") == BAD_DATE,
-        "copied": F.col("count") == 1,
+        "noised": is_once & F.col("treated_class").eqNullSafe(F.col("case_class")),
+        "blanked": is_once & (F.col("reject_reason") == BAD_DATE),
+        "copied": is_once,
     }
     scores = [
         F.struct(
@@ -40,7 +62,7 @@ def score_drill(extract: DataFrame, crosswalk: DataFrame, seed: int = export.SEE
         )
         for defect, outcome in handled.items()
     ]
-    decisions = planted.groupBy(*planted.columns).count().join(sound, "decision_id")
+    decisions = planted.join(outcomes, "decision_id", "left")
     return decisions.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
 
 
@@ -49,6 +71,38 @@ def defect_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_drill(export.read_extract(spark, data_dir), rules.read_crosswalk(spark, data_dir))
 
 
+def fail_to_replace(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    """Begin to replace a table by ``rows``, with one more task that fails once it is writing."""
+    fuse = warehouse.spark.range(2, numPartitions=1).where(
+        F.assert_true(F.col("id") == 0, _PLANNED_FAILURE).isNull()
+    )
+    try:
+        warehouse.replace(name, rows.unionByName(fuse.select(), allowMissingColumns=True))
+    except (Py4JJavaError, PySparkException) as error:
+        if _PLANNED_FAILURE not in str(error):
+            raise
+    else:
+        raise AssertionError(f"The write of {name} should have failed")
+
+
+def publish_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the gold of each snapshot in turn, first in a write that fails and then properly.
+
+    After each attempt a new reader counts the published table by month and area. After a failed
+    one it must find the gold of the version before, whole, or no table if there was none.
+    """
+    sources, name = VersionedSources.read(spark, data_dir), MODEL_TABLES["gold"]
+    root, seen = scratch_folder(spark, "warehouse"), [small_table(spark, [], _PUBLISHED)]
+    for version_no in sources.versions:
+        gold = materialize(sources.gold(version_no), "gold")
+        for attempt_no, attempt in enumerate([fail_to_replace, Warehouse.replace], start=1):
+            attempt(Warehouse(spark, root), name, gold)
+            if name in (reader := Warehouse(spark, root)).tables():
+                counts = reports.tally(reader.read(name), "month", "area")
+                seen.append(counts.select(F.lit(version_no), F.lit(attempt_no), *seen[0].columns[2:]))
+    return reduce(DataFrame.union, seen)
+
+
 def extract_with_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract with only the class noise planted, to exercise normalising by itself."""
     rows = export.read_extract(spark, data_dir)

@@ -1,6 +1,8 @@
 """Exporting the court's extract as CSV, with only the columns that may leave it."""
 
 import math
+import uuid
+from datetime import datetime
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +13,7 @@ from docketry.operators.quantiles import IntegerColumn
 from docketry.operators.sampling import pick_conditions
 from docketry.runtime import scratch_folder, small_table
 from docketry.sources.csv_text import read_csv, write_csv
+from docketry.sources.storage import Folder
 from docketry.sources.tables import SOURCE_COLUMNS, read_required, read_table, table_path
 
 OLDEST_BATCH, FULL_BATCH = 1, 2
@@ -24,6 +27,23 @@ DEFECT_SHARES = {
 }
 SEED = 42
 
+_ROWS_PER_DELIVERED_FILE = 100_000
+
+
+def batch_rows(
+    spark: SparkSession, extract_path: str, batch: int, defect_seed: int | None = None
+) -> DataFrame:
+    """The rows to export: batch 1 is the oldest 80% of the decisions and batch 2 is all of them.
+
+    With ``defect_seed``, defects are planted first. A missing column raises an error at once.
+    """
+    if batch not in (OLDEST_BATCH, FULL_BATCH):
+        raise ValueError(f"The batch is {OLDEST_BATCH} or {FULL_BATCH}, not {batch}")
+    rows = read_required(spark, extract_path, SOURCE_COLUMNS)
+    if defect_seed is not None:
+        rows = with_defects(rows, pick_defects(rows, defect_seed))
+    return oldest_share(rows, OLDEST_SHARE) if batch == OLDEST_BATCH else rows
+
 
 def export_batch(
     spark: SparkSession,
@@ -32,19 +52,24 @@ def export_batch(
     batch: int,
     defect_seed: int | None = None,
 ) -> DataFrame:
-    """Write a batch to ``<output_folder>/decisions``, replacing the last, and read it back.
+    """Write ``batch_rows`` to ``<output_folder>/decisions``, replacing the last; read them back."""
+    return write_export(batch_rows(spark, extract_path, batch, defect_seed), output_folder)
+
 
-    Batch 1 is the oldest 80% of the decisions and batch 2 is all of them. With ``defect_seed``,
-    defects are planted first. A missing column stops the job before anything is written.
+def deliver(rows: DataFrame, landing_root: str, delivered_at: datetime) -> str:
+    """Export the rows as a delivery where the ingest looks for it, and return its location.
+
+    The delivery appears whole or not at all. Equal rows always give equal files, however they are
+    partitioned, so that the ingest sees when nothing has changed. A time without a zone is in UTC.
     """
-    if batch not in (OLDEST_BATCH, FULL_BATCH):
-        raise ValueError(f"The batch is {OLDEST_BATCH} or {FULL_BATCH}, not {batch}")
-    rows = read_required(spark, extract_path, SOURCE_COLUMNS)
-    if defect_seed is not None:
-        rows = with_defects(rows, pick_defects(rows, defect_seed))
-    if batch == OLDEST_BATCH:
-        rows = oldest_share(rows, OLDEST_SHARE)
-    return write_export(rows, output_folder)
+    n_files = max(1, math.ceil(rows.count() / _ROWS_PER_DELIVERED_FILE))
+    texts = rows.select(*(F.col(name).cast("string") for name in rows.columns)).na.fill("")
+    files = texts.repartition(n_files, *rows.columns).sortWithinPartitions(*rows.columns)
+    landing = Folder(rows.sparkSession, f"{landing_root}/decisions")
+    draft, name = f"upload-{uuid.uuid4().hex}", f"{delivered_at:%Y%m%dT%H%M%S.%f%z}"
+    write_csv(files, landing / draft)
+    landing.move(draft, name)
+    return landing / name
 
 
 def write_export(rows: DataFrame, output_folder: str) -> DataFrame:

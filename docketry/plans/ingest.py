@@ -6,15 +6,16 @@ the raw layer is always loaded from a snapshot, so that a rebuild sees what the
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.runtime import run_together, scratch_folder, small_table
+from docketry.runtime import run_together, scratch_folder, small_table, write_table
 from docketry.sources.file_tasks import delivery_time
 from docketry.sources.landing import CsvLanding, JsonLanding, Landing, delivery_fingerprints
-from docketry.sources.snapshots import REJECTED, UNCHANGED, WRITTEN, LogEntry, SnapshotStore
+from docketry.sources.snapshots import LATE, REJECTED, UNCHANGED, WRITTEN, LogEntry, SnapshotStore
 from docketry.sources.tables import SCHEMAS, read_table
 from docketry.sources.warehouse import Warehouse
 
@@ -42,30 +43,33 @@ def open_landing(spark: SparkSession, landing_root: str, source: str) -> Landing
     return CsvLanding(spark, location)
 
 
-def open_stores(spark: SparkSession, snapshot_root: str) -> list[SnapshotStore]:
-    """The snapshot store of each of ``SOURCES``."""
-    return [SnapshotStore(spark, snapshot_root, source) for source in SOURCES]
+def open_stores(
+    spark: SparkSession, snapshot_root: str, sources: Sequence[str] = SOURCES
+) -> list[SnapshotStore]:
+    """The snapshot store of each source."""
+    return [SnapshotStore(spark, snapshot_root, source) for source in sources]
 
 
 def ingest(
-    spark: SparkSession, landing_root: str, snapshot_root: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    landing_root: str,
+    snapshot_root: str,
+    warehouse: Warehouse | None = None,
+    sources: Sequence[str] = SOURCES,
 ) -> list[SnapshotStore]:
     """Preserve every new delivery that changed, then point the raw layer at the latest versions.
 
     Running it again, also after a crash, picks up where the log ends.
     """
-    landings = [open_landing(spark, landing_root, source) for source in SOURCES]
+    landings = [open_landing(spark, landing_root, source) for source in sources]
     if missing := [landing.folder.location for landing in landings if not landing.deliveries()]:
         raise MissingSourcesError(f"No delivery was found in: {', '.join(missing)}")
 
     def preserve(landing: Landing, store: SnapshotStore) -> None:
         while entries := stage_new_deliveries(landing, store, _DELIVERIES_PER_COMMIT):
             store.record(entries)
-        logged = {entry.delivered_at for entry in store.entries}
-        if stale := [name for name in landing.deliveries() if delivery_time(name) not in logged]:
-            _log.warning("Ignored deliveries of %s that came out of order: %s", store.source, stale)
 
-    stores = open_stores(spark, snapshot_root)
+    stores = open_stores(spark, snapshot_root, sources)
     run_together(spark, *(partial(preserve, *pair) for pair in zip(landings, stores)))
     if warehouse:
         load_raw(stores, warehouse)
@@ -78,7 +82,8 @@ def stage_new_deliveries(
     """Store the next deliveries that differ from the version before; return the entries to record.
 
     Only the latest version is compared, so a source that goes back to older content gets a new
-    version, and "latest" always means "what was delivered last".
+    version, and "latest" always means "what was delivered last". A delivery that turns up after a
+    newer one is logged as late, and its rows are kept apart from the versions.
     """
     new = _new_deliveries(landing, store)[:at_most]
     if not new:
@@ -91,9 +96,15 @@ def stage_new_deliveries(
     entries = _decide_outcomes([described[name] for name in new], store)
     changed = {e.version_no: name for name, e in zip(new, entries) if e.outcome == WRITTEN}
 
+    def records_of(name: str) -> DataFrame:
+        return landing.records(manifest.where(F.col("delivery") == name), [name])
+
     def stage(version_no: int) -> tuple[int, int]:
-        files = manifest.where(F.col("delivery") == changed[version_no])
-        return store.stage(landing.records(files, [changed[version_no]]), version_no)
+        return store.stage(records_of(changed[version_no]), version_no)
+
+    for name, entry in zip(new, entries):
+        if entry.outcome == LATE:
+            write_table(records_of(name), store.late_location(entry.delivered_at))
 
     sizes = {number: (e.n_rows, e.n_columns) for number, e in store.versions().items()}
     sizes.update(zip(changed, run_together(store.spark, *(partial(stage, n) for n in changed))))
@@ -106,20 +117,24 @@ def stage_new_deliveries(
 
 
 def _new_deliveries(landing: Landing, store: SnapshotStore) -> list[str]:
-    """The deliveries after the last one in the log, oldest first."""
-    last = max((entry.delivered_at for entry in store.entries if entry.delivered_at), default=None)
-    return [name for name in landing.deliveries() if last is None or delivery_time(name) > last]
+    """The deliveries that are not in the log, oldest first."""
+    logged = {entry.delivered_at for entry in store.entries}
+    return [name for name in landing.deliveries() if delivery_time(name) not in logged]
 
 
 def _decide_outcomes(deliveries: Sequence[Row], store: SnapshotStore) -> list[LogEntry]:
     """A log entry, as yet without sizes, for each ``delivery_fingerprints`` row in turn."""
     version_no = store.resolve()
     stored_fingerprint = None if version_no is None else store.versions()[version_no].fingerprint
-    entries = []
+    accepted = (e.delivered_at for e in store.entries if e.outcome in (WRITTEN, UNCHANGED))
+    newest, entries = max(filter(None, accepted), default=datetime.min), []
     for name, fingerprint, problem in deliveries:
         if problem:
             outcome = REJECTED
             _log.warning("Rejected delivery %s of %s. %s", name, store.source, problem)
+        elif delivery_time(name) < newest:
+            outcome = LATE
+            _log.warning("Delivery %s of %s came after a newer one.", name, store.source)
         elif fingerprint == stored_fingerprint:
             outcome = UNCHANGED
         else:

@@ -6,6 +6,7 @@ over a decision's history stay tiny.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -86,13 +87,18 @@ def compare_latest(store: SnapshotStore) -> DataFrame:
     last_two = list(store.versions())[-2:]
     if len(last_two) < 2:
         raise ValueError(f"The source {store.source} needs two versions to compare")
-    previous, current = (
+    return profile_stored(store, last_two)
+
+
+def profile_stored(store: SnapshotStore, versions: Sequence[int]) -> DataFrame:
+    """The ``profile_versions`` of some of a store's versions, empty ones included."""
+    stacked = (
         conform(store.read(number), SOURCE_COLUMNS).withColumn("version_no", F.lit(number))
-        for number in last_two
+        for number in versions
     )
-    listed = small_table(store.spark, [[number] for number in last_two], "version_no int")
-    profiles = listed.join(profile_versions(previous.union(current)), "version_no", "left")
-    return profiles.na.fill(0).orderBy("version_no")
+    profiles = profile_versions(reduce(DataFrame.union, stacked))
+    listed = small_table(store.spark, [[number] for number in versions], "version_no int")
+    return listed.join(profiles, "version_no", "left").na.fill(0).orderBy("version_no")
 
 
 def changes_between(
@@ -203,9 +209,10 @@ def snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles of the latest snapshot and the one before; no rows without two versions."""
-    last_two = snapshot_profile(spark, data_dir).orderBy(F.desc("version_no")).limit(2)
-    counted = last_two.withColumn("_n", F.count("*").over(Window.partitionBy()))
-    return counted.where("_n = 2").drop("_n").orderBy("version_no")
+    stacked = read_table(spark, data_dir, "decision_snapshots")
+    versions = version_numbers(stacked)
+    last_two = versions[-2:] if len(versions) > 1 else []
+    return profile_versions(stacked.where(F.col("version_no").isin(last_two))).orderBy("version_no")
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Whole runs: from delivered files to the answer, and replays from preserved snapshots."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.plans import reports
+from docketry.plans import export, reports
 from docketry.plans.build import OUTCOME_SCHEMA, Build, build_layers
 from docketry.plans.ingest import (
     MissingSourcesError,
@@ -15,14 +16,19 @@ from docketry.plans.ingest import (
     unpack_archives,
     version_history,
 )
+from docketry.plans.revisions import profile_stored, version_numbers
 from docketry.plans.rules import GOLD_SCHEMA
 from docketry.runtime import run_together, scratch_folder, small_table
 from docketry.sources.snapshots import SnapshotStore
-from docketry.sources.tables import SCHEMAS, read_table
+from docketry.sources.tables import SCHEMAS, read_table, table_path
 from docketry.sources.warehouse import Warehouse
 
 _STACKED_TABLES = {"decisions": "decision_snapshots", "chambers": "chamber_snapshots"}
 _ANSWER = "area string, n_decisions bigint, n_single bigint, pct_single double"
+_DELIVERY_CYCLE = (
+    "round_no int, outcome string, version_no int, n_rows bigint, n_single bigint,"
+    " latest_date string, n_new_ids bigint"
+)
 
 
 def run_from_files(landing_root: str, snapshot_root: str, warehouse: Warehouse) -> Build:
@@ -51,14 +57,18 @@ def answer_of(build: Build) -> DataFrame:
 
 
 def adopt_snapshots(
-    spark: SparkSession, data_dir: str, sources: Sequence[str] = tuple(_STACKED_TABLES)
+    spark: SparkSession,
+    data_dir: str,
+    sources: Sequence[str] = tuple(_STACKED_TABLES),
+    up_to: int | None = None,
 ) -> list[SnapshotStore]:
     """New stores, filled from the tables in ``data_dir`` that stack each source's versions."""
     root = scratch_folder(spark, "snapshots")
 
     def adopt(source: str) -> SnapshotStore:
         store = SnapshotStore(spark, root, source)
-        store.adopt(read_table(spark, data_dir, _STACKED_TABLES[source]))
+        stacked = read_table(spark, data_dir, _STACKED_TABLES[source])
+        store.adopt(stacked if up_to is None else stacked.where(F.col("version_no") <= up_to))
         return store
 
     return run_together(spark, *(partial(adopt, source) for source in sources))
@@ -75,6 +85,29 @@ def files_to_answer(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_of(build)
 
 
+def export_ingest_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the oldest batch, the full one, and the full one again, ingesting each as it lands.
+
+    Each ``round_no`` tells what became of the delivery, profiles the latest stored version, and
+    counts its ids that the version before lacked. The repeated export must make no version.
+    """
+    landing_root, snapshots = scratch_folder(spark, "landing"), scratch_folder(spark, "snapshots")
+    extract, start = table_path(data_dir, "court_extract"), datetime.now(UTC)
+    known_ids, report = small_table(spark, [], "_id string"), []
+    for number, batch in enumerate([export.OLDEST_BATCH, export.FULL_BATCH, export.FULL_BATCH], 1):
+        rows = export.batch_rows(spark, extract, batch)
+        export.deliver(rows, landing_root, start + timedelta(seconds=number))
+        [store] = ingest(spark, landing_root, snapshots, sources=["decisions"])
+        entry = max(store.entries, key=lambda entry: entry.delivered_at)
+        ids = store.read().select("_id")
+        profile, n_new_ids = run_together(
+            spark, profile_stored(store, [entry.version_no]).first, ids.subtract(known_ids).count
+        )
+        report.append((number, entry.outcome, *profile, n_new_ids))
+        known_ids = ids
+    return small_table(spark, report, _DELIVERY_CYCLE)
+
+
 def stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the stacked versions of both sources as separate snapshots, and list their sizes."""
     history = version_history(adopt_snapshots(spark, data_dir))
@@ -83,11 +116,12 @@ def stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earliest_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the oldest snapshot and return the gold table as it was first published."""
-    decisions, _ = stores = adopt_snapshots(spark, data_dir)
-    if not decisions.versions():
+    versions = version_numbers(read_table(spark, data_dir, "decision_snapshots"))
+    if not versions:
         return small_table(spark, [], GOLD_SCHEMA)
+    stores = adopt_snapshots(spark, data_dir, up_to=versions[0])
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    return replay(stores, warehouse, min(decisions.versions())).tables["gold"]
+    return replay(stores, warehouse, versions[0]).tables["gold"]
 
 
 def read_as_of_version(

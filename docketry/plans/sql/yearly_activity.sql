@@ -1,4 +1,4 @@
--- Decisions, cases and judges per year and area. Runs on Spark and on DuckDB alike.
+-- Decisions, cases and judges per year and area.
 -- uses: gold_decisions
 SELECT
     CAST(year(decision_date) AS INTEGER) AS decision_year,

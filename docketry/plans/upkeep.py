@@ -12,6 +12,7 @@ from docketry.plans.revisions import VersionedSources
 from docketry.plans.rules import GOLD_COLUMNS, GOLD_SCHEMA
 from docketry.runtime import materialize, run_together, scratch_folder, small_table, task_count
 from docketry.sources.increments import StepTable
+from docketry.sources.storage import Folder
 
 _MONTH_INDEX = "month string, n_rows bigint, digest string, refresh_no int"
 _MONTH_OUTCOME = "month string, outcome string, n_before bigint, n_after bigint"
@@ -75,7 +76,8 @@ class MonthlyGold:
 
     def refresh(self, gold: DataFrame) -> DataFrame:
         """Make the table equal the stored table ``gold``; report what that meant for each month."""
-        refresh_no = len(self._index.steps())
+        # A refresh that died has left its folder, which no index names. Its number is passed over.
+        refresh_no = len(Folder(self._spark, self._rows).find("refresh_no=*"))
         before = {row.month: row for row in self._index.latest().collect()}
         after = {row.month: row for row in _month_sums(gold).collect()}
 
@@ -105,7 +107,7 @@ class MonthlyGold:
         rows = lookup_join(gold, files, ["month"], "inner")
         spread = rows.repartition(tasks, "month", F.pmod(F.xxhash64("decision_id"), "n_files"))
         writer = spread.drop("n_files").write.partitionBy("month")
-        writer.parquet(f"{self._rows}/refresh_no={refresh_no}", mode="overwrite")
+        writer.parquet(f"{self._rows}/refresh_no={refresh_no}")
 
 
 def _month_sums(gold: DataFrame) -> DataFrame:

@@ -74,9 +74,8 @@ def write_table(rows: DataFrame, location: str) -> DataFrame:
 
     The ``_SUCCESS`` marker is always written, since readers use it to ignore unfinished tables.
     """
-    Folder(rows.sparkSession, location).require_replaceable()
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(location, mode="overwrite")
+    Folder(rows.sparkSession, location).fill(writer.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

@@ -27,8 +27,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, location: str) -> None:
     """Replace the CSV files at ``location``. Null is written as an empty field."""
-    Folder(rows.sparkSession, location).require_replaceable()
-    rows.write.options(**_DIALECT, emptyValue="").csv(location, mode="overwrite")
+    Folder(rows.sparkSession, location).fill(rows.write.options(**_DIALECT, emptyValue="").csv)
 
 
 def read_csv(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:

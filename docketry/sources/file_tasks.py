@@ -32,6 +32,9 @@ FINGERPRINT_DIGITS = 16
 
 _CHUNK_BYTES = 1 << 20
 _ROWS_PER_BATCH = 1000
+_LONGEST_STORED_NAME = 200
+_LONG_NAME_MARK = "%long-"
+_QUOTED_OR_EMPTY_LINE = re.compile(rb'("[^"]*")|(?<=\n)\r?\n')
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 Rows = Iterable[dict]
@@ -59,12 +62,17 @@ def write_files(root: str, files: Rows) -> Rows:
     """Store each ``file_text`` under its ``file_name`` in its ``delivery`` folder."""
     system, base = open_location(root)
     for file in files:
-        path = f"{base}/{file['delivery']}/{_stored_name(file['file_name'])}"
-        yield _put(system, path, file["file_text"].encode())
+        folder, stored_name = f"{base}/{file['delivery']}", _stored_name(file["file_name"])
+        if stored_name.startswith(_LONG_NAME_MARK):
+            _put(system, f"{folder}/.{stored_name}.name", file["file_name"].encode())
+        yield _put(system, f"{folder}/{stored_name}", file["file_text"].encode())
 
 
 def split_csv_files(root: str, target: str, piece_bytes: int, files: Rows) -> Rows:
-    """Copy each CSV file to ``<target>/<n>/<path>`` in pieces, each with the header."""
+    """Copy each CSV file to ``<target>/<n>/<path>`` in pieces, each with the header.
+
+    In a file of one column an empty line is a record, so it is quoted lest Spark skip it.
+    """
     (system, base), (target_system, target_base) = open_location(root), open_location(target)
     for file in files:
         header = io.StringIO()
@@ -72,6 +80,8 @@ def split_csv_files(root: str, target: str, piece_bytes: int, files: Rows) -> Ro
         with system.open_input_file(f"{base}/{file['path']}") as stream:
             for number, piece in enumerate(_whole_records(stream, piece_bytes)):
                 content = header.getvalue().encode() + piece if number else piece
+                if len(file["columns"]) == 1:
+                    content = _QUOTED_OR_EMPTY_LINE.sub(lambda found: found[1] or b'""\n', content)
                 yield _put(target_system, f"{target_base}/{number}/{file['path']}", content)
 
 
@@ -120,7 +130,7 @@ def describe_files(root: str, read_columns: Callable[[BinaryIO], list[str]], fil
             "path": file["path"],
             "delivery": delivery,
             "delivered_at": delivery_time(delivery),
-            "file_name": unquote(stored_name),
+            "file_name": _given_name(system, f"{base}/{delivery}", stored_name),
             "n_bytes": n_bytes,
             "fingerprint": digest.hexdigest()[:FINGERPRINT_DIGITS],
             "columns": columns,
@@ -147,9 +157,10 @@ def delivery_time(delivery: str) -> datetime:
 
 
 def csv_header(stream: BinaryIO) -> list[str]:
-    """The names in the first record of a CSV file."""
+    """The names, of any length, in the first record of a CSV file."""
+    csv.field_size_limit(sys.maxsize)
     text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
-    return next(csv.reader(text), [])
+    return next(csv.reader(text, strict=True), [])
 
 
 def json_keys(array_key: str, stream: BinaryIO) -> list[str]:
@@ -188,9 +199,22 @@ def _as_text(value: object) -> str | None:
 
 
 def _stored_name(file_name: str) -> str:
-    """Percent-encode what could leave the folder, hide the file, or pass for a pattern or codec."""
+    """Percent-encode what could leave the folder, hide the file, or pass for a pattern or codec.
+
+    A name that this makes too long gives way to a short key, and is kept in a hidden file.
+    """
     risky = r"^[._]|\.(?!csv$|json$)"
-    return re.sub(risky, lambda found: f"%{ord(found[0]):02X}", quote(file_name, safe=""))
+    encoded = re.sub(risky, lambda found: f"%{ord(found[0]):02X}", quote(file_name, safe=""))
+    if len(encoded) <= _LONGEST_STORED_NAME:
+        return encoded
+    return _LONG_NAME_MARK + hashlib.sha256(file_name.encode()).hexdigest()
+
+
+def _given_name(system: fs.FileSystem, folder: str, stored_name: str) -> str:
+    if not stored_name.startswith(_LONG_NAME_MARK):
+        return unquote(stored_name)
+    with system.open_input_file(f"{folder}/.{stored_name}.name") as stream:
+        return stream.read().decode()
 
 
 def _put(system: fs.FileSystem, path: str, content: bytes) -> dict:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.caching import built_once
 from docketry.functions.dates import iso_utc_time
-from docketry.operators.joins import fits_broadcast, lookup_join
+from docketry.operators.joins import lookup_join
 from docketry.runtime import materialize, scratch_folder, small_table, task_count
 from docketry.sources import file_tasks
 from docketry.sources.csv_text import is_blank_line, read_csv_fields, without_line_end
@@ -23,10 +23,6 @@ from docketry.sources.tables import LINEAGE_COLUMNS
 
 _PIECE_BYTES = 32 * 1024 * 1024
 
-# Broadcasting a row per file spares shuffling every record, so it may exceed the usual budget.
-# By default this reaches to some two million files in one read.
-_MANIFEST_ALLOWANCE = 12
-
 _FILE = "delivered_at timestamp_ntz, file_name string, fingerprint string"
 _MANIFEST = (
     f"path string, delivery string, {_FILE}, n_bytes bigint, columns array<string>, problem string"
@@ -34,9 +30,10 @@ _MANIFEST = (
 
 
 class _Layout(NamedTuple):
-    """The lower-case names in some files, commonest first; the most columns and bytes in one."""
+    """The lower-case names in some files, commonest first, and the extremes of the files' sizes."""
 
     names: list[str]
+    least_width: int
     width: int
     n_bytes: int
 
@@ -106,17 +103,27 @@ class CsvLanding(Landing):
         super().__init__(spark, location, file_tasks.csv_header)
         self._piece_bytes = piece_bytes
 
+    def describe(self, files: DataFrame) -> DataFrame:
+        """The manifest, or an error that names a file whose header cannot be read."""
+        manifest = super().describe(files)
+        if broken := manifest.where(F.isnotnull("problem")).first():
+            raise ValueError(f"Cannot read {self.folder / broken.path}: {broken.problem}")
+        return manifest
+
     def _read(
         self, files: DataFrame, paths: Sequence[str], layout: _Layout
     ) -> tuple[DataFrame, list[Column]]:
         # Spark applies one header to all files, so they are read by position, and each file's own
         # header then says which position holds which name.
         slots = [f"field_{index}" for index in range(layout.width)]
-        lines = self._scan(files, paths, layout).toDF("path", *slots).where(~is_blank_line(slots))
+        needs_pieces = (F.col("n_bytes") > self._piece_bytes) | (F.size("columns") == 1)
+        files = files.withColumn("in_pieces", needs_pieces)
+        lines = self._scan(files, paths, layout).toDF("path", "in_pieces", *slots)
         wanted = F.lit(layout.names).cast("array<string>")
         positions = F.transform(wanted, lambda name: F.array_position(_lower_names(), name))
         headers = files.select(
             "path",
+            "in_pieces",
             "delivered_at",
             "file_name",
             "fingerprint",
@@ -124,31 +131,32 @@ class CsvLanding(Landing):
             positions.cast("array<int>").alias("positions"),
         )
         values = [_field_at(index, *slots) for index in range(len(layout.names))]
-        small = fits_broadcast(headers, allowance=_MANIFEST_ALLOWANCE)
-        return lookup_join(lines, headers, ["path"], "inner", small), values
+        records = lines.where(~is_blank_line(slots))
+        return lookup_join(records, headers, ["path", "in_pieces"], "inner"), values
 
     def _scan(self, files: DataFrame, paths: Sequence[str], layout: _Layout) -> DataFrame:
-        """The path and the fields of every record.
+        """The path of every record, whether it was read from a piece, and its fields.
 
         Spark gives a file that may have quoted line feeds to a single task. Large files are
-        therefore first cut into pieces, which is many times faster than parsing them.
+        therefore first cut into pieces, which is many times faster than parsing them. Files of one
+        column go the same way, to have their empty records quoted.
         """
         # Names don't affect the reading, but Spark logs a warning for each header that differs.
         header = layout.names[: layout.width]
         if len(header) < layout.width or "_metadata" in header:
             header = list(map(str, range(layout.width)))
         whole = read_csv_fields(self.spark, [self.folder / path for path in paths], header)
-        if layout.n_bytes <= self._piece_bytes:
-            return whole.select(scanned_path(), "*")
+        small = whole.where(F.col("_metadata.file_size") <= self._piece_bytes)
+        direct = small.select(scanned_path(), F.lit(False), "*")
+        if layout.n_bytes <= self._piece_bytes and layout.least_width != 1:
+            return direct
 
         target = Folder(self.spark, scratch_folder(self.spark, "csv-pieces"))
         where_and_size = self.folder.location, target.location, self._piece_bytes
-        large = files.where(F.col("n_bytes") > self._piece_bytes)
-        spread = large.repartition(task_count(self.spark), "path")
+        spread = files.where("in_pieces").repartition(task_count(self.spark))
         file_tasks.write_in_tasks(spread, partial(file_tasks.split_csv_files, *where_and_size))
         pieces = read_csv_fields(self.spark, [target.location], header)
-        small = whole.where(F.col("_metadata.file_size") <= self._piece_bytes)
-        return small.select(scanned_path(), "*").union(pieces.select(scanned_path(), "*"))
+        return direct.union(pieces.select(scanned_path(), F.lit(True), "*"))
 
 
 class JsonLanding(Landing):
@@ -216,11 +224,12 @@ def _lower_names() -> Column:
 
 def _layout_of(files: DataFrame) -> _Layout:
     listed = files.select(F.posexplode(_lower_names()), F.size("columns").alias("width"), "n_bytes")
-    measures = F.count("*"), F.avg("pos"), F.max("width"), F.max("n_bytes")
+    measures = F.count("*"), F.avg("pos"), F.min("width"), F.max("width"), F.max("n_bytes")
     names = listed.groupBy("col").agg(*measures)
-    found = names.toDF("name", "uses", "place", "width", "n_bytes").collect()
+    found = names.toDF("name", "uses", "place", "least_width", "width", "n_bytes").collect()
     return _Layout(
         [row.name for row in sorted(found, key=lambda row: (-row.uses, row.place, row.name))],
+        min((row.least_width for row in found), default=0),
         max((row.width for row in found), default=1),
         max((row.n_bytes for row in found), default=0),
     )

@@ -17,7 +17,7 @@ from docketry.functions.dates import day_first_time
 from docketry.runtime import small_table, write_table
 from docketry.sources.storage import Folder
 
-WRITTEN, UNCHANGED, REJECTED = "written", "unchanged", "rejected"
+WRITTEN, UNCHANGED, REJECTED, LATE = "written", "unchanged", "rejected", "late"
 
 _LOG_SCHEMA = (
     "delivered_at timestamp_ntz, fingerprint string, outcome string,"
@@ -106,6 +106,10 @@ class SnapshotStore:
         stored = write_table(rows, self.location(version_no))
         return stored.count(), len(stored.columns)
 
+    def late_location(self, delivered_at: datetime) -> str:
+        """Where the rows of a delivery lie that came after a newer one, and so is no version."""
+        return self._folder / f"late/{delivered_at:%Y%m%dT%H%M%S.%f}"
+
     def record(self, entries: Sequence[LogEntry]) -> None:
         """Append to the log, which makes staged versions visible. One file holds all or none."""
         known = self.entries

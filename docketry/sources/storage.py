@@ -1,7 +1,8 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can read."""
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -30,10 +31,21 @@ class Folder:
         found = (entry.getPath().toString() for entry in self._glob(pattern))
         return sorted(path.removeprefix(self / "") for path in found)
 
-    def require_replaceable(self) -> None:
-        """Refuse to let a table be written over anything but an earlier table's own files."""
+    def fill(self, write: Callable[[str], None]) -> None:
+        """Let ``write`` create this folder, or a successor that takes its place once complete.
+
+        A failed write leaves the earlier content as it was, and a successful one keeps it in a
+        hidden folder beside this one. Only a folder of table files is ever replaced.
+        """
+        if not self.has(""):
+            write(self.location)
+            return
         if len(self._glob("*")) > len(self._glob(_TABLE_FILES)):
             raise FileExistsError(f"{self.location} holds other files, so it is not replaced")
+        hidden = f"../.{self.location.rpartition('/')[2]}-{uuid.uuid4().hex}"
+        write(self._path(self / f"{hidden}.draft").toString())
+        self.move("", f"{hidden}.earlier")
+        self.move(f"{hidden}.draft", "")
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

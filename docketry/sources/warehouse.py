@@ -1,22 +1,27 @@
 """The layered warehouse: a folder of Parquet tables named ``<layer>.<table>``."""
 
+import uuid
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.runtime import run_together, write_table
-from docketry.sources.storage import SUCCESS_MARKER, Folder
+from docketry.sources.storage import Folder
 
 LAYERS = ("raw", "bronze", "silver", "gold")
 
-_LOCATION_FILE = "_LOCATION"
+_PUBLISHED = "published/[0-9]*"
 
 
 class Warehouse:
     """Tables under one root folder. The folder is the only state, so no metastore is needed.
 
-    A table either holds its own files or is external, pointing to Parquet files elsewhere. Raw and
-    bronze are external: they equal a preserved snapshot, and copying it would buy nothing.
+    Each build of a table is written to a folder of its own, and published last, by a numbered
+    pointer that appears in one rename. Readers follow the highest pointer, so during a rebuild and
+    after a failed one they have the earlier table, whole. A table has one writer at a time.
+
+    Raw and bronze point outside: they equal a preserved snapshot, and copying it would buy nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -24,38 +29,44 @@ class Warehouse:
         self._root = Folder(spark, root)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a table, and return its stored rows."""
-        return write_table(rows, self._root / _folder_of(name))
+        """Create or replace a table, all or nothing, and return its stored rows."""
+        build = f"{_folder_of(name)}/builds/{uuid.uuid4().hex}"
+        stored = write_table(rows, self._root / build)
+        self._publish(name, build)
+        return stored
 
     def attach(self, name: str, location: str) -> None:
         """Create or replace an external table over the Parquet data at ``location``."""
-        absolute = Folder(self.spark, location).location
-        self._root.write_text(f"{_folder_of(name)}/{_LOCATION_FILE}", absolute)
+        self._publish(name, Folder(self.spark, location).location)
+
+    def _publish(self, name: str, location: str) -> None:
+        folder, earlier = f"{_folder_of(name)}/published", self._pointers(name)
+        number = int(earlier[-1].rpartition("/")[2]) + 1 if earlier else 0
+        draft = f"{folder}/draft-{uuid.uuid4().hex}"
+        self._root.write_text(draft, location)
+        self._root.move(draft, f"{folder}/{number:09d}")
+
+    def _pointers(self, name: str) -> list[str]:
+        return self._root.find(f"{_folder_of(name)}/{_PUBLISHED}")
 
     def location(self, name: str) -> str:
-        """Where a table's files lie."""
-        pointer = f"{_folder_of(name)}/{_LOCATION_FILE}"
-        if self._root.has(pointer):
-            return self._root.read_text(pointer)
-        return self._root / _folder_of(name)
+        """Where the files of a table's latest build lie."""
+        if not (pointers := self._pointers(name)):
+            raise FileNotFoundError(f"{self._root.location} has no table {name}")
+        location = self._root.read_text(pointers[-1])
+        return self._root / location if location.startswith(f"{_folder_of(name)}/") else location
 
     def read(self, name: str) -> DataFrame:
         """A table's rows."""
         return self.spark.read.parquet(self.location(name))
 
-    def tables(self) -> list[str]:
-        """The finished tables of all layers, in layer and then name order."""
-        return [
-            f"{layer}.{table}"
-            for layer in LAYERS
-            for table in dict.fromkeys(
-                marker.split("/")[1]
-                for marker in self._root.find(f"{layer}/*/{{{SUCCESS_MARKER},{_LOCATION_FILE}}}")
-            )
-        ]
+    def tables(self, layers: Sequence[str] = LAYERS) -> list[str]:
+        """The published tables in layer and then name order. The layer ``*`` stands for any."""
+        pointers = (path for layer in layers for path in self._root.find(f"{layer}/*/{_PUBLISHED}"))
+        return list(dict.fromkeys(".".join(path.split("/")[:2]) for path in pointers))
 
     def read_all(self) -> dict[str, DataFrame]:
-        """Every finished table by name, in the order of ``tables``."""
+        """Every published table by name, in the order of ``tables``."""
         names = self.tables()
         return dict(zip(names, run_together(self.spark, *(partial(self.read, n) for n in names))))
 

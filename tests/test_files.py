@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from docketry.plans import deliveries, drills, export
+from docketry.plans import deliveries, drills, export, rules
 from docketry.runtime import small_table, task_count
 from docketry.sources.csv_text import header_names, read_csv, write_csv
 from docketry.sources.landing import CsvLanding, JsonLanding
@@ -102,6 +102,41 @@ def test_each_file_is_mapped_by_its_own_header_and_stamped(spark, tmp_path):
     )
 
 
+def test_no_header_is_too_long_and_an_unreadable_one_is_named(spark, tmp_path):
+    deliver(tmp_path, "in", "2025-01-31", {"long.csv": f"a,{'x' * 140_000}\n1,2\n"})
+    landing = CsvLanding(spark, str(tmp_path / "in"))
+    assert rows_of(landed(landing).select("a")) == [("1",)]
+    deliver(tmp_path, "in", "2025-01-31", {"open.csv": 'a,"b\n1,2\n'})
+    with pytest.raises(ValueError, match="2025-01-31/open.csv"):
+        landed(landing)
+
+
+@pytest.mark.parametrize("piece_bytes", [4, 10_000])
+def test_an_empty_line_is_a_record_only_in_a_file_of_one_column(spark, tmp_path, piece_bytes):
+    files = {"one.csv": '_id\n\na\n\r\n"b\n\n"\n\n', "two.csv": "_id,x\nc,1\n\n"}
+    deliver(tmp_path, "in", "2025-01-31", files)
+    records = landed(CsvLanding(spark, str(tmp_path / "in"), piece_bytes))
+    assert sorted(rows_of(records.select("_id"))) == list(zip(["", "", "", "a", "b\n\n", "c"]))
+
+
+def test_a_long_accented_file_name_is_kept(spark, tmp_path):
+    name = "decisões órgão " * 13 + "ção públ.csv"
+    assert len(name.encode()) >= 249
+    schema = "delivered_at timestamp_ntz, file_name string, file_text string"
+    landing = CsvLanding(spark, str(tmp_path))
+    landing.unpack(small_table(spark, [(datetime(2025, 1, 31), name, "a,b\n1,2\n")], schema))
+    assert rows_of(landed(landing).select("a", "_source_file")) == [("1", name)]
+
+
+def test_equal_rows_are_delivered_as_equal_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "_ROWS_PER_DELIVERED_FILE", 100)
+    rows = small_table(spark, awkward_rows(5, 300), "a string, b string, c string")
+    for day, layout in enumerate([rows, rows.repartition(7)], start=1):
+        export.deliver(layout, str(tmp_path), datetime(2025, 1, day))
+    first, second = (sorted(written_records(path)) for path in (tmp_path / "decisions").iterdir())
+    assert first == second and len(first) == 4
+
+
 def test_header_names_follow_csv_quoting(spark):
     headers = awkward_rows(3, 300)
     texts = [csv_text([header, header], ["\r\n"]) for header in headers]
@@ -217,3 +252,21 @@ def test_the_build_handles_every_planted_defect(spark, medium_dir):
     assert bag_of(drills.defect_drill(spark, medium_dir)) == Counter(
         (d, k, k) for d, k in counts.items()
     )
+
+
+@pytest.mark.parametrize(
+    ("flaw", "defect"),
+    [
+        (lambda treated: treated.where("decision_date IS NOT NULL"), "blanked"),
+        (lambda treated: treated.union(treated), "copied"),
+    ],
+    ids=["loses undated rows", "doubles rows"],
+)
+def test_the_drill_exposes_a_flawed_build(spark, medium_dir, flaw, defect):
+    scores = drills.score_drill(
+        export.read_extract(spark, medium_dir),
+        rules.read_crosswalk(spark, medium_dir),
+        treat=lambda raw, crosswalk: flaw(rules.treat(raw, crosswalk)),
+    )
+    [(_, n_planted, n_handled)] = rows_of(scores.where(scores.defect == defect))
+    assert n_handled == 0 < n_planted

@@ -1,17 +1,17 @@
 """What the jobs leave in storage: snapshots, layers, gates, incremental tables and the commands."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from docketry import cli, runtime
 from docketry.operators.checks import run_checks
-from docketry.plans import adhoc, build, ingest, rules, runs
+from docketry.plans import adhoc, build, drills, ingest, rules, runs
 from docketry.plans.checklist import CHECKS
 from docketry.plans.upkeep import MergedGold, MonthlyGold
-from docketry.runtime import small_table
+from docketry.runtime import small_table, write_table
 from docketry.sources.increments import KeyedTable, StepTable
 from docketry.sources.snapshots import SnapshotStore
 from docketry.sources.tables import SOURCE_COLUMNS
@@ -95,10 +95,40 @@ def test_a_version_is_invisible_until_it_is_recorded(spark, site):
 def test_a_delivery_that_turns_up_out_of_order_does_not_become_the_latest(site, caplog):
     site.deliver(export_text(decision("new")), CHAMBERS)
     site.ingest()
-    deliver(site.root / "landing", "decisions", "2024-12-31", {"a.csv": export_text()})
+    deliver(site.root / "landing", "decisions", "2024-12-31", {"a.csv": "_id\nold\n"})
+    site.ingest()
     site.ingest()
     assert rows_of(site.store().read().select("_id")) == [("new",)]
     assert "2024-12-31" in caplog.text
+    log = site.store().log().orderBy("delivered_at").select("outcome", "version_no")
+    assert rows_of(log) == [("late", 0), ("written", 0)]
+    kept = site.spark.read.parquet(site.store().late_location(datetime(2024, 12, 31)))
+    assert rows_of(kept.select("_id")) == [("old",)]
+
+
+def test_a_write_that_fails_half_way_leaves_the_published_table(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "here"))
+    drills.fail_to_replace(warehouse, "gold.decisions", spark.range(5))
+    assert warehouse.tables() == []
+    warehouse.replace("gold.decisions", spark.range(3))
+    opened_earlier = warehouse.read("gold.decisions")
+    drills.fail_to_replace(warehouse, "gold.decisions", spark.range(1000))
+    assert warehouse.read("gold.decisions").count() == 3
+    warehouse.replace("gold.decisions", spark.range(7))
+    assert (opened_earlier.count(), warehouse.tables()) == (3, ["gold.decisions"])
+    moved = Warehouse(spark, str((tmp_path / "here").rename(tmp_path / "there")))
+    assert moved.read("gold.decisions").count() == 7
+
+
+def test_a_plain_table_survives_a_failed_write_and_is_set_aside_by_a_good_one(spark, tmp_path):
+    location = str(tmp_path / "table")
+    write_table(spark.range(3), location)
+    first_files = {path.name for path in files_in(tmp_path)}
+    with pytest.raises(Exception, match="no room"):
+        write_table(spark.range(9).where("assert_true(id < 8, 'no room') IS NULL"), location)
+    assert spark.read.parquet(location).count() == 3
+    assert write_table(spark.range(5), location).count() == 5
+    assert first_files < {path.name for path in files_in(tmp_path)}
 
 
 def test_ingest_names_the_missing_source_and_stores_nothing(site):
@@ -182,6 +212,11 @@ def built(spark, tmp_path_factory):
         "BEGIN DROP VIEW gold_decisions; END",
         "SET spark.sql.ansi.enabled = false",
         "RESET",
+        "DROP VIEW gold.decisions",
+        "INSERT OVERWRITE gold.decisions SELECT * FROM gold.decisions",
+        "/* /* */ SHOW */ DROP VIEW gold_decisions",
+        "-- \\\nSHOW\nDROP VIEW gold_decisions",
+        "EXPLAIN EXECUTE IMMEDIATE 'DROP VIEW gold_decisions'",
     ],
 )
 def test_statements_that_do_more_than_read_are_refused(spark, built, statement):
@@ -191,6 +226,27 @@ def test_statements_that_do_more_than_read_are_refused(spark, built, statement):
     assert files_in(built) == before and spark.table("gold_decisions").count() == 1
 
 
+@pytest.mark.parametrize(
+    ("statement", "expected"),
+    [
+        ("SELECT area FROM gold.decisions", "PUBLICO"),
+        ("describe gold_decisions", "is_single_judge"),
+        ("/* columns */ DESC silver.quarantine;", "reject_reason"),
+        ("SHOW TABLES IN silver", "crosswalk"),
+        ("-- plan\nEXPLAIN FORMATTED SELECT * FROM bronze.chambers", "Scan parquet"),
+    ],
+)
+def test_tables_go_by_layer_and_can_be_inspected(spark, built, statement, expected):
+    result = adhoc.run_statement(Warehouse(spark, str(built / "warehouse")), statement)
+    assert expected in str(result.collect())
+
+
+def test_a_statement_does_not_see_the_tables_of_the_warehouse_before(spark, built, tmp_path):
+    adhoc.run_statement(Warehouse(spark, str(built / "warehouse")), "TABLE gold.decisions")
+    with pytest.raises(adhoc.RefusedStatementError, match="TABLE_OR_VIEW_NOT_FOUND"):
+        adhoc.run_statement(Warehouse(spark, str(tmp_path)), "TABLE gold.decisions")
+
+
 def test_a_statement_file_may_hold_comments_accents_and_scary_words(spark, built, tmp_path):
     warehouse, file = Warehouse(spark, str(built / "warehouse")), tmp_path / "question.sql"
     file.write_text(
@@ -313,6 +369,8 @@ def test_the_commands_that_start_from_tables(spark, small_dir, tmp_path):
         ["export", f"{small_dir}/court_extract.parquet", out, "--defect-seed", "1"]
     ) == 0
     assert list((tmp_path / "decisions").glob("*.csv"))
+    assert cli.main(["deliver", f"{small_dir}/court_extract.parquet", f"{out}/landing"]) == 0
+    assert len(ingest.open_landing(spark, f"{out}/landing", "decisions").deliveries()) == 1
     assert cli.main(["build", f"{out}/warehouse", "--raw", small_dir, "--no-checks"]) == 0
     assert cli.main(["job", "plans.reports.rate_by_area", small_dir, "--into", f"{out}/rates"]) == 0
     stored = adhoc.run_statement_file(Warehouse(spark, f"{out}/warehouse"))
