@@ -144,11 +144,7 @@ def fit_toxicity(
 
     encode = partial(_encode, context.broadcast(features))
     examples = map_batches(labelled, encode, "doc_id bigint, label int, features binary")
-    shards = (
-        materialize(examples, "examples")
-        .repartition(math.ceil(n_examples / shard_rows), "doc_id")
-        .coalesce(math.ceil(n_examples / shard_rows))
-    )
+    shards = materialize(examples, "examples").coalesce(math.ceil(n_examples / shard_rows))
     state = np.zeros((2, len(scales)))
     for epoch in range(n_epochs):
         shuffled = shards.sortWithinPartitions(F.xxhash64(F.lit(epoch), "doc_id"))
