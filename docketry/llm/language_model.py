@@ -39,7 +39,8 @@ class EncodedCorpus:
         drawn = F.pmod(F.xxhash64(F.lit("portion"), "doc_id"), F.lit(n_portions))
         portion = F.when(held_out, _HELD_OUT).otherwise(drawn).cast("int").alias("portion")
         texts = docs.select(F.col("doc_id").cast("bigint"), portion, "text")
-        schema, location = "doc_id bigint, ids binary, portion int", scratch_folder(self._spark, "ids")
+        schema = "doc_id bigint, ids binary, portion int"
+        location = scratch_folder(self._spark, "ids")
         encoded = map_batches(texts, partial(_encode, encoder), schema)
         encoded.write.parquet(location, partitionBy="portion", compression="zstd")
         self._rows = self._spark.read.schema(schema).parquet(location)
@@ -69,7 +70,8 @@ class EncodedCorpus:
         """
         if not 0 <= overlap < network.shape.context:
             raise ValueError("Windows must overlap by less than the context")
-        model = self._spark.sparkContext.broadcast((network.shape, network.tree, network.parameters))
+        parts = network.shape, network.tree, network.parameters
+        model = self._spark.sparkContext.broadcast(parts)
         scored = map_batches(
             self._rows.select("doc_id", "ids"),
             partial(_score, self._dtype, model, overlap),

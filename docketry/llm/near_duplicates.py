@@ -48,7 +48,8 @@ def near_duplicate_groups(docs: DataFrame, banding: Banding, tile_size: int = 10
 
     entries = _shared_halves(sets)
     groups = _groups(_confirmed(_anchor_pairs(entries, sets, banding), texts, banding))
-    more_links = _confirmed(_pairs_across(entries, groups, sets, banding, tile_size), texts, banding)
+    more_pairs = _pairs_across(entries, groups, sets, banding, tile_size)
+    more_links = _confirmed(more_pairs, texts, banding)
     merged = _groups(renamed(more_links, ["node", "other"], groups))
 
     members = marked.select("doc_id", "n_shingles", "component_id")
@@ -105,7 +106,8 @@ def _pairs_across(
     One of any such pair is an outsider: it is not in the largest group of the key's first half. So
     only outsiders look for partners, and a crowded bucket is cut into tiles for them.
     """
-    placed = renamed(entries.selectExpr("doc_id", "half", "doc_id AS group_id"), ["group_id"], groups)
+    alone = entries.selectExpr("doc_id", "half", "doc_id AS group_id")
+    placed = renamed(alone, ["group_id"], groups)
     shares = placed.groupBy("half", "group_id").count()
     mixed = shares.groupBy("half").agg(
         F.max_by("group_id", "count").alias("largest"), F.count("*").alias("n_groups")
@@ -125,7 +127,8 @@ def _pairs_across(
     keyed = (
         suspects.selectExpr(*member, "posexplode(open) AS (place, first)")
         .selectExpr("*", "explode(slice(halves, place + 2, size(halves))) AS second")
-        .selectExpr(*member[:3], "halves", "first.is_outsider", "xxhash64(first.half, second) AS key")
+        .selectExpr("*", "first.is_outsider", "xxhash64(first.half, second) AS key")
+        .drop("place", "first", "second")
     )
     buckets = keyed.groupBy("key").agg(
         F.ceil(F.count_if("is_outsider") / tile_size).alias("n_rows"),

@@ -92,7 +92,8 @@ def near_fingerprints(
     key_masks, skipped_masks = _block_tables(radius, n_blocks)
     fingerprint, bucket = F.col("fingerprint"), ["table_no", "key"]
     distinct = materialize(rows.select(fingerprint).dropna().distinct(), "fingerprints")
-    entries = distinct.select(fingerprint, F.posexplode(key_masks).alias("table_no", "mask")).select(
+    masked = distinct.select(fingerprint, F.posexplode(key_masks).alias("table_no", "mask"))
+    entries = masked.select(
         fingerprint, "table_no", fingerprint.bitwiseAND(F.col("mask")).alias("key")
     )
     shared = entries.groupBy(*bucket).count().where("count > 1")

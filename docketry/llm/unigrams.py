@@ -40,7 +40,7 @@ def unigram_scores(docs: DataFrame, held_out: Column, max_broadcast: int = 1 <<
         if n_words > max_broadcast:
             highest_rare = max(highest_rare, highest)
     frequent = counts.where(F.col("n") > highest_rare).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast([part.to_numpy() for part in frequent.columns])
+    shared = docs.sparkSession.sparkContext.broadcast(list(map(np.asarray, frequent.columns)))
 
     parts = map_batches(
         docs.select(F.col("doc_id").cast("bigint"), "text"),

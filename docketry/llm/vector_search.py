@@ -52,7 +52,8 @@ def top_k(
     with zeros. Of rows that repeat an id, only the smallest vector takes part.
     """
     queries, vectors = _one_per_id(queries), _one_per_id(vectors)
-    n_queries, n_shards = queries.count(), _n_parts(vectors.count(), shard_rows)
+    n_queries, n_cores = queries.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(n_cores, _n_parts(vectors.count(), shard_rows))
     shards = vectors.withColumn("shard", _part("shard", n_shards))
     search = partial(_search_shards, shards, partial(_search_tile, k, metric))
 

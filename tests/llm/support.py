@@ -25,7 +25,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "One",
     "oNE  two",
-    "no break     wide　 gap \u0085 é ́ it's 'll 12,5\x00 x\n\n y  ",
+    "no\u00a0break \u00a0 \u2003 wide\u3000 gap \u0085 e\u0301 \u0301 it's 'll 12,5\x00 x\n\n y  ",
     "ÉCOLE école ΟΔΟΣ 😀 漢字 <|endoftext|>",
     "w" * 5000,
 ]

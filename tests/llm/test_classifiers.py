@@ -52,7 +52,8 @@ def test_toxic_words_and_phrases_are_found_anywhere_in_a_text(spark):
         rows.append((n, f"{prose(draw, draw.randrange(60))} {insert} {prose(draw, 30)}"))
         marks.append((n, int(n % 6 < 2)))
     long = prose(draw, 20_000)
-    rows += [*enumerate([*ODD_TEXTS, long, f"{long} “Grumblewort”"], start=900), rows[0], (None, "")]
+    rows += enumerate([*ODD_TEXTS, long, f"{long} “Grumblewort”"], start=900)
+    rows += [rows[0], (None, "")]
     docs = documents(spark, rows)
     model = fit_toxicity(docs, labelled(spark, [*marks[:700], (900, 0)]), shard_rows=300)
     scores = rows_of(docs.select("doc_id", model.score(spark)))
@@ -73,7 +74,8 @@ def test_the_views_teach_each_other_and_tell_junk_from_prose(spark):
     rows += [*enumerate([prose(draw, 20_000), *ODD_TEXTS], start=1500), rows[0], (None, "")]
     docs = documents(spark, rows)
     model = fit_quality(docs, labelled(spark, list(truth.items())[:900]), 700, confidence=0.9)
-    scores = rows_of(docs.select("doc_id", model.scores(spark).alias("by")).select("doc_id", "by.*"))
+    scored = docs.select("doc_id", model.scores(spark).alias("by"))
+    scores = rows_of(scored.select("doc_id", "by.*"))
     assert len(scores) == len(rows) and all(0 <= p <= 1 for row in scores for p in row[1:])
     assert min(model.n_taught.values()) > 300
     unseen = np.array([(truth.get(n, 1), *by) for n, *by in scores if n in range(900, 1501)])

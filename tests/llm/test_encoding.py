@@ -15,7 +15,8 @@ from docketry.llm.encoding import Encoder, tokenizer_file
 from docketry.llm.words import Words
 from tests.llm.support import ids_of, sample_texts, words_of
 
-_PARTS = [*" \n\t\r\x0b\x1c\x85\xa0    　́\0aAzé'1.😀Σ", "'s", "abcdefgh"]
+_GAPS = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000"
+_PARTS = [*_GAPS, *"\u0301\0aAzé'1.😀Σİﬁ", "'s", "abcdefgh"]
 texts = st.lists(st.none() | st.lists(st.sampled_from(_PARTS)).map("".join), min_size=1)
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=200)
 

@@ -90,14 +90,16 @@ def test_the_model_learns_to_look_back_and_only_from_training_texts(spark, monke
 @pytest.mark.parametrize("max_broadcast", [0, 50, 10**6])
 def test_word_scores_equal_a_plain_sum(spark, max_broadcast):
     rows = [*enumerate(sample_texts(60)), (-5, "said twice"), (-5, "said twice")]
-    tokens = {n: [t for m, text in rows if m == n for t in [*words_of(text), None]] for n, _ in rows}
+    tokens = {n: [] for n, _ in rows}
+    for n, text in rows:
+        tokens[n] += [*words_of(text), None]
     counts = Counter(token for n in tokens if n % 3 for token in tokens[n])
     found = rows_of(unigram_scores(documents(spark, rows), F.col("doc_id") % 3 == 0, max_broadcast))
     assert sorted(row[0] for row in found) == sorted(tokens)
     for n, *numbers in found:
         seen, total = [counts[token] for token in tokens[n]], counts.total()
         score = sum(math.log10((c + 1) / (total + len(counts) + 1)) for c in seen)
-        assert numbers == [len(seen), np.count_nonzero(seen), total, pytest.approx(score, rel=1e-11)]
+        assert numbers == [len(seen), np.count_nonzero(seen), total, pytest.approx(score, 1e-11)]
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None)]], ids=["no documents", "all held out"])

@@ -24,9 +24,10 @@ def reshared(sizes: dict, weights: dict) -> dict:
 
 
 def test_sources_get_their_targets_in_any_layout(spark, assert_native, many_partitions):
-    draw, sources = random.Random(0), ["", "Z", "a", "hot", "é", "￿", "😀", None]
+    draw, sources = random.Random(0), ["", "Z", "a", "hot", "é", "\uffff", "😀", None]
     odds = [1, 9, 9, 30, 1, 9, 0, 9]
-    rows = [(n, text, *draw.choices(sources, odds)) for n, text in enumerate(sample_texts(300, 3000))]
+    texts = sample_texts(300, longest=3000)
+    rows = [(n, text, *draw.choices(sources, odds)) for n, text in enumerate(texts)]
     rows += [(-1, None, "😀"), (None, "no id", "a"), *[(-2, "said twice", "hot")] * 2]
     docs = documents(spark, rows)
     draws = materialize(queries.curriculum_draws(docs), "draws")
@@ -72,4 +73,5 @@ def test_words_arrive_as_the_schedule_demands_them(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]], ids=["empty", "wordless"])
 def test_nothing_is_taken_from_a_corpus_without_words(spark, rows):
     draws = queries.curriculum_draws(documents(spark, rows))
-    assert rows_of(draws.select("size", "target", "taken", "positions")) == [(0, 0, 0, [])] * len(rows)
+    found = rows_of(draws.select("size", "target", "taken", "positions"))
+    assert found == [(0, 0, 0, [])] * len(rows)

@@ -45,7 +45,7 @@ def corpus():
         words = words_of(text)
         sets[doc_id] = {tuple(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))}
     common = ((a, b, len(sets[a] & sets[b])) for a, b in itertools.combinations(sets, 2))
-    links = [(a, b) for a, b, n in common if n and 100 * n >= 85 * (len(sets[a]) + len(sets[b]) - n)]
+    links = [(a, b) for a, b, n in common if n and 185 * n >= 85 * (len(sets[a]) + len(sets[b]))]
     first = {doc_id: doc_id for doc_id in sets}
     first |= {doc_id: min(group) for group in groups_of(links) for doc_id in group}
     expected = Counter((n, len(sets[n]), first[n], first[n] == n) for n in sets)

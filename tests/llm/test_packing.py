@@ -79,6 +79,7 @@ def test_a_hot_length_is_placed_gaplessly_and_in_order(spark, monkeypatch, many_
 def test_no_pieces_give_no_sequences_and_an_overlong_one_is_refused(spark):
     encoder = Encoder(spark, tokenizer_file(VOCABULARY), end_id=1)
     pieces = packing.cut_documents(documents(spark, []), encoder, 64)
-    assert packing.assemble_sequences(packing.place_pieces(pieces, 64, ["doc_id"]), 64, b"00").isEmpty()
+    placed = packing.place_pieces(pieces, 64, ["doc_id"])
+    assert packing.assemble_sequences(placed, 64, b"00").isEmpty()
     with pytest.raises(ValueError, match="from 1 to 64"):
         packing.place_pieces(small_table(spark, [[65]], "length int"), 64, ["length"])

@@ -9,9 +9,11 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
+from docketry.crosscheck import sql
 from docketry.llm import queries
 from docketry.runtime import materialize
 from tests.llm.support import ids_of
+from tests.support import assert_same_table, run_sql
 
 
 def table(data_dir: str, name: str) -> pd.DataFrame:
@@ -26,7 +28,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, medium_dir, tmp_path,
     docs, labels = table(medium_dir, "documents"), table(medium_dir, "labels")
     good = docs.merge(labels).query("quality == 1 and toxic == 0 and n_chars > 2000").iloc[0]
     # Made up for the test: an exact copy, a near copy, and a row of nulls.
-    planted = pd.DataFrame({"doc_id": [5000, 5001, 5002], "text": [good.text, good.text[40:], None]})
+    planted = pd.DataFrame({"doc_id": range(5000, 5003), "text": [good.text, good.text[40:], None]})
     docs = pd.concat([docs, planted]).astype({"n_chars": "Int64"})
     docs.to_parquet(tmp_path / "documents.parquet", index=False)
     labels.to_parquet(tmp_path / "labels.parquet")
@@ -52,7 +54,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, medium_dir, tmp_path,
 
     pieces = sequences.explode(["doc_ids", "lengths"])
     n_tokens = mixed.text.map(lambda text: len(ids_of("byte_bpe_50k.json", text, 1)))
-    assert dict(pieces.groupby("doc_ids").lengths.sum()) == dict(n_tokens.groupby(mixed.doc_id).sum())
+    packed = pieces.groupby("doc_ids").lengths.sum()
+    assert dict(packed) == dict(n_tokens.groupby(mixed.doc_id).sum())
     assert sequences.n_tokens.mean() > 0.98 * 2048
     places = mixed.reset_index().groupby("doc_id")["index"].mean()
     assert places.corr(pieces.groupby("doc_ids").sequence_id.mean()) > 0.5
@@ -94,3 +97,9 @@ def test_records_and_pieces_carry_the_checksums_of_their_ids(result_of, medium_d
             pieces[doc.doc_id, at, len(piece), checksum(piece), len(ids)] += 1
     assert Counter(map(tuple, result_of[queries.token_records].to_numpy())) == records
     assert Counter(map(tuple, result_of[queries.packed_pieces].to_numpy()[:, :5])) == pieces
+
+
+@pytest.mark.parametrize("job", [queries.nearest_embeddings, queries.near_duplicates])
+def test_job_equals_its_sql(spark, medium_dir, job):
+    expected = run_sql(medium_dir, sql(job.__name__), ["documents", "embeddings"])
+    assert_same_table(job(spark, medium_dir).toArrow(), expected)

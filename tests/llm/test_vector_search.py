@@ -26,7 +26,8 @@ def test_the_search_equals_brute_force_with_ties_and_odd_vectors(spark, metric):
     draw = random.Random(0)
     rows = [(n, [draw.randrange(-12, 12) / 8 for _ in range(3)]) for n in range(1200)]
     rows += [(n, [1, 1, -1]) for n in range(1200, 1800)]
-    rows += [(1800, []), (1810, [0.5]), (1820, [0, 0, 0, 2.0**27, 0.25]), (1821, [1, 0, 0, 2.0**26, 1])]
+    rows += [(1800, []), (1810, [0.5])]
+    rows += [(1820, [0, 0, 0, 2.0**27, 0.25]), (1821, [1, 0, 0, 2.0**26, 1])]
     vectors = quantized(spark, [*rows, rows[0], *UNUSABLE])
     found = top_k(vectors.where("vec_id % 10 = 0"), vectors, 5, metric, 700, block_rows=50)
 

@@ -54,7 +54,8 @@ def test_bundles_are_plain_warc_in_zstandard_and_records_are_found_by_id(spark,
 
     heads, bundles = [], list(tmp_path.glob("bundles/*.warc.zst"))
     for path in bundles:
-        reader = zstandard.ZstdDecompressor().stream_reader(path.read_bytes(), read_across_frames=True)
+        decompressor = zstandard.ZstdDecompressor()
+        reader = decompressor.stream_reader(path.read_bytes(), read_across_frames=True)
         rest = reader.read()
         while rest:
             head, rest = rest.split(b"\r\n\r\n", 1)
