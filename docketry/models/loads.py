@@ -23,7 +23,7 @@ _QUARTILE_RANGE_IN_SIGMAS = 1.349
 _ASPECTS = ("size", "defect", "mix")
 
 
-def score_loads(raw: DataFrame, threshold: float = 4.0, today: date | None = None) -> DataFrame:
+def score_loads(raw: DataFrame, threshold: float = 6.0, today: date | None = None) -> DataFrame:
     """Each day's load with a score for its size, its defects and its mix of bodies.
 
     A score is a distance from the usual in robust standard deviations. Until enough loads have

@@ -19,7 +19,7 @@ from docketry.sources.warehouse import Warehouse
 REVIEW_TABLE = "review.class_suggestions"
 
 # Every level starts with this many imagined decisions in the court's overall mix.
-_PRIOR_DECISIONS = 20
+_PRIOR_DECISIONS = 80
 _OLDEST_CASE_YEARS = 8
 
 

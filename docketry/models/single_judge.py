@@ -14,9 +14,9 @@ from docketry.runtime import materialize, scratch_folder, write_table
 
 PENALTY = 2.0
 
-# Practice shifts, so a decision's weight in training halves with every year of age, to a floor.
-_HALF_LIFE_DAYS = 365
-_LEAST_WEIGHT = 0.05
+# Practice shifts, so a decision's weight halves with every half year of age, to a floor.
+_HALF_LIFE_DAYS = 180
+_LEAST_WEIGHT = 0.01
 _MAX_LOG_ODDS = 15.0
 
 # Spellings never stop coming, so the model knows them by a hash of bounded range.

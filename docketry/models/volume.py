@@ -10,9 +10,8 @@ from docketry.models.weights import HOLDOUT_FROM
 from docketry.plans.rules import read_gold
 from docketry.runtime import materialize
 
-_GROWTH_KEPT = 0.8
 _SHARE_HALF_LIFE_MONTHS = 3
-_SEASON_HALF_LIFE_YEARS = 4
+_SEASON_HALF_LIFE_YEARS = 1
 
 
 def forecast_year(gold: DataFrame, year: int, min_decisions: int = 12) -> DataFrame:
@@ -56,14 +55,14 @@ def forecast_year(gold: DataFrame, year: int, min_decisions: int = 12) -> DataFr
 
 
 def _court_forecast(history: np.ndarray, year: int) -> np.ndarray:
-    """The totals of ``year``: last year plus damped growth, spread by season and weekdays."""
+    """The totals of ``year``: last year plus its growth, spread by season and weekdays."""
     years = history.reshape(-1, 12)
     starts = np.datetime64(f"{year}-01") + np.arange(-len(history), 13)
     weekdays = np.busday_count(starts[:-1], starts[1:]).reshape(-1, 12)
     weights = years.all(axis=1) * 0.5 ** (np.arange(len(years))[::-1] / _SEASON_HALF_LIFE_YEARS)
     season = weights @ (years / weekdays[:-1]) * weekdays[-1] if weights.any() else years[-1] + 1
     growth = years[-1].sum() - years[-2].sum() if years[-2].all() else 0
-    return season / season.sum() * max(years[-1].sum() + _GROWTH_KEPT * growth, 0)
+    return season / season.sum() * max(years[-1].sum() + growth, 0)
 
 
 def forecast_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def k_means(points: DataFrame, features: Sequence[str], k: int, seed: int) -> Da
     for _ in range(_MAX_PASSES):
         for start, clusters in groupby(space.reassign(moving, k), lambda row: row.start):
             clusters, split = list(clusters), moving.pop(start)
-            size, strays, cost = (sum(row[name] for row in clusters) for name in ("n", "strays", "cost"))
+            size, strays, cost = map(sum, zip(*((c.n, c.strays, c.cost) for c in clusters)))
             if start in has_means and strays <= _SETTLED_SHARE * size:
                 # Rounding keeps the order of summation from choosing among equally good starts.
                 settled.append((float(f"{cost:.9g}"), start, split))
@@ -61,7 +61,8 @@ def k_means(points: DataFrame, features: Sequence[str], k: int, seed: int) -> Da
         raise ArithmeticError(f"The clusters did not settle in {_MAX_PASSES} passes")
 
     *_, best = min(settled)
-    placed = space.beside(points.select(F.struct("*").alias("row"), point.alias("point")), {0: best})
+    rows = points.select(F.struct("*").alias("row"), point.alias("point"))
+    placed = space.beside(rows, {0: best})
     own = space.nearest("centres", k)
     distance = F.sqrt(space.squares("means", k)[own])
     return placed.select("row.*", own.alias("cluster_no"), distance.alias("distance"))
@@ -111,7 +112,8 @@ class _Space:
             gap = F.array_min(self.squares("centres", number)) if number else F.lit(1)
             splits = {start: _Split(centres, centres) for start, centres in chosen.items()}
             races = self.beside(self._distinct, splits).groupBy("start")
-            for start, winner in races.agg(F.max_by("point", F.col("count") * gap / delay)).collect():
+            winners = races.agg(F.max_by("point", F.col("count") * gap / delay))
+            for start, winner in winners.collect():
                 chosen[start].append(winner)
         return chosen
 

@@ -163,7 +163,7 @@ def _block_terms(
         chance, slots = _chance(log_odds), block.slots
         weight = block.trials * chance * (1 - chance)
         misfit = block.trials @ np.logaddexp(0, log_odds) - block.successes @ log_odds
-        loss = _Entries(np.array([0]), np.array([_LOSS]), np.array([misfit + ridge / 2 * own @ own]))
+        loss = _Entries(*np.atleast_1d(0, _LOSS, misfit + ridge / 2 * own @ own))
         gradient = _Entries(slots, 0, (block.trials * chance - block.successes)[:, None]).summed()
         direct = _Entries(slots[:, :, None], slots[:, None, :], weight[:, None, None]).summed()
 
@@ -175,7 +175,8 @@ def _block_terms(
         relief = -tie[one] * tie[other] * _give(block, weight, ridge)[level[one]]
         softening = _Entries(slot[one], slot[other], relief).summed()
 
-        for part in loss, gradient._replace(columns=gradient.columns + _GRADIENT), direct, softening:
+        gradient.columns[:] = _GRADIENT
+        for part in loss, gradient, direct, softening:
             yield pa.record_batch(part._asdict())
 
 

@@ -52,8 +52,8 @@ def typo_links(texts: DataFrame) -> DataFrame:
 
 
 def _turns(numbered: DataFrame) -> DataFrame:
-    """Where each text leaves the main way, read from either end, and that way's next two letters."""
-    ways = numbered.selectExpr("id", "stack(2, false, text, true, reverse(text)) AS (is_back, text)")
+    """Where each text leaves the main way, from either end, and that way's next two letters."""
+    ways = numbered.selectExpr("id", "stack(2, false, text, true, reverse(text)) (is_back, text)")
     # What lies behind a place is hashed in two parts, so that no letter rereads the whole text.
     stretches = ways.selectExpr("*", f"explode(sequence(0, length(text), {_STRETCH})) AS start")
     places = (

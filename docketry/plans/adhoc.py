@@ -52,7 +52,8 @@ def _register_views(warehouse: Warehouse) -> None:
     """Point both names of each table at its latest build, and forget another warehouse's."""
     spark, names = warehouse.spark, warehouse.tables(["*"])
     for layer in {name.partition(".")[0] for name in names}:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {scratch_folder(spark, layer)!r}")
+        home = scratch_folder(spark, layer)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {home!r}")
     for stale in _registered.difference(names):
         spark.sql(f"DROP VIEW IF EXISTS {stale}")
         spark.catalog.dropTempView(stale.replace(".", "_"))

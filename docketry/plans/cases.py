@@ -107,7 +107,7 @@ def review_curves(gold: DataFrame, observed_until: date) -> DataFrame:
 
 
 def transfers(gold: DataFrame) -> DataFrame:
-    """For each two bodies, how often and how soon a case's next decision went from one to the other.
+    """How often and how soon a case's next decision went from each body to each other.
 
     Staying in a body counts too. ``share`` is of all steps from ``from_body``.
     """

@@ -99,7 +99,8 @@ def publish_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
             attempt(Warehouse(spark, root), name, gold)
             if name in (reader := Warehouse(spark, root)).tables():
                 counts = reports.tally(reader.read(name), "month", "area")
-                seen.append(counts.select(F.lit(version_no), F.lit(attempt_no), *seen[0].columns[2:]))
+                stamp = {"version_no": F.lit(version_no), "attempt_no": F.lit(attempt_no)}
+                seen.append(counts.withColumns(stamp).select(*seen[0].columns))
     return reduce(DataFrame.union, seen)
 
 

@@ -7,6 +7,7 @@ file systems instead. Each takes the rows of one task and yields rows; ``in_task
 
 import csv
 import hashlib
+import heapq
 import io
 import json
 import re
@@ -102,13 +103,20 @@ def _whole_records(stream: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
         yield rest
 
 
-def list_files(root: str, deliveries: Rows) -> Rows:
-    """The ``path``, below the root, of each visible file of each ``delivery``."""
+def list_files(root: str, n_lanes: int, deliveries: Rows) -> Rows:
+    """The ``path``, below the root, of each visible file of each ``delivery``, and a ``lane``.
+
+    The largest files come first, each to the lane with the fewest bytes so far.
+    """
     system, base = open_location(root)
+    lanes = [(0, lane) for lane in range(n_lanes)]
     for row in deliveries:
-        for entry in system.get_file_info(fs.FileSelector(f"{base}/{row['delivery']}")):
-            if entry.is_file and not entry.base_name.startswith(("_", ".")):
-                yield {"path": f"{row['delivery']}/{entry.base_name}"}
+        entries = system.get_file_info(fs.FileSelector(f"{base}/{row['delivery']}"))
+        files = (e for e in entries if e.is_file and not e.base_name.startswith(("_", ".")))
+        for entry in sorted(files, key=lambda entry: (-entry.size, entry.base_name)):
+            n_bytes, lane = lanes[0]
+            heapq.heapreplace(lanes, (n_bytes + entry.size, lane))
+            yield {"path": f"{row['delivery']}/{entry.base_name}", "lane": lane}
 
 
 def describe_files(root: str, read_columns: Callable[[BinaryIO], list[str]], files: Rows) -> Rows:

@@ -61,14 +61,20 @@ class Landing(ABC):
     def manifest(self, deliveries: Sequence[str]) -> DataFrame:
         """The ``describe`` rows of all files of some deliveries."""
         folders = small_table(self.spark, [[name] for name in deliveries], "delivery string")
-        task = partial(file_tasks.list_files, self.folder.location)
-        return self.describe(file_tasks.in_tasks(folders, task, "path string"))
+        n_tasks = task_count(self.spark)
+        task = partial(file_tasks.list_files, self.folder.location, n_tasks)
+        files = file_tasks.in_tasks(folders, task, "path string, lane int")
+        # Each listing task fills its first lane first, so each starts at a different one.
+        lane = F.col("lane") + F.spark_partition_id()
+        return self.describe(files.withColumn("lane", lane).repartitionById(n_tasks, "lane"))
 
     def describe(self, files: DataFrame) -> DataFrame:
-        """A stored row per ``path``: delivery, name, size, fingerprint, columns and problem."""
+        """A stored row per ``path``: delivery, name, size, fingerprint, columns and problem.
+
+        Each partition of ``files`` is one task's work.
+        """
         task = partial(file_tasks.describe_files, self.folder.location, self._read_columns)
-        spread = files.repartition(task_count(self.spark), "path")
-        return materialize(file_tasks.in_tasks(spread, task, _MANIFEST), "manifest")
+        return materialize(file_tasks.in_tasks(files, task, _MANIFEST), "manifest")
 
     def records(
         self, manifest: DataFrame, paths: Sequence[str], exact_time: bool = False

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docketry.plans import rules
 from docketry.plans.deliveries import archived_file_ids
-from docketry.runtime import run_together, scratch_folder
+from docketry.runtime import run_together, scratch_folder, task_count
 from docketry.sources.increments import StepTable
 from docketry.sources.landing import CsvLanding, scanned_path
 from docketry.sources.storage import Folder
@@ -40,7 +40,7 @@ class BronzeLander(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Read the new files as the batch ingest does."""
         landing = CsvLanding(batch.sparkSession, self._landing)
-        manifest = landing.describe(batch)
+        manifest = landing.describe(batch.repartition(task_count(self.spark), "path"))
         paths = [file.path for file in manifest.select("path").collect()]
         self._bronze.write(landing.records(manifest, paths, exact_time=True), batch_id)
 

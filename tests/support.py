@@ -98,10 +98,10 @@ def deliver(landing: Path, source: str, delivery: str, files: dict[str, str]) ->
         (folder / name).write_bytes(text.encode())
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, statement: str, tables=TABLES) -> pa.Table:
     """Run a statement in DuckDB over the input tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()
 

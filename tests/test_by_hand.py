@@ -82,7 +82,8 @@ def test_a_large_extract_is_traced_in_one_scan(spark, odd_dir, without_broadcast
 
 def test_the_change_point_is_the_month_that_parts_the_rates_best(report):
     records = [
-        decision(f"{month}-{n}", nomeorgjulg="A", **on(f"2024-0{month}-10"), **SINGLE if n < k else {})
+        decision(f"{month}-{n}", nomeorgjulg="A", **on(f"2024-0{month}-10"))
+        | (SINGLE if n < k else {})
         for month, k in enumerate([1, 3, 8, 8], start=1)
         for n in range(10)
     ]
@@ -125,7 +126,7 @@ def test_a_decision_is_at_risk_only_while_it_is_watched(report):
         ("2025-01-01", "2025-01-01"),
         ("2026-01-01", "2026-01-02"),
     ]
-    records = [decision(f"s{n}", **case(n), **on(day), **SINGLE) for n, (day, _) in enumerate(dates)]
+    records = [decision(f"s{n}", **case(n), **on(d), **SINGLE) for n, (d, _) in enumerate(dates)]
     records += [decision(f"p{n}", **case(n), **on(day)) for n, (_, day) in enumerate(dates)]
     assert report(cases.panel_review_curve, *records) == [
         ("PUBLICO", "APELACAO", 10, 4, 1, 0.25),

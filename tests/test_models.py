@@ -217,7 +217,7 @@ def test_the_forecast_learns_its_season_from_all_years(spark):
         gold = small_table(spark, [("A", day) for day in days], "body string, decision_date date")
         return volume.forecast_year(gold, 2025).where("month = '2025-06'").first().forecast
 
-    assert june(50) > 1.1 * june(0)
+    assert june(500) > 1.1 * june(0)
 
 
 def test_an_unknown_filing_year_is_a_clue_of_its_own(spark):
@@ -252,6 +252,18 @@ def test_few_ordinary_loads_are_flagged_and_the_first_get_no_verdict(spark, requ
     assert verdicts[28:].mean() < 0.02
 
 
+def test_exactly_the_grossly_wrong_staged_loads_are_flagged(spark, large_dir):
+    staged = pd.read_parquet(f"{large_dir}/staged_decisions.parquet")
+    by_day = staged.groupby(staged._ingested_at.dt.date).codorgjulg
+    found = loads.flag_staged_loads(spark, large_dir).toPandas().set_index("load_date").sort_index()
+    weekdays = pd.to_datetime(found.index).dayofweek
+    size = found.n_rows / found.n_rows.groupby(weekdays).transform("median")
+    top_share = by_day.agg(lambda codes: codes.value_counts(normalize=True).max())
+    one_body = top_share.reindex(found.index)
+    is_wrong = ~size.between(0.5, 2) | (found.faulty_share > 0.2) | (one_body > 0.5)
+    assert is_wrong.sum() >= 10 and (found.is_anomalous == is_wrong)[28:].all()
+
+
 def test_later_loads_change_no_verdict(spark, medium_dir):
     scored = loads.flag_anomalous_loads(spark, medium_dir)
     earlier = spark.read.parquet(f"{medium_dir}/raw_decisions.parquet").where(

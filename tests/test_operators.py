@@ -76,7 +76,7 @@ def test_running_totals_and_previous_rows_equal_windows_and_are_spread(hot_facts
     totals = running.with_totals_before(rows, ["key"], ["id"], before="id")
     assert bag_of(totals) == bag_of(rows.selectExpr("*", f"sum(id) {over} - id"))
     assert largest_partition_share(totals.where("key IS NULL")) < 0.8
-    previous = running.with_previous(rows, ["key"], ["id"], []).selectExpr("id", "previous.id AS lag")
+    previous = running.with_previous(rows, ["key"], ["id"], []).selectExpr("id", "previous.id lag")
     assert bag_of(previous) == bag_of(rows.selectExpr("id", f"lag(id) {over}"))
 
 
@@ -222,8 +222,8 @@ def test_components_of_a_long_chain_a_star_and_scraps(spark):
     assert all(name in members for name, members in found.items())
 
 
-def test_a_large_graph_with_a_hub_is_contracted_without_python(spark):
-    links = spark.range(1, 120_000).selectExpr("id AS node", "if(id < 40000, 0, id - id % 4) AS other")
+def test_a_large_graph_with_a_hub_is_contracted_to_its_components(spark):
+    links = spark.range(1, 120_000).selectExpr("id node", "if(id < 40000, 0, id - id % 4) other")
     components = graphs.connected_components(links)
     sizes = bag_of(components.groupBy("component").count().select("count"))
     assert sizes == {(40_000,): 1, (4,): 20_000}
@@ -303,7 +303,8 @@ def test_a_crowd_of_typos_gets_a_few_links_each_whatever_its_size(spark):
             at, letter = divmod(number, 200)
             crowd_of[label[:at] + chr(0x100 + letter) + label[at + 1 :]] = length, n_typos
     links = rows_of(typo_links(small_table(spark, zip(crowd_of), "text string")))
-    each = {crowd: n / crowd[1] for crowd, n in Counter(crowd_of[node] for node, _ in links).items()}
+    per_crowd = Counter(crowd_of[node] for node, _ in links)
+    each = {crowd: n / crowd[1] for crowd, n in per_crowd.items()}
     # Linking all pairs would give each text hundreds, and four times as many in the largest crowd.
     assert all(n_links <= min(10, 2 * each[length, 500]) for (length, _), n_links in each.items())
     assert sorted(map(len, groups_of(links))) == [500, 500, 1000, 1000, 2000, 2000]
