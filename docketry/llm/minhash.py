@@ -68,6 +68,13 @@ class Banding:
                 "parity": _as_lists(_parity(sets)),
             }
 
+    def list_shingles(self, batches: Batches) -> Iterator[Columns]:
+        """Each ``doc_id`` and ``group_id`` with the ``shingles`` of its text."""
+        for run in in_runs(batches, "text"):
+            values, offsets = self.sets(run["text"])
+            listed = pa.LargeListArray.from_arrays(offsets, values.view(np.int64))
+            yield {"doc_id": run["doc_id"], "group_id": run["group_id"], "shingles": listed}
+
     def confirm(self, batches: Batches) -> Iterator[Columns]:
         """The pairs of ``node`` and ``other`` whose whole sets are linked."""
         for run in in_runs(batches, "text"):

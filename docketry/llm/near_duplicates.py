@@ -6,7 +6,7 @@ that, and together still examine every candidate that could join two groups:
 1. Documents with equal sets are represented by the first of them.
 2. Each set is compared with a few anchors of its half keys. This joins most groups.
 3. Table keys are formed only from the half keys that still span several groups, and only members
-   of different groups are paired.
+   of different groups are paired. A crowd that merely shares a passage is thinned out first.
 
 Sizes and parity bits rule out most candidates, never a true link. The rest are confirmed on
 their whole sets.
@@ -48,15 +48,15 @@ def near_duplicate_groups(docs: DataFrame, banding: Banding, tile_size: int = 10
 
     entries = _shared_halves(sets)
     groups = _groups(_confirmed(_anchor_pairs(entries, sets, banding), texts, banding))
-    more_pairs = _pairs_across(entries, groups, sets, banding, tile_size)
-    more_links = _confirmed(more_pairs, texts, banding)
+    members = _thinned_buckets(_table_keys(entries, groups, sets), texts, banding, tile_size)
+    more_links = _confirmed(_pairs_across(members, banding), texts, banding)
     merged = _groups(renamed(more_links, ["node", "other"], groups))
 
-    members = marked.select("doc_id", "n_shingles", "component_id")
+    named = marked.select("doc_id", "n_shingles", "component_id")
     for names in groups, merged:
-        members = renamed(members, ["component_id"], names)
+        named = renamed(named, ["component_id"], names)
     return (
-        members.groupBy("doc_id")
+        named.groupBy("doc_id")
         .agg(F.max("n_shingles").alias("n_shingles"), F.min("component_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
@@ -98,13 +98,10 @@ def _anchor_pairs(entries: DataFrame, sets: DataFrame, banding: Banding) -> Data
     return best.select("node", "other")
 
 
-def _pairs_across(
-    entries: DataFrame, groups: DataFrame, sets: DataFrame, banding: Banding, tile_size: int
-) -> DataFrame:
-    """The sets of different groups that share a table's key, each pair from one table only.
+def _table_keys(entries: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each set with a ``key`` for every two of its ``halves`` that span several groups.
 
-    One of any such pair is an outsider: it is not in the largest group of the key's first half. So
-    only outsiders look for partners, and a crowded bucket is cut into tiles for them.
+    A set ``is_outsider`` unless it is in the largest group of the key's first half.
     """
     alone = entries.selectExpr("doc_id", "half", "doc_id AS group_id")
     placed = renamed(alone, ["group_id"], groups)
@@ -123,20 +120,69 @@ def _pairs_across(
         .dropDuplicates(["doc_id"]),
         "suspects",
     )
-    member = "doc_id", "group_id", "summary", "open.half AS halves"
-    keyed = (
-        suspects.selectExpr(*member, "posexplode(open) AS (place, first)")
+    return (
+        suspects.selectExpr("*", "open.half AS halves", "posexplode(open) AS (place, first)")
         .selectExpr("*", "explode(slice(halves, place + 2, size(halves))) AS second")
         .selectExpr("*", "first.is_outsider", "xxhash64(first.half, second) AS key")
-        .drop("place", "first", "second")
+        .drop("open", "place", "first", "second")
     )
+
+
+def _mixed_buckets(keyed: DataFrame, tile_size: int) -> DataFrame:
+    """The keys that several groups have, with their smallest set and their numbers of tiles."""
     buckets = keyed.groupBy("key").agg(
         F.ceil(F.count_if("is_outsider") / tile_size).alias("n_rows"),
         F.ceil(F.count("*") / tile_size).alias("n_columns"),
+        F.min("summary.n_shingles").alias("smallest"),
         (F.min("group_id") < F.max("group_id")).alias("is_mixed"),
     )
-    buckets = materialize(buckets.where("is_mixed").drop("is_mixed"), "buckets")
-    members, tile = lookup_join(keyed, buckets, ["key"], "inner"), ["key", "row", "column"]
+    return materialize(buckets.where("is_mixed").drop("is_mixed"), "buckets")
+
+
+def _thinned_buckets(
+    keyed: DataFrame, texts: DataFrame, banding: Banding, tile_size: int
+) -> DataFrame:
+    """The members of the mixed buckets, without those of a crowd that can link with none of it.
+
+    Documents that merely share a passage crowd into the passage's buckets. Counting the shingles
+    that each has in common with any other group there bounds all its intersections at once.
+    """
+    buckets = _mixed_buckets(keyed, tile_size)
+    members = lookup_join(keyed, buckets, ["key"], "inner")
+    if buckets.where("n_rows > 1").isEmpty():
+        return members
+    crowd, percent = members.where("n_rows > 1"), banding.percent
+    overlaps = _overlaps(crowd.select("doc_id", "group_id").distinct(), texts, banding)
+    hopeful = materialize(
+        lookup_join(crowd, overlaps, ["doc_id"], "inner")
+        .where(f"100 * n_common >= {percent} * summary.n_shingles")
+        .where(f"{100 + percent} * n_common >= {percent} * (summary.n_shingles + smallest)")
+        .select(*keyed.columns),
+        "hopeful",
+    )
+    thinned = lookup_join(hopeful, _mixed_buckets(hopeful, tile_size), ["key"], "inner")
+    return members.where("n_rows = 1").unionByName(thinned)
+
+
+def _overlaps(crowd: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
+    """``n_common``: how many of a document's shingles occur in another group of the crowd."""
+    crowd = materialize(crowd, "crowd")
+    wanted = lookup_join(texts, crowd, ["doc_id"], "inner").dropDuplicates(["doc_id"])
+    schema = "doc_id bigint, group_id bigint, shingles array<bigint>"
+    sets = materialize(map_batches(wanted, banding.list_shingles, schema), "shingles")
+    shingles = sets.select("doc_id", "group_id", F.explode("shingles").alias("shingle"))
+    spans = shingles.groupBy("shingle").agg((F.min("group_id") < F.max("group_id")).alias("spans"))
+    common = materialize(spans.where("spans").drop("spans"), "common-shingles")
+    found = lookup_join(shingles, common, ["shingle"], "left_semi")
+    return materialize(found.groupBy("doc_id").agg(F.count("*").alias("n_common")), "overlaps")
+
+
+def _pairs_across(members: DataFrame, banding: Banding) -> DataFrame:
+    """The sets of different groups that share a table's key, each pair from one table only.
+
+    One of any such pair is an outsider, so only outsiders look for partners, a tile at a time.
+    """
+    tile = ["key", "row", "column"]
 
     def tiled(rows: DataFrame, own: str, every: str, summary: str) -> DataFrame:
         spread = rows.withColumnRenamed("summary", summary).selectExpr(
@@ -144,7 +190,7 @@ def _pairs_across(
             f"pmod(xxhash64(doc_id), n_{own}s) AS `{own}`",
             f"explode(sequence(0L, n_{every}s - 1)) AS `{every}`",
         )
-        return spread.repartition(task_count(sets.sparkSession), *tile)
+        return spread.repartition(task_count(members.sparkSession), *tile)
 
     seekers = tiled(members.where("is_outsider"), "row", "column", "a").alias("seeker")
     partners = tiled(members, "column", "row", "b").alias("partner")

@@ -81,6 +81,20 @@ def test_a_crowd_of_near_copies_costs_a_few_comparisons_each(spark, monkeypatch)
     assert sum(n_candidates) < 5 * 1500
 
 
+def test_a_crowd_that_only_shares_a_passage_is_not_paired_up(spark, monkeypatch):
+    draw, paired, pairs_across = random.Random(2), set(), near_duplicates._pairs_across
+
+    def watching(members, banding):
+        paired.update(row.doc_id for row in members.select("doc_id").collect())
+        return pairs_across(members, banding)
+
+    monkeypatch.setattr(near_duplicates, "_pairs_across", watching)
+    passage = numbered("licence", 100)
+    rows = [(n, f"{passage} {numbered(f'{n}-', draw.randrange(10, 25))}") for n in range(600)]
+    groups = near_duplicate_groups(documents(spark, rows), BANDING, tile_size=1)
+    assert groups.where("NOT kept").isEmpty() and not paired
+
+
 def test_half_keys_agree_as_often_as_the_similarity_predicts():
     texts = [numbered(f"{pair}-", n_words) for pair in range(300) for n_words in (172, 202)]
     batch = pa.record_batch({"doc_id": range(600), "text": texts})
