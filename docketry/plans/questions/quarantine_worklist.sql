@@ -1,12 +1,7 @@
 -- Each rejected decision with the raw value to correct and the file it came in. Later copies may
 -- already hold the correction, and published decisions of the same case show what it should be.
 WITH copies AS (
-    SELECT *
-    FROM (
-        SELECT regexp_replace(_id, r'\A\p{Zs}+|\p{Zs}+\z', '') AS decision_id, *
-        FROM bronze.decisions
-    )
-    LEFT SEMI JOIN silver.quarantine USING (decision_id)
+    SELECT regexp_replace(_id, r'\A\p{Zs}+|\p{Zs}+\z', '') AS decision_id, * FROM bronze.decisions
 ),
 first_copies AS (
     SELECT *
@@ -35,6 +30,13 @@ published_cases AS (
     FROM gold.decisions
     WHERE case_number RLIKE r'\A[0-9]{7}-[0-9]{2}\.[0-9]{4}\.[0-9]\.[0-9]{2}\.[0-9]{4}\z'
     GROUP BY case_number
+),
+-- A mass case is cut into slices, so that no task has to join all its decisions.
+rejected AS (SELECT *, pmod(xxhash64(decision_id), 4096) AS slice FROM silver.quarantine),
+case_slices AS (
+    SELECT *
+    FROM (SELECT DISTINCT case_number, slice FROM rejected)
+    JOIN published_cases USING (case_number)
 )
 SELECT
     decision_id,
@@ -49,7 +51,7 @@ SELECT
     _source_file,
     n_later_copies,
     coalesce(n_published, 0) AS n_case_published
-FROM silver.quarantine
+FROM rejected
 JOIN first_copies USING (decision_id)
 JOIN later_copies USING (decision_id)
-LEFT JOIN published_cases USING (case_number)
+LEFT JOIN case_slices USING (case_number, slice)
