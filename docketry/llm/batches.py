@@ -8,7 +8,8 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +19,8 @@ from docketry.runtime import for_sketching, ship_package
 # Text is worked on in runs of about this size, so that temporary arrays stay in the CPU's cache.
 RUN_BYTES = 1 << 19
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "3m"
 _BLOCK_VALUES = 1 << 14
 
 Batches = Iterable[pa.RecordBatch]
@@ -44,6 +47,16 @@ class Ragged(NamedTuple):
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // width)
 
+    @classmethod
+    def from_matrix(cls, matrix: np.ndarray, lengths: np.ndarray) -> "Ragged":
+        """The first ``lengths`` values of the rows of a matrix."""
+        return cls.of_lengths(matrix[np.arange(matrix.shape[1]) < lengths[:, None]], lengths)
+
+    def to_matrix(self, width: int) -> np.ndarray:
+        """The rows, cut off or padded with zeros to ``width``."""
+        onward = sliding_window_view(np.pad(self.values, (0, width)), width)[self.offsets[:-1]]
+        return onward * (np.arange(width) < self.lengths[:, None])
+
     def to_binary(self) -> pa.Array:
         """The bytes of each row."""
         offsets = self.offsets.astype(np.int64) * self.values.itemsize
@@ -75,17 +88,29 @@ def counting(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the code to the executors, and keep Arrow batches small unless their size was chosen.
+
+    Spark's default of 64 MB is held several times over for each task, outside the JVM's heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Pass each partition's batches through ``task``, which yields arrays or lists by column."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in task(batch for batch in batches if batch.num_rows):
             yield pa.record_batch([columns[name] for name in fields.names], schema=arrow_schema)
+        # The worker lives on, and would otherwise hold this task's peak while others run.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 

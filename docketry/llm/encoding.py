@@ -1,9 +1,10 @@
-"""Turning texts into token ids with a ``tokenizers`` vocabulary, each distinct word only once."""
+"""Turning texts into token ids with a ``tokenizers`` vocabulary, remembering frequent words."""
 
 import hashlib
 import os
-from collections.abc import Iterator
-from itertools import batched, islice
+import unicodedata
+from functools import reduce
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -12,14 +13,16 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from docketry.llm.batches import Ragged, utf8
+from docketry.llm.words import followed_by
 
 # Longer runs repeat more of their words, which saves look-ups.
 ENCODING_RUN_BYTES = 4 << 20
 
-# A worker remembers the ids of this many words, which takes about 150 MB.
-_REMEMBERED_WORDS = 1_200_000
-_LONGEST_REMEMBERED = 48
-_WORDS_PER_CALL = 1000
+# A worker's table of words: its slots, and the bytes and ids that one holds. It takes some 50 MB.
+_SLOTS = 1 << 20
+_SLOT_BYTES = 24
+_SLOT_IDS = 11
+_WORDS_PER_CALL = 32
 
 # A made-up text with each kind of gap, to see that a tokenizer never looks across one.
 _PROBE = "It's 12,\n\nthe  Café\t(a)  b \n c d\r\ne. "
@@ -42,13 +45,13 @@ class Encoder:
     def __init__(self, spark: SparkSession, path: str, end_id: int):
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = _load(definition)
-        words, _ = _cut_into_words([_PROBE.encode()])
-        whole, *parts = _encode(tokenizer, [_PROBE.encode(), *words.to_pylist()])
-        if whole != [token for part in parts for token in part]:
-            raise ValueError(f"{path} does not encode the words of a text independently")
         self.end_id = end_id
         self.n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
+        words, _ = _cut_into_words([_PROBE.encode()])
+        by_word = Ragged.from_binary(_WordCache(tokenizer, self.dtype).ids(words), self.dtype)
+        if by_word.values.tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+            raise ValueError(f"{path} does not encode the words of a text independently")
         self._name = hashlib.sha256(f"{self.dtype}{definition}".encode()).hexdigest()
         self._definition = spark.sparkContext.broadcast(definition)
 
@@ -67,30 +70,70 @@ class Encoder:
 
 
 class _WordCache:
-    """The packed ids of the words seen so far. Tokenizing a word costs a hundred look-ups."""
+    """The ids of words seen lately, each in the slot that its hash picks."""
 
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
         self._tokenizer, self._dtype = tokenizer, dtype
-        self._known: dict[bytes, bytes] = {}
-
-    def ids(self, distinct_words: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        encoded = _encode(self._tokenizer, [words[place] for place in missing])
-        for place, ids in zip(missing, encoded, strict=True):
-            found[place] = np.array(ids, self._dtype).tobytes()
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                self._known[words[place]] = found[place]
-        return pa.array(found, pa.large_binary())
+        self._spellings = np.zeros((_SLOTS, _SLOT_BYTES // 8), np.uint64)
+        self._ids, self._n_ids = np.zeros((_SLOTS, _SLOT_IDS), dtype), np.zeros(_SLOTS, np.uint8)
+
+    def ids(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word, none of which is empty."""
+        letters = Ragged.from_binary(words, np.uint8)
+        # A spelling ends in its length, so neither padding nor an overlong word can match by error.
+        spellings = letters.to_matrix(_SLOT_BYTES)
+        spellings[:, -1] = np.minimum(letters.lengths, _SLOT_BYTES)
+        spellings = spellings.view(np.uint64)
+        slots = (reduce(followed_by, spellings.T) % len(self._ids)).astype(np.int64)
+        is_known = (self._spellings.take(slots, axis=0) == spellings).all(axis=1)
+
+        known, missing = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        remembered = Ragged.from_matrix(self._ids[slots[known]], self._n_ids[slots[known]])
+        new = self._encode(words.take(missing).cast(pa.large_string()).to_pylist())
+
+        is_short = letters.lengths[missing] < _SLOT_BYTES
+        fitting = np.flatnonzero(is_short & (new.lengths <= _SLOT_IDS))
+        taken, first = np.unique(slots[missing[fitting]], return_index=True)
+        self._spellings[taken] = spellings[missing[fitting[first]]]
+        self._ids[taken] = new.to_matrix(_SLOT_IDS)[fitting[first]]
+        self._n_ids[taken] = new.lengths[fitting[first]]
+        return _interleaved(is_known, remembered, new)
+
+    def _encode(self, words: list[str]) -> Ragged:
+        texts, is_plain = np.array(words, object), np.array(list(map(_is_plain, words)), bool)
+        parts = self._encode_together(texts[is_plain]), self._encode_alone(texts[~is_plain])
+        return Ragged.from_binary(_interleaved(is_plain, *parts), self._dtype)
+
+    def _encode_alone(self, words: np.ndarray) -> Ragged:
+        lists = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+        ids = np.fromiter(chain.from_iterable(lists), self._dtype)
+        return Ragged.of_lengths(ids, np.array(list(map(len, lists)), int))
+
+    def _encode_together(self, words: np.ndarray) -> Ragged:
+        """Encode plain words as running text, which is twice as fast, and part the ids by place."""
+        ids, places, n_letters = [], [], 0
+        for text in map("".join, batched(words, _WORDS_PER_CALL)):
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids += encoding.ids
+            places += [n_letters + start for start, _ in encoding.offsets]
+            n_letters += len(text)
+        offsets = np.searchsorted(places, np.cumsum([0, *map(len, words)]))
+        return Ragged(np.array(ids, self._dtype), offsets)
+
+
+def _interleaved(is_first: np.ndarray, first: Ragged, second: Ragged) -> pa.Array:
+    """The packed rows of ``first`` where ``is_first`` holds, and those of ``second`` elsewhere."""
+    rows = np.where(is_first, np.cumsum(is_first), first.n_rows + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first.to_binary(), second.to_binary()]).take(rows)
+
+
+def _is_plain(word: str) -> bool:
+    """Whether a word can follow any other like it, with no letter merging or moving."""
+    is_spaced = word[0] == " " != word[-1]
+    return is_spaced and word.isprintable() and unicodedata.is_normalized("NFKC", word)
 
 
 def _load(definition: str) -> Tokenizer:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
@@ -98,12 +141,6 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[list[int]]:
-    for some in batched(map(bytes.decode, words), _WORDS_PER_CALL):
-        for encoding in tokenizer.encode_batch_fast(list(some), add_special_tokens=False):
-            yield encoding.ids
-
-
 def _cut_into_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """Words with the white space before them, and the number of words before each text.
 

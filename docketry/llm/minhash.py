@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from docketry.llm.batches import Batches, Columns, Ragged, in_runs, utf8
-from docketry.llm.words import Words, as_sets, chain, shingles
+from docketry.llm.words import Words, as_sets, followed_by, shingles
 
 PARITY_WORDS = 16
 SIGNATURE = (
@@ -97,7 +97,7 @@ class Banding:
             minima[place][filled] = np.minimum.reduceat(permuted, starts)
         keys = np.arange(self.n_halves, dtype=np.uint64)[:, None]
         for minimum in minima:
-            keys = chain(keys, minimum)
+            keys = followed_by(keys, minimum)
         return keys.T
 
 

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docketry.llm.algebra import invert, sigmoid
-from docketry.llm.batches import Batches, Columns, Ragged, map_batches
+from docketry.llm.batches import Batches, Columns, Ragged, map_batches, prepare_workers
 from docketry.llm.quality_views import CONTENT_WIDTH, METADATA_WIDTH, content_view, metadata_view
 from docketry.operators.joins import lookup_join
-from docketry.runtime import for_sketching, materialize, ship_package
+from docketry.runtime import for_sketching, materialize
 
 _WIDTHS = {"content": CONTENT_WIDTH, "metadata": METADATA_WIDTH}
 _CALIBRATION_SHARE = 0.25
@@ -47,7 +47,7 @@ class QualityModel:
 
         It reads ``text``, ``source`` and ``lang``, each of which counts as empty if null.
         """
-        ship_package(spark)
+        prepare_workers(spark)
 
         @F.arrow_udf("content double, metadata double, pooled double")
         def quality(texts: pa.Array, sources: pa.Array, languages: pa.Array) -> pa.Array:

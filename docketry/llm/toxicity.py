@@ -28,14 +28,15 @@ from docketry.llm.batches import (
     Ragged,
     in_runs,
     map_batches,
+    prepare_workers,
     spans,
     sum_over_tasks,
     utf8,
 )
 from docketry.llm.ftrl import Ftrl
-from docketry.llm.words import Words, chain
+from docketry.llm.words import Words, followed_by
 from docketry.operators.joins import lookup_join
-from docketry.runtime import materialize, ship_package
+from docketry.runtime import materialize
 
 # Pairs of words this far apart: bigrams, and skip-grams over one and two words.
 _PAIR_DISTANCES = (1, 2, 3)
@@ -59,7 +60,7 @@ def hashed_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         is_longer = words.n_bytes > n_bytes
         yield words.stems(n_bytes)[is_longer], owners[is_longer]
     for distance in _PAIR_DISTANCES:
-        pairs = chain(hashes[:-distance] + distance, hashes[distance:])
+        pairs = followed_by(hashes[:-distance] + distance, hashes[distance:])
         in_one_text = owners[:-distance] == owners[distance:]
         yield pairs[in_one_text], owners[distance:][in_one_text]
 
@@ -98,7 +99,7 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The probability that the whole text is toxic. A null or empty one gets the intercept."""
-        ship_package(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
@@ -167,7 +168,7 @@ def _recurring_features(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.nd
 def _list_features(batches: Batches) -> Iterator[Columns]:
     for run in in_runs(batches, "text"):
         for hashes, owners in hashed_features(run["text"]):
-            is_first = ~pd.Index(chain(hashes, owners.view(np.uint64))).duplicated()
+            is_first = ~pd.Index(followed_by(hashes, owners.view(np.uint64))).duplicated()
             features, counts = np.unique(hashes[is_first], return_counts=True)
             yield {"feature": features.view(np.int64), "n": counts}
 

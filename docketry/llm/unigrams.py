@@ -6,6 +6,7 @@ broadcast. They settle nearly all tokens in place, and no word left for the join
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from docketry.llm.words import Words
 from docketry.runtime import materialize
 
 _END = 0
+_RUNS_PER_COUNT = 32
 
 
 def unigram_scores(docs: DataFrame, held_out: Column, max_broadcast: int = 1 << 20) -> DataFrame:
@@ -78,8 +80,8 @@ def _tokens(texts: pa.Array) -> Ragged:
 
 
 def _count(batches: Batches) -> Iterator[Columns]:
-    for batch in batches:
-        tokens = [_tokens(run["text"]).values for run in in_runs([batch], "text")]
+    runs = (_tokens(run["text"]).values for run in in_runs(batches, "text"))
+    for tokens in batched(runs, _RUNS_PER_COUNT):
         words, counts = np.unique(np.concatenate(tokens), return_counts=True)
         yield {"word": words, "n": counts}
 

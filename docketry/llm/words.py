@@ -23,7 +23,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def followed_by(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The hash of one hashed thing followed by another."""
     return mix(first * _GOLDEN + second)
 
@@ -56,8 +56,8 @@ class Words:
         n_more = (self.n_bytes[long] - 1) // 8
         word, skipped = np.repeat(long, n_more), 8 * (counting(n_more) + 1)
         more = self._read(self._starts[word] + skipped, self.n_bytes[word] - skipped)
-        np.add.at(hashes, word, chain(skipped.view(np.uint64), more))
-        return Ragged(chain(self.n_bytes.view(np.uint64), hashes), self.offsets)
+        np.add.at(hashes, word, followed_by(skipped.view(np.uint64), more))
+        return Ragged(followed_by(self.n_bytes.view(np.uint64), hashes), self.offsets)
 
     def stems(self, n_bytes: int) -> np.ndarray:
         """A hash of the first ``n_bytes``, eight at most, of each word."""
@@ -77,7 +77,7 @@ def shingles(words: Ragged, width: int) -> Ragged:
     )
     hashes = padded.values
     for step in range(1, width):
-        hashes = chain(hashes[:-1], padded.values[step:])
+        hashes = followed_by(hashes[:-1], padded.values[step:])
     counts = np.maximum(padded.lengths - width + 1, 0)
     firsts = np.repeat(padded.offsets[:-1], counts) + counting(counts)
     return Ragged.of_lengths(hashes[firsts], counts)

@@ -48,7 +48,8 @@ def test_encoding_by_word_equals_encoding_whole_texts(named_encoder, some):
 
 
 def test_a_full_word_cache_changes_no_ids(named_encoder, monkeypatch):
-    monkeypatch.setattr(encoding, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(encoding, "_SLOTS", 50)
+    monkeypatch.setattr(encoding, "_worker_cache", {})
     (name, encoder), some = named_encoder, sample_texts(30)
     column = pa.array(some)
     found = [row for span in spans(column, 2000) for row in rows(encoder.encode(column[span]))]
