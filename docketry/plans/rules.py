@@ -116,7 +116,7 @@ def clean(raw: DataFrame, spellings_from: DataFrame | None = None) -> DataFrame:
     """Add the typed and normalised fields. What cannot be read becomes null, never a guess.
 
     ``spellings_from`` is a stored raw table whose common names are normalised once instead of in
-    every row. It nearly halves the cost of a large build and has no effect on the result.
+    every row. It saves about a fifth of a large build and has no effect on the result.
     """
     names = {"case_class": "classe", "body_original": "nomeorgjulg"}
     named = with_memoised(raw, names, _normalised, spellings_from)
