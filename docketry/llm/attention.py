@@ -1,7 +1,7 @@
 """A one-layer causal self-attention network in NumPy, with its gradients written out.
 
 The output layer is a tree of small softmaxes in which frequent tokens lie near the root (Morin
-and Bengio, 2005). A token then costs some sixty logits instead of one for every vocabulary entry.
+and Bengio, 2005). A token then costs some forty logits instead of one for every vocabulary entry.
 """
 
 import heapq
@@ -15,9 +15,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from docketry.llm.batches import Ragged, counting
 
-_BRANCHES = 32
+_BRANCHES = 16
 _UNSEEN_COUNT = 0.01
 _MAX_AFFINITY = 30
+_BLOCK_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,11 @@ class Windows(NamedTuple):
 
 
 def windows(
-    docs: Ragged, context: int, overlap: int, batch_size: int, order: np.random.Generator | None
+    docs: Ragged,
+    context: int,
+    overlap: int,
+    batch_sizes: Iterator[int],
+    order: np.random.Generator | None = None,
 ) -> Iterator[Windows]:
     """Batches of windows in which every token is scored once. All rows must end in the same id.
 
@@ -53,7 +58,8 @@ def windows(
     shifted = np.concatenate([docs.values[-1:], docs.values, np.zeros(context, docs.values.dtype)])
     spans, places = sliding_window_view(shifted, context + 1), np.arange(context)
     sequence = order.permutation(len(starts)) if order else np.arange(len(starts))
-    for batch in np.split(sequence, range(batch_size, len(starts), batch_size)):
+    while len(sequence):
+        batch, sequence = np.split(sequence, [next(batch_sizes)])
         tokens = spans[starts[batch]]
         scored = np.flatnonzero((places >= first[batch, None]) & (places < end[batch, None]))
         targets = tokens[:, 1:].ravel()[scored]
@@ -61,7 +67,7 @@ def windows(
 
 
 class TokenTree:
-    """A Huffman tree with 32 branches over the vocabulary, and each token's path in it."""
+    """A Huffman tree with 16 branches over the vocabulary, and each token's path in it."""
 
     def __init__(self, counts: np.ndarray):
         n_leaves = len(counts) + (1 - len(counts)) % (_BRANCHES - 1)
@@ -102,6 +108,7 @@ class Weights(NamedTuple):
 
 class _Activations(NamedTuple):
     embedded: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     gathered: np.ndarray
@@ -109,7 +116,7 @@ class _Activations(NamedTuple):
 
 
 class _Choices(NamedTuple):
-    """The targets in tree order, and a column of branch ``chances`` for each step of their paths.
+    """The targets in tree order, and a column of branch ``odds`` for each step of their paths.
 
     ``visits`` has each node with the slices of its ``states`` and of its columns.
     """
@@ -117,7 +124,7 @@ class _Choices(NamedTuple):
     order: np.ndarray
     states: np.ndarray
     visits: list[tuple[int, slice, slice]]
-    chances: np.ndarray
+    odds: np.ndarray
     owners: np.ndarray
     taken: np.ndarray
 
@@ -143,7 +150,8 @@ class Network:
     def log_chances(self, batch: Windows) -> np.ndarray:
         """The natural logarithm of the probability of each of the batch's targets."""
         choices = self._descend(self._forward(batch.inputs).output, batch)
-        by_step = np.log(np.maximum(choices.chances.take(choices.taken), 1e-30))
+        chances = choices.odds.take(choices.taken) / choices.odds.sum(axis=0)
+        by_step = np.log(np.maximum(chances, 1e-30))
         return np.bincount(choices.order[choices.owners], by_step)
 
     def learn(self, batch: Windows, rate: float) -> None:
@@ -159,6 +167,7 @@ class Network:
         """For each table, the rows that the batch used and the gradient of its log loss there."""
         weights, passed = self.weights, self._forward(batch.inputs)
         order, states, visits, errors, _, taken = self._descend(passed.output, batch)
+        errors *= 1 / errors.sum(axis=0)
         errors.ravel()[taken] -= 1
         # The spare last row stays zero, and serves the places that have no target.
         d_states = np.zeros((len(states) + 1, self.shape.width), np.float32)
@@ -169,40 +178,37 @@ class Network:
         d_states[:, -1] = 0
         sources = np.full(batch.inputs.size, len(states))
         sources[batch.scored[order]] = np.arange(len(states))
-        d_output = d_states.take(sources, axis=0)
-
-        def by_window(flat: np.ndarray) -> np.ndarray:
-            return flat.reshape(*batch.inputs.shape, -1)
-
-        d_gathered, embedded = by_window(d_output @ weights.value.T), by_window(passed.embedded)
-        d_affinity = d_gathered @ _swapped(embedded) * passed.attention
-        d_affinity -= passed.attention * _row_sums(d_affinity)
-        d_queries = (d_affinity @ embedded).reshape(d_output.shape)
-        d_seen = _swapped(passed.attention) @ d_gathered
-        d_seen += _swapped(d_affinity) @ by_window(passed.queries)
-        d_embedded = d_queries @ weights.query.T + d_output + d_seen.reshape(d_output.shape)
+        d_output = d_states.take(sources.reshape(batch.inputs.shape), axis=0)
+
+        d_gathered = _times(d_output, weights.value.T)
+        d_affinity = d_gathered @ passed.keys * passed.attention
+        d_affinity -= _row_sums(d_affinity) * passed.attention
+        d_queries = d_affinity @ passed.embedded
+        d_embedded = _swapped(passed.attention) @ d_gathered + d_output
+        d_embedded += _swapped(d_affinity) @ passed.queries
+        d_embedded += _times(d_queries, weights.query.T)
         d_positions = np.bincount(self._lags.ravel(), d_affinity.sum(axis=0).ravel())
         return Weights(
-            embeddings=_sums_by_token(batch.inputs.ravel(), d_embedded),
+            embeddings=_sums_by_token(batch.inputs.ravel(), _flat(d_embedded)),
             branches=(np.array([node for node, _, _ in visits]), d_branches),
-            query=(slice(None), passed.embedded.T @ d_queries),
-            value=(slice(None), passed.gathered.T @ d_output),
+            query=(slice(None), _summed_outer(passed.embedded, d_queries)),
+            value=(slice(None), _summed_outer(passed.gathered, d_output)),
             position_bias=(slice(None), d_positions),
         )
 
     def _forward(self, inputs: np.ndarray) -> _Activations:
         """Each token plus what it gathers from those up to it. One head needs no key matrix."""
         weights = self.weights
-        seen = weights.embeddings.take(inputs, axis=0)
-        embedded = seen.reshape(-1, self.shape.width)
-        queries = embedded @ weights.query
-        attention = queries.reshape(seen.shape) @ _swapped(seen)
+        embedded = weights.embeddings.take(inputs, axis=0)
+        keys, queries = _swapped(embedded).copy(), _times(embedded, weights.query)
+        attention = queries @ keys
         np.exp(np.clip(attention, -_MAX_AFFINITY, _MAX_AFFINITY, out=attention), out=attention)
         attention *= np.exp(weights.position_bias)[self._lags] * self._causal
         attention /= _row_sums(attention)
-        gathered = (attention @ seen).reshape(embedded.shape)
-        output = gathered @ weights.value + embedded
-        return _Activations(embedded, queries, attention, gathered, output)
+        gathered = attention @ embedded
+        output = _times(gathered, weights.value)
+        output += embedded
+        return _Activations(embedded, keys, queries, attention, gathered, _flat(output))
 
     def _descend(self, output: np.ndarray, batch: Windows) -> _Choices:
         order = np.argsort(self.tree.ranks.take(batch.targets), kind="stable")
@@ -228,10 +234,9 @@ class Network:
         for node, rows, columns in visits:
             np.matmul(self.weights.branches[node], states[rows].T, out=logits[:, columns])
         logits -= logits.max(axis=0)
-        chances = np.exp(logits, out=logits)
-        chances *= 1 / chances.sum(axis=0)
+        odds = np.exp(logits, out=logits)
         taken = (steps - nodes * _BRANCHES) * len(steps) + np.arange(len(steps))
-        return _Choices(order, states, visits, chances, owners, taken)
+        return _Choices(order, states, visits, odds, owners, taken)
 
     def _views(self, flat: np.ndarray) -> Weights:
         parts = np.split(flat, np.cumsum([math.prod(size) for size in self._sizes])[:-1])
@@ -253,10 +258,26 @@ def _swapped(matrices: np.ndarray) -> np.ndarray:
     return matrices.transpose(0, 2, 1)
 
 
+def _flat(vectors: np.ndarray) -> np.ndarray:
+    return vectors.reshape(-1, vectors.shape[-1])
+
+
+def _blocks(vectors: np.ndarray) -> np.ndarray:
+    """BLAS multiplies small matrices in place, twice as fast as a tall one that it first copies."""
+    return vectors.reshape(-1, math.gcd(len(_flat(vectors)), _BLOCK_ROWS), vectors.shape[-1])
+
+
+def _times(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_blocks(vectors) @ matrix.copy()).reshape(vectors.shape)
+
+
+def _summed_outer(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return (_swapped(_blocks(vectors)) @ _blocks(others)).sum(axis=0)
+
+
 def _row_sums(matrices: np.ndarray) -> np.ndarray:
     """Each row's sum in each of its places. On short rows a product is faster than broadcasting."""
-    size = matrices.shape[-1]
-    return (matrices.reshape(-1, size) @ np.ones((size, size), np.float32)).reshape(matrices.shape)
+    return _times(matrices, np.ones(matrices.shape[1:], np.float32))
 
 
 def _sums_by_token(tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ Only the weights, whose size is fixed by the vocabulary, are collected and broad
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import count, repeat
 
 import numpy as np
 from pyspark import Broadcast
@@ -21,7 +22,6 @@ from docketry.runtime import scratch_folder, task_count
 
 _HELD_OUT = -1
 _BATCH_TOKENS = 8192
-_SHUFFLE_BYTES = 8 << 20
 # A task with fewer tokens than this would take too few steps to learn anything.
 _MIN_TASK_TOKENS = 1 << 21
 
@@ -97,9 +97,11 @@ def _learn(
 ) -> np.ndarray:
     """How a task changed the weights, times the number of its tokens, and then that number."""
     network, order, n_tokens = Network(shape, tree.value, start.value), np.random.default_rng(0), 0
-    for run in in_runs(batches, "ids", _SHUFFLE_BYTES):
+    # Batches start small, so that a task takes many steps even if it has few tokens.
+    sizes = (min(size, _BATCH_TOKENS // shape.context) for size in count(16, 2))
+    for run in batches:
         docs = Ragged.from_binary(run["ids"], dtype)
-        for batch in windows(docs, shape.context, 0, _BATCH_TOKENS // shape.context, order):
+        for batch in windows(docs, shape.context, 0, sizes, order):
             network.learn(batch, rate)
         n_tokens += len(docs.values)
     return np.append(network.parameters - start.value, 1.0) * n_tokens
@@ -110,6 +112,6 @@ def _score(dtype: np.dtype, model: Broadcast, overlap: int, batches: Batches) ->
     context = network.shape.context
     for run in in_runs(batches, "ids"):
         docs, totals = Ragged.from_binary(run["ids"], dtype), np.zeros(len(run))
-        for batch in windows(docs, context, overlap, _BATCH_TOKENS // context, None):
+        for batch in windows(docs, context, overlap, repeat(_BATCH_TOKENS // context)):
             totals += np.bincount(batch.owners, network.log_chances(batch), len(run))
         yield {"doc_id": run["doc_id"], "n_subwords": docs.lengths, "score": totals / math.log(10)}

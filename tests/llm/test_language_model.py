@@ -31,7 +31,7 @@ def network():
 
 def batch_of(*docs, overlap=2):
     rows = Ragged.of_lengths(np.concatenate(docs), np.array(list(map(len, docs))))
-    [batch] = windows(rows, 6, overlap, 10**6, None)
+    [batch] = windows(rows, 6, overlap, iter([10**6]))
     return batch
 
 
