@@ -17,7 +17,7 @@ from docketry.llm.batches import Ragged, counting
 
 _BRANCHES = 16
 _UNSEEN_COUNT = 0.01
-_MAX_AFFINITY = 30
+_MAX_EXPONENT = 30
 _BLOCK_ROWS = 512
 
 
@@ -202,7 +202,7 @@ class Network:
         embedded = weights.embeddings.take(inputs, axis=0)
         keys, queries = _swapped(embedded).copy(), _times(embedded, weights.query)
         attention = queries @ keys
-        np.exp(np.clip(attention, -_MAX_AFFINITY, _MAX_AFFINITY, out=attention), out=attention)
+        np.exp(np.clip(attention, -_MAX_EXPONENT, _MAX_EXPONENT, out=attention), out=attention)
         attention *= np.exp(weights.position_bias)[self._lags] * self._causal
         attention /= _row_sums(attention)
         gathered = attention @ embedded
@@ -233,9 +233,11 @@ class Network:
         logits = np.empty((_BRANCHES, len(steps)), np.float32)
         for node, rows, columns in visits:
             np.matmul(self.weights.branches[node], states[rows].T, out=logits[:, columns])
-        logits -= logits.max(axis=0)
-        odds = np.exp(logits, out=logits)
+        # Logits start as log shares and stay near them, so they rarely need to be shifted.
         taken = (steps - nodes * _BRANCHES) * len(steps) + np.arange(len(steps))
+        if logits.max() > _MAX_EXPONENT or logits.take(taken).min() < -_MAX_EXPONENT:
+            logits -= logits.max(axis=0)
+        odds = np.exp(logits, out=logits)
         return _Choices(order, states, visits, odds, owners, taken)
 
     def _views(self, flat: np.ndarray) -> Weights:

@@ -18,8 +18,8 @@ from docketry.llm.words import followed_by
 # Longer runs repeat more of their words, which saves look-ups.
 ENCODING_RUN_BYTES = 4 << 20
 
-# A worker's table of words: its slots, and the bytes and ids that one holds. It takes some 50 MB.
-_SLOTS = 1 << 20
+# A worker's table of words: its slots, and the bytes and ids that one holds. It takes some 75 MB.
+_SLOTS = 3 << 19
 _SLOT_BYTES = 24
 _SLOT_IDS = 11
 _WORDS_PER_CALL = 32
@@ -76,6 +76,7 @@ class _WordCache:
         self._tokenizer, self._dtype = tokenizer, dtype
         self._spellings = np.zeros((_SLOTS, _SLOT_BYTES // 8), np.uint64)
         self._ids, self._n_ids = np.zeros((_SLOTS, _SLOT_IDS), dtype), np.zeros(_SLOTS, np.uint8)
+        self._was_used = np.zeros(_SLOTS, bool)
 
     def ids(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word, none of which is empty."""
@@ -88,11 +89,15 @@ class _WordCache:
         is_known = (self._spellings.take(slots, axis=0) == spellings).all(axis=1)
 
         known, missing = np.flatnonzero(is_known), np.flatnonzero(~is_known)
-        remembered = Ragged.from_matrix(self._ids[slots[known]], self._n_ids[slots[known]])
+        used = slots[known]
+        remembered = Ragged.from_matrix(self._ids.take(used, axis=0), self._n_ids[used])
         new = self._encode(words.take(missing).cast(pa.large_string()).to_pylist())
 
-        is_short = letters.lengths[missing] < _SLOT_BYTES
-        fitting = np.flatnonzero(is_short & (new.lengths <= _SLOT_IDS))
+        # Most new words never come again, so one that has been of use gets a second chance.
+        self._was_used[used] = True
+        is_short = (letters.lengths[missing] < _SLOT_BYTES) & (new.lengths <= _SLOT_IDS)
+        fitting = np.flatnonzero(is_short & ~self._was_used[slots[missing]])
+        self._was_used[slots[missing]] = False
         taken, first = np.unique(slots[missing[fitting]], return_index=True)
         self._spellings[taken] = spellings[missing[fitting[first]]]
         self._ids[taken] = new.to_matrix(_SLOT_IDS)[fitting[first]]
@@ -129,8 +134,8 @@ def _interleaved(is_first: np.ndarray, first: Ragged, second: Ragged) -> pa.Arra
 
 def _is_plain(word: str) -> bool:
     """Whether a word can follow any other like it, with no letter merging or moving."""
-    is_spaced = word[0] == " " != word[-1]
-    return is_spaced and word.isprintable() and unicodedata.is_normalized("NFKC", word)
+    is_spaced = word[0] in " \n" and word[-1] not in " \n"
+    return is_spaced and word[1:].isprintable() and unicodedata.is_normalized("NFKC", word)
 
 
 def _load(definition: str) -> Tokenizer:

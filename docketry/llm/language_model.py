@@ -21,7 +21,8 @@ from docketry.llm.encoding import ENCODING_RUN_BYTES, Encoder
 from docketry.runtime import scratch_folder, task_count
 
 _HELD_OUT = -1
-_BATCH_TOKENS = 8192
+_LEARNED_AT_ONCE = 8192
+_SCORED_AT_ONCE = 16_384
 # A task with fewer tokens than this would take too few steps to learn anything.
 _MIN_TASK_TOKENS = 1 << 21
 
@@ -98,7 +99,7 @@ def _learn(
     """How a task changed the weights, times the number of its tokens, and then that number."""
     network, order, n_tokens = Network(shape, tree.value, start.value), np.random.default_rng(0), 0
     # Batches start small, so that a task takes many steps even if it has few tokens.
-    sizes = (min(size, _BATCH_TOKENS // shape.context) for size in count(16, 2))
+    sizes = (min(size, _LEARNED_AT_ONCE // shape.context) for size in count(16, 2))
     for run in batches:
         docs = Ragged.from_binary(run["ids"], dtype)
         for batch in windows(docs, shape.context, 0, sizes, order):
@@ -112,6 +113,6 @@ def _score(dtype: np.dtype, model: Broadcast, overlap: int, batches: Batches) ->
     context = network.shape.context
     for run in in_runs(batches, "ids"):
         docs, totals = Ragged.from_binary(run["ids"], dtype), np.zeros(len(run))
-        for batch in windows(docs, context, overlap, repeat(_BATCH_TOKENS // context)):
+        for batch in windows(docs, context, overlap, repeat(_SCORED_AT_ONCE // context)):
             totals += np.bincount(batch.owners, network.log_chances(batch), len(run))
         yield {"doc_id": run["doc_id"], "n_subwords": docs.lengths, "score": totals / math.log(10)}
