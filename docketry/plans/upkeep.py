@@ -11,7 +11,7 @@ from docketry.operators.joins import lookup_join
 from docketry.plans.revisions import VersionedSources
 from docketry.plans.rules import GOLD_COLUMNS, GOLD_SCHEMA
 from docketry.runtime import materialize, run_together, scratch_folder, small_table, task_count
-from docketry.sources.increments import StepTable
+from docketry.sources.increments import KeyedTable, StepTable
 from docketry.sources.storage import Folder
 
 _MONTH_INDEX = "month string, n_rows bigint, digest string, refresh_no int"
@@ -19,38 +19,48 @@ _MONTH_OUTCOME = "month string, outcome string, n_before bigint, n_after bigint"
 
 
 class MergedGold:
-    """Gold that remembers in which version each row was inserted and last changed."""
+    """Gold that remembers in which version each row was inserted and last changed.
+
+    The first version is stored whole. Of each later one, only the rows that differ are written.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         schema = f"{GOLD_SCHEMA}, inserted_version int, changed_version int"
-        self._states = StepTable(spark, location, schema)
+        self._table = KeyedTable(spark, location, schema, "decision_id")
 
     def last_version(self) -> int | None:
         """The last version applied in full, which is where a stopped job resumes."""
-        return max(self._states.steps(), default=None)
+        return self._table.last_step()
 
     def read(self) -> DataFrame:
         """The table as of ``last_version``."""
-        return self._states.latest()
+        return self._table.read()
 
     def apply(self, gold: DataFrame, version_no: int) -> bool:
         """Insert, update and delete to match a version's gold. False if it was applied already."""
         last = self.last_version()
-        if last is not None and version_no <= last:
-            return False
-        row = F.struct(*GOLD_COLUMNS[1:])
-        stored = self.read().select(
-            "decision_id", row.alias("stored"), "inserted_version", "changed_version"
-        )
-        unchanged_since = F.when(row == F.col("stored"), F.col("changed_version"))
-        merged = gold.join(stored, "decision_id", "left").withColumns(
-            {
-                "inserted_version": F.coalesce("inserted_version", F.lit(version_no)),
-                "changed_version": F.coalesce(unchanged_since, F.lit(version_no)),
-            }
+        if last is None:
+            stamps = dict.fromkeys(["inserted_version", "changed_version"], F.lit(version_no))
+            self._table.load(gold.withColumns(stamps), version_no)
+        elif version_no > last:
+            self._table.apply(self._differences(gold, version_no), version_no)
+        return last is None or version_no > last
+
+    def _differences(self, gold: DataFrame, version_no: int) -> DataFrame:
+        row, version = F.struct(*GOLD_COLUMNS[1:]), F.lit(version_no)
+        stored = self.read().select("decision_id", row.alias("stored"), "inserted_version")
+        return (
+            gold.select("decision_id", row.alias("wanted"))
+            .join(stored, "decision_id", "full")
+            .where("wanted IS DISTINCT FROM stored")
+            .select(
+                "decision_id",
+                "wanted.*",
+                F.coalesce("inserted_version", version).alias("inserted_version"),
+                version.alias("changed_version"),
+                F.isnull("wanted").alias("deleted"),
+            )
         )
-        self._states.write(merged.select(*self._states.columns), version_no)
-        return True
 
 
 class MonthlyGold:

@@ -285,7 +285,7 @@ def test_a_refresh_touches_only_the_months_that_changed(spark, tmp_path):
 
 def test_a_merge_resumes_after_a_stop_and_ignores_repeats(spark, tmp_path):
     MergedGold(spark, str(tmp_path)).apply(gold_table(spark, a=1, b=1, c=1), 0)
-    gold_table(spark, half_written=1).write.parquet(str(tmp_path / "step=1/_temporary"))
+    gold_table(spark, half_written=1).write.parquet(str(tmp_path / "changes/step=1/_temporary"))
     resumed = MergedGold(spark, str(tmp_path))
     assert resumed.last_version() == 0
     assert resumed.apply(gold_table(spark, a=1, b=2), 1)
@@ -294,6 +294,8 @@ def test_a_merge_resumes_after_a_stop_and_ignores_repeats(spark, tmp_path):
     assert not resumed.apply(gold_table(spark), 4) and files_in(tmp_path) == stored
     found = resumed.read().select("decision_id", "inserted_version", "changed_version")
     assert sorted(rows_of(found)) == [("a", 0, 0), ("b", 0, 1), ("c", 4, 4)]
+    written = spark.read.parquet(str(tmp_path / "changes")).select("step", "decision_id", "deleted")
+    assert sorted(rows_of(written)) == [(1, "b", False), (1, "c", True), (4, "c", False)]
 
 
 @pytest.mark.parametrize("compact_after", [1, 2, 50])
