@@ -28,7 +28,8 @@ def spark():
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    return build_session("local[*, 2]", settings)
 
 
 @pytest.fixture(scope="session")
