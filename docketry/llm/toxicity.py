@@ -46,6 +46,8 @@ _OTHER_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN]"
 
 # The log-likelihood ratio at which a feature's lean towards toxic texts is half believed.
 _HALF_EVIDENCE = 10.0
+# Abuse tends to recur in a text and a chance word does not, so this many occurrences are evidence.
+_COUNTED_REPEATS = 3
 _SIEVE_BITS = 22
 
 
@@ -77,14 +79,15 @@ class _FeatureTable:
     def _cells(hashes: np.ndarray) -> np.ndarray:
         return (hashes >> (64 - _SIEVE_BITS)).view(np.int64)
 
-    def present(self, texts: pa.Array) -> Ragged:
+    def present(self, texts: pa.Array, repeats: int = 1) -> Ragged:
+        """The places of each text's features, each listed up to ``repeats`` times."""
         found = []
         for hashes, owners in hashed_features(texts):
             likely = np.flatnonzero(self._sieve[self._cells(hashes)])
             places = self._places.get_indexer(hashes[likely])
             found.append((owners[likely] << 32 | places)[places >= 0])
         cells = np.sort(np.concatenate(found))
-        cells = cells[np.diff(cells, prepend=-1) > 0]
+        cells = cells[cells > np.append([-1] * repeats, cells)[: len(cells)]]
         offsets = np.searchsorted(cells, np.arange(len(texts) + 1) << 32)
         return Ragged(cells.astype("<u4"), offsets)
 
@@ -136,9 +139,10 @@ def fit_toxicity(
     if n_toxic in (0, n_examples):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), prior)
 
-    features, in_toxic = _recurring_features(labelled.where("label = 1"), max_features)
-    count = partial(_count_texts, context.broadcast(features))
-    in_clean = sum_over_tasks(labelled.where("label = 0").select("text"), count, len(features))
+    features = _recurring_features(labelled.where("label = 1"), max_features)
+    count = partial(_count_by_label, context.broadcast(features))
+    counts = sum_over_tasks(labelled.select("text", "label"), count, 2 * len(features))
+    in_clean, in_toxic = counts.reshape(2, len(features))
     scales = _log_count_ratios(in_toxic, in_clean, n_toxic / n_examples)
     # The intercept is one more feature, which every example has.
     features, scales = features[scales > 0], np.append(scales[scales > 0], 1.0)
@@ -157,12 +161,12 @@ def fit_toxicity(
     return ToxicityModel(features[kept], weights[kept], float(weights[-1]))
 
 
-def _recurring_features(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that most texts have, ascending, and the number of texts with each."""
+def _recurring_features(texts: DataFrame, limit: int) -> np.ndarray:
+    """The features that most texts have, ascending."""
     listed = map_batches(texts.select("text"), _list_features, "feature bigint, n bigint")
     counts = listed.groupBy("feature").agg(F.sum("n").alias("n")).where("n > 1")
     top = counts.orderBy(F.desc("n"), "feature").limit(limit).toArrow().sort_by("feature")
-    return top["feature"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    return top["feature"].to_numpy().view(np.uint64)
 
 
 def _list_features(batches: Batches) -> Iterator[Columns]:
@@ -173,10 +177,14 @@ def _list_features(batches: Batches) -> Iterator[Columns]:
             yield {"feature": features.view(np.int64), "n": counts}
 
 
-def _count_texts(features: Broadcast, batches: Batches) -> np.ndarray:
-    table, counts = _FeatureTable(features.value), np.zeros(len(features.value), np.int64)
+def _count_by_label(features: Broadcast, batches: Batches) -> np.ndarray:
+    """How often each feature occurs in clean texts, and then how often in toxic ones."""
+    table, n_features = _FeatureTable(features.value), len(features.value)
+    counts = np.zeros(2 * n_features, np.int64)
     for run in in_runs(batches, "text"):
-        np.add.at(counts, table.present(run["text"]).values, 1)
+        found = table.present(run["text"], _COUNTED_REPEATS)
+        labels = np.repeat(run["label"].to_numpy().astype(np.int64), found.lengths)
+        np.add.at(counts, labels * n_features + found.values, 1)
     return counts
 
 
