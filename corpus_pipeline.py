@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept. They are stored in b
 executor costs only tasks of the current stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +50,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         F.monotonically_increasing_id().alias("row"),
     )
     ordered = docs.select("doc_id", "text", place.alias("place"))
-    pieces = packing.cut_documents(ordered, encoder, SEQUENCE_TOKENS, keep=["doc_id", "place"])
-    placed = packing.place_pieces(pieces, SEQUENCE_TOKENS, order=["place", "start"])
+    keep = "doc_id", "place"
+    cut = partial(packing.cut_documents, ordered, encoder, SEQUENCE_TOKENS, keep)
+    placed = packing.place_pieces(cut(), SEQUENCE_TOKENS, order=["place", "start"], recut=cut)
     pad = encoder.end_id.to_bytes(encoder.dtype.itemsize, "little")
     return packing.assemble_sequences(placed, SEQUENCE_TOKENS, pad)
 

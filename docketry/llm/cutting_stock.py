@@ -51,6 +51,30 @@ def plan_patterns(histogram: np.ndarray) -> Patterns:
     )
 
 
+def plan_cuts(histogram: np.ndarray, patterns: Patterns, max_waste: float) -> np.ndarray:
+    """For each length, the head to cut off its items, or the length itself if they stay whole.
+
+    Items of a little over half the capacity, say, waste room in any pattern. While the
+    ``patterns`` waste more than ``max_waste`` and one sequence, the longest item of each wasteful
+    one loses the longest head that divides the capacity. The rest of an item may be cut again.
+    """
+    capacity, lengths = len(histogram) - 1, np.arange(len(histogram))
+    is_divisor = capacity % np.maximum(lengths, 1) == 0
+    longest_head = np.maximum.accumulate(lengths * is_divisor)
+    heads, histogram = lengths.copy(), histogram.copy()
+    while (patterns.repeats.sum() - 1) * capacity * (1 - max_waste) > histogram @ lengths:
+        wasteful = patterns.counts[patterns.counts @ lengths < capacity * (1 - max_waste)]
+        misfits = ((wasteful > 0) * lengths * ~is_divisor).max(axis=1)
+        if not misfits.any():
+            break
+        heads[misfits] = longest_head[misfits]
+        for length in np.flatnonzero(heads < lengths)[::-1]:
+            np.add.at(histogram, [heads[length], length - heads[length]], histogram[length])
+            histogram[length] = 0
+        patterns = plan_patterns(histogram)
+    return heads
+
+
 def solve_relaxation(histogram: np.ndarray) -> Patterns:
     """The fewest sequences if patterns may be used fractionally, by the simplex method.
 

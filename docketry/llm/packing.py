@@ -6,7 +6,7 @@ piece of each length takes the n-th slot of that length. Only the histogram leav
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketry.llm.batches import Batches, Columns, Ragged, counting, in_runs, map_batches
-from docketry.llm.cutting_stock import plan_patterns
+from docketry.llm.cutting_stock import plan_cuts, plan_patterns
 from docketry.llm.encoding import ENCODING_RUN_BYTES, Encoder
 from docketry.operators.joins import lookup_join
 from docketry.operators.running import with_totals_before
@@ -32,12 +32,14 @@ def cut_documents(
     capacity: int,
     keep: Sequence[str] = ("doc_id",),
     id_type: str | None = None,
+    heads: np.ndarray | None = None,
 ) -> DataFrame:
     """Encode each ``text`` and cut its ids into pieces of ``capacity`` and a shorter last one.
 
     A piece has the ``keep`` columns, ``start``, ``length``, ``doc_tokens`` and ``ids``, packed as
     the NumPy type ``id_type`` or else as narrowly as the vocabulary allows. A null or empty text
-    gives one piece, the end id. A repeated row gives its pieces again.
+    gives one piece, the end id. A repeated row gives its pieces again. With ``heads``, a piece of
+    ``n`` ids is cut after ``heads[n]`` of them, and so is its rest.
     """
     schema = StructType([*docs.select(*keep).schema, *StructType.fromDDL(_PIECE)])
 
@@ -46,14 +48,18 @@ def cut_documents(
             ids = encoder.encode(run["text"])
             n_pieces = -(-ids.lengths // capacity)
             doc, start = np.repeat(np.arange(ids.n_rows), n_pieces), counting(n_pieces) * capacity
-            doc_tokens = ids.lengths[doc]
-            length = np.minimum(doc_tokens - start, capacity)
+            length = np.minimum(ids.lengths[doc] - start, capacity)
+            while heads is not None and len(split := np.flatnonzero(heads[length] < length)):
+                head = heads[length[split]]
+                doc = np.insert(doc, split + 1, doc[split])
+                start = np.insert(start, split + 1, start[split] + head)
+                length = np.insert(heads[length], split + 1, length[split] - head)
             pieces = Ragged.of_lengths(ids.values.astype(id_type or encoder.dtype), length)
             yield {
                 **{name: run[name].take(doc) for name in keep},
                 "start": start,
                 "length": length,
-                "doc_tokens": doc_tokens,
+                "doc_tokens": ids.lengths[doc],
                 "ids": pieces.to_binary(),
             }
 
@@ -61,17 +67,26 @@ def cut_documents(
 
 
 def place_pieces(
-    pieces: DataFrame, capacity: int, order: Sequence[Column | str], n_lengths: int = 256
+    pieces: DataFrame,
+    capacity: int,
+    order: Sequence[Column | str],
+    n_lengths: int = 256,
+    recut: Callable[..., DataFrame] | None = None,
+    max_waste: float = 0.02,
 ) -> DataFrame:
     """Give each piece a ``sequence_id``, counted from 0, and a gapless ``offset`` in it.
 
     Pieces that come early in ``order`` go to early sequences, so a curriculum survives; ties fall
     either way. Lengths are rounded up to at most ``n_lengths`` classes, which keeps the linear
     program small and costs half a class of padding for each piece. No pieces give no rows.
+
+    If even the best patterns leave more than ``max_waste`` of the room empty, ``recut(heads=...)``
+    is asked for the pieces again, with the awkward lengths cut as ``cut_documents`` does it.
     """
     spark = pieces.sparkSession
     n_classes = max(n for n in range(1, n_lengths + 1) if capacity % n == 0)
-    length_class = F.ceil(F.col("length") / (capacity // n_classes))
+    width = capacity // n_classes
+    length_class = F.ceil(F.col("length") / width)
     numbered = pieces.drop("sequence_id", "offset").withColumn(
         "_piece", F.monotonically_increasing_id()
     )
@@ -85,8 +100,14 @@ def place_pieces(
         if found not in range(1, n_classes + 1):
             raise ValueError(f"Every piece must have a length from 1 to {capacity}")
         histogram[found] = count
-    patterns = spark.sparkContext.broadcast(plan_patterns(histogram))
-
+    planned = plan_patterns(histogram)
+    if recut:
+        lengths = np.arange(capacity + 1)
+        heads = width * plan_cuts(histogram, planned, max_waste)[-(-lengths // width)]
+        if (heads < lengths).any():
+            return place_pieces(recut(heads=np.minimum(heads, lengths)), capacity, order, n_lengths)
+
+    patterns = spark.sparkContext.broadcast(planned)
     n_blocks = math.ceil(histogram.sum() / _SLOTS_PER_BLOCK)
     slots = map_batches(
         spark.range(n_blocks),

@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,9 +112,11 @@ def packing_encoder(spark: SparkSession) -> Encoder:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
-    docs = read_corpus(spark, data_dir, "documents")
-    pieces = packing.cut_documents(docs, packing_encoder(spark), SEQUENCE_TOKENS, id_type="<u4")
-    digests = pieces.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
-    )
-    return packing.place_pieces(digests, SEQUENCE_TOKENS, order=["doc_id", "start"])
+    docs, encoder = read_corpus(spark, data_dir, "documents"), packing_encoder(spark)
+
+    def cut(heads: np.ndarray | None = None) -> DataFrame:
+        pieces = packing.cut_documents(docs, encoder, SEQUENCE_TOKENS, id_type="<u4", heads=heads)
+        checksum = F.crc32("ids").alias("ids_crc32")
+        return pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+
+    return packing.place_pieces(cut(), SEQUENCE_TOKENS, order=["doc_id", "start"], recut=cut)

@@ -3,12 +3,13 @@
 import itertools
 import math
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
 
 from docketry.llm import packing
-from docketry.llm.cutting_stock import best_patterns, plan_patterns, solve_relaxation
+from docketry.llm.cutting_stock import best_patterns, plan_cuts, plan_patterns, solve_relaxation
 from docketry.llm.encoding import Encoder, tokenizer_file
 from docketry.runtime import small_table
 from tests.llm.support import documents, ids_of, sample_texts
@@ -64,6 +65,26 @@ def test_sequences_hold_every_id_of_every_row_once(spark):
     assert sum(row[1] for row in sequences) > 0.99 * 512 * len(sequences)
 
 
+@pytest.mark.parametrize("items", [{}, {33: 1}, {33: 1000, 31: 1000}, {64: 9, 16: 1}])
+def test_nothing_is_cut_where_that_would_save_no_room(items):
+    histogram = np.array([items.get(length, 0) for length in range(65)])
+    assert plan_cuts(histogram, plan_patterns(histogram), 0.02).tolist() == list(range(65))
+
+
+def test_documents_of_awkward_lengths_are_cut_until_they_fit_together(spark):
+    rows = [(n, "".join(f" {at % 10}" for at in range(66 + n % 45))) for n in range(400)]
+    encoder = Encoder(spark, tokenizer_file(VOCABULARY), end_id=1)
+    cut = partial(packing.cut_documents, documents(spark, rows), encoder, 128)
+    placed = packing.place_pieces(cut(), 128, ["doc_id", "start"], n_lengths=64, recut=cut)
+    found, filled = defaultdict(list), Counter()
+    for piece in sorted(placed.collect(), key=lambda piece: piece.start):
+        assert piece.start == len(found[piece.doc_id]) and piece.offset + piece.length <= 128
+        found[piece.doc_id] += np.frombuffer(piece.ids, "<u2").tolist()
+        filled[piece.sequence_id] += piece.length
+    assert found == {doc_id: ids_of(VOCABULARY, text, 1) for doc_id, text in rows}
+    assert filled.total() > 0.97 * 128 * len(filled)
+
+
 def test_a_hot_length_is_placed_gaplessly_and_in_order(spark, monkeypatch, many_partitions):
     monkeypatch.setattr(packing, "_SLOTS_PER_BLOCK", 700)
     pieces = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 17, pmod(hash(id), 64) + 1) length")
