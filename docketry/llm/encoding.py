@@ -3,8 +3,9 @@
 import hashlib
 import os
 import unicodedata
+from collections.abc import Callable
 from functools import reduce
-from itertools import batched, chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,11 @@ _SLOT_BYTES = 24
 _SLOT_IDS = 11
 _WORDS_PER_CALL = 32
 
+# The scripts from this code point on are mostly written without spaces.
+_UNSPACED_SCRIPTS = 0x2E80
+# How a byte-level vocabulary spells the space and the line feed.
+_GAP_SYMBOLS = "ĠĊ"
+
 # A made-up text with each kind of gap, to see that a tokenizer never looks across one.
 _PROBE = "It's 12,\n\nthe  Café\t(a)  b \n c d\r\ne. "
 
@@ -73,7 +79,7 @@ class _WordCache:
     """The ids of words seen lately, each in the slot that its hash picks."""
 
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
-        self._tokenizer, self._dtype = tokenizer, dtype
+        self._speller = _Speller(tokenizer, dtype)
         self._spellings = np.zeros((_SLOTS, _SLOT_BYTES // 8), np.uint64)
         self._ids, self._n_ids = np.zeros((_SLOTS, _SLOT_IDS), dtype), np.zeros(_SLOTS, np.uint8)
         self._was_used = np.zeros(_SLOTS, bool)
@@ -91,7 +97,7 @@ class _WordCache:
         known, missing = np.flatnonzero(is_known), np.flatnonzero(~is_known)
         used = slots[known]
         remembered = Ragged.from_matrix(self._ids.take(used, axis=0), self._n_ids[used])
-        new = self._encode(words.take(missing).cast(pa.large_string()).to_pylist())
+        new = self._speller.ids(words.take(missing))
 
         # Most new words never come again, so one that has been of use gets a second chance.
         self._was_used[used] = True
@@ -104,27 +110,65 @@ class _WordCache:
         self._n_ids[taken] = new.lengths[fitting[first]]
         return _interleaved(is_known, remembered, new)
 
-    def _encode(self, words: list[str]) -> Ragged:
-        texts, is_plain = np.array(words, object), np.array(list(map(_is_plain, words)), bool)
-        parts = self._encode_together(texts[is_plain]), self._encode_alone(texts[~is_plain])
+
+class _Speller:
+    """Asks the tokenizer for the ids of many words in few calls.
+
+    A word is plain if it is one gap and then letters that keep their number of bytes whatever
+    surrounds them. Such words are encoded as running text, and the widths of the tokens show where
+    each begins. That takes a byte-level vocabulary; with another, every word is encoded alone.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
+        self._tokenizer, self._dtype = tokenizer, dtype
+        vocabulary, model = tokenizer.get_vocab(), tokenizer.model
+        suffix = getattr(model, "end_of_word_suffix", None) or ""
+        self._widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._widths[list(vocabulary.values())] = [
+            len(token.removesuffix(suffix).lstrip(_GAP_SYMBOLS)) for token in vocabulary
+        ]
+        self._is_steady = np.zeros(_UNSPACED_SCRIPTS + 1, bool)
+        has_prefixes = getattr(model, "continuing_subword_prefix", None)
+        if "ByteLevel" in repr(tokenizer.pre_tokenizer) and not has_prefixes:
+            normalise = getattr(tokenizer.normalizer, "normalize_str", str)
+            self._is_steady[:-1] = [_is_steady(chr(n), normalise) for n in range(_UNSPACED_SCRIPTS)]
+
+    def ids(self, words: pa.Array) -> Ragged:
+        """The ids of each word, none of which is empty."""
+        is_plain = self._is_plain(Ragged.from_binary(words, np.uint8))
+        parts = self._together(words.filter(is_plain)), self._alone(words.filter(~is_plain))
         return Ragged.from_binary(_interleaved(is_plain, *parts), self._dtype)
 
-    def _encode_alone(self, words: np.ndarray) -> Ragged:
-        lists = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    def _is_plain(self, words: Ragged) -> np.ndarray:
+        letters = np.frombuffer(words.values.tobytes().decode().encode("utf-32-le"), "<u4")
+        # Only the later bytes of a UTF-8 character begin with the bits 10.
+        firsts = np.searchsorted(np.flatnonzero(words.values >> 6 != 2), words.offsets[:-1])
+        fits = self._is_steady.take(letters, mode="clip")
+        fits[firsts] = np.isin(letters[firsts], [ord(" "), ord("\n")]) & (words.lengths > 1)
+        return np.logical_and.reduceat(fits, firsts)
+
+    def _together(self, words: pa.Array) -> Ragged:
+        letters = Ragged.from_binary(words, np.uint8)
+        cuts = np.append(letters.offsets[:-1:_WORDS_PER_CALL], letters.offsets[-1])
+        ids = self._encode(Ragged(letters.values, cuts)).values
+        token_starts = np.append(0, np.cumsum(self._widths.take(ids)))
+        word_starts = letters.offsets - np.arange(len(letters.offsets))
+        if token_starts[-1] != word_starts[-1]:
+            return self._alone(words)
+        return Ragged(ids, np.searchsorted(token_starts, word_starts))
+
+    def _alone(self, words: pa.Array) -> Ragged:
+        return self._encode(Ragged.from_binary(words, np.uint8))
+
+    def _encode(self, texts: Ragged) -> Ragged:
+        data, encode = texts.values.tobytes(), self._tokenizer.encode_batch_fast
+        lists = [
+            encode([data[start:end].decode()], add_special_tokens=False)[0].ids
+            for start, end in pairwise(texts.offsets.tolist())
+        ]
         ids = np.fromiter(chain.from_iterable(lists), self._dtype)
         return Ragged.of_lengths(ids, np.array(list(map(len, lists)), int))
 
-    def _encode_together(self, words: np.ndarray) -> Ragged:
-        """Encode plain words as running text, which is twice as fast, and part the ids by place."""
-        ids, places, n_letters = [], [], 0
-        for text in map("".join, batched(words, _WORDS_PER_CALL)):
-            encoding = self._tokenizer.encode(text, add_special_tokens=False)
-            ids += encoding.ids
-            places += [n_letters + start for start, _ in encoding.offsets]
-            n_letters += len(text)
-        offsets = np.searchsorted(places, np.cumsum([0, *map(len, words)]))
-        return Ragged(np.array(ids, self._dtype), offsets)
-
 
 def _interleaved(is_first: np.ndarray, first: Ragged, second: Ragged) -> pa.Array:
     """The packed rows of ``first`` where ``is_first`` holds, and those of ``second`` elsewhere."""
@@ -132,13 +176,18 @@ def _interleaved(is_first: np.ndarray, first: Ragged, second: Ragged) -> pa.Arra
     return pa.concat_arrays([first.to_binary(), second.to_binary()]).take(rows)
 
 
-def _is_plain(word: str) -> bool:
-    """Whether a word can follow any other like it, with no letter merging or moving."""
-    is_spaced = word[0] in " \n" and word[-1] not in " \n"
-    return is_spaced and word[1:].isprintable() and unicodedata.is_normalized("NFKC", word)
+def _is_steady(letter: str, normalise: Callable[[str], str]) -> bool:
+    """Whether a character is visible, keeps its number of bytes, and merges with no other."""
+    is_visible = unicodedata.category(letter)[0] in "LNPS"
+    if not is_visible or unicodedata.name(letter, "").startswith("HANGUL"):
+        return False
+    normal = normalise(letter)
+    return " " not in normal and len(normal.encode()) == len(letter.encode())
 
 
 def _load(definition: str) -> Tokenizer:
+    # A task has one core, so the library need not start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from docketry.llm import encoding
 from docketry.llm.batches import Ragged, spans, utf8
@@ -16,7 +17,7 @@ from docketry.llm.words import Words
 from tests.llm.support import ids_of, sample_texts, words_of
 
 _GAPS = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000"
-_PARTS = [*_GAPS, *"\u0301\0aAzé'1.😀Σİﬁ", "'s", "abcdefgh"]
+_PARTS = [*_GAPS, *"\u0301\0aAzé'1.😀ΣİﬁȺẞ\u212a\u1100\u1161“Ġ", "'s", "abcdefgh"]
 texts = st.lists(st.none() | st.lists(st.sampled_from(_PARTS)).map("".join), min_size=1)
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=200)
 
@@ -56,6 +57,14 @@ def test_a_full_word_cache_changes_no_ids(named_encoder, monkeypatch):
     assert found == [ids_of(name, text, 2) for text in some]
 
 
+def test_a_vocabulary_that_is_not_byte_level_works_too(spark, tmp_path):
+    tokenizer = Tokenizer(models.WordPiece({"[UNK]": 0, "a": 1, "##b": 2, "é": 3}))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.save(str(tmp_path / "pieces.json"))
+    encoder = Encoder(spark, str(tmp_path / "pieces.json"), end_id=4)
+    assert rows(encoder.encode(pa.array(["a abb unknown éb"]))) == [[1, 1, 2, 2, 0, 3, 2, 4]]
+
+
 def test_a_tokenizer_that_looks_across_words_is_refused(spark, tmp_path):
     definition = json.loads(Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8"))
     definition["normalizer"] = {"type": "Prepend", "prepend": "_"}
