@@ -2,6 +2,7 @@
 
 The output layer is a tree of small softmaxes in which frequent tokens lie near the root (Morin
 and Bengio, 2005). A token then costs some forty logits instead of one for every vocabulary entry.
+Every softmax uses a piecewise linear exponential, and its probabilities still add up to one.
 """
 
 import heapq
@@ -20,6 +21,10 @@ _UNSEEN_COUNT = 0.01
 _MAX_EXPONENT = 30
 _BLOCK_ROWS = 512
 
+# Read as an integer, a 32-bit float is this at 1, and grows by 2**23 each time the float doubles.
+_BITS_OF_ONE = 127 << 23
+_BITS_PER_NAT = (1 << 23) / math.log(2)
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -57,9 +62,11 @@ def windows(
     first, end = np.where(numbers > 0, overlap, 0), docs.offsets[owners + 1] - starts
     shifted = np.concatenate([docs.values[-1:], docs.values, np.zeros(context, docs.values.dtype)])
     spans, places = sliding_window_view(shifted, context + 1), np.arange(context)
-    sequence = order.permutation(len(starts)) if order else np.arange(len(starts))
+    # With the documents' first windows together, the other batches can skip their overlap.
+    sequence = order.permutation(len(starts)) if order else np.argsort(numbers > 0, kind="stable")
     while len(sequence):
         batch, sequence = np.split(sequence, [next(batch_sizes)])
+        batch.sort()
         tokens = spans[starts[batch]]
         scored = np.flatnonzero((places >= first[batch, None]) & (places < end[batch, None]))
         targets = tokens[:, 1:].ravel()[scored]
@@ -116,16 +123,17 @@ class _Activations(NamedTuple):
 
 
 class _Choices(NamedTuple):
-    """The targets in tree order, and a column of branch ``odds`` for each step of their paths.
+    """The targets in tree order, and a row of branch ``odds`` for each step of their paths.
 
-    ``visits`` has each node with the slices of its ``states`` and of its columns.
+    For each of the ``nodes``, ``visits`` has the slices of its ``states`` and of its steps.
     """
 
     order: np.ndarray
     states: np.ndarray
-    visits: list[tuple[int, slice, slice]]
+    nodes: np.ndarray
+    branches: np.ndarray
+    visits: list[tuple[slice, slice]]
     odds: np.ndarray
-    owners: np.ndarray
     taken: np.ndarray
 
 
@@ -149,10 +157,16 @@ class Network:
 
     def log_chances(self, batch: Windows) -> np.ndarray:
         """The natural logarithm of the probability of each of the batch's targets."""
-        choices = self._descend(self._forward(batch.inputs).output, batch)
-        chances = choices.odds.take(choices.taken) / choices.odds.sum(axis=0)
-        by_step = np.log(np.maximum(chances, 1e-30))
-        return np.bincount(choices.order[choices.owners], by_step)
+        rows, places = np.divmod(batch.scored, self.shape.context)
+        skip = places.min()
+        output = self._forward(batch.inputs, skip).output
+        choices = self._descend(output, batch.scored - skip * (rows + 1), batch.targets)
+        by_step = choices.odds.take(choices.taken) / _row_sums(choices.odds).ravel()
+        chances, logs = np.ones(len(rows)), np.empty(len(rows))
+        for targets, steps in choices.visits:
+            chances[targets] *= by_step[steps]
+        logs[choices.order] = np.log(chances)
+        return logs
 
     def learn(self, batch: Windows, rate: float) -> None:
         """One step of Adagrad on the batch's log loss. Only the rows that it used are updated."""
@@ -161,27 +175,32 @@ class Network:
         tables = zip(self.weights, self._squares, self.gradients(batch), strict=True)
         for weights, squares, (rows, gradient) in tables:
             squares[rows] = seen = squares[rows] + gradient * gradient
-            weights[rows] -= rate * gradient / np.sqrt(seen)
+            gradient *= rate
+            gradient /= np.sqrt(seen, out=seen)
+            weights[rows] -= gradient
 
     def gradients(self, batch: Windows) -> Weights:
         """For each table, the rows that the batch used and the gradient of its log loss there."""
         weights, passed = self.weights, self._forward(batch.inputs)
-        order, states, visits, errors, _, taken = self._descend(passed.output, batch)
-        errors *= 1 / errors.sum(axis=0)
+        choices = self._descend(passed.output, batch.scored, batch.targets)
+        order, states, nodes, branches, visits, errors, taken = choices
+        errors *= 1 / _row_sums(errors)
         errors.ravel()[taken] -= 1
         # The spare last row stays zero, and serves the places that have no target.
         d_states = np.zeros((len(states) + 1, self.shape.width), np.float32)
-        d_branches = np.empty((len(visits), *weights.branches.shape[1:]), np.float32)
-        for (node, rows, columns), d_branch in zip(visits, d_branches):
-            np.matmul(errors[:, columns], states[rows], out=d_branch)
-            d_states[rows] += errors[:, columns].T @ weights.branches[node]
+        d_branches = np.empty_like(branches)
+        for (targets, steps), branch, d_branch in zip(visits, branches, d_branches):
+            error, d_state = errors[steps], d_states[targets]
+            error.T.dot(states[targets], d_branch)
+            d_state += error.dot(branch)
         d_states[:, -1] = 0
         sources = np.full(batch.inputs.size, len(states))
         sources[batch.scored[order]] = np.arange(len(states))
         d_output = d_states.take(sources.reshape(batch.inputs.shape), axis=0)
 
         d_gathered = _times(d_output, weights.value.T)
-        d_affinity = d_gathered @ passed.keys * passed.attention
+        d_affinity = d_gathered @ passed.keys
+        d_affinity *= passed.attention
         d_affinity -= _row_sums(d_affinity) * passed.attention
         d_queries = d_affinity @ passed.embedded
         d_embedded = _swapped(passed.attention) @ d_gathered + d_output
@@ -190,55 +209,53 @@ class Network:
         d_positions = np.bincount(self._lags.ravel(), d_affinity.sum(axis=0).ravel())
         return Weights(
             embeddings=_sums_by_token(batch.inputs.ravel(), _flat(d_embedded)),
-            branches=(np.array([node for node, _, _ in visits]), d_branches),
+            branches=(nodes, d_branches),
             query=(slice(None), _summed_outer(passed.embedded, d_queries)),
             value=(slice(None), _summed_outer(passed.gathered, d_output)),
             position_bias=(slice(None), d_positions),
         )
 
-    def _forward(self, inputs: np.ndarray) -> _Activations:
-        """Each token plus what it gathers from those up to it. One head needs no key matrix."""
+    def _forward(self, inputs: np.ndarray, skip: int = 0) -> _Activations:
+        """Each token plus what it gathers from those up to it. One head needs no key matrix.
+
+        The first ``skip`` places of every window are only looked at, and get no output.
+        """
         weights = self.weights
         embedded = weights.embeddings.take(inputs, axis=0)
-        keys, queries = _swapped(embedded).copy(), _times(embedded, weights.query)
-        attention = queries @ keys
-        np.exp(np.clip(attention, -_MAX_EXPONENT, _MAX_EXPONENT, out=attention), out=attention)
-        attention *= np.exp(weights.position_bias)[self._lags] * self._causal
-        attention /= _row_sums(attention)
+        asking = np.ascontiguousarray(embedded[:, skip:])
+        keys, queries = _swapped(embedded).copy(), _times(asking, weights.query)
+        attention = _exp(queries @ keys)
+        attention *= (np.exp(weights.position_bias)[self._lags] * self._causal)[skip:]
+        attention *= 1 / _row_sums(attention)
         gathered = attention @ embedded
         output = _times(gathered, weights.value)
-        output += embedded
+        output += asking
         return _Activations(embedded, keys, queries, attention, gathered, _flat(output))
 
-    def _descend(self, output: np.ndarray, batch: Windows) -> _Choices:
-        order = np.argsort(self.tree.ranks.take(batch.targets), kind="stable")
-        targets, states = batch.targets.take(order), output.take(batch.scored[order], axis=0)
+    def _descend(self, output: np.ndarray, places: np.ndarray, targets: np.ndarray) -> _Choices:
+        order = np.argsort(self.tree.ranks.take(targets), kind="stable")
+        targets, states = targets.take(order), output.take(places.take(order), axis=0)
         states[:, -1] = 1
 
-        levels, going = [], np.arange(len(targets))
-        for level in self.tree.steps:
-            steps = level.take(targets[going])
-            going = going[steps >= 0]
-            levels.append((going, steps[steps >= 0]))
-        owners, steps = map(np.concatenate, zip(*levels))
-        nodes = steps // _BRANCHES
-        firsts = np.flatnonzero(np.diff(nodes, prepend=-1))
-        bounds = [*firsts.tolist(), len(steps)]
-        starts = zip(nodes[firsts].tolist(), owners[firsts].tolist(), bounds, bounds[1:])
+        # Equal targets now form a run, whose path is looked up once.
+        runs = _run_bounds(targets)
+        paths = self.tree.steps.take(targets[runs[:-1]], axis=1)
+        level, run = np.nonzero(paths >= 0)
+        nodes, turns = np.divmod(paths[level, run], _BRANCHES)
+        sizes, arrivals = np.diff(runs)[run], _run_bounds(nodes)
+        bounds = np.append(0, np.cumsum(sizes))[arrivals].tolist()
         visits = [
-            (node, slice(row, row + end - start), slice(start, end))
-            for node, row, start, end in starts
+            (slice(row, row + end - start), slice(start, end))
+            for row, start, end in zip(runs[run[arrivals[:-1]]].tolist(), bounds, bounds[1:])
         ]
 
-        logits = np.empty((_BRANCHES, len(steps)), np.float32)
-        for node, rows, columns in visits:
-            np.matmul(self.weights.branches[node], states[rows].T, out=logits[:, columns])
-        # Logits start as log shares and stay near them, so they rarely need to be shifted.
-        taken = (steps - nodes * _BRANCHES) * len(steps) + np.arange(len(steps))
-        if logits.max() > _MAX_EXPONENT or logits.take(taken).min() < -_MAX_EXPONENT:
-            logits -= logits.max(axis=0)
-        odds = np.exp(logits, out=logits)
-        return _Choices(order, states, visits, odds, owners, taken)
+        nodes = nodes[arrivals[:-1]]
+        branches = self.weights.branches.take(nodes, axis=0)
+        logits = np.empty((bounds[-1], _BRANCHES), np.float32)
+        for (rows, steps), branch in zip(visits, _swapped(branches).copy()):
+            states[rows].dot(branch, logits[steps])
+        taken = np.arange(0, logits.size, _BRANCHES) + np.repeat(turns, sizes)
+        return _Choices(order, states, nodes, branches, visits, _exp(logits), taken)
 
     def _views(self, flat: np.ndarray) -> Weights:
         parts = np.split(flat, np.cumsum([math.prod(size) for size in self._sizes])[:-1])
@@ -251,11 +268,29 @@ class Network:
         weights.embeddings[:] = random.normal(0, 0.2, weights.embeddings.shape)
         for matrix in weights.query, weights.value:
             matrix[:] = random.normal(0, 0.5 / math.sqrt(len(matrix)), matrix.shape)
-        weights.branches[:, :, -1] = self.tree.log_shares
+        weights.branches[:, :, -1] = _log(np.exp(self.tree.log_shares))
         weights.position_bias[:] = -np.sqrt(np.abs(np.arange(self.shape.context) - 1))
         return flat
 
 
+def _exp(exponents: np.ndarray) -> np.ndarray:
+    """The exponential by straight lines between powers of two (Schraudolph, 1999).
+
+    It is at most 6.2% too high, and several times faster where NumPy's is not vectorised. The
+    argument is overwritten.
+    """
+    np.clip(exponents, -_MAX_EXPONENT, _MAX_EXPONENT, out=exponents)
+    exponents *= _BITS_PER_NAT
+    bits = exponents.astype(np.int32)
+    bits += _BITS_OF_ONE
+    return bits.view(np.float32)
+
+
+def _log(odds: np.ndarray) -> np.ndarray:
+    """The inverse of ``_exp``."""
+    return (odds.astype(np.float32).view(np.int32) - _BITS_OF_ONE) / _BITS_PER_NAT
+
+
 def _swapped(matrices: np.ndarray) -> np.ndarray:
     return matrices.transpose(0, 2, 1)
 
@@ -278,11 +313,17 @@ def _summed_outer(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def _row_sums(matrices: np.ndarray) -> np.ndarray:
-    """Each row's sum in each of its places. On short rows a product is faster than broadcasting."""
-    return _times(matrices, np.ones(matrices.shape[1:], np.float32))
+    """Each row's sum, as a column. On short rows a product is faster than a reduction."""
+    sums = _flat(matrices) @ np.ones(matrices.shape[-1], np.float32)
+    return sums.reshape(*matrices.shape[:-1], 1)
+
+
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
 
 
 def _sums_by_token(tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(tokens, kind="stable")
-    firsts = np.flatnonzero(np.diff(tokens[order].astype(np.int64), prepend=-1))
+    firsts = _run_bounds(tokens.take(order))[:-1]
     return tokens[order[firsts]], np.add.reduceat(rows.take(order, axis=0), firsts, axis=0)

@@ -22,7 +22,7 @@ from docketry.runtime import scratch_folder, task_count
 
 _HELD_OUT = -1
 _LEARNED_AT_ONCE = 8192
-_SCORED_AT_ONCE = 16_384
+_SCORED_AT_ONCE = 32_768
 # A task with fewer tokens than this would take too few steps to learn anything.
 _MIN_TASK_TOKENS = 1 << 21
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from docketry.llm import language_model
+from docketry.llm import attention, language_model
 from docketry.llm.attention import Network, Shape, TokenTree, windows
 from docketry.llm.batches import Ragged
 from docketry.llm.encoding import Encoder, tokenizer_file
@@ -54,7 +54,24 @@ def test_the_next_token_has_a_distribution_that_ignores_what_follows(network):
     assert abs(network.log_chances(batch_of([6, 9, 7, 0]))[2] - logs[7, 2]) > 1e-3
 
 
-def test_gradients_match_finite_differences(network):
+def test_the_quick_exponential_hardly_changes_scores_and_gradients(network, monkeypatch):
+    batch = batch_of(np.append(np.random.default_rng(1).integers(N_IDS, size=500), 0))
+    logs, gradients = network.log_chances(batch), network.gradients(batch)
+    monkeypatch.setattr(attention, "_exp", np.exp)
+    assert logs.sum() == pytest.approx(network.log_chances(batch).sum(), rel=1e-3)
+    for (_, quick), (_, exact) in zip(gradients, network.gradients(batch), strict=True):
+        assert np.linalg.norm(quick - exact) < 0.05 * np.linalg.norm(exact)
+
+
+def test_a_score_does_not_depend_on_the_other_windows_of_its_batch(network):
+    doc = Ragged.of_lengths(np.arange(40)[::-1], np.array([40]))
+    one_by_one = [network.log_chances(batch) for batch in windows(doc, 6, 2, iter([1] * 10))]
+    together = network.log_chances(batch_of(doc.values))
+    assert np.concatenate(one_by_one) == pytest.approx(together, abs=1e-4)
+
+
+def test_gradients_match_finite_differences(network, monkeypatch):
+    monkeypatch.setattr(attention, "_exp", np.exp)
     random = np.random.default_rng(1)
     batch = batch_of(*(np.append(random.integers(N_IDS, size=n), 0) for n in (0, 4, 30)))
     for weights, (rows, gradient) in zip(network.weights, network.gradients(batch), strict=True):
