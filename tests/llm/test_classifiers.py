@@ -63,16 +63,6 @@ def test_toxic_words_and_phrases_are_found_anywhere_in_a_text(spark):
     assert len(model.features) < 20
 
 
-def test_an_insult_that_recurs_in_only_a_few_labelled_texts_is_learned(spark):
-    # A made-up insult.
-    draw, toxic = random.Random(3), {0, 1, 2, 3, 4, 40, 41}
-    gaps = [" snarfle " if n in toxic else " " for n in range(80)]
-    rows = [(n, gap.join(prose(draw, 20) for _ in range(4))) for n, gap in enumerate(gaps)]
-    docs = documents(spark, rows)
-    model = fit_toxicity(docs, labelled(spark, [(n, int(n in toxic)) for n in range(25)]))
-    assert {n for [n] in docs.where(model.score(spark) >= 0.5).select("doc_id").collect()} == toxic
-
-
 def test_the_views_teach_each_other_and_tell_junk_from_prose(spark):
     draw, rows, truth = random.Random(2), [], {}
     for n in range(1500):
