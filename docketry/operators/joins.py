@@ -1,17 +1,22 @@
 """Joins between many rows and one row per key, safe when a single key holds most of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docketry.runtime import task_count
+from docketry.runtime import materialize, task_count
 
 BROADCAST_BYTES_SETTING = "spark.docketry.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _CAUTIOUS_BROADCAST_BYTES = 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
 
+# What a 64-bit word of a Bloom filter takes once broadcast, and where in a hash its bits are named.
+_FILTER_WORD_BYTES = 40
+_FILTER_BIT_OFFSETS = (40, 46, 52, 58)
+
 _MIN_SALTS = 64
 _HOT_KEYS = 1000
 _HOT_KEY_SAMPLE = 0.01
@@ -45,6 +50,31 @@ def _broadcast_budget(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(default)))
 
 
+def with_possible_match(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str
+) -> DataFrame:
+    """Add ``flag``, true for every row whose key is among ``keys``, without moving the rows.
+
+    The keys are folded into a Bloom filter that stays within the broadcast budget. The more there
+    are, the more other keys are flagged too, so an exact step must follow. Equal keys agree.
+    """
+    n_words = _broadcast_budget(rows.sparkSession) // _FILTER_WORD_BYTES
+    if n_words <= 0:
+        return rows.withColumn(flag, F.lit(True))
+    key, one = F.xxhash64(*on), F.lit(1).cast("bigint")
+    word = F.pmod(key, F.lit(n_words))
+    places = (F.shiftright(key, at).bitwiseAND(63).cast("int") for at in _FILTER_BIT_OFFSETS)
+    first, *others = (F.call_function("shiftleft", one, place) for place in places)
+    bits = reduce(lambda mask, bit: mask.bitwiseOR(bit), others, first)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return (
+        rows.withColumn("_word", word)
+        .join(F.broadcast(materialize(words, "key-filter")), "_word", "left")
+        .withColumn(flag, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits))
+        .drop("_word", "_bits")
+    )
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

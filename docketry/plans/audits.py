@@ -11,7 +11,7 @@ from docketry.functions.numbers import first_digits
 from docketry.functions.rows import evaluated_here, first_match, names_where
 from docketry.functions.text import has_text, normalise
 from docketry.operators.checks import value_counts
-from docketry.operators.joins import fits_broadcast, lookup_join, with_group_totals
+from docketry.operators.joins import lookup_join, with_group_totals, with_possible_match
 from docketry.plans import rules
 from docketry.plans.export import read_extract
 from docketry.runtime import materialize, small_table
@@ -40,14 +40,12 @@ def reconcile_files(raw: DataFrame, crosswalk: DataFrame) -> DataFrame:
 def trace_extract(extract: DataFrame, raw: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Whether each upstream decision was published, quarantined or never loaded.
 
-    The raw table is scanned once. If the extract's ids can be broadcast, only their rows go on.
+    The raw table is scanned once. Only the rows that may belong to the extract are shuffled.
     """
     upstream = rules.identify(extract.select("_id"))
-    wanted = upstream.select("decision_id")
     records = rules.identify(rules.without_unused(raw))
-    if fits_broadcast(wanted):
-        records = records.join(F.broadcast(wanted), "decision_id", "left_semi")
-    firsts = rules.winning_copies(records, F.col("_ingested_at"), n_raw_rows=F.count("*"))
+    wanted = with_possible_match(records, upstream, ["decision_id"], "wanted").where("wanted")
+    firsts = rules.winning_copies(wanted, F.col("_ingested_at"), n_raw_rows=F.count("*"))
     fates = rules.classify(rules.resolve(rules.clean(firsts), crosswalk)).select(
         "decision_id",
         F.when(F.isnull("reject_reason"), "published").otherwise("quarantined").alias("status"),

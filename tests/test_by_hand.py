@@ -4,7 +4,8 @@ from datetime import datetime
 
 import pytest
 
-from docketry.plans import adhoc, audits, bodies, cases, revisions
+from docketry.operators.joins import BROADCAST_BYTES_SETTING
+from docketry.plans import adhoc, audits, bodies, cases, revisions, rules
 from tests.support import CHAMBERS, decision, plan_of, rows_of, wrapped, write_tables
 
 SINGLE = {"descrtipdoc": "Decisão monocrática"}
@@ -80,6 +81,30 @@ def test_a_large_extract_is_traced_in_one_scan(spark, odd_dir, without_broadcast
     assert plan.count("FileScan parquet [_id") == 2
 
 
+def test_an_extract_too_large_to_broadcast_still_thins_the_raw_rows(spark, tmp_path, monkeypatch):
+    loaded = [f"id-{n}" for n in range(0, 10_000, 20)]
+    data_dir = write_tables(
+        tmp_path,
+        raw_decisions=[decision(f" id-{n}") for n in range(10_000)],
+        raw_chambers=CHAMBERS,
+        court_extract=[{"_id": _id} for _id in [*loaded, "lost"]],
+    )
+    winning_copies, shuffled = rules.winning_copies, []
+
+    def counting(records, *arguments, **totals):
+        shuffled.append(records.count())
+        return winning_copies(records, *arguments, **totals)
+
+    monkeypatch.setattr(rules, "winning_copies", counting)
+    spark.conf.set(BROADCAST_BYTES_SETTING, "8000")
+    try:
+        traced = rows_of(audits.source_completeness(spark, data_dir).select("_id", "status"))
+    finally:
+        spark.conf.unset(BROADCAST_BYTES_SETTING)
+    assert sorted(traced) == sorted([("lost", "missing"), *((_id, "published") for _id in loaded)])
+    assert 500 <= sum(shuffled) < 600
+
+
 def test_the_change_point_is_the_month_that_parts_the_rates_best(report):
     records = [
         decision(f"{month}-{n}", nomeorgjulg="A", **on(f"2024-0{month}-10"))
