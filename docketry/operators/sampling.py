@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.numbers import whole_quotient
 from docketry.functions.rows import first_match, row_digest
-from docketry.operators.joins import fits_broadcast, lookup_join
+from docketry.operators.joins import fits_broadcast, lookup_join, with_possible_match
 from docketry.runtime import materialize, task_count
 
 _COPIES_PER_BLOCK = 100_000
@@ -66,12 +66,19 @@ def sample_rows(rows: DataFrame, share: Fraction, seed: int) -> DataFrame:
         return rows
     wanted = max(1, math.floor(n_rows * share))
     ticket = row_digest([*rows.columns, "_copy"], str(seed))
-    ticketed = _number_copies(rows).withColumn("_ticket", ticket)
+    position = F.col("_ticket.high") / 2.0**64 + 0.5
+    firsts = _flag_repeats(rows).withColumn("_copy", F.lit(1).cast("bigint"))
+
+    def within(reach: float) -> DataFrame:
+        # A row without copies has only its first ticket, so it can lose before any shuffle.
+        has_chance = F.col("_repeats") | (position <= reach)
+        hopeful = firsts.withColumn("_ticket", ticket).where(has_chance)
+        ticketed = _number_copies(hopeful.select(*rows.columns)).withColumn("_ticket", ticket)
+        return materialize(ticketed.where(position <= reach), "sample")
 
     # Only tickets with a real chance are stored. If too few turn out that low, reach further.
-    position = F.col("_ticket.high") / 2.0**64 + 0.5
     reach = (wanted + 6 * math.sqrt(wanted) + 30) / n_rows
-    while (contenders := materialize(ticketed.where(position <= reach), "sample")).count() < wanted:
+    while (contenders := within(reach)).count() < wanted:
         reach *= 2
     return _lowest_tickets(contenders, [], lambda _: F.lit(wanted), n_rows).select(*rows.columns)
 
@@ -82,6 +89,13 @@ def _literal_ticket(high: int, low: int) -> Column:
     )
 
 
+def _flag_repeats(rows: DataFrame) -> DataFrame:
+    """Add ``_repeats``, true for all rows with copies and a few others. Only hashes are counted."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    return with_possible_match(hashed, repeated, ["_hash"], "_repeats").drop("_hash")
+
+
 def _number_copies(rows: DataFrame) -> DataFrame:
     """Number equal rows from 1 in ``_copy``. A huge group is counted, then expanded in blocks."""
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))

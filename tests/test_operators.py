@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from docketry.functions.rows import row_digest
 from docketry.operators import graphs, joins, quantiles, running, sampling, spelling, timelines
 from docketry.operators.clustering import k_means
 from docketry.operators.dedup import keep_first
@@ -345,3 +346,20 @@ def test_k_means_gives_few_distinct_points_a_cluster_each(spark, n_distinct):
     found = k_means(table, ["x"], 4, 42).collect()
     assert {row.cluster_no for row in found} == set(range(n_distinct))
     assert all(row.distance < 1e-12 for row in found)
+
+
+def test_a_sample_shuffles_only_rows_with_a_chance_and_draws_the_lowest_tickets(spark, monkeypatch):
+    values = [f"row-{n}" for n in range(20_000)] + ["row-7"] * 300 + [None] * 300
+    numbered = [(value, n + 1) for value, copies in Counter(values).items() for n in range(copies)]
+    tickets = small_table(spark, numbered, "value string, copy bigint")
+    lowest = tickets.orderBy(row_digest(tickets.columns, "42")).limit(206).select("value")
+    number_copies, shuffled = sampling._number_copies, []
+
+    def counting(rows):
+        shuffled.append(rows.count())
+        return number_copies(rows)
+
+    monkeypatch.setattr(sampling, "_number_copies", counting)
+    sample = sampling.sample_rows(tickets.select("value"), Fraction(1, 100), 42)
+    assert bag_of(sample) == bag_of(lowest)
+    assert sum(shuffled) < 1100
