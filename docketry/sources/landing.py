@@ -7,6 +7,7 @@ A delivery is one full export. Its folder is named after its arrival time in ISO
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
+from threading import Lock
 from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from docketry.functions.caching import built_once
 from docketry.functions.dates import iso_utc_time
 from docketry.operators.joins import lookup_join
-from docketry.runtime import materialize, scratch_folder, small_table, task_count
+from docketry.runtime import materialize, scratch_folder, session_settings, small_table, task_count
 from docketry.sources import file_tasks
 from docketry.sources.csv_text import is_blank_line, read_csv_fields, without_line_end
 from docketry.sources.storage import Folder
@@ -23,6 +24,10 @@ from docketry.sources.tables import LINEAGE_COLUMNS
 
 _PIECE_BYTES = 32 * 1024 * 1024
 
+# An archive's rows are whole files, and a Python worker holds a batch of rows several times over.
+_FEW_FILES_PER_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+_unpacking = Lock()
+
 _FILE = "delivered_at timestamp_ntz, file_name string, fingerprint string"
 _MANIFEST = (
     f"path string, delivery string, {_FILE}, n_bytes bigint, columns array<string>, problem string"
@@ -52,7 +57,8 @@ class Landing(ABC):
         """Restore files, byte for byte, from ``delivered_at``, ``file_name`` and ``file_text``."""
         delivery = F.translate(F.col("delivered_at").cast("string"), " -:", "T")
         files = archive.select(delivery.alias("delivery"), "file_name", "file_text")
-        file_tasks.write_in_tasks(files, partial(file_tasks.write_files, self.folder.location))
+        with _unpacking, session_settings(archive.sparkSession, _FEW_FILES_PER_BATCH):
+            file_tasks.write_in_tasks(files, partial(file_tasks.write_files, self.folder.location))
 
     def deliveries(self) -> list[str]:
         """The delivery folders, oldest first."""

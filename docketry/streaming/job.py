@@ -2,14 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docketry.runtime import task_count
+from docketry.runtime import session_settings, task_count
 from docketry.sources.storage import Folder
 from docketry.sources.tables import SOURCE_COLUMNS
 
@@ -60,7 +59,7 @@ class StreamJob(ABC):
         """Resume and stop once for each step of ``waves``, which makes more data arrive."""
         plan = self.transform(arrivals)
         # By default a file source spends a task on looking up each file of a batch.
-        with _settings(self.spark, {_LISTING_TASKS: str(task_count(self.spark))}):
+        with session_settings(self.spark, {_LISTING_TASKS: str(task_count(self.spark))}):
             for _ in waves:
                 self._start(plan, {}).awaitTermination()
         return self.result()
@@ -74,7 +73,7 @@ class StreamJob(ABC):
         )
         tasks = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
         # A query copies the session's settings when it starts, so they need not stay changed.
-        with _starting, _settings(self.spark, {**tasks, **self.settings}):
+        with _starting, session_settings(self.spark, {**tasks, **self.settings}):
             return writer.start()
 
 
@@ -99,18 +98,3 @@ def release(folder: Folder, waves: Iterable[Sequence[str]], inbox: str) -> Itera
         for name in names:
             folder.move(name, f"{inbox}/{name.rpartition('/')[2].replace('=', '-')}")
         yield
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
