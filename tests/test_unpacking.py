@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from docketry.plans import runs
+from docketry.streaming import intake
 from tests.support import CHAMBERS, PUBLIC_CHAMBER, rows_of, wrapped, write_tables
 
 N_FILES = 40
@@ -49,3 +50,9 @@ def test_a_whole_run_holds_few_files_at_once(spark, archive_dir, batch_sizes):
     assert rows_of(runs.files_to_answer(spark, archive_dir)) == [("PUBLICO", N_FILES, 0, 0.0)]
     assert max(batch_sizes()) < BATCH_LIMIT
     assert spark.conf.getAll == before
+
+
+def test_landing_in_bronze_holds_few_files_at_once(spark, archive_dir, batch_sizes):
+    landed = intake.stream_land_bronze(spark, archive_dir).select("file_id", "n_records")
+    assert sorted(rows_of(landed)) == [(number, 1) for number in range(N_FILES)]
+    assert max(batch_sizes()) < BATCH_LIMIT
