@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from docketry.plans import runs
+from docketry.plans import ingest, runs
 from docketry.streaming import intake
 from tests.support import CHAMBERS, PUBLIC_CHAMBER, rows_of, wrapped, write_tables
 
@@ -56,3 +56,9 @@ def test_landing_in_bronze_holds_few_files_at_once(spark, archive_dir, batch_siz
     landed = intake.stream_land_bronze(spark, archive_dir).select("file_id", "n_records")
     assert sorted(rows_of(landed)) == [(number, 1) for number in range(N_FILES)]
     assert max(batch_sizes()) < BATCH_LIMIT
+
+
+def test_preserving_snapshots_holds_few_files_at_once(spark, archive_dir, batch_sizes):
+    log = ingest.preserve_snapshots(spark, archive_dir).select("source_name", "outcome", "n_rows")
+    assert sorted(rows_of(log)) == [("chambers", "written", 2), ("decisions", "written", N_FILES)]
+    assert max(batch_sizes()) < BATCH_LIMIT
