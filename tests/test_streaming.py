@@ -73,6 +73,17 @@ def test_an_earlier_copy_that_arrives_late_takes_back_what_was_counted(feed):
     assert rows_of(second) == [("2020-12", "PUBLICO", 1, 1, 100.0)]
 
 
+def test_the_state_of_a_decision_has_one_key_and_a_fixed_size(spark, feed, tmp_path):
+    for year in (2024, 2023, 2022):
+        copy = {"dthrmov": wrapped(f"{year}-01-05T12:00"), "_ingested_at": datetime(year, 2, 1)}
+        report = feed(LiveMonthlyRates, decision("a", **copy))
+        assert rows_of(report) == [(f"{year}-01", "PUBLICO", 1, 0, 0.0)]
+    state = spark.read.format("statestore").load(str(tmp_path / "job" / "progress"))
+    types = dict(state.dtypes)
+    assert state.select("key.*").dtypes[0][1] == "string" and "," not in types["key"]
+    assert "binary" not in types["value"] and "array" not in types["value"]
+
+
 def test_each_record_is_routed_once(feed):
     feed(QuarantineRouter, decision("a"), decision("a"))
     routed = feed(QuarantineRouter, decision("a", classe="")).select("route", "reject_reason")
