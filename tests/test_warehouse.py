@@ -378,3 +378,26 @@ def test_the_commands_that_start_from_tables(spark, small_dir, tmp_path):
     stored = adhoc.run_statement_file(Warehouse(spark, f"{out}/warehouse"))
     assert bag_of(spark.read.parquet(f"{out}/rates")) == bag_of(stored)
     assert cli.main(["job", "plans.nothing", small_dir]) == cli.EXIT_BAD_INPUT
+
+
+@pytest.mark.parametrize("compact_after", [2, 50])
+def test_only_updated_keys_are_compared_on_reading(spark, tmp_path, monkeypatch, compact_after):
+    schema = "key int, value int, seen boolean"
+    table = KeyedTable(spark, str(tmp_path), schema, "key", compact_after, update_flag="seen")
+    steps = [
+        [(key, 0, False, key in (3, 4)) for key in range(1000)],
+        [(1, 1, True, False), (2, 1, True, True), (1000, 1, False, False)],
+        [(1, 2, True, False), (3, 2, True, False)],
+    ]
+    for step, changes in enumerate(steps):
+        table.apply(spark.createDataFrame(changes, f"{schema}, deleted boolean"), step)
+    newest, compared = table._newest, []
+
+    def counting(rows):
+        compared.append(rows.count())
+        return newest(rows)
+
+    monkeypatch.setattr(table, "_newest", counting)
+    expected = {key: 0 for key in range(1000) if key not in (2, 4)} | {1: 2, 3: 2, 1000: 1}
+    assert sorted(rows_of(table.read().select("key", "value"))) == sorted(expected.items())
+    assert sum(compared) <= 7
