@@ -19,7 +19,10 @@ from docketry.llm.batches import Ragged, counting
 _BRANCHES = 16
 _UNSEEN_COUNT = 0.01
 _MAX_EXPONENT = 30
-_BLOCK_ROWS = 512
+_ADDED_AT_ONCE = 8
+_FEW_VISITORS = 24
+# Work that passes over an array many times takes so many values at once, which stay in the cache.
+_BLOCK_VALUES = 1 << 16
 
 # Read as an integer, a 32-bit float is this at 1, and grows by 2**23 each time the float doubles.
 _BITS_OF_ONE = 127 << 23
@@ -59,18 +62,19 @@ def windows(
     n_windows = np.maximum(-(-(docs.lengths - overlap) // stride), 1)
     owners, numbers = np.repeat(np.arange(docs.n_rows), n_windows), counting(n_windows)
     starts = docs.offsets[owners] + numbers * stride
-    first, end = np.where(numbers > 0, overlap, 0), docs.offsets[owners + 1] - starts
+    first = np.where(numbers > 0, overlap, 0)
+    n_scored = np.minimum(docs.offsets[owners + 1] - starts, context) - first
     shifted = np.concatenate([docs.values[-1:], docs.values, np.zeros(context, docs.values.dtype)])
-    spans, places = sliding_window_view(shifted, context + 1), np.arange(context)
+    spans = sliding_window_view(shifted, context + 1)
     # With the documents' first windows together, the other batches can skip their overlap.
     sequence = order.permutation(len(starts)) if order else np.argsort(numbers > 0, kind="stable")
     while len(sequence):
-        batch, sequence = np.split(sequence, [next(batch_sizes)])
-        batch.sort()
-        tokens = spans[starts[batch]]
-        scored = np.flatnonzero((places >= first[batch, None]) & (places < end[batch, None]))
-        targets = tokens[:, 1:].ravel()[scored]
-        yield Windows(tokens[:, :-1], scored, targets, owners[batch][scored // context])
+        size = next(batch_sizes)
+        batch, sequence = np.sort(sequence[:size]), sequence[size:]
+        tokens, lengths = spans[starts.take(batch)], n_scored.take(batch)
+        scored = _ranges(np.arange(len(batch)) * context + first.take(batch), lengths)
+        targets = tokens[:, 1:].ravel().take(scored)
+        yield Windows(tokens[:, :-1], scored, targets, owners.take(batch).repeat(lengths))
 
 
 class TokenTree:
@@ -98,7 +102,7 @@ class TokenTree:
         for token in range(len(counts)):
             steps[: len(paths[token]), token] = paths[token]
         # A step is a node and a branch in one number. In this order, a node's tokens are adjacent.
-        self.steps: np.ndarray = steps
+        self.paths: np.ndarray = steps.T.copy()
         ranks = np.argsort(np.lexsort(steps[::-1]))
         self.ranks: np.ndarray = ranks.astype(np.min_scalar_type(len(counts)))
 
@@ -113,19 +117,39 @@ class Weights(NamedTuple):
     position_bias: np.ndarray
 
 
+class TokenVectors(NamedTuple):
+    """What attention needs of each token. One head needs no key matrix, so keys are embeddings."""
+
+    keys: np.ndarray
+    queries: np.ndarray
+    values: np.ndarray
+
+
 class _Activations(NamedTuple):
-    embedded: np.ndarray
     keys: np.ndarray
     queries: np.ndarray
+    values: np.ndarray
     attention: np.ndarray
-    gathered: np.ndarray
     output: np.ndarray
 
 
+class _QuietNodes(NamedTuple):
+    """Most nodes see few targets. Their ``states`` are padded, so that one call multiplies all.
+
+    The ``filled`` rows of these states belong to the ``targets``, and make the ``steps``.
+    """
+
+    states: np.ndarray
+    filled: np.ndarray
+    targets: np.ndarray
+    steps: np.ndarray
+
+
 class _Choices(NamedTuple):
     """The targets in tree order, and a row of branch ``odds`` for each step of their paths.
 
-    For each of the ``nodes``, ``visits`` has the slices of its ``states`` and of its steps.
+    The ``quiet`` ones come last among the ``nodes``. For each of the others, ``visits`` has the
+    slices of its ``states`` and of its steps.
     """
 
     order: np.ndarray
@@ -133,10 +157,39 @@ class _Choices(NamedTuple):
     nodes: np.ndarray
     branches: np.ndarray
     visits: list[tuple[slice, slice]]
+    quiet: _QuietNodes
     odds: np.ndarray
     taken: np.ndarray
 
 
+class _TokenGroups:
+    """The distinct ``tokens`` of some inputs, and the inputs as ``numbers`` among them."""
+
+    def __init__(self, inputs: np.ndarray):
+        flat = inputs.ravel()
+        order = flat.argsort(kind="stable")
+        bounds = _run_bounds(flat.take(order))
+        counts = bounds[1:] - bounds[:-1]
+        self.tokens: np.ndarray = flat.take(order.take(bounds[:-1])).astype(np.intp)
+        self.numbers: np.ndarray = np.empty(inputs.shape, np.intp)
+        self.numbers.ravel()[order] = np.arange(len(counts)).repeat(counts)
+
+        # Each token's places are padded to whole bundles, since those add up in one pass.
+        self._n_bundles = -(-counts // _ADDED_AT_ONCE)
+        self._firsts = self._n_bundles.cumsum() - self._n_bundles
+        self._bundles = np.full((self._n_bundles.sum(), _ADDED_AT_ONCE), len(flat))
+        self._bundles.ravel()[_ranges(self._firsts * _ADDED_AT_ONCE, counts)] = order
+
+    def sums(self, rows: np.ndarray) -> np.ndarray:
+        """Add up a row for each place by token. A spare row of zeros must follow the last."""
+        bundled = rows.take(self._bundles.T, axis=0).sum(axis=0)
+        sums, long = bundled.take(self._firsts, axis=0), (self._n_bundles > 1).nonzero()[0]
+        sizes = self._n_bundles.take(long)
+        theirs = bundled.take(_ranges(self._firsts.take(long), sizes), axis=0)
+        sums[long] = np.add.reduceat(theirs, sizes.cumsum() - sizes, axis=0)
+        return sums
+
+
 class Network:
     """The network over one flat vector of ``parameters``, which are random if none are given."""
 
@@ -155,16 +208,30 @@ class Network:
         lags = np.subtract.outer(np.arange(shape.context), np.arange(shape.context))
         self._lags, self._causal = np.maximum(lags, 0), (lags >= 0).astype(np.float32)
 
-    def log_chances(self, batch: Windows) -> np.ndarray:
-        """The natural logarithm of the probability of each of the batch's targets."""
-        rows, places = np.divmod(batch.scored, self.shape.context)
-        skip = places.min()
-        output = self._forward(batch.inputs, skip).output
+    def vectors(self, tokens: np.ndarray | slice = slice(None)) -> TokenVectors:
+        """The vectors of some tokens, by default all. They hold until the weights change."""
+        keys = _rows(self.weights.embeddings, tokens)
+        return TokenVectors(keys, keys @ self.weights.query, keys @ self.weights.value)
+
+    def log_chances(self, batch: Windows, vectors: TokenVectors | None = None) -> np.ndarray:
+        """The natural logarithm of the probability of each of the batch's targets.
+
+        Giving the ``vectors`` of all tokens saves computing them for each batch.
+        """
+        vectors, (n_windows, context) = vectors or self.vectors(), batch.inputs.shape
+        rows = batch.scored // context
+        skip = (batch.scored - rows * context).min()
+        nearness, size = self._nearness()[skip:], -(-_BLOCK_VALUES // context**2)
+        output = np.empty((n_windows, context - skip, self.shape.width), np.float32)
+        for start in range(0, n_windows, size):
+            block = slice(start, start + size)
+            _forward(vectors, batch.inputs[block].astype(np.intp), nearness, output[block])
         choices = self._descend(output, batch.scored - skip * (rows + 1), batch.targets)
         by_step = choices.odds.take(choices.taken) / _row_sums(choices.odds).ravel()
-        chances, logs = np.ones(len(rows)), np.empty(len(rows))
+        by_step, chances, logs = by_step.astype(float), np.ones(len(rows)), np.empty(len(rows))
         for targets, steps in choices.visits:
             chances[targets] *= by_step[steps]
+        np.multiply.at(chances, choices.quiet.targets, by_step.take(choices.quiet.steps))
         logs[choices.order] = np.log(chances)
         return logs
 
@@ -174,88 +241,82 @@ class Network:
             self._squares = self._views(np.ones_like(self.parameters))
         tables = zip(self.weights, self._squares, self.gradients(batch), strict=True)
         for weights, squares, (rows, gradient) in tables:
-            squares[rows] = seen = squares[rows] + gradient * gradient
-            gradient *= rate
+            seen = gradient * gradient
+            seen += _rows(squares, rows)
+            squares[rows] = seen
+            gradient *= -rate
             gradient /= np.sqrt(seen, out=seen)
-            weights[rows] -= gradient
+            gradient += _rows(weights, rows)
+            weights[rows] = gradient
 
     def gradients(self, batch: Windows) -> Weights:
-        """For each table, the rows that the batch used and the gradient of its log loss there."""
-        weights, passed = self.weights, self._forward(batch.inputs)
+        """For each table, the rows that the batch used and the gradient of its log loss there.
+
+        The query and value matrices meet each distinct token once, however often it occurs.
+        """
+        weights, groups = self.weights, _TokenGroups(batch.inputs)
+        vectors = self.vectors(groups.tokens)
+        passed = _forward(vectors, groups.numbers, self._nearness())
         choices = self._descend(passed.output, batch.scored, batch.targets)
-        order, states, nodes, branches, visits, errors, taken = choices
-        errors *= 1 / _row_sums(errors)
-        errors.ravel()[taken] -= 1
-        # The spare last row stays zero, and serves the places that have no target.
-        d_states = np.zeros((len(states) + 1, self.shape.width), np.float32)
-        d_branches = np.empty_like(branches)
-        for (targets, steps), branch, d_branch in zip(visits, branches, d_branches):
-            error, d_state = errors[steps], d_states[targets]
-            error.T.dot(states[targets], d_branch)
-            d_state += error.dot(branch)
-        d_states[:, -1] = 0
-        sources = np.full(batch.inputs.size, len(states))
-        sources[batch.scored[order]] = np.arange(len(states))
-        d_output = d_states.take(sources.reshape(batch.inputs.shape), axis=0)
-
-        d_gathered = _times(d_output, weights.value.T)
-        d_affinity = d_gathered @ passed.keys
+        # The spare last row stays zero. It serves the places that have no target, and pads sums.
+        d_rows = np.zeros((batch.inputs.size + 1, self.shape.width), np.float32)
+        d_branches = _ascend(choices, d_rows)
+        sources = np.full(batch.inputs.shape, batch.inputs.size)
+        sources.ravel()[batch.scored.take(choices.order)] = np.arange(len(choices.order))
+        d_output = d_rows.take(sources, axis=0, out=passed.output, mode="clip")
+
+        d_affinity = d_output @ _swapped(passed.values)
         d_affinity *= passed.attention
-        d_affinity -= _row_sums(d_affinity) * passed.attention
-        d_queries = d_affinity @ passed.embedded
-        d_embedded = _swapped(passed.attention) @ d_gathered + d_output
-        d_embedded += _swapped(d_affinity) @ passed.queries
-        d_embedded += _times(d_queries, weights.query.T)
+        d_places = d_rows[:-1].reshape(d_output.shape)
+        np.matmul(_swapped(passed.attention), d_output, out=d_places)
+        d_values = groups.sums(d_rows)
+        d_affinity -= np.multiply(passed.attention, _row_sums(d_affinity), out=passed.attention)
+        np.matmul(d_affinity, passed.keys, out=d_places)
+        d_queries = groups.sums(d_rows)
+        np.matmul(_swapped(d_affinity), passed.queries, out=d_places)
+        d_places += d_output
+        d_keys = groups.sums(d_rows) + d_queries @ weights.query.T + d_values @ weights.value.T
         d_positions = np.bincount(self._lags.ravel(), d_affinity.sum(axis=0).ravel())
         return Weights(
-            embeddings=_sums_by_token(batch.inputs.ravel(), _flat(d_embedded)),
-            branches=(nodes, d_branches),
-            query=(slice(None), _summed_outer(passed.embedded, d_queries)),
-            value=(slice(None), _summed_outer(passed.gathered, d_output)),
+            embeddings=(groups.tokens, d_keys),
+            branches=(choices.nodes, d_branches),
+            query=(slice(None), vectors.keys.T @ d_queries),
+            value=(slice(None), vectors.keys.T @ d_values),
             position_bias=(slice(None), d_positions),
         )
 
-    def _forward(self, inputs: np.ndarray, skip: int = 0) -> _Activations:
-        """Each token plus what it gathers from those up to it. One head needs no key matrix.
-
-        The first ``skip`` places of every window are only looked at, and get no output.
-        """
-        weights = self.weights
-        embedded = weights.embeddings.take(inputs, axis=0)
-        asking = np.ascontiguousarray(embedded[:, skip:])
-        keys, queries = _swapped(embedded).copy(), _times(asking, weights.query)
-        attention = _exp(queries @ keys)
-        attention *= (np.exp(weights.position_bias)[self._lags] * self._causal)[skip:]
-        attention *= 1 / _row_sums(attention)
-        gathered = attention @ embedded
-        output = _times(gathered, weights.value)
-        output += asking
-        return _Activations(embedded, keys, queries, attention, gathered, _flat(output))
+    def _nearness(self) -> np.ndarray:
+        """By how much each place favours each other one, whatever their tokens."""
+        return np.exp(self.weights.position_bias).take(self._lags) * self._causal
 
     def _descend(self, output: np.ndarray, places: np.ndarray, targets: np.ndarray) -> _Choices:
-        order = np.argsort(self.tree.ranks.take(targets), kind="stable")
-        targets, states = targets.take(order), output.take(places.take(order), axis=0)
+        order = self.tree.ranks.take(targets).argsort(kind="stable")
+        targets, states = targets.take(order), _flat(output).take(places.take(order), axis=0)
         states[:, -1] = 1
 
         # Equal targets now form a run, whose path is looked up once.
         runs = _run_bounds(targets)
-        paths = self.tree.steps.take(targets[runs[:-1]], axis=1)
-        level, run = np.nonzero(paths >= 0)
-        nodes, turns = np.divmod(paths[level, run], _BRANCHES)
-        sizes, arrivals = np.diff(runs)[run], _run_bounds(nodes)
-        bounds = np.append(0, np.cumsum(sizes))[arrivals].tolist()
-        visits = [
-            (slice(row, row + end - start), slice(start, end))
-            for row, start, end in zip(runs[run[arrivals[:-1]]].tolist(), bounds, bounds[1:])
-        ]
-
-        nodes = nodes[arrivals[:-1]]
+        paths = self.tree.paths.take(targets.take(runs[:-1]), axis=0).T.ravel()
+        walked = (paths >= 0).nonzero()[0]
+        run, (nodes, turns) = walked % (len(runs) - 1), np.divmod(paths.take(walked), _BRANCHES)
+        sizes, arrivals = (runs[1:] - runs[:-1]).take(run), _run_bounds(nodes)[:-1]
+        counts = np.add.reduceat(sizes, arrivals)
+        by_node = np.array([nodes[arrivals], runs[run[arrivals]], counts.cumsum() - counts, counts])
+        busy, few = by_node[:, counts > _FEW_VISITORS], by_node[:, counts <= _FEW_VISITORS]
+        visits = [(slice(row, row + n), slice(at, at + n)) for _, row, at, n in busy.T.tolist()]
+        quiet, nodes = _quiet_nodes(states, *few[1:]), np.concatenate([busy[0], few[0]])
+
         branches = self.weights.branches.take(nodes, axis=0)
-        logits = np.empty((bounds[-1], _BRANCHES), np.float32)
-        for (rows, steps), branch in zip(visits, _swapped(branches).copy()):
-            states[rows].dot(branch, logits[steps])
-        taken = np.arange(0, logits.size, _BRANCHES) + np.repeat(turns, sizes)
-        return _Choices(order, states, nodes, branches, visits, _exp(logits), taken)
+        columns, odds = _swapped(branches).copy(), np.empty((counts.sum(), _BRANCHES), np.float32)
+        for (rows, steps), branch in zip(visits, columns):
+            states[rows].dot(branch, odds[steps])
+        odds[quiet.steps] = _flat(quiet.states @ columns[len(visits) :]).take(quiet.filled, axis=0)
+        for start in range(0, odds.size, _BLOCK_VALUES):
+            logits = odds.ravel()[start : start + _BLOCK_VALUES]
+            logits[:] = _exp(logits)
+        taken = turns.astype(np.intp).repeat(sizes)
+        taken += np.arange(0, odds.size, _BRANCHES)
+        return _Choices(order, states, nodes, branches, visits, quiet, odds, taken)
 
     def _views(self, flat: np.ndarray) -> Weights:
         parts = np.split(flat, np.cumsum([math.prod(size) for size in self._sizes])[:-1])
@@ -273,17 +334,68 @@ class Network:
         return flat
 
 
+def _forward(
+    vectors: TokenVectors, inputs: np.ndarray, nearness: np.ndarray, out: np.ndarray | None = None
+) -> _Activations:
+    """Each token plus what it gathers from those up to it. ``inputs`` are rows of ``vectors``.
+
+    Only a window's last places get an output, one for each row of ``nearness``.
+    """
+    asking = np.s_[:, -len(nearness) :]
+    keys, queries = vectors.keys.take(inputs, axis=0), vectors.queries.take(inputs[asking], axis=0)
+    attention = _exp(queries @ _swapped(keys))
+    attention *= nearness
+    attention *= 1 / _row_sums(attention)
+    values = vectors.values.take(inputs, axis=0)
+    output = np.matmul(attention, values, out=out)
+    output += keys[asking]
+    return _Activations(keys, queries, values, attention, output)
+
+
+def _quiet_nodes(
+    states: np.ndarray, first_targets: np.ndarray, first_steps: np.ndarray, counts: np.ndarray
+) -> _QuietNodes:
+    padded = first_targets[:, None] + np.arange(_FEW_VISITORS)
+    filled = _ranges(np.arange(0, padded.size, _FEW_VISITORS), counts)
+    theirs = states.take(padded, axis=0, mode="clip")
+    return _QuietNodes(theirs, filled, padded.take(filled), _ranges(first_steps, counts))
+
+
+def _ascend(choices: _Choices, d_states: np.ndarray) -> np.ndarray:
+    """The gradient of the branches. That of the states is added to ``d_states``."""
+    _, states, _, branches, visits, quiet, errors, taken = choices
+    errors *= 1 / _row_sums(errors)
+    errors.ravel()[taken] = errors.take(taken) - 1
+    d_branches, width = np.empty_like(branches), states.shape[1]
+    for (targets, steps), branch, d_branch in zip(visits, branches, d_branches):
+        error, d_state = errors[steps], d_states[targets]
+        error.T.dot(states[targets], d_branch)
+        d_state += error.dot(branch)
+
+    padded = np.zeros((len(quiet.states), _FEW_VISITORS, _BRANCHES), np.float32)
+    _flat(padded)[quiet.filled] = errors.take(quiet.steps, axis=0)
+    np.matmul(_swapped(padded), quiet.states, out=d_branches[len(visits) :])
+    d_quiet = _flat(padded @ branches[len(visits) :]).take(quiet.filled, axis=0)
+    cells = quiet.targets[:, None] * width + np.arange(width)
+    np.add.at(d_states.ravel(), cells.ravel(), d_quiet.ravel())
+    d_states[:, -1] = 0
+    return d_branches
+
+
 def _exp(exponents: np.ndarray) -> np.ndarray:
     """The exponential by straight lines between powers of two (Schraudolph, 1999).
 
     It is at most 6.2% too high, and several times faster where NumPy's is not vectorised. The
     argument is overwritten.
     """
-    np.clip(exponents, -_MAX_EXPONENT, _MAX_EXPONENT, out=exponents)
-    exponents *= _BITS_PER_NAT
-    bits = exponents.astype(np.int32)
+    flat = exponents.ravel()
+    if flat.min() < -_MAX_EXPONENT or flat.max() > _MAX_EXPONENT:
+        flat.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=flat)
+    flat *= _BITS_PER_NAT
+    bits = flat.view(np.int32)
+    bits[:] = flat
     bits += _BITS_OF_ONE
-    return bits.view(np.float32)
+    return flat.reshape(exponents.shape)
 
 
 def _log(odds: np.ndarray) -> np.ndarray:
@@ -299,17 +411,9 @@ def _flat(vectors: np.ndarray) -> np.ndarray:
     return vectors.reshape(-1, vectors.shape[-1])
 
 
-def _blocks(vectors: np.ndarray) -> np.ndarray:
-    """BLAS multiplies small matrices in place, twice as fast as a tall one that it first copies."""
-    return vectors.reshape(-1, math.gcd(len(_flat(vectors)), _BLOCK_ROWS), vectors.shape[-1])
-
-
-def _times(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return (_blocks(vectors) @ matrix.copy()).reshape(vectors.shape)
-
-
-def _summed_outer(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return (_swapped(_blocks(vectors)) @ _blocks(others)).sum(axis=0)
+def _rows(table: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
+    """Some rows of a table. Taking them is several times faster than indexing by an array."""
+    return table[rows] if isinstance(rows, slice) else table.take(rows, axis=0)
 
 
 def _row_sums(matrices: np.ndarray) -> np.ndarray:
@@ -320,10 +424,13 @@ def _row_sums(matrices: np.ndarray) -> np.ndarray:
 
 def _run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, and where the last one ends."""
-    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
+    is_bound = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=is_bound[1:-1])
+    return is_bound.nonzero()[0]
 
 
-def _sums_by_token(tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(tokens, kind="stable")
-    firsts = _run_bounds(tokens.take(order))[:-1]
-    return tokens[order[firsts]], np.add.reduceat(rows.take(order, axis=0), firsts, axis=0)
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each of the starts, end to end."""
+    numbers = (starts + lengths - lengths.cumsum()).repeat(lengths)
+    numbers += np.arange(len(numbers))
+    return numbers

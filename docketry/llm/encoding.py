@@ -1,6 +1,7 @@
 """Turning texts into token ids with a ``tokenizers`` vocabulary, remembering frequent words."""
 
 import hashlib
+import json
 import os
 import unicodedata
 from collections.abc import Callable
@@ -10,8 +11,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from docketry.llm.batches import Ragged, utf8
 from docketry.llm.words import followed_by
@@ -27,9 +29,20 @@ _WORDS_PER_CALL = 32
 
 # The scripts from this code point on are mostly written without spaces.
 _UNSPACED_SCRIPTS = 0x2E80
+# Latin, Greek, Cyrillic, Hebrew and Arabic lie below this one.
+_COMMON_ALPHABETS = 0x800
 # How a byte-level vocabulary spells the space and the line feed.
 _GAP_SYMBOLS = "ĠĊ"
 
+# The steps of a tokenizer, by type or by pattern, that treat a run of letters letter by letter.
+_LETTERWISE_STEPS = (
+    "NFC",
+    "Lowercase",
+    "ByteLevel",
+    {"Regex": r"\s+"},
+    {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+)
+
 # A made-up text with each kind of gap, to see that a tokenizer never looks across one.
 _PROBE = "It's 12,\n\nthe  Café\t(a)  b \n c d\r\ne. "
 
@@ -66,9 +79,10 @@ class Encoder:
         if self._name not in _worker_cache:
             _worker_cache.clear()
             _worker_cache[self._name] = _WordCache(_load(self._definition.value), self.dtype)
-        words, first_words = _cut_into_words(utf8(texts))
+        cache = _worker_cache[self._name]
+        words, first_words = _cut_into_words(utf8(texts), cache.parted_endings)
         coded = words.dictionary_encode()
-        by_word = _worker_cache[self._name].ids(coded.dictionary).take(coded.indices)
+        by_word = cache.ids(coded.dictionary).take(coded.indices)
         ids = Ragged.from_binary(by_word, self.dtype)
         offsets = ids.offsets[first_words]
         ended = np.insert(ids.values, offsets[1:], self.end_id)
@@ -80,6 +94,7 @@ class _WordCache:
 
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
         self._speller = _Speller(tokenizer, dtype)
+        self.parted_endings = self._speller.simple.parted_endings()
         self._spellings = np.zeros((_SLOTS, _SLOT_BYTES // 8), np.uint64)
         self._ids, self._n_ids = np.zeros((_SLOTS, _SLOT_IDS), dtype), np.zeros(_SLOTS, np.uint8)
         self._was_used = np.zeros(_SLOTS, bool)
@@ -132,36 +147,43 @@ class _Speller:
         if "ByteLevel" in repr(tokenizer.pre_tokenizer) and not has_prefixes:
             normalise = getattr(tokenizer.normalizer, "normalize_str", str)
             self._is_steady[:-1] = [_is_steady(chr(n), normalise) for n in range(_UNSPACED_SCRIPTS)]
+        self.simple = _SimpleWords(tokenizer, self._is_steady)
 
     def ids(self, words: pa.Array) -> Ragged:
         """The ids of each word, none of which is empty."""
-        is_plain = self._is_plain(Ragged.from_binary(words, np.uint8))
-        parts = self._together(words.filter(is_plain)), self._alone(words.filter(~is_plain))
-        return Ragged.from_binary(_interleaved(is_plain, *parts), self._dtype)
+        is_simple = self.simple.holds(_letters(words))
+        simple = words.filter(is_simple)
+        quick = self._together(simple, self.simple.pieces(_letters(simple)), self.simple.model)
+        others = self._in_full(words.filter(~is_simple))
+        return Ragged.from_binary(_interleaved(is_simple, quick, others), self._dtype)
+
+    def _in_full(self, words: pa.Array) -> Ragged:
+        is_plain = self._is_plain(_letters(words))
+        plain = words.filter(is_plain)
+        together = self._together(plain, Ragged.from_binary(plain, np.uint8), self._tokenizer)
+        alone = self._alone(words.filter(~is_plain))
+        return Ragged.from_binary(_interleaved(is_plain, together, alone), self._dtype)
 
     def _is_plain(self, words: Ragged) -> np.ndarray:
-        letters = np.frombuffer(words.values.tobytes().decode().encode("utf-32-le"), "<u4")
-        # Only the later bytes of a UTF-8 character begin with the bits 10.
-        firsts = np.searchsorted(np.flatnonzero(words.values >> 6 != 2), words.offsets[:-1])
+        letters, firsts = words.values, words.offsets[:-1]
         fits = self._is_steady.take(letters, mode="clip")
         fits[firsts] = np.isin(letters[firsts], [ord(" "), ord("\n")]) & (words.lengths > 1)
         return np.logical_and.reduceat(fits, firsts)
 
-    def _together(self, words: pa.Array) -> Ragged:
-        letters = Ragged.from_binary(words, np.uint8)
-        cuts = np.append(letters.offsets[:-1:_WORDS_PER_CALL], letters.offsets[-1])
-        ids = self._encode(Ragged(letters.values, cuts)).values
+    def _together(self, words: pa.Array, spelled: Ragged, tokenizer: Tokenizer) -> Ragged:
+        cuts = np.append(spelled.offsets[:-1:_WORDS_PER_CALL], spelled.offsets[-1])
+        ids = self._encode(Ragged(spelled.values, cuts), tokenizer).values
         token_starts = np.append(0, np.cumsum(self._widths.take(ids)))
-        word_starts = letters.offsets - np.arange(len(letters.offsets))
+        word_starts = Ragged.from_binary(words, np.uint8).offsets - np.arange(len(words) + 1)
         if token_starts[-1] != word_starts[-1]:
             return self._alone(words)
         return Ragged(ids, np.searchsorted(token_starts, word_starts))
 
     def _alone(self, words: pa.Array) -> Ragged:
-        return self._encode(Ragged.from_binary(words, np.uint8))
+        return self._encode(Ragged.from_binary(words, np.uint8), self._tokenizer)
 
-    def _encode(self, texts: Ragged) -> Ragged:
-        data, encode = texts.values.tobytes(), self._tokenizer.encode_batch_fast
+    def _encode(self, texts: Ragged, tokenizer: Tokenizer) -> Ragged:
+        data, encode = texts.values.tobytes(), tokenizer.encode_batch_fast
         lists = [
             encode([data[start:end].decode()], add_special_tokens=False)[0].ids
             for start, end in pairwise(texts.offsets.tolist())
@@ -170,6 +192,71 @@ class _Speller:
         return Ragged.of_lengths(ids, np.array(list(map(len, lists)), int))
 
 
+class _SimpleWords:
+    """Plain words made of a space, a run of letters, and at most one closing mark.
+
+    Normalising and splitting a word costs as much as finding its tokens. For these words it is done
+    once for each character, and their ``pieces`` go straight to the tokenizer's ``model``. No word
+    is simple if the tokenizer has added words, or a step that may look at several letters at once.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, is_steady: np.ndarray):
+        self.model = Tokenizer(tokenizer.model)
+        self.model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self._is_letter, self._may_close = np.zeros((2, len(is_steady)), bool)
+        spellings = [""] * len(is_steady)
+        normalise = getattr(tokenizer.normalizer, "normalize_str", str)
+
+        def spelled(text: str) -> str:
+            pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normalise(text))
+            return "".join(f" {piece}" for piece, _ in pieces)
+
+        if is_steady.any() and _is_letterwise(tokenizer):
+            spellings[ord(" ")] = gap = spelled(" a").removesuffix("a")
+            for code in np.flatnonzero(is_steady[:_COMMON_ALPHABETS]).tolist():
+                sign = chr(code)
+                own = spelled(sign)[1:]
+                if spelled(f" {sign}a{sign}{sign} a") == f"{gap}{own}a{own}{own}{gap}a":
+                    spellings[code], self._is_letter[code], self._may_close[code] = own, True, True
+                elif spelled(f" a{sign} a") == f"{gap}a {own}{gap}a":
+                    spellings[code], self._may_close[code] = f" {own}", True
+        self._spellings = pa.array(spellings, pa.large_string())
+
+    def holds(self, words: Ragged) -> np.ndarray:
+        """Whether each word, given as code points, is simple."""
+        letters, firsts = words.values, words.offsets[:-1]
+        fits, lasts = self._is_letter.take(letters, mode="clip"), words.offsets[1:] - 1
+        fits[lasts] |= self._may_close.take(letters[lasts], mode="clip") & (words.lengths > 2)
+        fits[firsts] = (letters[firsts] == ord(" ")) & (words.lengths > 1)
+        return np.logical_and.reduceat(fits, firsts)
+
+    def parted_endings(self) -> np.ndarray:
+        """For each two bytes, whether they are an ASCII letter and a mark that never joins it."""
+        is_letter, is_mark = self._is_letter[:128], (self._may_close & ~self._is_letter)[:128]
+        return np.pad(np.outer(is_letter, is_mark), (0, 128))
+
+    def pieces(self, words: Ragged) -> Ragged:
+        """The bytes of each simple word as the model spells it, with a space before each piece."""
+        by_letter = Ragged.from_binary(self._spellings.take(words.values), np.uint8)
+        return Ragged(by_letter.values, by_letter.offsets[words.offsets])
+
+
+def _letters(words: pa.Array) -> Ragged:
+    """The code points of each word."""
+    text = Ragged.from_binary(words, np.uint8).values.tobytes().decode()
+    lengths = pc.utf8_length(words.cast(pa.large_string())).to_numpy()
+    return Ragged.of_lengths(np.frombuffer(text.encode("utf-32-le"), "<u4"), lengths)
+
+
+def _is_letterwise(tokenizer: Tokenizer) -> bool:
+    definition, steps = json.loads(tokenizer.to_str()), []
+    for stage, members in ("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"):
+        if step := definition[stage]:
+            steps += step.get(members, [step])
+    are_known = all(step.get("pattern", step["type"]) in _LETTERWISE_STEPS for step in steps)
+    return are_known and all(token["special"] for token in definition["added_tokens"])
+
+
 def _interleaved(is_first: np.ndarray, first: Ragged, second: Ragged) -> pa.Array:
     """The packed rows of ``first`` where ``is_first`` holds, and those of ``second`` elsewhere."""
     rows = np.where(is_first, np.cumsum(is_first), first.n_rows + np.cumsum(~is_first)) - 1
@@ -195,10 +282,14 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _cut_into_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_words(
+    texts: list[bytes], parted_endings: np.ndarray | None = None
+) -> tuple[pa.Array, np.ndarray]:
     """Words with the white space before them, and the number of words before each text.
 
     A cut is made at a space or line feed, unless the character before it may be white space too.
+    Another parts a word's last two bytes if they are among the ``parted_endings``, so that the word
+    is remembered once, whatever mark closes it.
     """
     joined = b"".join(texts)
     data = np.frombuffer(joined, np.uint8)
@@ -209,5 +300,9 @@ def _cut_into_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     for byte in (0xC2, 0x9A, 0x80, 0x81):
         is_cut[2:-1] &= data[:-2] != byte
     is_cut[text_starts] = True
+    if parted_endings is not None:
+        endings = np.flatnonzero(is_cut[2:])
+        pairs = data.take(endings).astype(np.uint16) << 8 | data[1:].take(endings)
+        is_cut[endings.compress(parted_endings.take(pairs)) + 1] = True
     cuts = np.flatnonzero(is_cut)
     return Ragged(data, cuts).to_binary(), np.searchsorted(cuts, text_starts)

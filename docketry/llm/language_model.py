@@ -110,9 +110,9 @@ def _learn(
 
 def _score(dtype: np.dtype, model: Broadcast, overlap: int, batches: Batches) -> Iterator[Columns]:
     network = Network(*model.value)
-    context = network.shape.context
+    context, vectors = network.shape.context, network.vectors()
     for run in in_runs(batches, "ids"):
         docs, totals = Ragged.from_binary(run["ids"], dtype), np.zeros(len(run))
         for batch in windows(docs, context, overlap, repeat(_SCORED_AT_ONCE // context)):
-            totals += np.bincount(batch.owners, network.log_chances(batch), len(run))
+            totals += np.bincount(batch.owners, network.log_chances(batch, vectors), len(run))
         yield {"doc_id": run["doc_id"], "n_subwords": docs.lengths, "score": totals / math.log(10)}

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from docketry.llm import encoding
 from docketry.llm.batches import Ragged, spans, utf8
@@ -57,6 +57,39 @@ def test_a_full_word_cache_changes_no_ids(named_encoder, monkeypatch):
     assert found == [ids_of(name, text, 2) for text in some]
 
 
+def test_a_word_is_encoded_once_whatever_mark_closes_it(named_encoder, monkeypatch):
+    (name, encoder), spell, asked = named_encoder, encoding._Speller.ids, []
+
+    def noted(speller, words):
+        asked.extend(words.to_pylist())
+        return spell(speller, words)
+
+    monkeypatch.setattr(encoding._Speller, "ids", noted)
+    monkeypatch.setattr(encoding, "_worker_cache", {})
+    text = "A docket, docket. docket! docket"
+    assert rows(encoder.encode(pa.array([text]))) == [ids_of(name, text, 2)]
+    assert [word for word in asked if b"docket" in word] == [b" docket"]
+
+
+def test_any_character_is_encoded_rightly_anywhere_in_a_word(named_encoder):
+    name, encoder = named_encoder
+    some = [f"a {c} {c}{c} {c}Ab a{c}b Ab{c} é{c} a{c}. it'{c} 1{c}" for c in map(chr, range(2400))]
+    assert rows(encoder.encode(pa.array(some))) == [ids_of(name, text, 2) for text in some]
+
+
+@pytest.mark.parametrize("change", ["replaced letters", "added word"])
+def test_a_tokenizer_may_look_at_several_letters_at_once(spark, tmp_path, change):
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    if change == "added word":
+        tokenizer.add_tokens(["graph."])
+    else:
+        tokenizer.normalizer = normalizers.Replace("ph", "ff")
+    tokenizer.save(str(tmp_path / "other.json"))
+    encoder, text = Encoder(spark, str(tmp_path / "other.json"), end_id=2), "A photograph. A phone"
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert rows(encoder.encode(pa.array([text]))) == [[*expected, 2]]
+
+
 def test_a_vocabulary_that_is_not_byte_level_works_too(spark, tmp_path):
     tokenizer = Tokenizer(models.WordPiece({"[UNK]": 0, "a": 1, "##b": 2, "é": 3}))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -82,6 +83,32 @@ def test_gradients_match_finite_differences(network, monkeypatch):
         assert (losses[0] - losses[1]) / 0.02 == pytest.approx(np.linalg.norm(gradient), rel=0.01)
 
 
+def test_scoring_holds_few_vectors_for_each_token():
+    network, n_tokens = Network(Shape(), TokenTree(np.ones(16))), 1 << 16
+    doc = Ragged.of_lengths(np.arange(n_tokens) % 16, np.array([n_tokens]))
+    [batch] = windows(doc, network.shape.context, 0, iter([n_tokens]))
+    tracemalloc.start()
+    try:
+        network.log_chances(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 5 * n_tokens * network.weights.embeddings[0].nbytes
+
+
+@pytest.mark.parametrize("few", [1, 1000])
+def test_multiplying_nodes_together_changes_no_score_or_gradient(network, monkeypatch, few):
+    batch = batch_of(np.append(np.random.default_rng(1).zipf(1.2, 500) % N_IDS, 0))
+    logs, gradients = network.log_chances(batch), network.gradients(batch)
+    monkeypatch.setattr(attention, "_FEW_VISITORS", few)
+    assert network.log_chances(batch, network.vectors()) == pytest.approx(logs, abs=1e-4)
+    for weights, first, second in zip(network.weights, gradients, network.gradients(batch)):
+        difference = np.zeros_like(weights)
+        difference[first[0]] += first[1]
+        difference[second[0]] -= second[1]
+        assert np.abs(difference).max() < 1e-3
+
+
 def test_the_model_learns_to_look_back_and_only_from_training_texts(spark, monkeypatch):
     monkeypatch.setattr(language_model, "_MIN_TASK_TOKENS", 150_000)
     draw, pairs = random.Random(0), {"red": "sun", "blue": "sea", "green": "tree", "white": "snow"}
